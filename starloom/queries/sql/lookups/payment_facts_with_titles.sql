@@ -1,0 +1 @@
+SELECT payment_id, amount, title FROM (${history_payment_facts})
