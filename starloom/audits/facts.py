@@ -12,6 +12,7 @@ from starloom.functions.money import money_sum, or_zero
 from starloom.operators.intervals import coverage
 from starloom.operators.joins import Bounds, join_date_key, join_point_in_time
 from starloom.operators.unions import union_labelled
+from starloom.plans.trade import Trade
 from starloom.schema.table import MONEY
 from starloom.session import run_together
 from starloom.sources.scratch import materialize
@@ -26,35 +27,37 @@ class FactTracer:
     ``reason`` why it gives none.
     """
 
+    trade: Trade
     copy_coverage: DataFrame
     staff_coverage: DataFrame
     calendar: DataFrame
 
     @classmethod
-    def of(cls, copies: DataFrame, employees: DataFrame, calendar: DataFrame) -> FactTracer:
+    def of(
+        cls, trade: Trade, copies: DataFrame, employees: DataFrame, calendar: DataFrame
+    ) -> FactTracer:
         """A tracer for the given versions of copies and employees."""
         jobs = [
             lambda: materialize(coverage(copies, "inventory_id")),
             lambda: materialize(coverage(employees, "staff_id")),
         ]
-        return cls(*run_together(calendar.sparkSession, jobs), calendar)
+        return cls(trade, *run_together(calendar.sparkSession, jobs), calendar)
 
-    def payments(self, payments: DataFrame, rentals: DataFrame) -> DataFrame:
+    def payments(self) -> DataFrame:
         """The trace of each payment row."""
-        copies = rentals.select("rental_id", "inventory_id")
-        return self._trace(payments.join(copies, "rental_id", "left"), "payment_date")
+        return self._trace(self.trade.with_rented_copy(self.trade.payments, "left"), "payment_date")
 
-    def rentals(self, rentals: DataFrame) -> DataFrame:
+    def rentals(self) -> DataFrame:
         """The trace of each rental."""
-        return self._trace(rentals, "rental_date")
+        return self._trace(self.trade.rentals, "rental_date")
 
     def _trace(self, events: DataFrame, at: str) -> DataFrame:
-        for stretches, key, name in (
-            (self.copy_coverage, "inventory_id", "copy_versions"),
-            (self.staff_coverage, "staff_id", "staff_versions"),
+        for stretches, key, take in (
+            (self.copy_coverage, "inventory_id", {"versions": "copy_versions"}),
+            (self.staff_coverage, "staff_id", {"versions": "staff_versions"}),
         ):
-            take = {"versions": name}
-            events = join_point_in_time(events, stretches, key, at, take, Bounds.HALF_OPEN, "left")
+            settings = {"bounds": Bounds.HALF_OPEN, "how": "left", "hot": self.trade.hot}
+            events = join_point_in_time(events, stretches, key, at, take, **settings)
         events = join_date_key(events, self.calendar, at, "date_fk", required=False)
         reason = (
             F.when(F.isnull("inventory_id"), "no_rental")
@@ -109,7 +112,7 @@ def monthly_reconciliation(payment_trace: DataFrame) -> DataFrame:
     return alike.groupBy("month_start").agg(*figures)
 
 
-def film_shifts(payments: DataFrame, rentals: DataFrame, copies: DataFrame) -> DataFrame:
+def film_shifts(trade: Trade, copies: DataFrame) -> DataFrame:
     """Payments credited to another film than was rented, as the copy was relabelled in between."""
     # Few copies ever change their film, and only their rentals need to meet the payments.
     relabelled = copies.groupBy("inventory_id").agg(F.expr("min(film_id) < max(film_id) AS moved"))
@@ -117,10 +120,12 @@ def film_shifts(payments: DataFrame, rentals: DataFrame, copies: DataFrame) -> D
     versions = materialize(versions.join(relabelled.where("moved"), "inventory_id", "left_semi"))
 
     def with_film(events: DataFrame, at: str, name: str) -> DataFrame:
-        return join_point_in_time(events, versions, "inventory_id", at, {"film_id": name})
+        take = {"film_id": name}
+        return join_point_in_time(events, versions, "inventory_id", at, take, hot=trade.hot)
 
-    rented = with_film(rentals, "rental_date", "rented_film_id")
-    paid = payments.join(rented.select("rental_id", "inventory_id", "rented_film_id"), "rental_id")
+    rented = with_film(trade.rentals, "rental_date", "rented_film_id")
+    rented = rented.select("rental_id", "inventory_id", "rented_film_id")
+    paid = trade.hot.join(trade.payments, rented, "rental_id")
     shifted = with_film(paid, "payment_date", "credited_film_id").where(
         "rented_film_id != credited_film_id"
     )

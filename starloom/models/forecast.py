@@ -29,20 +29,21 @@ def forecast_store_takings(
         raise ValueError("a trend cannot be told from weekday levels in a week or less")
     ahead = range(length, length + horizon)
 
-    # Days are numbered from 0, and a day's weekday is its number modulo 7.
-    terms = {"weighted": f"if(day_no < {length}, amount * day_no, 0)"}
+    # Days are numbered from 0, and a day's weekday is its number modulo 7. Whole cents add up
+    # exactly, and much faster than decimals.
+    terms = {"weighted": f"if(day_no < {length}, double(cents) * day_no, 0)"}
     terms |= {
-        f"weekday_{weekday}": f"if(day_no < {length} AND day_no % {_WEEK} = {weekday}, amount, 0)"
+        f"weekday_{weekday}": f"if(day_no < {length} AND day_no % {_WEEK} = {weekday}, cents, 0)"
         for weekday in range(_WEEK)
     }
-    terms |= {f"actual_{day}": f"if(day_no = {day}, amount, 0)" for day in ahead}
+    terms |= {f"actual_{day}": f"if(day_no = {day}, cents, 0)" for day in ahead}
     terms["trained_on"] = f"int(day_no < {length})"
 
     all_days = Calendar(training.first_day, training.last_day + timedelta(days=horizon))
-    day_no = F.expr(f"datediff(date(payment_date), DATE '{training.first_day}')")
+    day_no = f"datediff(date(payment_date), DATE '{training.first_day}') AS day_no"
     stores = (
         payments.where(all_days.contains("payment_date"))
-        .withColumn("day_no", day_no)
+        .selectExpr("staff_id", day_no, "bigint(amount * 100) AS cents")
         .groupBy("staff_id")
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
         .join(staff.select("staff_id", "store_id"), "staff_id")
@@ -54,15 +55,16 @@ def forecast_store_takings(
     days_of = [range(weekday, length, _WEEK) for weekday in range(_WEEK)]
     centres = [fmean(days) for days in days_of]
     spread = sum((day - centres[day % _WEEK]) ** 2 for day in range(length))
-    centring = " + ".join(f"{centre} * weekday_{weekday}" for weekday, centre in enumerate(centres))
-    fitted = stores.withColumn("slope", F.expr(f"double(weighted - ({centring})) / {spread}D"))
+    centring = sum(F.col(f"weekday_{weekday}") * centre for weekday, centre in enumerate(centres))
+    fitted = stores.withColumn("slope", (F.col("weighted") - centring) / spread)
 
     def forecast_row(day: int) -> str:
         weekday = day % _WEEK
         mean = f"double(weekday_{weekday}) / {len(days_of[weekday])}"
         return (
             f"DATE '{training.first_day + timedelta(days=day)}', "
-            f"{mean} + slope * {day - centres[weekday]}D, CAST(actual_{day} AS {MONEY})"
+            f"({mean} + slope * {day - centres[weekday]}D) / 100, "
+            f"CAST(actual_{day} * 0.01 AS {MONEY})"
         )
 
     rows = ", ".join(map(forecast_row, ahead))

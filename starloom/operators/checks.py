@@ -1,5 +1,6 @@
 """Data-quality checks. Parquet enforces no constraint, so each check returns what breaks one."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from decimal import Decimal
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.findings import each_that_holds
+from starloom.operators.unions import union_all
 
 
 def missing_values(rows: DataFrame, key: str, required: Mapping[str, Column | bool]) -> DataFrame:
@@ -28,7 +30,7 @@ def unknown_keys(rows: DataFrame, value: Column, parent: DataFrame, parent_key:
 
     Rows are counted before the join, so a hot key takes part in it only once.
     """
-    known = parent.select(F.col(parent_key).cast("long").alias("key_value"))
+    known = parent.selectExpr(f"bigint(`{parent_key}`) AS key_value")
     return _count_by(rows.where(value.isNotNull()), value).join(known, "key_value", "left_anti")
 
 
@@ -61,16 +63,38 @@ def limit_violations(rows: DataFrame, limits: Mapping[str, Column]) -> DataFrame
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Exact ``row_count``, ``null_count`` and ``distinct_count`` per ``column_name``; one scan."""
-    counts = (
-        F.expr(
-            f"struct('{name}' AS column_name, count(*) AS row_count, "
-            f"count(*) - count(`{name}`) AS null_count, count(DISTINCT `{name}`) AS distinct_count)"
-        )
-        for name in rows.columns
+    """The exact ``row_count``, ``null_count`` and ``distinct_count`` of each ``column_name``."""
+    columns_by_type = defaultdict(list)
+    for name, kind in rows.dtypes:
+        columns_by_type[kind].append(name)
+    figures = ("row_count", "null_count", "distinct_count")
+    # These rows keep the columns of an empty table in the result.
+    zeros = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr(
+        "int(id) AS column_no", *(f"0L AS {figure}" for figure in figures)
     )
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    counts = [_value_counts(rows, names, kind) for kind, names in columns_by_type.items()]
+    sums = (F.sum(figure).alias(figure) for figure in figures)
+    totals = union_all([zeros, *counts]).groupBy("column_no").agg(*sums)
+    return totals.select(F.lit(rows.columns)[F.col("column_no")].alias("column_name"), *figures)
+
+
+def _value_counts(rows: DataFrame, columns: list[str], kind: str) -> DataFrame:
+    """Counts that add up to the profile of some columns of one type.
+
+    Ids mostly lie close together, so 64 neighbours share one group and take one bit each.
+    """
+    group, distinct = "value", "least(count(value), 1)"
+    if kind == "bigint":
+        group, distinct = "shiftright(value, 6)", "bit_count(bit_or(shiftleft(1L, value & 63)))"
+    numbered = ", ".join(f"{rows.columns.index(name)}, `{name}`" for name in columns)
+    values = rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (column_no, value)")
+    groups = values.groupBy("column_no", F.expr(group).alias("_group")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("value")).alias("null_count"),
+        F.expr(distinct).alias("distinct_count"),
+    )
+    return groups.drop("_group")
 
 
 def _count_by(rows: DataFrame, value: Column) -> DataFrame:
-    return rows.groupBy(value.cast("long").alias("key_value")).agg(F.count("*").alias("row_count"))
+    return rows.groupBy(value.cast("long").alias("key_value")).agg(F.expr("count(*) AS row_count"))

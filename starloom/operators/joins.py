@@ -1,8 +1,7 @@
 """Joins from events to dimensions.
 
-The events are always the left side and both sides are plain shuffles. That is the shape in which
-adaptive execution splits a hot key over many tasks, and Spark broadcasts the dimension instead
-whenever it measures it to be small enough.
+None forces a broadcast: Spark broadcasts a dimension whenever it measures it to be small enough,
+and shuffles it otherwise.
 """
 
 from enum import Enum
@@ -10,6 +9,10 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import NO_HOT_KEYS, HotKeys
+
+_INTERVAL = ("effective_date_from", "effective_date_to")
+
 
 class Bounds(Enum):
     """Which version an event belongs to at the very instant of a change."""
@@ -26,7 +29,8 @@ class Bounds(Enum):
 
 def version_covers(time: Column, bounds: Bounds = Bounds.CLOSED) -> Column:
     """Whether a Type 2 version was valid at ``time``. Its ``is_active`` flag plays no part."""
-    return (time >= F.col("effective_date_from")) & bounds.reaches(F.col("effective_date_to"), time)
+    start, end = map(F.col, _INTERVAL)
+    return (time >= start) & bounds.reaches(end, time)
 
 
 def join_point_in_time(
@@ -35,26 +39,30 @@ def join_point_in_time(
     key: str,
     at: str,
     take: dict[str, str],
+    *,
     bounds: Bounds = Bounds.CLOSED,
     how: str = "inner",
+    hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Pair each event with every version of its ``key`` that was valid at its time ``at``.
 
     This is not an as-of join: an event in a gap between versions has no match, and one under
     several versions is repeated. ``take`` maps the wanted version columns to their new names.
     """
-    wanted = versions.selectExpr(
-        f"`{key}` AS _version_key", "effective_date_from", "effective_date_to", *_renamed(take)
-    )
-    matches = (F.col(key) == F.col("_version_key")) & version_covers(F.col(at), bounds)
-    return events.join(wanted, matches, how).select(*events.columns, *take.values())
+    wanted = versions.selectExpr(f"`{key}`", *_INTERVAL, *_renamed(take))
+    return hot.join(events, wanted, key, how, version_covers(F.col(at), bounds)).drop(*_INTERVAL)
 
 
 def join_current(
-    events: DataFrame, members: DataFrame, key: str, take: dict[str, str]
+    events: DataFrame,
+    members: DataFrame,
+    key: str,
+    take: dict[str, str],
+    *,
+    hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Pair each event with the one row that a dimension without history holds for its ``key``."""
-    return events.join(members.selectExpr(f"`{key}`", *_renamed(take)), key)
+    return hot.join(events, members.selectExpr(f"`{key}`", *_renamed(take)), key)
 
 
 def join_date_key(

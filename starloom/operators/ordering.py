@@ -9,9 +9,10 @@ are written once and every later step reads those files.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import HotKeys
 from starloom.sources.literals import literal_frame
 from starloom.sources.scratch import materialize
 
@@ -28,16 +29,8 @@ def sort_evenly(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 
 def with_file_positions(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number the rows of one Parquet folder from ``after + 1``, taking its files in name order."""
-    located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
-    sizes = dict(located.groupBy("_file").count().collect())
-    # Comparing lengths first keeps part-100000 after part-99999.
-    files = sorted(sizes, key=lambda file: (len(file), file))
-    starts = accumulate((sizes[file] for file in files), initial=after + 1)
-    first_of_file = literal_frame(
-        stored.sparkSession, zip(files, starts, strict=False), {"_file": "string", "_first": "long"}
-    )
-    numbered = located.join(first_of_file, "_file")
-    return numbered.select(*stored.columns, F.expr("_first + _row").alias(name))
+    located = _with_earlier_files(stored, weight=F.lit(1))
+    return located.select(*stored.columns, F.expr(f"_earlier + _row + {after + 1}L").alias(name))
 
 
 def number_rows(
@@ -53,8 +46,10 @@ def rank_rows(rows: DataFrame, column: str, name: str, descending: bool = False)
     A null counts as the greatest value: last in ascending order and first in descending order.
     """
     order = F.desc_nulls_first("_value") if descending else F.asc_nulls_last("_value")
-    numbered = number_rows(rows.select(F.col(column).alias("_value")), [order], name)
-    ranks = materialize(numbered.groupBy("_value").agg(F.min(name).alias(name)))
+    counts = rows.groupBy(F.col(column).alias("_value")).agg(F.count("*").alias("_rows"))
+    counts = _with_earlier_files(materialize(counts.orderBy(order)), weight=F.col("_rows"))
+    so_far = F.sum("_rows").over(Window.partitionBy("_file").orderBy(order))
+    ranks = counts.select("_value", (F.expr("_earlier - _rows + 1") + so_far).alias(name))
     return rows.join(ranks, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
 
 
@@ -64,8 +59,12 @@ def with_preceding_max(
     """Add the greatest ``value`` among the earlier rows of the same key; null on its first row.
 
     ``key`` must not be null, and ``order_by`` must tell apart the rows of one key. One key may
-    hold any share of the rows.
+    hold any share of the rows; where none is hot, a plain window does the work.
     """
+    if not HotKeys.find(rows, key)[key]:
+        earlier = _before_current(Window.partitionBy(key).orderBy(*order_by))
+        return rows.withColumn(name, F.max(value).over(earlier))
+
     ranged = rows.repartitionByRange(key, *order_by).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
 
@@ -85,5 +84,16 @@ def with_preceding_max(
     return joined.select(*rows.columns, greatest.alias(name))
 
 
-def _before_current(window):
+def _with_earlier_files(stored: DataFrame, weight: Column) -> DataFrame:
+    """Add each row's ``_file`` and ``_row`` in it, and the ``_earlier`` files' total weight."""
+    located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    weights = dict(located.groupBy("_file").agg(F.sum(weight)).collect())
+    # Comparing lengths first keeps part-100000 after part-99999.
+    files = sorted(weights, key=lambda file: (len(file), file))
+    offsets = zip(files, accumulate(map(weights.get, files), initial=0), strict=False)
+    columns = {"_file": "string", "_earlier": "bigint"}
+    return located.join(literal_frame(stored.sparkSession, offsets, columns), "_file")
+
+
+def _before_current(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

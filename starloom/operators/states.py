@@ -12,8 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.times import BEGINNING_OF_TIME, instant
-from starloom.operators.watermarks import changed_since
+from starloom.functions.times import BEGINNING_OF_TIME, changed_since, instant
 
 
 @dataclass(frozen=True)

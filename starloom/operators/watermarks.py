@@ -8,23 +8,18 @@ unseen; ``operators.states`` finds those.
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import BEGINNING_OF_TIME, instant
 from starloom.sources.literals import literal_frame
 
 
-def changed_since(watermark: Column) -> Column:
-    """Whether a row was updated or soft-deleted at or after the watermark."""
-    return (F.col("last_update") >= watermark) | (F.col("deleted") >= watermark)
-
-
 def read_watermarks(log: DataFrame, table_names: Sequence[str]) -> dict[str, datetime]:
     """Each table's latest logged load, or the beginning of time if it has none.
 
-    The values are fetched so that they can enter the extraction as literals, which Spark pushes
-    down to Parquet and JDBC sources.
+    The values are fetched so that they can enter the extraction as literals, which a source
+    can apply while it scans.
     """
     logged = log.where(F.col("table_name").isin(*table_names))
     latest = dict(logged.groupBy("table_name").agg(F.max("update_dt")).collect())

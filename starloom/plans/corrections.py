@@ -10,55 +10,45 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import Bounds, join_date_key, join_point_in_time
 from starloom.operators.keys import with_unique_keys
+from starloom.operators.skew import HotKeys
 from starloom.plans.facts import Star
+from starloom.plans.trade import Trade
 from starloom.schema.audit import PAYMENT_FACT_CHANGES
 from starloom.schema.core import FACT_PAYMENT_BY_MONTH
 from starloom.sources.warehouse import Draft
 
-_IDENTITY = ["payment_id", "inventory_fk", "staff_fk"]
 
-
-def correct_payment_facts(
-    draft: Draft, before: Star, payments: DataFrame, rentals: DataFrame
-) -> DataFrame:
+def correct_payment_facts(draft: Draft, trade: Trade, before: Star) -> DataFrame:
     """Make the stored facts agree with the draft's dimensions, and return the changes made.
 
-    The stored facts must be those that ``payments`` and ``rentals`` give under the dimensions
-    ``before``. Facts that stay keep their surrogate keys.
+    The stored facts must be those that ``trade`` gives under the dimensions ``before``. Facts that
+    stay keep their surrogate keys.
     """
     table = FACT_PAYMENT_BY_MONTH
-    changes = payment_fact_changes(payments, rentals, before, Star.of(draft, before.bounds))
+    changes = payment_fact_changes(trade, before, Star.of(draft, before.bounds))
     changes = draft.replace(PAYMENT_FACT_CHANGES, changes)
 
     removed = changes.where("change_kind = 'removed'")
     months = [row[0] for row in removed.selectExpr(table.partition_by).distinct().collect()]
-    kept = draft.read(table, months).join(removed, _IDENTITY, "left_anti")
+    kept = _without(draft.read(table, months), removed)
     added = changes.where("change_kind = 'added'").drop("change_kind")
     added = with_unique_keys(added, table.key, after=draft.highest_key(table))
     draft.replace_partitions(table, kept.unionByName(added), months)
     return changes
 
 
-def payment_fact_changes(
-    payments: DataFrame, rentals: DataFrame, before: Star, after: Star
-) -> DataFrame:
+def payment_fact_changes(trade: Trade, before: Star, after: Star) -> DataFrame:
     """The facts that only one of two states of the dimensions gives, with a ``change_kind``."""
     copies = _compare(before.copies, after.copies, "inventory_pk", "inventory_id")
     employees = _compare(before.employees, after.employees, "staff_pk", "staff_id")
-    rentals = rentals.select("rental_id", "inventory_id")
-
-    moved_employees = _moved_stretches(employees, "staff_id")
-    moved_rentals = rentals.join(_moved_stretches(copies, "inventory_id"), "inventory_id")
-    by_employee = _paid_within(payments, moved_employees, "staff_id", "left_semi")
-    by_copy = _paid_within(payments, moved_rentals, "rental_id", "left_semi")
-    affected = by_employee.union(_paid_within(by_copy, moved_employees, "staff_id", "left_anti"))
 
-    facts = join_date_key(affected, after.calendar, "payment_date", "payment_date_fk")
+    affected, at, hot = _affected(trade, copies, employees), "payment_date", trade.hot
+    facts = join_date_key(affected, after.calendar, at, "payment_date_fk")
     take = {"staff_pk": "staff_fk", "ends": "staff_ends"}
-    facts = join_point_in_time(facts, employees, "staff_id", "payment_date", take)
-    facts = facts.join(rentals, "rental_id")
+    facts = join_point_in_time(facts, employees, "staff_id", at, take, hot=hot)
+    facts = trade.with_rented_copy(facts)
     take = {"inventory_pk": "inventory_fk", "ends": "copy_ends"}
-    facts = join_point_in_time(facts, copies, "inventory_id", "payment_date", take)
+    facts = join_point_in_time(facts, copies, "inventory_id", at, take, hot=hot)
 
     existed, exists = _both_cover("before", before.bounds), _both_cover("after", after.bounds)
     kind = F.when(exists, "added").otherwise("removed")
@@ -66,6 +56,13 @@ def payment_fact_changes(
     return PAYMENT_FACT_CHANGES.conform(changes)
 
 
+def _without(stored: DataFrame, removed: DataFrame) -> DataFrame:
+    gone = removed.selectExpr("payment_id", "inventory_fk AS copy", "staff_fk AS employee")
+    same_versions = F.expr("inventory_fk = copy AND staff_fk = employee")
+    hot = HotKeys.find(stored, "payment_id")
+    return hot.join(stored, gone.distinct(), "payment_id", "left_anti", same_versions)
+
+
 def _compare(before: DataFrame, after: DataFrame, surrogate_key: str, key: str) -> DataFrame:
     """Every version with its ``ends`` before and after, and valid until the later of the two."""
     earlier = before.selectExpr(surrogate_key, "effective_date_to AS earlier_end")
@@ -78,6 +75,21 @@ def _compare(before: DataFrame, after: DataFrame, surrogate_key: str, key: str)
     )
 
 
+def _affected(trade: Trade, copies: DataFrame, employees: DataFrame) -> DataFrame:
+    """Each payment row made at a time that a version of its employee or copy has gained or lost."""
+
+    def paid_within(payments: DataFrame, stretches: DataFrame, key: str, how: str) -> DataFrame:
+        within = F.expr("payment_date BETWEEN since AND until")
+        return trade.hot.join(payments, stretches, key, how, within)
+
+    of_employees = _moved_stretches(employees, "staff_id")
+    rentals = trade.rentals.select("rental_id", "inventory_id")
+    of_rentals = trade.hot.join(rentals, _moved_stretches(copies, "inventory_id"), "inventory_id")
+    by_employee = paid_within(trade.payments, of_employees, "staff_id", "left_semi")
+    by_copy = paid_within(trade.payments, of_rentals, "rental_id", "left_semi")
+    return by_employee.union(paid_within(by_copy, of_employees, "staff_id", "left_anti"))
+
+
 def _moved_stretches(compared: DataFrame, key: str) -> DataFrame:
     """The stretches of time that a version has gained or lost."""
     return compared.where("NOT ends.before <=> ends.after").selectExpr(
@@ -87,11 +99,6 @@ def _moved_stretches(compared: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _paid_within(payments: DataFrame, stretches: DataFrame, key: str, how: str) -> DataFrame:
-    within = F.expr(f"{key} = _key AND payment_date BETWEEN since AND until")
-    return payments.join(stretches.selectExpr(f"{key} AS _key", "since", "until"), within, how)
-
-
 def _both_cover(state: str, bounds: Bounds) -> Column:
     paid = F.col("payment_date")
     copy_end, staff_end = F.col(f"copy_ends.{state}"), F.col(f"staff_ends.{state}")

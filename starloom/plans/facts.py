@@ -16,9 +16,11 @@ from starloom.functions.money import money_sum
 from starloom.operators.calendar import Calendar
 from starloom.operators.joins import Bounds, join_current, join_date_key, join_point_in_time
 from starloom.operators.keys import with_unique_keys
+from starloom.operators.skew import HotKeys
 from starloom.plans.lookups import with_film, with_workplace
+from starloom.plans.trade import Trade
 from starloom.schema import core
-from starloom.schema.source import INVENTORY, PAYMENT, RENTAL, STAFF
+from starloom.schema.source import INVENTORY, STAFF
 from starloom.schema.table import Table
 from starloom.sources.base import Source
 from starloom.sources.warehouse import Draft, Release
@@ -49,52 +51,60 @@ class Star:
         )
         return cls(calendar, copies, employees, bounds if "version_no" in copies.columns else None)
 
-    def with_copy_key(self, events: DataFrame, at: str) -> DataFrame:
+    def with_copy_key(self, events: DataFrame, at: str, hot: HotKeys) -> DataFrame:
         """Events with the ``inventory_fk`` for their ``inventory_id``."""
-        return self._join(events, self.copies, "inventory_id", at, {"inventory_pk": "inventory_fk"})
+        take = {"inventory_pk": "inventory_fk"}
+        return self._join(events, self.copies, "inventory_id", at, take, hot)
 
-    def with_employee_key(self, events: DataFrame, at: str) -> DataFrame:
+    def with_employee_key(self, events: DataFrame, at: str, hot: HotKeys) -> DataFrame:
         """Events with the ``staff_fk`` for their ``staff_id``."""
-        return self._join(events, self.employees, "staff_id", at, {"staff_pk": "staff_fk"})
+        return self._join(events, self.employees, "staff_id", at, {"staff_pk": "staff_fk"}, hot)
 
     def resolve(self, facts: DataFrame) -> DataFrame:
-        """Facts with the ids, the film and any version numbers that their keys stand for."""
-        copy_columns = ["inventory_pk AS inventory_fk", "inventory_id", "film_id"]
+        """Stored facts with the ids, the film and any version numbers that their keys stand for."""
+        copy_columns = ["inventory_pk AS inventory_fk", "inventory_id", "film_id", "title"]
         employee_columns = ["staff_pk AS staff_fk", "staff_id"]
         if self.bounds is not None:
             copy_columns.append("version_no AS inventory_version")
             employee_columns.append("version_no AS staff_version")
-        with_copy = facts.join(self.copies.selectExpr(*copy_columns), "inventory_fk")
-        return with_copy.join(self.employees.selectExpr(*employee_columns), "staff_fk")
+        hot = HotKeys.find(facts, "inventory_fk", "staff_fk")
+        with_copy = hot.join(facts, self.copies.selectExpr(*copy_columns), "inventory_fk")
+        return hot.join(with_copy, self.employees.selectExpr(*employee_columns), "staff_fk")
 
     def _join(
-        self, events: DataFrame, dimension: DataFrame, key: str, at: str, take: dict[str, str]
+        self,
+        events: DataFrame,
+        dimension: DataFrame,
+        key: str,
+        at: str,
+        take: dict[str, str],
+        hot: HotKeys,
     ) -> DataFrame:
         if self.bounds is None:
-            return join_current(events, dimension, key, take)
-        return join_point_in_time(events, dimension, key, at, take, self.bounds)
+            return join_current(events, dimension, key, take, hot=hot)
+        return join_point_in_time(events, dimension, key, at, take, bounds=self.bounds, hot=hot)
 
 
-def payment_facts(payments: DataFrame, rentals: DataFrame, star: Star) -> DataFrame:
+def payment_facts(trade: Trade, star: Star) -> DataFrame:
     """Each payment keyed to its day, its own employee and its rental's copy, as at payment time."""
-    facts = join_date_key(payments, star.calendar, "payment_date", "payment_date_fk")
-    facts = star.with_employee_key(facts, "payment_date")
-    facts = facts.join(rentals.select("rental_id", "inventory_id"), "rental_id")
-    facts = star.with_copy_key(facts, "payment_date")
+    facts = join_date_key(trade.payments, star.calendar, "payment_date", "payment_date_fk")
+    facts = star.with_employee_key(facts, "payment_date", trade.hot)
+    facts = star.with_copy_key(trade.with_rented_copy(facts), "payment_date", trade.hot)
     return _without_key(core.FACT_PAYMENT, facts)
 
 
-def rental_facts(rentals: DataFrame, payments: DataFrame, star: Star) -> DataFrame:
+def rental_facts(trade: Trade, star: Star) -> DataFrame:
     """Each rental keyed to its days, employee and copy as at its start, with all its payments.
 
     Payments are totalled before the join, so a rental with very many of them is no burden.
     """
-    paid = payments.groupBy("rental_id").agg(
+    paid = trade.payments.groupBy("rental_id").agg(
         F.count("*").alias("cnt"), money_sum("amount").alias("amount")
     )
-    facts = join_date_key(rentals, star.calendar, "rental_date", "rental_date_fk")
+    facts = join_date_key(trade.rentals, star.calendar, "rental_date", "rental_date_fk")
     facts = join_date_key(facts, star.calendar, "return_date", "return_date_fk", required=False)
-    facts = star.with_copy_key(star.with_employee_key(facts, "rental_date"), "rental_date")
+    facts = star.with_employee_key(facts, "rental_date", trade.hot)
+    facts = star.with_copy_key(facts, "rental_date", trade.hot)
     facts = facts.join(paid, "rental_id", "left").fillna({"cnt": 1})
     return _without_key(core.FACT_RENTAL, facts)
 
@@ -122,21 +132,15 @@ def complete_payment_facts(source: Source, calendar: Calendar) -> DataFrame:
     films = with_film(source, source.read(INVENTORY)).selectExpr(
         "inventory_id", "title AS film_title", "resolved AS has_film"
     )
+    trade = Trade.read(source)
+    facts = trade.with_rented_copy(trade.payments, "left")
+    facts = trade.hot.join(facts, cities, "staff_id", "left")
+    facts = trade.hot.join(facts, films, "inventory_id", "left")
+
     has_day = calendar.contains("payment_date")
-    facts = (
-        source.read(PAYMENT)
-        .join(source.read(RENTAL).select("rental_id", "inventory_id"), "rental_id", "left")
-        .join(cities, "staff_id", "left")
-        .join(films, "inventory_id", "left")
-        .fillna(UNKNOWN_MEMBER, ["film_title", "city_name"])
-        .withColumns(
-            {
-                "payment_date_fk": F.when(has_day, date_key("payment_date")).otherwise(
-                    UNKNOWN_DATE_KEY
-                ),
-                "resolved": F.expr("(has_film AND has_city) IS TRUE") & has_day,
-            }
-        )
+    day = F.when(has_day, date_key("payment_date")).otherwise(UNKNOWN_DATE_KEY)
+    facts = facts.fillna(UNKNOWN_MEMBER, ["film_title", "city_name"]).withColumns(
+        {"payment_date_fk": day, "resolved": F.expr("(has_film AND has_city) IS TRUE") & has_day}
     )
     return core.FACT_PAYMENT_COMPLETE.conform(facts)
 

@@ -1,6 +1,6 @@
 """One whole load: source to staging to star schema to marts, published at once."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
@@ -14,10 +14,11 @@ from starloom.operators.calendar import Calendar
 from starloom.operators.joins import Bounds
 from starloom.operators.unions import union_labelled
 from starloom.plans import dimensions, facts, marts
-from starloom.plans.calendar import ensure_calendar
+from starloom.plans.calendar import ensure_calendar, extend_calendar, trading_days
 from starloom.plans.constraints import foreign_key_violations, refuse
 from starloom.plans.dimensions import COPIES, DIMENSIONS, EMPLOYEES, Dimension, Maintenance
 from starloom.plans.staging import StagedSource, stage_changes, stage_whole
+from starloom.plans.trade import Trade
 from starloom.schema import core, report, staging
 from starloom.schema.table import MONEY, Table
 from starloom.session import run_together
@@ -63,12 +64,14 @@ class LoadOptions:
         bounds: In history mode, how events at the instant of a change are counted.
         skip_unchanged: In history mode, open no version for a row that was merely touched.
         calendar: The calendar to create if the warehouse has none.
+        extend_calendar: Add the days that staged events need, instead of dropping those events.
     """
 
     mode: Mode = Mode.HISTORY
     bounds: Bounds = Bounds.CLOSED
     skip_unchanged: bool = False
     calendar: Calendar = field(default_factory=Calendar)
+    extend_calendar: bool = False
 
 
 def run_load(
@@ -86,9 +89,10 @@ def run_load(
     """
     load = Load(warehouse, options or LoadOptions(), skipped)
     load.stage(source, run_time)
-    load.update_dimensions()
-    load.rebuild_facts()
-    run_together(warehouse.spark, [load.rebuild_marts, load.check_keys])
+    together = partial(run_together, warehouse.spark)
+    _, trade = together([load.update_dimensions, load.find_hot_keys])
+    together([partial(load.rebuild_facts, trade), load.check_dimension_keys])
+    together([load.rebuild_marts, load.check_foreign_keys])
     return load.draft.publish()
 
 
@@ -116,21 +120,24 @@ class Load:
         )
 
     def update_dimensions(self) -> None:
-        """Bring the copy and employee dimensions up to date from staging."""
+        """Bring the dimensions up to date from staging."""
         staged = StagedSource(self.draft)
+        jobs = [partial(p.maintain, self.draft, p.dimension, staged) for p in self._policies]
+        if self.options.extend_calendar:
+            jobs.append(partial(extend_calendar, self.draft, trading_days(staged)))
+        self._together(*jobs)
+
+    def find_hot_keys(self) -> Trade:
+        """The staged payments and rentals with their hot keys."""
+        return Trade.read(StagedSource(self.draft))
+
+    def rebuild_facts(self, trade: Trade) -> None:
+        """Replace both fact tables."""
+        star = facts.Star.of(self.draft, self.options.bounds)
+        store = partial(facts.replace_facts, self.draft)
         self._together(
-            *(partial(p.maintain, self.draft, p.dimension, staged) for p in self._policies)
-        )
-
-    def rebuild_facts(self) -> None:
-        """Replace both fact tables from staging and the dimensions."""
-        draft = self.draft
-        star = facts.Star.of(draft, self.options.bounds)
-        payments, rentals = draft.read(staging.PAYMENT), draft.read(staging.RENTAL)
-        store = partial(facts.replace_facts, draft)
-        self._together(
-            lambda: store(core.FACT_PAYMENT, facts.payment_facts(payments, rentals, star)),
-            lambda: store(core.FACT_RENTAL, facts.rental_facts(rentals, payments, star)),
+            lambda: store(core.FACT_PAYMENT, facts.payment_facts(trade, star)),
+            lambda: store(core.FACT_RENTAL, facts.rental_facts(trade, star)),
         )
 
     def rebuild_marts(self) -> None:
@@ -142,11 +149,13 @@ class Load:
             lambda: draft.replace(report.SALES_FILM, marts.sales_by_film(paid, star.copies)),
         )
 
-    def check_keys(self) -> None:
-        """Raise ``ConstraintViolation`` on a repeated dimension key or a dangling foreign key."""
-        repeated = [dimensions.key_violations(self.draft, dimension) for dimension in DIMENSIONS]
-        dangling = [foreign_key_violations(self.draft, table) for table in core.FACTS]
-        refuse(repeated + dangling)
+    def check_dimension_keys(self) -> None:
+        """Raise ``ConstraintViolation`` if a dimension repeats a key."""
+        refuse(dimensions.key_violations(self.draft, dimension) for dimension in DIMENSIONS)
+
+    def check_foreign_keys(self) -> None:
+        """Raise ``ConstraintViolation`` if a fact names a dimension row that does not exist."""
+        refuse(foreign_key_violations(self.draft, table) for table in core.FACTS)
 
     def _create_missing_tables(self) -> None:
         tables = [*_ALWAYS_WHOLE, staging.LOAD_LOG, *core.FACTS, *report.MARTS]
@@ -156,7 +165,7 @@ class Load:
             if not self.draft.has(table):
                 self.draft.reset(table)
 
-    def _together(self, *jobs) -> None:
+    def _together(self, *jobs: Callable[[], object]) -> None:
         run_together(self.draft.spark, jobs)
 
 

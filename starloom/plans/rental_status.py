@@ -6,7 +6,7 @@ updates a rental, and merely adds files for the rentals that it inserts.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import money_sum
@@ -35,12 +35,11 @@ def upsert_rental_status(
         news = materialize(news.join(months, "rental_id", "left"))
 
         touched = [row[0] for row in news.select("stored_in").dropna().distinct().collect()]
-        news = news.withColumn("rental_month", F.coalesce("rental_month", "stored_in"))
-        stored = draft.read(FACT_RENTAL_STATUS, touched)
-        merged = _merge(stored, news.where("rental_month IS NOT NULL"), load_no)
+        merged = _merge(draft.read(FACT_RENTAL_STATUS, touched), news, load_no)
+        early = news.where("rental_month IS NULL AND stored_in IS NULL")
         writes = [
             partial(draft.replace_partitions, FACT_RENTAL_STATUS, merged, touched),
-            partial(draft.replace, EARLY_PAYMENT_TOTALS, news.where("rental_month IS NULL")),
+            partial(draft.replace, EARLY_PAYMENT_TOTALS, early),
         ]
         run_together(draft.spark, writes)
 
@@ -64,27 +63,29 @@ def _news_by_rental(
     return (
         begun_or_returned.unionByName(paid, allowMissingColumns=True)
         .groupBy("rental_id")
-        .agg(*_accumulated())
-    )
-
-
-def _merge(stored: DataFrame, news: DataFrame, load_no: int) -> DataFrame:
-    stamped = news.withColumns({"inserted_load": F.lit(load_no), "updated_load": F.lit(load_no)})
-    return (
-        stored.unionByName(FACT_RENTAL_STATUS.conform(stamped))
-        .groupBy("rental_id")
         .agg(
-            *_accumulated(),
-            F.min("inserted_load").alias("inserted_load"),
-            F.max("updated_load").alias("updated_load"),
+            F.max("rental_month").alias("rental_month"),
+            F.max("return_date").alias("return_date"),
+            F.coalesce(F.sum("payment_count"), F.lit(0)).alias("payment_count"),
+            money_sum("amount").alias("amount"),
         )
     )
 
 
-def _accumulated() -> list[Column]:
-    return [
-        F.max("rental_month").alias("rental_month"),
-        F.max("return_date").alias("return_date"),
-        F.coalesce(F.sum("payment_count"), F.lit(0)).alias("payment_count"),
-        money_sum("amount").alias("amount"),
-    ]
+def _merge(stored: DataFrame, news: DataFrame, load_no: int) -> DataFrame:
+    """The stored rows with their news added in, and a row for each new rental."""
+    updates = news.where("stored_in IS NOT NULL").selectExpr(
+        "rental_id", "struct(return_date, payment_count, amount) AS new"
+    )
+    updated = stored.join(updates, "rental_id", "left").selectExpr(
+        "rental_id",
+        "rental_month",
+        "coalesce(new.return_date, return_date) AS return_date",
+        "payment_count + coalesce(new.payment_count, 0) AS payment_count",
+        "coalesce(amount + new.amount, amount, new.amount) AS amount",
+        "inserted_load",
+        f"if(new IS NULL, updated_load, {load_no}) AS updated_load",
+    )
+    stamps = {"inserted_load": F.lit(load_no), "updated_load": F.lit(load_no)}
+    inserted = news.where("stored_in IS NULL AND rental_month IS NOT NULL").withColumns(stamps)
+    return updated.unionByName(inserted.drop("stored_in"))

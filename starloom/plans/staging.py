@@ -7,8 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.times import instant
-from starloom.operators.watermarks import changed_since, log_entries, read_watermarks
+from starloom.operators.watermarks import log_entries, read_watermarks
 from starloom.schema import source as source_tables
 from starloom.schema import staging
 from starloom.schema.table import Table
@@ -16,11 +15,9 @@ from starloom.session import run_together
 from starloom.sources.base import Source
 from starloom.sources.warehouse import Draft, Release
 
-_SOURCE_OF = {staging.FOR_SOURCE[table.name].name: table for table in source_tables.LOADED}
-
 
 @dataclass(frozen=True)
-class StagedSource:
+class StagedSource(Source):
     """The staging tables in the role of a source, so later steps never go back to the real one."""
 
     release: Release
@@ -32,8 +29,11 @@ class StagedSource:
 
 def stage_whole(draft: Draft, source: Source, tables: Sequence[Table]) -> None:
     """Replace each staging table with a typed copy of all its source's rows."""
-    copies = (partial(draft.replace, t, source.read(_SOURCE_OF[t.name])) for t in tables)
-    run_together(draft.spark, copies)
+
+    def copy(table: Table) -> None:
+        draft.replace(table, source.read(_origin(table)))
+
+    run_together(draft.spark, [partial(copy, table) for table in tables])
 
 
 def stage_changes(
@@ -48,8 +48,7 @@ def stage_changes(
     watermarks = read_watermarks(draft.read(staging.LOAD_LOG), names)
 
     def extract(table: Table) -> None:
-        changed = changed_since(instant(watermarks[table.name]))
-        draft.replace(table, source.read(_SOURCE_OF[table.name]).where(changed))
+        draft.replace(table, source.read_changes(_origin(table), watermarks[table.name]))
 
     jobs = [partial(extract, table) for table in tables]
     jobs.append(partial(log_load, draft, dict.fromkeys(names, run_time)))
@@ -64,3 +63,9 @@ def log_load(draft: Draft, load_times: Mapping[str, datetime]) -> None:
 def adopt_log(draft: Draft, source: Source) -> None:
     """Take over a running warehouse's log, so that extraction goes on where that one stopped."""
     draft.replace(staging.LOAD_LOG, source.read(source_tables.LOAD_LOG))
+
+
+def _origin(staged: Table) -> Table:
+    """The source table behind a staging table, with only the columns that are staged."""
+    origin = next(t for t in source_tables.LOADED if staging.FOR_SOURCE[t.name].name == staged.name)
+    return origin.without(*(origin.columns.keys() - staged.columns.keys()))

@@ -12,6 +12,7 @@ from starloom.operators.unions import union_labelled
 from starloom.plans.dimensions import COPIES, DIMENSIONS, Dimension
 from starloom.plans.marts import sales_by_film
 from starloom.plans.replay import members_of, versions_of
+from starloom.plans.trade import Trade
 from starloom.queries.common import (
     CALENDAR,
     HISTORY,
@@ -105,25 +106,24 @@ def film_relabel_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def dropped_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments and rentals that history mode drops, each with the reason."""
     tracer = _tracer(spark, source_dir)
-    payments, rentals = read_tables(spark, source_dir, PAYMENT, RENTAL)
-    dropped = facts.dropped_events(tracer.payments(payments, rentals), tracer.rentals(rentals))
+    dropped = facts.dropped_events(tracer.payments(), tracer.rentals())
     return publish(new_warehouse(spark), DROPPED_FACTS, dropped)
 
 
 def double_counted_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments that closed version bounds count more than once."""
-    return facts.double_counted(_payment_trace(spark, source_dir))
+    return facts.double_counted(_tracer(spark, source_dir).payments())
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """A bridge from each month's takings to its revenue, through dropped and doubled payments."""
-    return facts.monthly_reconciliation(_payment_trace(spark, source_dir))
+    return facts.monthly_reconciliation(_tracer(spark, source_dir).payments())
 
 
 def payment_film_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments credited to another film than the one that was rented."""
     source = ParquetSource(spark, source_dir)
-    return facts.film_shifts(source.read(PAYMENT), source.read(RENTAL), versions_of(source, COPIES))
+    return facts.film_shifts(Trade.read(source), versions_of(source, COPIES))
 
 
 def rental_payment_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,9 +148,7 @@ def _per_dimension(
 
 
 def _tracer(spark: SparkSession, source_dir: str) -> facts.FactTracer:
-    copies, employees = _per_dimension(spark, source_dir, versions_of).values()
-    return facts.FactTracer.of(copies, employees, CALENDAR.rows(spark))
-
-
-def _payment_trace(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tracer(spark, source_dir).payments(*read_tables(spark, source_dir, PAYMENT, RENTAL))
+    source = ParquetSource(spark, source_dir)
+    jobs = [partial(Trade.read, source), *(partial(versions_of, source, d) for d in DIMENSIONS)]
+    trade, copies, employees = run_together(spark, jobs)
+    return facts.FactTracer.of(trade, copies, employees, CALENDAR.rows(spark))

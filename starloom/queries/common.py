@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,9 @@ from starloom.operators.unions import union_labelled
 from starloom.plans import facts
 from starloom.plans.load import LoadOptions, Mode, control_totals
 from starloom.plans.replay import backfill_dimensions
-from starloom.schema.source import PAYMENT, RENTAL
+from starloom.plans.trade import Trade
 from starloom.schema.table import Table
+from starloom.session import run_together
 from starloom.sources.parquet import ParquetSource
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.warehouse import Release, Warehouse
@@ -78,16 +79,17 @@ class Backfill:
     source: ParquetSource
     warehouse: Warehouse
     star: facts.Star
+    trade: Trade
 
-    @cached_property
+    @property
     def payment_facts(self) -> DataFrame:
         """The payment facts under these dimensions, not stored."""
-        return facts.payment_facts(self.source.read(PAYMENT), self.source.read(RENTAL), self.star)
+        return facts.payment_facts(self.trade, self.star)
 
-    @cached_property
+    @property
     def rental_facts(self) -> DataFrame:
         """The rental facts under these dimensions, not stored."""
-        return facts.rental_facts(self.source.read(RENTAL), self.source.read(PAYMENT), self.star)
+        return facts.rental_facts(self.trade, self.star)
 
 
 def backfill(
@@ -95,5 +97,9 @@ def backfill(
 ) -> Backfill:
     """Backfill the dimensions of a new warehouse; from the snapshots alone without a run time."""
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
-    release = backfill_dimensions(source, warehouse, run_time, options)
-    return Backfill(source, warehouse, facts.Star.of(release, options.bounds))
+    jobs = [
+        partial(backfill_dimensions, source, warehouse, run_time, options),
+        partial(Trade.read, source),
+    ]
+    release, trade = run_together(spark, jobs)
+    return Backfill(source, warehouse, facts.Star.of(release, options.bounds), trade)

@@ -92,8 +92,7 @@ def fact_payment_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     with warehouse.publishing() as draft:
         stage_changes(draft, source, [dimension.staged for dimension in DIMENSIONS], RUN_TIME)
         run_together(spark, [partial(merge_type2, draft, each, source) for each in DIMENSIONS])
-        payments, rentals = source.read(PAYMENT), source.read(RENTAL)
-        changes = correct_payment_facts(draft, loaded.star, payments, rentals)
+        changes = correct_payment_facts(draft, loaded.trade, loaded.star)
 
     return (
         facts.Star.of(warehouse.latest())

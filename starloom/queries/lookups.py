@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.money import money_sum
 from starloom.functions.times import days_after, instant
 from starloom.operators.edits import INSERT
 from starloom.operators.joins import join_date_key, join_point_in_time
 from starloom.operators.ordering import rank_rows
+from starloom.operators.skew import HotKeys
 from starloom.operators.unions import union_labelled
 from starloom.plans.dimensions import COPIES, EMPLOYEES
 from starloom.plans.lookups import rentals_with_film, with_workplace
@@ -153,7 +155,7 @@ def rentals_with_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     rentals, payments = read_tables(spark, source_dir, RENTAL, PAYMENT)
     rentals = rentals.select("rental_id", "rental_date")
     # An outer join could not split a rental that has very many payments; an inner join can.
-    paid = payments.select("rental_id", "payment_id", "amount").join(rentals, "rental_id")
+    paid = _with_rental(payments.select("rental_id", "payment_id", "amount"), rentals)
     return _unpaid(rentals, payments).unionByName(paid, allowMissingColumns=True)
 
 
@@ -174,7 +176,8 @@ def rentals_with_film_at_the_time(spark: SparkSession, source_dir: str) -> DataF
     source = ParquetSource(spark, source_dir)
     rentals = source.read(RENTAL).select("rental_id", "inventory_id", "rental_date")
     versions, take = versions_of(source, COPIES), {"version_no": "version_no", "title": "title"}
-    return join_point_in_time(rentals, versions, "inventory_id", "rental_date", take)
+    hot = HotKeys.find(rentals, "inventory_id")
+    return join_point_in_time(rentals, versions, "inventory_id", "rental_date", take, hot=hot)
 
 
 def rentals_with_day_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +198,7 @@ def payments_while_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments made from the instant of their rental to the instant of its return."""
     payments, rentals = read_tables(spark, source_dir, PAYMENT, RENTAL)
     return (
-        payments.join(rentals, "rental_id")
+        _with_rental(payments, rentals.select("rental_id", "rental_date", "return_date"))
         .where("payment_date BETWEEN rental_date AND return_date")
         .select("payment_id", "rental_id", "amount", "payment_date")
     )
@@ -210,11 +213,16 @@ def payments_in_cents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def payment_facts_with_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The payment facts of history mode with the title behind their key: the film mart's detail."""
+def sales_by_copy_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue of each version of a copy in history mode: the detail behind the film mart."""
     loaded = backfill(spark, source_dir, HISTORY)
-    titled = loaded.payment_facts.join(loaded.star.copies, F.expr("inventory_fk = inventory_pk"))
-    return titled.select("payment_id", "amount", "title")
+    sales = loaded.payment_facts.groupBy("inventory_fk").agg(money_sum("amount").alias("amount"))
+    named = sales.join(loaded.star.copies, F.expr("inventory_fk = inventory_pk"))
+    return named.select("inventory_id", "version_no", "title", "amount")
+
+
+def _with_rental(payments: DataFrame, rentals: DataFrame) -> DataFrame:
+    return HotKeys.find(payments, "rental_id").join(payments, rentals, "rental_id")
 
 
 def _unpaid(rentals: DataFrame, payments: DataFrame) -> DataFrame:

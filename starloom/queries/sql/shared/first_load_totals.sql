@@ -1,4 +1,4 @@
 -- Without snapshots, every other statement describes a single load of the current source.
 WITH inventory_snapshot AS (SELECT *, last_update AS snapshot_ts FROM inventory WHERE false),
      staff_snapshot AS (SELECT *, last_update AS snapshot_ts FROM staff WHERE false)
-SELECT table_name, row_count, amount::DECIMAL(18, 2) AS amount FROM (${result_totals})
+FROM (${result_totals})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import instant, periods_split_at
 from starloom.operators.unions import union_labelled
-from starloom.operators.watermarks import changed_since, log_summary, read_watermarks
+from starloom.operators.watermarks import log_summary, read_watermarks
 from starloom.plans.dimensions import COPIES, DIMENSIONS
 from starloom.plans.lookups import with_workplace
 from starloom.plans.staging import StagedSource, adopt_log, log_load, stage_changes, stage_whole
@@ -87,8 +87,7 @@ def pending_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     origins = {dimension.staged.name: dimension.origin for dimension in DIMENSIONS}
     backlog = {}
     for name, watermark in read_watermarks(source.read(LOAD_LOG), list(origins)).items():
-        pending = source.read(origins[name]).where(changed_since(instant(watermark)))
-        backlog[name] = pending.select(
+        backlog[name] = source.read_changes(origins[name], watermark).select(
             instant(watermark).alias("watermark"), F.count("*").alias("pending_rows")
         )
     return union_labelled("table_name", backlog)

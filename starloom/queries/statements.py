@@ -8,6 +8,8 @@ from functools import cache
 from importlib.resources import files
 from string import Template
 
+_FREE_KEY_NOTE = "-- All columns but the surrogate key"
+
 
 def statement(name: str) -> str:
     """The named statement with everything that it includes written out."""
@@ -20,6 +22,11 @@ def has_statement(name: str) -> bool:
     return name in _templates()
 
 
+def omits_free_key(name: str) -> bool:
+    """Whether the query's first column is a surrogate key, whose values SQL cannot state."""
+    return _templates()[name].template.startswith(_FREE_KEY_NOTE)
+
+
 @cache
 def _templates() -> dict[str, Template]:
     return {

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions, Spark averages block sizes and so hides skew from itself.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load runs the same few dozen plans again and again, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes planning several times slower.

@@ -1,23 +1,30 @@
 """What a load needs from a source system."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.times import changed_since, instant
 from starloom.schema.table import Table
 
 
-class Source(Protocol):
+class Source(ABC):
     """Anything that hands out declared tables."""
 
+    @abstractmethod
     def read(self, table: Table) -> DataFrame:
-        """The declared columns of ``table``. Filters applied to the result reach the scan."""
+        """The declared columns of all the table's rows."""
+
+    def read_changes(self, table: Table, watermark: datetime) -> DataFrame:
+        """The rows updated or soft-deleted at or after the watermark."""
+        return self.read(table).where(changed_since(instant(watermark)))
 
 
 @dataclass(frozen=True)
-class PatchedSource:
+class PatchedSource(Source):
     """A source in which some tables, given by name, are taken from elsewhere."""
 
     base: Source

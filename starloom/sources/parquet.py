@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schema.table import Table, ddl
+from starloom.sources.base import Source
 
 
 @dataclass(frozen=True)
-class ParquetSource:
+class ParquetSource(Source):
     """A folder that holds ``<table>.parquet`` for each table, as one file or a folder of files."""
 
     spark: SparkSession

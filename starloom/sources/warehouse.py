@@ -3,7 +3,7 @@
 Every write goes to a new folder. A *release* is a small JSON file that says which folders make up
 each table, and creating that file is the only step that changes what readers see::
 
-    <root>/tables/core.dim_staff/<write id>/part-*.parquet
+    <root>/tables/core.dim_staff/0000000007-<random>/part-*.parquet
     <root>/releases/0000000007.json
 
 A job that stops earlier leaves only folders that no release names. Nothing is ever overwritten or
@@ -16,7 +16,7 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,6 +53,7 @@ class Release:
     number: int
     tables: dict[str, StoredTable]
     marks: dict[str, int | str]
+    _scans: dict[tuple, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -65,6 +66,15 @@ class Release:
             return self._scan(stored.columns, stored.folders)
         return self._scan(stored.columns, _folders_of(stored.folders, partitions))
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been created, with its stored columns, in name order."""
+        return [Table(name, stored.columns) for name, stored in sorted(self.tables.items())]
+
+    def create_views(self) -> None:
+        """Offer each table to Spark SQL as a temporary view, such as ``core_dim_staff``."""
+        for table in self.stored_tables():
+            self.read(table).createOrReplaceTempView(table.name.replace(".", "_"))
+
     def highest_key(self, table: Table) -> int:
         """The highest key ever written to the table, even if its row is gone; at least 0."""
         return self._entry(table).highest_key
@@ -75,8 +85,11 @@ class Release:
     def _scan(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, columns)
-        paths = (f"{self.root}/{folder}" for folder in folders)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        # Written folders never change, so their files need to be listed only once.
+        schema, paths = ddl(columns), tuple(f"{self.root}/{folder}" for folder in folders)
+        if (schema, paths) not in self._scans:
+            self._scans[schema, paths] = self.spark.read.schema(schema).parquet(*paths)
+        return self._scans[schema, paths]
 
 
 class Draft(Release):
@@ -151,7 +164,7 @@ class Draft(Release):
         return self._scan(columns, written)
 
     def _save(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"tables/{table.name}/{self.number:010d}-{uuid4().hex[:12]}"
+        folder = _new_folder(table, self.number)
         path = f"{self.root}/{folder}"
         if table.partition_by is None:
             rows.write.parquet(path)
@@ -211,6 +224,28 @@ class Warehouse:
         yield draft
         draft.publish()
 
+    def unused_folders(self, kept_releases: int) -> list[str]:
+        """The paths that neither the last so many releases nor a draft in progress can need.
+
+        They are only listed. Removing them is left to whoever owns the storage.
+        """
+        if kept_releases < 1:
+            raise ValueError("at least the latest release must be kept")
+        latest = self.latest().number
+        kept = map(self.release, range(max(latest - kept_releases, 0) + 1, latest + 1))
+        used = {f for release in kept for stored in release.tables.values() for f in stored.folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for table in self._below("tables"):
+            for write in self._below(table):
+                if _release_of(write) <= latest:
+                    parts = self._below(write) if write in partly_used else [write]
+                    unused += [f"{self.root}/{part}" for part in parts if part not in used]
+        return unused
+
+    def _below(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names()]
+
 
 def _releases(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, f"{root}/releases")
@@ -220,6 +255,14 @@ def _release_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _new_folder(table: Table, release: int) -> str:
+    return f"tables/{table.name}/{release:010d}-{uuid4().hex[:12]}"
+
+
+def _release_of(folder: str) -> int:
+    return int(folder.split("/")[2].partition("-")[0])
+
+
 def _folders_of(folders: list[str], partitions: Collection[int]) -> list[str]:
     if any(f"/{_PARTITION}=" not in folder for folder in folders):
         raise ValueError("the table was not written in partitions")

@@ -13,9 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import day_title
 from starloom.operators.calendar import Calendar, describe_days
+from starloom.operators.joins import Bounds
 from starloom.operators.keys import with_unique_keys
+from starloom.operators.skew import HotKeys
 from starloom.plans.facts import Star, payment_facts
 from starloom.plans.takings import daily_takings
+from starloom.plans.trade import Trade
 from starloom.schema import core, staging
 from starloom.schema.report import LIVE_TAKINGS
 from starloom.session import run_together
@@ -38,13 +41,17 @@ def stage_once(
 
 
 def append_facts(
-    payments: DataFrame, rentals: DataFrame, warehouse: Warehouse, every: str | None = None
+    payments: DataFrame,
+    rentals: DataFrame,
+    warehouse: Warehouse,
+    bounds: Bounds = Bounds.CLOSED,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append arriving payments to the payment facts, keyed by the dimensions as last published."""
     table = core.FACT_PAYMENT
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        facts = payment_facts(batch, rentals, Star.of(draft))
+        facts = payment_facts(Trade.of(batch, rentals), Star.of(draft, bounds))
         draft.append(table, with_unique_keys(facts, table.key, after=draft.highest_key(table)))
 
     return publish_batches(payments, warehouse, "append_payment_facts", append, every)
@@ -85,7 +92,8 @@ def match_with_rentals(
         arrived = staging.EARLY_PAYMENTS.conform(batch.where("payment_id IS NOT NULL"))
         unmatched = draft.read(staging.EARLY_PAYMENTS).unionByName(arrived)
         known = _within_range_of(draft.read(staging.ARRIVED_RENTALS), unmatched, "rental_id")
-        tried = materialize(unmatched.join(known, "rental_id", "left"))
+        hot = HotKeys.find(unmatched, "rental_id")
+        tried = materialize(hot.join(unmatched, known, "rental_id", "left"))
         matched = tried.where("inventory_id IS NOT NULL").withColumn(
             "days_after", F.datediff("payment_day", "rental_day")
         )
