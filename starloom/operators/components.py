@@ -1,19 +1,29 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
-In each step every node joins whichever of itself and its neighbours has the lowest hash, and the
-edges are redrawn between the chosen nodes. The graph shrinks by a constant factor per step whatever
-its shape, so a chain of any length takes a logarithmic number of steps. See Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020.
+In each step, every task finds the components of just the edges that it holds, and offers each node
+a representative chosen at random. A node takes one of its offers, and the edges are redrawn between
+the representatives. Whatever the graph's shape, it shrinks by a constant factor per step, so even
+a chain takes a logarithmic number of steps. The scheme follows Bögeholz, Brand and Todor,
+"In-database connected component analysis", ICDE 2020.
 """
 
+import random
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.sources.scratch import materialize
 
+# A task holds at most so many Arrow batches at a time, which by default is a million edges.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the undirected graph whose edges are the two columns of ``edges``.
+    """Label the undirected graph whose edges are the two bigint columns of ``edges``.
 
     Returns ``node`` and ``component`` for each node that has an edge to another node. A
     component's label is one of its own nodes.
@@ -40,10 +50,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.expr(f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    lowest = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    return offers.groupBy("node").agg(lowest.alias("representative"))
+    # Multiplying by an odd number puts the 64-bit integers in another order without merging any.
+    scramble = np.uint64(random.Random(seed).getrandbits(64) | 1)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_AT_ONCE):
+            ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(chunk).columns])
+            scrambled = ends.view(np.uint64) * scramble
+            _, first, numbers = np.unique(scrambled, return_index=True, return_inverse=True)
+            nodes, pairs, root = ends[first], numbers.reshape(2, -1), np.arange(len(first))
+            # Hang each edge's greater root below its lesser one, then flatten the trees.
+            while ((roots := root[pairs])[0] != roots[1]).any():
+                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "offer": nodes[root]})
+
+    offers = edges.mapInArrow(offer, "node bigint, offer bigint")
+    taken = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+    return offers.groupBy("node").agg(taken.alias("representative"))
 
 
 def _redraw(edges: DataFrame, chosen: DataFrame, end: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from collections.abc import Callable
 
+from starloom.errors import PublishConflict
 from starloom.sources.warehouse import Draft, Warehouse
 
 
 def apply_once(
-    warehouse: Warehouse, job: str, batch_no: int, apply: Callable[[Draft], None]
+    warehouse: Warehouse, job: str, batch_no: int, apply: Callable[[Draft], None], attempts: int = 3
 ) -> bool:
     """Apply and publish a job's batch unless that has happened; return whether it was applied.
 
     Batches must come in ascending order. The number is published together with the batch's
-    writes, so a batch that is sent again after a failure is neither lost nor doubled.
+    writes, so a batch that is sent again after a failure is neither lost nor doubled. If another
+    job publishes in the meantime, the batch is applied afresh to what that job left.
     """
     draft = warehouse.draft()
     mark = f"{job}.last_batch"
@@ -19,5 +21,10 @@ def apply_once(
         return False
     apply(draft)
     draft.marks[mark] = batch_no
-    draft.publish()
+    try:
+        draft.publish()
+    except PublishConflict:
+        if attempts == 1:
+            raise
+        return apply_once(warehouse, job, batch_no, apply, attempts - 1)
     return True

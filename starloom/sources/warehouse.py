@@ -116,6 +116,11 @@ class Draft(Release):
         dropped = set(_folders_of(folders, partitions))
         return self._write(table, rows, kept=[f for f in folders if f not in dropped])
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered, keeping its rows."""
+        rows = self.read(table)
+        self.replace(table, rows if table.partition_by else rows.hint("rebalance"))
+
     def reset(self, table: Table) -> None:
         """Create the table empty, with its declared columns, in place of whatever it held."""
         self.tables[table.name] = StoredTable(dict(table.columns), [], self.highest_key(table))

@@ -5,6 +5,7 @@ payment or rental lives in warehouse tables instead. Spark's own streaming de-du
 stream-stream join would hold all those rows as state for ever, and could not split a hot key.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import day_title
 from starloom.operators.calendar import Calendar, describe_days
-from starloom.operators.joins import Bounds
+from starloom.operators.joins import Bounds, within_reach_of
 from starloom.operators.keys import with_unique_keys
 from starloom.operators.skew import HotKeys
 from starloom.plans.facts import Star, payment_facts
@@ -33,7 +34,7 @@ def stage_once(
     """Append each payment to staging once, however long after the first a repeat arrives."""
 
     def append_new(draft: Draft, batch: DataFrame) -> None:
-        staged = _within_range_of(draft.read(staging.PAYMENT), batch, "payment_id")
+        staged = within_reach_of(draft.read(staging.PAYMENT), batch, "payment_id")
         arrived = staging.PAYMENT.conform(batch).distinct()
         draft.append(staging.PAYMENT, arrived.join(staged, "payment_id", "left_anti"))
 
@@ -51,7 +52,19 @@ def append_facts(
     table = core.FACT_PAYMENT
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        facts = payment_facts(Trade.of(batch, rentals), Star.of(draft, bounds))
+        # Cut down to what the batch refers to, so that no large table is shuffled for a few rows.
+        paid_for = within_reach_of(rentals, batch, "rental_id")
+        paid_for = materialize(paid_for.select("rental_id", "inventory_id", "staff_id"))
+        star = Star.of(draft, bounds)
+        copies, employees, trade = run_together(
+            draft.spark,
+            [
+                partial(within_reach_of, star.copies, paid_for, "inventory_id"),
+                partial(within_reach_of, star.employees, batch, "staff_id"),
+                partial(Trade.of, batch, paid_for),
+            ],
+        )
+        facts = payment_facts(trade, replace(star, copies=copies, employees=employees))
         draft.append(table, with_unique_keys(facts, table.key, after=draft.highest_key(table)))
 
     return publish_batches(payments, warehouse, "append_payment_facts", append, every)
@@ -91,7 +104,7 @@ def match_with_rentals(
         draft.append(staging.ARRIVED_RENTALS, batch.where("payment_id IS NULL"))
         arrived = staging.EARLY_PAYMENTS.conform(batch.where("payment_id IS NOT NULL"))
         unmatched = draft.read(staging.EARLY_PAYMENTS).unionByName(arrived)
-        known = _within_range_of(draft.read(staging.ARRIVED_RENTALS), unmatched, "rental_id")
+        known = within_reach_of(draft.read(staging.ARRIVED_RENTALS), unmatched, "rental_id")
         hot = HotKeys.find(unmatched, "rental_id")
         tried = materialize(hot.join(unmatched, known, "rental_id", "left"))
         matched = tried.where("inventory_id IS NOT NULL").withColumn(
@@ -104,9 +117,3 @@ def match_with_rentals(
         run_together(draft.spark, writes)
 
     return publish_batches(arrivals, warehouse, "match_payments", match, every)
-
-
-def _within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows that the batch could match. Ids grow with time, so most files are skipped."""
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))

@@ -18,8 +18,16 @@ GRAPHS = {
 }
 
 
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """A session in which a task sees only a hundred edges at a time, and so needs many steps."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    return session
+
+
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
-def test_components_equal_merged_sets(spark, edges):
+def test_components_equal_merged_sets(scattered, edges):
     group_of = {}
     for a, b in edges:
         if a != b:
@@ -28,7 +36,7 @@ def test_components_equal_merged_sets(spark, edges):
             group_of.update(dict.fromkeys(small, large))
 
     found = defaultdict(list)
-    labels = connected_components(literal_frame(spark, edges, {"x": "bigint", "y": "bigint"}))
+    labels = connected_components(literal_frame(scattered, edges, {"x": "bigint", "y": "bigint"}))
     for node, component in labels.collect():
         found[component].append(node)
     assert sum(map(len, found.values())) == len(group_of)

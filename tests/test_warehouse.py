@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from starloom.errors import ConstraintViolation, PublishConflict
+from starloom.plans.batches import apply_once
 from starloom.schema.table import ID, Table
 from starloom.sources.literals import literal_frame
 from starloom.sources.scratch import materialize, scratch_folder
@@ -76,6 +77,24 @@ def test_the_second_of_two_writers_is_refused(warehouse, notes):
     assert ids(warehouse.read(NOTES)) == [1, 2]
 
 
+def test_a_batch_is_applied_afresh_if_another_job_publishes_first(warehouse, notes):
+    def append_while_overtaken(draft):
+        draft.append(NOTES, notes(1))
+        if warehouse.latest().number == 0:
+            apply_once(warehouse, "rival", 0, lambda rival: rival.append(NOTES, notes(2)))
+
+    assert apply_once(warehouse, "job", 0, append_while_overtaken)
+    assert ids(warehouse.read(NOTES)) == [1, 2]
+
+
+def test_compacting_gathers_appends_into_fewer_files(warehouse, notes):
+    draft = warehouse.draft()
+    for key in (1, 2, 3):
+        draft.append(NOTES, notes(key))
+    draft.compact(NOTES)
+    assert (ids(draft.read(NOTES)), len(draft.read(NOTES).inputFiles())) == ([1, 2, 3], 1)
+
+
 def test_a_column_is_added_without_rewriting_rows(warehouse, notes):
     narrow = NOTES.without("text")
     with warehouse.publishing() as draft:
