@@ -165,3 +165,16 @@ def film_restatement(history_sales: DataFrame, upsert_sales: DataFrame) -> DataF
         upsert_sales.selectExpr("film_title", "amount AS upsert_amount"),
         history_sales.selectExpr("film_title", "amount AS history_amount"),
     ).select("film_title", "history_amount", "upsert_amount", "difference")
+
+
+def restated_days(earlier_sales: DataFrame, later_sales: DataFrame) -> DataFrame:
+    """The days whose revenue differs between two releases of the daily mart."""
+    return (
+        revenue_differences(
+            "date_sort",
+            later_sales.selectExpr("date_sort", "amount AS amount_after"),
+            earlier_sales.selectExpr("date_sort", "amount AS amount_before"),
+        )
+        .where("difference != 0")
+        .select("date_sort", "amount_before", "amount_after", "difference")
+    )

@@ -1,10 +1,10 @@
 """Load and inspect a warehouse, or run a ready-made query."""
 
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from json import loads
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -50,6 +50,7 @@ def _load(args: Namespace) -> None:
         skip_unchanged=args.skip_unchanged,
         calendar=Calendar(*args.calendar, args.locale),
         extend_calendar=args.extend_calendar,
+        reconcile=args.reconcile,
     )
     run_time = args.run_time or spark.sql("SELECT localtimestamp()").first()[0]
     if args.backfill and warehouse.latest().number == 0:
@@ -90,7 +91,7 @@ def _list_queries(_: Namespace) -> None:
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
         return ParquetSource(spark, args.source)
-    options = loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
     return JdbcSource(spark, args.source, args.jdbc_schema, args.jdbc_connections, options)
 
 
@@ -124,6 +125,7 @@ def _add_load_arguments(load: ArgumentParser) -> None:
     add("--mode", choices=[mode.value for mode in Mode], default=defaults.mode.value)
     add("--bounds", choices=[bounds.value for bounds in Bounds], default=defaults.bounds.value)
     add("--skip-unchanged", action="store_true", help="open no version for a merely touched row")
+    add("--reconcile", action="store_true", help="also repair what the watermarks have missed")
     add("--backfill", action="store_true", help="start a new warehouse from the source's snapshots")
     add(
         "--calendar",

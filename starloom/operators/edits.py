@@ -55,7 +55,7 @@ class TableEditor:
         )
 
     def net_changes(self, edits: DataFrame) -> DataFrame:
-        """One row per edited key with the last edit to set each column. Works on a stream too."""
+        """One row per edited key with the last edit to set each column, as ``new_<column>``."""
         settings = {
             name: (of_kind(UPDATE) & F.isnotnull(name), F.col(name)) for name in self.attributes
         }
@@ -71,6 +71,11 @@ class TableEditor:
         changes = edits.where(~of_kind(INSERT) & self._flaw().isNull())
         return changes.groupBy(self.key).agg(*last_settings)
 
+    def combine(self, some: DataFrame, others: DataFrame) -> DataFrame:
+        """The net changes of two batches together, whichever of them holds the earlier edits."""
+        lasts = (F.max(name).alias(name) for name in some.columns if name != self.key)
+        return some.unionByName(others).groupBy(self.key).agg(*lasts)
+
     def apply_net_changes(self, table: DataFrame, net_changes: DataFrame) -> DataFrame:
         """The table with the result of ``net_changes`` written into its rows."""
         changed = table.join(net_changes, self.key, "left").withColumns(

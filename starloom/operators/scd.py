@@ -1,14 +1,18 @@
-"""What the slowly changing dimension operators need to know about a dimension.
+"""What Type 1 and Type 2 slowly changing dimensions have in common.
 
-They all take a *delta*: changed source rows with the natural key, ``last_update``, ``deleted``
-(null for a live row) and the ``load_no`` that extracted them. A key occurs at most once per load,
-so the rows of one key never outnumber the loads, however skewed the rest of the data is.
+Both take a *delta*: changed source rows with the natural key, ``last_update``, ``deleted`` (null
+for a live row) and the ``load_no`` that extracted them. A key occurs at most once per load, so the
+rows of one key never outnumber the loads, however skewed the rest of the data is.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.times import instant
 
 
 @dataclass(frozen=True)
@@ -18,9 +22,34 @@ class DimensionSpec:
     Attributes:
         look_up: Returns each delta row once, with all ``attributes`` and a boolean ``resolved``
             that is false if a row needed for them is missing.
+        tracked: The attributes that decide whether a row has changed, where rows are compared.
     """
 
     natural_key: str
     surrogate_key: str
     attributes: tuple[str, ...]
     look_up: Callable[[DataFrame], DataFrame]
+    tracked: tuple[str, ...]
+
+
+def drop_unchanged(members: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Source rows without the live ones that only repeat what their current member says."""
+    key = spec.natural_key
+    current = members.select(F.col(key).alias("_key"), F.struct(*spec.tracked).alias("_tracked"))
+    repeats = F.expr(f"`{key}` = _key AND deleted IS NULL")
+    repeats &= F.struct(*spec.tracked) == F.col("_tracked")
+    return spec.look_up(rows).join(current, repeats, "left_anti").select(rows.columns)
+
+
+def repair_delta(
+    members: DataFrame, whole_table: DataFrame, spec: DimensionSpec, time: datetime
+) -> DataFrame:
+    """The changes that bring the current members in line with the whole source table.
+
+    This catches what a watermark misses: backdated edits, unstamped restores and hard deletes.
+    When they really happened is unknown, so all of them are dated ``time``.
+    """
+    key, live = spec.natural_key, whole_table.where("deleted IS NULL")
+    gone = members.select(key).join(live, key, "left_anti").withColumn("deleted", instant(time))
+    changes = drop_unchanged(members, live, spec).unionByName(gone, allowMissingColumns=True)
+    return changes.withColumn("last_update", instant(time))

@@ -15,8 +15,6 @@ A version is therefore always ended by its key's next delta row. That lets one w
 deltas of any number of loads at once, with the same result as merging them one by one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,18 +102,6 @@ def close_versions(dimension: DataFrame, deltas: DataFrame, spec: DimensionSpec)
     return closed.select(dimension.columns)
 
 
-def drop_unchanged(
-    dimension: DataFrame, delta: DataFrame, spec: DimensionSpec, tracked: Sequence[str]
-) -> DataFrame:
-    """One load's delta without the live rows that only repeat their key's open version.
-
-    Without this step every extracted row opens a version, even if it was merely touched.
-    """
-    key = spec.natural_key
-    is_open = F.col("is_active") & (F.col("effective_date_to") == instant(END_OF_TIME))
-    open_versions = dimension.where(is_open).select(
-        F.col(key).alias("_key"), F.struct(*tracked).alias("_tracked")
-    )
-    repeats = F.expr(f"`{key}` = _key AND deleted IS NULL")
-    repeats &= F.struct(*tracked) == F.col("_tracked")
-    return spec.look_up(delta).join(open_versions, repeats, "left_anti").select(delta.columns)
+def open_versions(dimension: DataFrame) -> DataFrame:
+    """The versions that have not ended, which stand for the members that exist now."""
+    return dimension.where("is_active").where(F.col("effective_date_to") == instant(END_OF_TIME))

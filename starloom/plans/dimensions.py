@@ -1,4 +1,4 @@
-"""The copy and employee dimensions, and the three ways to maintain a stored dimension."""
+"""The copy and employee dimensions, and the ways to maintain a stored dimension."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import scd1, scd2
 from starloom.operators.keys import with_repeatable_keys
-from starloom.operators.scd import DimensionSpec
+from starloom.operators.scd import DimensionSpec, drop_unchanged, repair_delta
 from starloom.operators.states import TableStates
 from starloom.plans.constraints import refuse, unique_violations
 from starloom.plans.lookups import with_film, with_workplace
@@ -20,17 +20,13 @@ from starloom.schema import source as source_tables
 from starloom.schema.table import Table
 from starloom.sources.base import Source
 from starloom.sources.literals import empty_frame
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension together with the source tables that feed it.
-
-    Attributes:
-        tracked: The attributes whose change is worth a new version, where a load is told to skip
-            unchanged rows.
-    """
+    """A dimension together with the source tables that feed it; see also ``DimensionSpec``."""
 
     table: Table
     origin: Table
@@ -61,8 +57,8 @@ class Dimension:
 
     def spec(self, lookups: Source) -> DimensionSpec:
         """The dimension as the merge operators see it, with attributes from ``lookups``."""
-        look_up = partial(self.look_up, lookups)
-        return DimensionSpec(self.natural_key, self.table.key, self.attributes, look_up)
+        keys, look_up = (self.natural_key, self.table.key), partial(self.look_up, lookups)
+        return DimensionSpec(*keys, self.attributes, look_up, self.tracked)
 
     def states(self, source: Source) -> TableStates:
         """The source table's kept snapshots, followed by the table as it is now."""
@@ -97,20 +93,20 @@ Maintenance = Callable[[Draft, Dimension, Source], None]
 
 def merge_type1(draft: Draft, dimension: Dimension, lookups: Source) -> None:
     """Apply the staged delta by removing and overwriting rows, which keeps no history."""
-    table = core.as_type1(dimension.table)
-    delta = _next_delta(draft, dimension)
-    merged = scd1.merge(draft.read(table), delta, dimension.spec(lookups), draft.highest_key(table))
-    draft.replace(table, merged)
+    _merge_members(draft, dimension, lookups, _next_delta(draft, dimension))
 
 
 def merge_type2(
     draft: Draft, dimension: Dimension, lookups: Source, skip_unchanged: bool = False
 ) -> None:
-    """Apply the staged delta by ending and opening versions."""
+    """Apply the staged delta by ending and opening versions.
+
+    Every extracted row opens a version, even a merely touched one, unless ``skip_unchanged``.
+    """
     delta = _next_delta(draft, dimension)
     if skip_unchanged:
-        stored = draft.read(core.as_type2(dimension.table))
-        delta = scd2.drop_unchanged(stored, delta, dimension.spec(lookups), dimension.tracked)
+        members = scd2.open_versions(draft.read(core.as_type2(dimension.table)))
+        delta = materialize(drop_unchanged(members, delta, dimension.spec(lookups)))
     merge_versions(draft, dimension, lookups, delta)
 
 
@@ -128,6 +124,19 @@ def rebuild(draft: Draft, dimension: Dimension, source: Source) -> None:
     draft.replace(table, with_repeatable_keys(members, table.key, [dimension.natural_key]))
 
 
+def reconcile(
+    draft: Draft, dimension: Dimension, lookups: Source, whole_table: DataFrame, time: datetime
+) -> None:
+    """Repair a stored dimension of either type by comparing it with its whole source table."""
+    stored = draft.read(dimension.table)
+    keeps_history = core.keeps_history(stored)
+    members = scd2.open_versions(stored) if keeps_history else stored
+    delta = materialize(repair_delta(members, whole_table, dimension.spec(lookups), time))
+    delta = delta.withColumn("load_no", F.lit(count_loads(draft, dimension, 0)))
+    merge = merge_versions if keeps_history else _merge_members
+    merge(draft, dimension, lookups, delta)
+
+
 def refresh_dimension(
     source: Source,
     warehouse: Warehouse,
@@ -144,7 +153,7 @@ def refresh_dimension(
 def key_violations(release: Release, dimension: Dimension) -> DataFrame:
     """Repeated surrogate keys, and members that have more than one current row."""
     rows = release.read(dimension.table)
-    current = rows.where("is_active") if "is_active" in rows.columns else rows
+    current = rows.where("is_active") if core.keeps_history(rows) else rows
     return unique_violations(rows, dimension.table).unionByName(
         unique_violations(current, dimension.table, dimension.natural_key)
     )
@@ -157,6 +166,12 @@ def count_loads(draft: Draft, dimension: Dimension, loads: int = 1) -> int:
     return draft.marks[mark]
 
 
+def _merge_members(draft: Draft, dimension: Dimension, lookups: Source, delta: DataFrame) -> None:
+    table = core.as_type1(dimension.table)
+    spec = dimension.spec(lookups)
+    draft.replace(table, scd1.merge(draft.read(table), delta, spec, draft.highest_key(table)))
+
+
 def _next_delta(draft: Draft, dimension: Dimension) -> DataFrame:
     """The staged delta with its load's number. It is refused if it holds a key twice."""
     delta = draft.read(dimension.staged)

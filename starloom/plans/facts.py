@@ -49,7 +49,7 @@ class Star:
         calendar, copies, employees = map(
             release.read, (core.DIM_DATE, core.DIM_INVENTORY, core.DIM_STAFF)
         )
-        return cls(calendar, copies, employees, bounds if "version_no" in copies.columns else None)
+        return cls(calendar, copies, employees, bounds if core.keeps_history(copies) else None)
 
     def with_copy_key(self, events: DataFrame, at: str, hot: HotKeys) -> DataFrame:
         """Events with the ``inventory_fk`` for their ``inventory_id``."""

@@ -65,6 +65,7 @@ class LoadOptions:
         skip_unchanged: In history mode, open no version for a row that was merely touched.
         calendar: The calendar to create if the warehouse has none.
         extend_calendar: Add the days that staged events need, instead of dropping those events.
+        reconcile: Also read the changing tables whole, and repair what the watermarks have missed.
     """
 
     mode: Mode = Mode.HISTORY
@@ -72,6 +73,7 @@ class LoadOptions:
     skip_unchanged: bool = False
     calendar: Calendar = field(default_factory=Calendar)
     extend_calendar: bool = False
+    reconcile: bool = False
 
 
 def run_load(
@@ -87,8 +89,8 @@ def run_load(
     ``skipped`` dimension and its watermark stay as they are. If anything fails, a broken
     constraint included, nothing is published and the same call can simply be made again.
     """
-    load = Load(warehouse, options or LoadOptions(), skipped)
-    load.stage(source, run_time)
+    load = Load(warehouse, run_time, options or LoadOptions(), skipped)
+    load.stage(source)
     together = partial(run_together, warehouse.spark)
     _, trade = together([load.update_dimensions, load.find_hot_keys])
     together([partial(load.rebuild_facts, trade), load.check_dimension_keys])
@@ -100,31 +102,47 @@ class Load:
     """The steps of one load. Each reads and writes only ``draft``, which no reader can see."""
 
     def __init__(
-        self, warehouse: Warehouse, options: LoadOptions, skipped: Collection[Dimension] = ()
+        self,
+        warehouse: Warehouse,
+        run_time: datetime,
+        options: LoadOptions,
+        skipped: Collection[Dimension] = (),
     ):
         self.draft = warehouse.draft()
+        self.run_time = run_time
         self.options = options
         options.mode.claim(self.draft)
         self._policies = [p for p in _policies(options) if p.dimension not in skipped]
         self._create_missing_tables()
 
-    def stage(self, source: Source, run_time: datetime) -> None:
+    def stage(self, source: Source) -> None:
         """Replace the staging tables, log the load and create the calendar if there is none."""
-        incremental = self.options.mode.incremental_dimensions
-        changing = [p.staged for p in self._policies if p.dimension in incremental]
-        whole = [p.staged for p in self._policies if p.dimension not in incremental]
-        self._together(
+        changing = [policy.staged for policy in self._policies if policy.by_watermark]
+        whole = [policy.staged for policy in self._policies if not policy.by_watermark]
+        jobs = [
             partial(stage_whole, self.draft, source, [*_ALWAYS_WHOLE, *whole]),
-            partial(stage_changes, self.draft, source, changing, run_time),
+            partial(stage_changes, self.draft, source, changing, self.run_time),
             partial(ensure_calendar, self.draft, self.options.calendar),
-        )
+        ]
+        for policy in self._policies:
+            if policy.compared:
+                rows = source.read(policy.dimension.origin)
+                jobs.append(partial(self.draft.replace, policy.compared, rows))
+        self._together(*jobs)
 
     def update_dimensions(self) -> None:
         """Bring the dimensions up to date from staging."""
-        staged = StagedSource(self.draft)
-        jobs = [partial(p.maintain, self.draft, p.dimension, staged) for p in self._policies]
+        draft, staged = self.draft, StagedSource(self.draft)
+
+        def update(policy: _Policy) -> None:
+            policy.maintain(draft, policy.dimension, staged)
+            if policy.compared:
+                whole_table = draft.read(policy.compared)
+                dimensions.reconcile(draft, policy.dimension, staged, whole_table, self.run_time)
+
+        jobs = [partial(update, policy) for policy in self._policies]
         if self.options.extend_calendar:
-            jobs.append(partial(extend_calendar, self.draft, trading_days(staged)))
+            jobs.append(partial(extend_calendar, draft, trading_days(staged)))
         self._together(*jobs)
 
     def find_hot_keys(self) -> Trade:
@@ -181,19 +199,30 @@ def control_totals(release: Release, tables: Iterable[Table]) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Policy:
-    """How one dimension is staged, stored and maintained."""
+    """How one dimension is staged, stored and maintained.
+
+    Attributes:
+        compared: Where the whole source table is staged, if the dimension is to be reconciled.
+    """
 
     dimension: Dimension
     staged: Table
     stored: Table
     maintain: Maintenance
+    by_watermark: bool
+    compared: Table | None = None
 
 
 def _policies(options: LoadOptions) -> list[_Policy]:
+    def merged(dimension: Dimension, stored: Table, merge: Maintenance) -> _Policy:
+        staged = dimension.staged
+        compared = staged.named(f"{staged.name}_whole") if options.reconcile else None
+        return _Policy(dimension, staged, stored, merge, by_watermark=True, compared=compared)
+
     if options.mode is Mode.HISTORY:
         merge = partial(dimensions.merge_type2, skip_unchanged=options.skip_unchanged)
-        return [_Policy(d, d.staged, core.as_type2(d.table), merge) for d in DIMENSIONS]
-    return [
-        _Policy(COPIES, COPIES.staged, core.as_type1(COPIES.table), dimensions.merge_type1),
-        _Policy(EMPLOYEES, staging.WHOLE_STAFF, EMPLOYEES.table, dimensions.rebuild),
-    ]
+        return [merged(each, core.as_type2(each.table), merge) for each in DIMENSIONS]
+    rebuilt = _Policy(
+        EMPLOYEES, staging.WHOLE_STAFF, EMPLOYEES.table, dimensions.rebuild, by_watermark=False
+    )
+    return [merged(COPIES, core.as_type1(COPIES.table), dimensions.merge_type1), rebuilt]

@@ -10,12 +10,13 @@ from starloom.operators import states
 from starloom.operators.intervals import interval_findings
 from starloom.operators.unions import union_labelled
 from starloom.plans.dimensions import COPIES, DIMENSIONS, Dimension
-from starloom.plans.marts import sales_by_film
+from starloom.plans.marts import sales_by_date, sales_by_film
 from starloom.plans.replay import members_of, versions_of
 from starloom.plans.trade import Trade
 from starloom.queries.common import (
     CALENDAR,
     HISTORY,
+    RUN_TIME,
     UPSERT,
     backfill,
     new_warehouse,
@@ -139,6 +140,13 @@ def sales_film_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.film_restatement(*(sales_by_film(b.payment_facts, b.star.copies) for b in both))
 
 
+def restated_sales_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days whose revenue the latest dimension load moves, though no payment has changed."""
+    jobs = [partial(backfill, spark, source_dir, HISTORY, time) for time in (None, RUN_TIME)]
+    both = run_together(spark, jobs)
+    return facts.restated_days(*(sales_by_date(b.payment_facts, b.star.calendar) for b in both))
+
+
 def _per_dimension(
     spark: SparkSession, source_dir: str, query: Callable[[Source, Dimension], DataFrame]
 ) -> dict[str, DataFrame]:

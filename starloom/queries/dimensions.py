@@ -38,6 +38,16 @@ def dim_inventory_skip_unchanged(spark: SparkSession, source_dir: str) -> DataFr
     return show_versions(versions, "inventory_id", "version_no", "film_id", "title")
 
 
+def dim_inventory_reconciled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versions of copies after the changes that all loads missed have been caught up on."""
+    source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
+    with warehouse.publishing() as draft:
+        dimensions.merge_versions(draft, COPIES, source, COPIES.states(source).deltas())
+        dimensions.reconcile(draft, COPIES, source, source.read(COPIES.origin), RUN_TIME)
+    versions = warehouse.read(COPIES.table)
+    return show_versions(versions, "inventory_id", "version_no", "film_id", "title")
+
+
 def dim_inventory_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per copy, deleted from and upserted into load by load."""
     return _after_all_loads(spark, source_dir, COPIES, dimensions.merge_type1)

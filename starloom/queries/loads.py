@@ -50,8 +50,8 @@ def full_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
     replay_loads(source, warehouse, HISTORY)
 
-    abandoned = Load(warehouse, HISTORY)
-    abandoned.stage(source, RUN_TIME)
+    abandoned = Load(warehouse, RUN_TIME, HISTORY)
+    abandoned.stage(source)
     abandoned.update_dimensions()
 
     reopened = Warehouse(spark, warehouse.root)

@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT 'payment.payment_date' AS link, payment_date::DATE AS date_actual FROM payment
     UNION ALL SELECT 'rental.rental_date', rental_date::DATE FROM rental
-    UNION ALL SELECT 'rental.return_date', return_date::DATE FROM rental WHERE return_date IS NOT NULL
+    UNION ALL SELECT 'rental.return_date', return_date::DATE
+              FROM rental WHERE return_date IS NOT NULL
 ), broken AS (
     SELECT link, strftime(date_actual, '%Y%m%d')::BIGINT AS missing_key
     FROM dated ANTI JOIN (${calendar_days}) USING (date_actual)

@@ -9,11 +9,14 @@ WITH RECURSIVE label AS (
     SELECT DISTINCT film_id, film_id FROM label
     UNION ALL
     SELECT neighbour, min(member.group_id)
-    FROM member JOIN link USING (film_id) JOIN recurring.member AS known ON known.film_id = neighbour
+    FROM member
+    JOIN link USING (film_id)
+    JOIN recurring.member AS known ON known.film_id = neighbour
     WHERE member.group_id < known.group_id
     GROUP BY neighbour
 )
 SELECT film_id, group_id, film_count, copy_count
 FROM member
-JOIN (SELECT group_id, count(DISTINCT film_id) AS film_count, count(DISTINCT inventory_id) AS copy_count
+JOIN (SELECT group_id, count(DISTINCT film_id) AS film_count,
+             count(DISTINCT inventory_id) AS copy_count
       FROM member JOIN label USING (film_id) GROUP BY group_id) USING (group_id)

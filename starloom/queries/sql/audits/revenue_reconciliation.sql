@@ -1,5 +1,6 @@
 WITH sent AS (
-    SELECT payment_id, amount, date_trunc('month', payment_date)::DATE AS month_start, count(*) AS sent
+    SELECT payment_id, amount, date_trunc('month', payment_date)::DATE AS month_start,
+           count(*) AS sent
     FROM payment GROUP BY ALL
 ), compared AS (
     SELECT sent.*, coalesce(facts, 0) AS kept, if(kept = 0, sent, 0) AS lost,

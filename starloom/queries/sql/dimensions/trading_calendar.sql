@@ -10,8 +10,9 @@ WITH span AS (
 SELECT strftime(date_actual, '%Y%m%d')::INT AS date_dim_pk,
        date_actual,
        epoch_ms(date_actual) // 1000 AS epoch,
-       day(date_actual) || if(day(date_actual) BETWEEN 11 AND 13, 'th',
-                              coalesce(['st', 'nd', 'rd'][day(date_actual) % 10], 'th')) AS day_suffix,
+       day(date_actual)
+           || if(day(date_actual) BETWEEN 11 AND 13, 'th',
+                 coalesce(['st', 'nd', 'rd'][day(date_actual) % 10], 'th')) AS day_suffix,
        ['Понедельник', 'Вторник', 'Среда', 'Четверг', 'Пятница', 'Суббота',
         'Воскресенье'][isodow(date_actual)] AS day_name,
        strftime(date_actual, '%u')::INT AS day_of_week,

@@ -1,6 +1,7 @@
 WITH version AS (${versions_before_last_load}),
 earlier AS (
-    SELECT payment_id, copy.version_no AS inventory_version, employee.version_no AS staff_version, amount
+    SELECT payment_id, copy.version_no AS inventory_version,
+           employee.version_no AS staff_version, amount
     FROM (${dated_payments}) AS paid, rental, version AS copy, version AS employee
     WHERE rental.rental_id = paid.rental_id
       AND copy.dimension = 'inventory' AND copy.natural_id = rental.inventory_id

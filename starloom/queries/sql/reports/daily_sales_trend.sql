@@ -4,13 +4,14 @@ WITH sold AS (
 ), series AS (
     SELECT date_actual, coalesce(amount, 0)::DECIMAL(18, 2) AS amount
     FROM (${calendar_days}) LEFT JOIN sold USING (date_actual)
-    WHERE date_actual BETWEEN (SELECT min(date_actual) FROM sold) AND (SELECT max(date_actual) FROM sold)
+    WHERE date_actual BETWEEN (SELECT min(date_actual) FROM sold)
+                          AND (SELECT max(date_actual) FROM sold)
 )
 SELECT day.date_actual, day.amount,
        (sum(past.amount) FILTER (day.date_actual - past.date_actual < 7))::DECIMAL(18, 2)
            AS week_amount,
-       (sum(past.amount) FILTER (last_day(past.date_actual) = last_day(day.date_actual)))::DECIMAL(18, 2)
-           AS month_to_date,
+       (sum(past.amount) FILTER (last_day(past.date_actual) = last_day(day.date_actual)))
+           ::DECIMAL(18, 2) AS month_to_date,
        max(past.amount) FILTER (day.date_actual - past.date_actual = 364) AS year_ago_amount
 FROM series AS day JOIN series AS past ON past.date_actual <= day.date_actual
 GROUP BY day.date_actual, day.amount

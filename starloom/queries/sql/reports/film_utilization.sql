@@ -13,7 +13,8 @@ SELECT film_id, count(*) AS copy_count, count(*) - count(micros) AS idle_copies,
        coalesce(sum(micros), 0) / 86400e6 AS days_out, days_out / (365 * copy_count) AS utilization
 FROM inventory
 SEMI JOIN film USING (film_id)
-LEFT JOIN (SELECT inventory_id, sum(micros) AS micros FROM stretch WHERE open_rentals > 0 GROUP BY ALL)
+LEFT JOIN (SELECT inventory_id, sum(micros) AS micros
+           FROM stretch WHERE open_rentals > 0 GROUP BY ALL)
 USING (inventory_id)
 WHERE deleted IS NULL
 GROUP BY film_id

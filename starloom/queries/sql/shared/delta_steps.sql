@@ -1,4 +1,4 @@
--- Steps through each member's delta rows, carrying its number of versions and whether one is active.
+-- Steps through each member's delta rows, carrying its version count and whether one is active.
 WITH RECURSIVE delta AS (
     SELECT *, row_number() OVER (PARTITION BY dimension, natural_id ORDER BY load_no) AS step
     FROM (

@@ -13,7 +13,8 @@ WITH RECURSIVE ordered AS (
            if(edit_kind = 'delete', last_update, edited_at),
            CASE edit_kind WHEN 'update' THEN deleted WHEN 'delete' THEN edited_at END,
            ordered.step
-    FROM copy JOIN ordered ON ordered.inventory_id = copy.inventory_id AND ordered.step = copy.step + 1
+    FROM copy
+    JOIN ordered ON ordered.inventory_id = copy.inventory_id AND ordered.step = copy.step + 1
 )
 SELECT * EXCLUDE (step) FROM copy QUALIFY step = max(step) OVER (PARTITION BY inventory_id)
 UNION ALL

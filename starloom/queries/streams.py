@@ -7,6 +7,7 @@ from starloom.queries.common import CALENDAR, HISTORY, backfill, new_warehouse,
 from starloom.queries.facts import PAYMENT_COLUMNS, VERSION_COLUMNS
 from starloom.schema import core, report, staging
 from starloom.schema.source import EDITED_INVENTORY, INVENTORY, INVENTORY_EDIT, PAYMENT, RENTAL
+from starloom.session import at_most_partitions
 from starloom.sources.parquet import ParquetSource
 from starloom.streaming import inventory, payments
 
@@ -47,7 +48,9 @@ def stream_fact_payment(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_sales_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily takings, kept live from a stream of payments."""
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
-    payments.update_takings(source.read_stream(PAYMENT), CALENDAR, warehouse).awaitTermination()
+    # The state is one row per calendar day, however many payments there are.
+    with at_most_partitions(spark, 8):
+        payments.update_takings(source.read_stream(PAYMENT), CALENDAR, warehouse).awaitTermination()
     return warehouse.read(report.LIVE_TAKINGS)
 
 

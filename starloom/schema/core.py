@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from starloom.schema.table import ID, MONEY, TIME, Table
 
 DIM_DATE = Table(
@@ -84,6 +86,11 @@ def as_type2(dimension: Table) -> Table:
     )
 
 
+def keeps_history(dimension: DataFrame) -> bool:
+    """Whether stored rows are those of a Type 2 dimension."""
+    return "version_no" in dimension.columns
+
+
 FACT_PAYMENT = Table(
     "core.fact_payment",
     {

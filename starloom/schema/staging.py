@@ -4,7 +4,7 @@ Keys are not enforced in this layer, so a row that the source repeats stays repe
 """
 
 from starloom.schema import source
-from starloom.schema.table import ID, MONEY, Table
+from starloom.schema.table import ID, MONEY, TIME, Table
 
 # One row per incrementally extracted table and load. A table's latest row is its watermark.
 LOAD_LOG = source.LOAD_LOG.named("staging.last_update")
@@ -40,3 +40,17 @@ EARLY_PAYMENTS = Table(
 ARRIVED_RENTALS = Table(
     "staging.arrived_rentals", {"rental_id": ID, "inventory_id": ID, "rental_day": "date"}
 )
+
+# For each copy edited by a stream, the last edit to set each of its columns and the value it set.
+_SET_ID, _SET_TIME = (f"struct<edited_at:{TIME},edit_id:{ID},value:{kind}>" for kind in (ID, TIME))
+NET_EDITS = Table(
+    "staging.net_edits",
+    {
+        "inventory_id": ID,
+        "new_film_id": _SET_ID,
+        "new_store_id": _SET_ID,
+        "new_last_update": _SET_TIME,
+        "new_deleted": _SET_TIME,
+    },
+    nullable=("new_film_id", "new_store_id", "new_last_update", "new_deleted"),
+)

@@ -1,7 +1,8 @@
 """The Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def at_most_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions for the length of a block.
+
+    A stream started in the block keeps that many state stores for good, and writes to all of them
+    in every batch, so one with little state should get few.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark jobs at once and return their results in the order given.
 

@@ -11,10 +11,9 @@ from starloom.plans.dimensions import Dimension, count_loads, merge_versions
 from starloom.plans.source_edits import COPY_EDITOR
 from starloom.plans.staging import log_load
 from starloom.schema.source import EDITED_INVENTORY
-from starloom.schema.staging import LOAD_LOG
+from starloom.schema.staging import LOAD_LOG, NET_EDITS
 from starloom.session import run_together
 from starloom.sources.base import Source
-from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import publish_batches
 
@@ -54,16 +53,17 @@ def apply_edits(
 ) -> StreamingQuery:
     """Keep a working copy of ``inventory`` current from updates, soft deletes and restores.
 
-    The stream's state is one row per edited copy, which holds the last edit to set each column. An
-    edit that arrives late or twice thus changes exactly what it would have changed in order.
+    Beside the copy, a table remembers the last edit to set each column. An edit that arrives late
+    or twice thus changes exactly what it would have changed in order.
     """
     if not warehouse.latest().has(EDITED_INVENTORY):
-        with warehouse.publishing() as draft:
-            draft.replace(EDITED_INVENTORY, inventory)
+        with warehouse.publishing() as first:
+            first.replace(EDITED_INVENTORY, inventory)
 
-    def upsert(draft: Draft, net_changes: DataFrame) -> None:
-        stored = draft.read(EDITED_INVENTORY)
-        edited = COPY_EDITOR.apply_net_changes(stored, materialize(net_changes))
+    def upsert(draft: Draft, batch: DataFrame) -> None:
+        so_far = COPY_EDITOR.combine(draft.read(NET_EDITS), COPY_EDITOR.net_changes(batch))
+        so_far = draft.replace(NET_EDITS, so_far)
+        edited = COPY_EDITOR.apply_net_changes(draft.read(EDITED_INVENTORY), so_far)
         draft.replace(EDITED_INVENTORY, edited)
 
-    return publish_batches(COPY_EDITOR.net_changes(edits), warehouse, "apply_edits", upsert, every)
+    return publish_batches(edits, warehouse, "apply_edits", upsert, every)

@@ -202,7 +202,7 @@ class TestFailures:
             run_load(ParquetSource(spark, folder), warehouse, RUN_TIMES[0], UPSERT)
 
     def test_a_dangling_foreign_key_is_refused(self, spark, history):
-        load = Load(Warehouse(spark, history[2].root), LoadOptions())
+        load = Load(Warehouse(spark, history[2].root), august(30), LoadOptions())
         table = core.as_type2(core.DIM_STAFF)
         load.draft.replace(table, load.draft.read(table).where("staff_id = 1"))
         with pytest.raises(ConstraintViolation) as refusal:
@@ -226,6 +226,29 @@ class TestCatchingUp:
             )
             assert rows_of(actual) == rows_of(expected)
 
+    @pytest.mark.parametrize("mode", list(Mode))
+    def test_reconciling_catches_changes_without_a_stamp(self, spark, warehouse, tmp_path, mode):
+        def load(run, copies):
+            rows = [{"inventory_id": key, "film_id": film} for key, film in copies.items()]
+            source = ParquetSource(spark, write_scenario(tmp_path / f"{run}", 0, inventory=rows))
+            release = run_load(source, warehouse, RUN_TIMES[run], LoadOptions(mode, reconcile=True))
+            return release.read(core.DIM_INVENTORY)
+
+        load(0, {1: 1, 2: 1, 3: 1})
+        copies = load(1, {1: 1, 2: 2, 4: 1})
+        assert warehouse.read(staging.INVENTORY).isEmpty()
+        if mode is Mode.UPSERT:
+            members = rows_of(copies, "inventory_id", "film_id", "inserted_load")
+            assert members == [(1, 1, 1), (2, 2, 1), (4, 1, 2)]
+        else:
+            assert rows_of(copies, "inventory_id", "film_id", *INTERVAL) == [
+                (1, 1, BEGINNING_OF_TIME, END_OF_TIME, True),
+                (2, 1, BEGINNING_OF_TIME, RUN_TIMES[1], False),
+                (2, 2, RUN_TIMES[1], END_OF_TIME, True),
+                (3, 1, BEGINNING_OF_TIME, RUN_TIMES[1], False),
+                (4, 1, BEGINNING_OF_TIME, END_OF_TIME, True),
+            ]
+
     def test_a_loaded_warehouse_cannot_be_backfilled(self, spark, history, sources):
         with pytest.raises(ValueError, match="already has dimensions"):
             backfill_dimensions(sources[2], Warehouse(spark, history[2].root), None, LoadOptions())

@@ -10,7 +10,7 @@ from starloom.functions.times import BEGINNING_OF_TIME, END_OF_TIME
 from starloom.operators import scd1, scd2
 from starloom.operators.intervals import coverage
 from starloom.operators.joins import Bounds, join_point_in_time
-from starloom.operators.scd import DimensionSpec
+from starloom.operators.scd import DimensionSpec, drop_unchanged
 from starloom.schema.core import as_type1, as_type2
 from starloom.schema.table import ID, TIME, Table
 from starloom.sources.literals import literal_frame
@@ -21,7 +21,11 @@ TIMES = [datetime(2022, 3, day, 2, 30) for day in range(11, 16)]
 MEMBERS = Table("members", {"pk": ID, "id": ID, "colour": "string"})
 DELTA = {"id": ID, "load_no": "int", "colour": "string", "last_update": TIME, "deleted": TIME}
 SPEC = DimensionSpec(
-    "id", "pk", ("colour",), lambda rows: rows.selectExpr("*", "NOT colour <=> '?' AS resolved")
+    natural_key="id",
+    surrogate_key="pk",
+    attributes=("colour",),
+    look_up=lambda rows: rows.selectExpr("*", "NOT colour <=> '?' AS resolved"),
+    tracked=("colour",),
 )
 
 changes = st.tuples(
@@ -105,7 +109,7 @@ def test_type2_gives_the_same_versions_however_loads_are_batched(spark, deltas):
 @given(histories)
 def test_type2_can_skip_unchanged_rows(spark, deltas):
     def merge(stored, delta, spec, highest_key):
-        changed = scd2.drop_unchanged(stored, delta, spec, ["colour"])
+        changed = drop_unchanged(scd2.open_versions(stored), delta, spec)
         return scd2.merge(stored, changed, spec, highest_key)
 
     states = merge_in_turn(spark, as_type2(MEMBERS), merge, deltas, [[1], [2], [3], [4]])
