@@ -1,6 +1,6 @@
 """Audits of how the dimensions have followed their sources."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators import scd2
@@ -63,11 +63,14 @@ def relabel_groups(labels: DataFrame) -> DataFrame:
     Overwriting a copy's film moves its past revenue to another film of the same group, so a
     group's revenue is safe from relabelling. A group is named after its smallest film id.
     """
-    labels = labels.select("inventory_id", "film_id")
-    # Each copy links its films to the smallest of them, and is counted there.
-    homes = labels.groupBy("inventory_id").agg(F.min("film_id").alias("home"))
+    # Each copy links its films, at most one per state, to the smallest and is counted there.
     links = materialize(
-        labels.join(homes, "inventory_id").distinct().groupBy("film_id", "home").count()
+        labels.select("inventory_id", "film_id")
+        .repartition("inventory_id")
+        .distinct()
+        .withColumn("home", F.min("film_id").over(Window.partitionBy("inventory_id")))
+        .groupBy("film_id", "home")
+        .count()
     )
     components = connected_components(links.select("film_id", "home")).toDF("film_id", "component")
     films = materialize(

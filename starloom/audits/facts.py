@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
@@ -115,9 +115,13 @@ def monthly_reconciliation(payment_trace: DataFrame) -> DataFrame:
 def film_shifts(trade: Trade, copies: DataFrame) -> DataFrame:
     """Payments credited to another film than was rented, as the copy was relabelled in between."""
     # Few copies ever change their film, and only their rentals need to meet the payments.
-    relabelled = copies.groupBy("inventory_id").agg(F.expr("min(film_id) < max(film_id) AS moved"))
-    versions = copies.select("inventory_id", "film_id", "effective_date_from", "effective_date_to")
-    versions = materialize(versions.join(relabelled.where("moved"), "inventory_id", "left_semi"))
+    copy = Window.partitionBy("inventory_id")
+    is_relabelled = F.min("film_id").over(copy) < F.max("film_id").over(copy)
+    versions = materialize(
+        copies.withColumn("is_relabelled", is_relabelled)
+        .where("is_relabelled")
+        .select("inventory_id", "film_id", "effective_date_from", "effective_date_to")
+    )
 
     def with_film(events: DataFrame, at: str, name: str) -> DataFrame:
         take = {"film_id": name}

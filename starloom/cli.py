@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from starloom.errors import ConstraintViolation
+from starloom.errors import ConstraintViolation, InvalidLoad
 from starloom.functions.dates import MONTH_NAMES
 from starloom.operators.calendar import Calendar
 from starloom.operators.joins import Bounds
@@ -29,9 +29,12 @@ REFUSED = 3
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     try:
         args.run(args)
+    except InvalidLoad as mistake:
+        parser.error(str(mistake))
     except ConstraintViolation as refusal:
         folder = scratch_folder(refusal.violations.sparkSession, "violations")
         refusal.violations.write.parquet(folder)
@@ -122,8 +125,18 @@ def _add_load_arguments(load: ArgumentParser) -> None:
     add("source", help="folder of Parquet source tables, or a JDBC URL")
     add("warehouse", help="the warehouse's folder, which the first load creates")
     add("--run-time", type=datetime.fromisoformat, help="default: now, in the session's zone")
-    add("--mode", choices=[mode.value for mode in Mode], default=defaults.mode.value)
-    add("--bounds", choices=[bounds.value for bounds in Bounds], default=defaults.bounds.value)
+    add(
+        "--mode",
+        choices=[mode.value for mode in Mode],
+        default=defaults.mode.value,
+        help="keep a version per change, or overwrite (default: %(default)s)",
+    )
+    add(
+        "--bounds",
+        choices=[bounds.value for bounds in Bounds],
+        default=defaults.bounds.value,
+        help="whether a version includes the instant of its end (default: %(default)s)",
+    )
     add("--skip-unchanged", action="store_true", help="open no version for a merely touched row")
     add("--reconcile", action="store_true", help="also repair what the watermarks have missed")
     add("--backfill", action="store_true", help="start a new warehouse from the source's snapshots")
@@ -135,7 +148,12 @@ def _add_load_arguments(load: ArgumentParser) -> None:
         default=(defaults.calendar.first_day, defaults.calendar.last_day),
         help="the days of a new warehouse's calendar",
     )
-    add("--locale", choices=sorted(MONTH_NAMES), default=defaults.calendar.locale)
+    add(
+        "--locale",
+        choices=sorted(MONTH_NAMES),
+        default=defaults.calendar.locale,
+        help="the language of a new calendar's names (default: %(default)s)",
+    )
     add("--extend-calendar", action="store_true", help="add the days that events need")
     add("--jdbc-schema", help="the database schema that holds the source tables")
     add("--jdbc-connections", type=int, default=8, help="connections per table")

@@ -17,3 +17,7 @@ class ConstraintViolation(Exception):
 
 class PublishConflict(Exception):
     """Another writer published first. Start again from the release that it made."""
+
+
+class InvalidLoad(ValueError):
+    """The options of a load do not suit each other or the warehouse."""

@@ -9,11 +9,11 @@ from starloom.schema.table import MONEY
 def money_sum(amount: Column | str) -> Column:
     """The exact total; null where there is nothing to add.
 
-    Spark gives a sum only ten more digits than its input, which the source's narrow amounts would
-    outgrow, so they are widened first.
+    It is added up in whole cents. A decimal sum gets only ten more digits than its input, which the
+    source's narrow amounts would outgrow, and a wide one is slow.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(amount.cast(MONEY)).cast(MONEY)
+    return (F.sum((amount * 100).cast("bigint")) * F.expr("0.01BD")).cast(MONEY)
 
 
 def or_zero(amount: Column | str) -> Column:

@@ -8,12 +8,15 @@ from each other. A feature that shows only noise, or a rarely seen value, has ne
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import days_after
+from starloom.session import run_together
 from starloom.sources.scratch import materialize
 
 FEATURES = ("weekday", "film_id", "customer_id")
@@ -31,11 +34,11 @@ class LateReturnModel:
 
     Attributes:
         base_rate: The late share for a row's ``rental_duration``.
-        effects: The shift of the log-odds for each ``feature`` and ``value``.
+        effects: For each feature, its values with their ``effect`` on the log-odds.
     """
 
     base_rate: Column
-    effects: DataFrame
+    effects: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, examples: DataFrame) -> LateReturnModel:
@@ -43,34 +46,19 @@ class LateReturnModel:
         columns = ["rental_duration", *FEATURES, "int(is_late) AS late"]
         examples = materialize(_with_features(examples).selectExpr(*columns))
         base_rate = _late_share_by_duration(examples)
-
-        values = ", ".join(f"'{name}', bigint({name})" for name in FEATURES)
         residuals = examples.withColumn("rate", base_rate).selectExpr(
-            "late - rate AS residual",
-            "rate * (1 - rate) AS weight",
-            f"stack({len(FEATURES)}, {values}) AS (feature, value)",
-        )
-        groups = materialize(
-            residuals.groupBy("feature", "value").agg(
-                F.sum("residual").alias("residual"),
-                F.sum("weight").alias("weight"),
-                F.expr("sum(residual * residual) AS noise"),
-            )
+            *FEATURES, "late - rate AS residual", "rate * (1 - rate) AS weight"
         )
-        # Method of moments: a group's squared residual is its noise plus weight² times this.
-        variance = F.expr("try_divide(sum(residual * residual - noise), sum(weight * weight))")
-        variances = groups.groupBy("feature").agg(F.greatest(variance, F.lit(0.0))).collect()
-        prior = _look_up(dict(variances), F.col("feature"), 0.0)
-        effect = F.col("residual") * prior / (F.col("weight") * prior + 1)
-        return cls(base_rate, groups.select("feature", "value", effect.alias("effect")))
+        fits = [partial(_effects_of, feature, residuals) for feature in FEATURES]
+        effects = run_together(examples.sparkSession, fits)
+        return cls(base_rate, dict(zip(FEATURES, effects, strict=True)))
 
     def score(self, rentals: DataFrame) -> DataFrame:
         """Rows of ``rentals_with_film`` with their ``probability``. Returns are never looked at."""
         scored = _with_features(rentals).withColumn("_shift", F.lit(0.0))
-        for name in FEATURES:
-            effects = self.effects.where(F.col("feature") == name)
+        for feature, effects in self.effects.items():
             scored = (
-                scored.join(effects.selectExpr(f"value AS {name}", "effect"), name, "left")
+                scored.join(effects, feature, "left")
                 .withColumn("_shift", F.expr("_shift + coalesce(effect, 0)"))
                 .drop("effect")
             )
@@ -87,14 +75,25 @@ def _with_features(rentals: DataFrame) -> DataFrame:
 def _late_share_by_duration(examples: DataFrame) -> Column:
     """Falls back on the overall share for an unseen duration, and on one half without examples."""
     counts = examples.groupBy("rental_duration").agg(F.sum("late"), F.count("*")).collect()
-    total = sum(count for _, _, count in counts)
-    overall = sum(late for _, late, _ in counts) / total if total else 0.5
-    shares = {duration: late / count for duration, late, count in counts}
-    return _look_up(shares, F.col("rental_duration").cast("int"), overall)
-
-
-def _look_up(values: dict, key: Column, default: float) -> Column:
-    if not values:
-        return F.lit(default)
-    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.coalesce(F.try_element_at(table, key), F.lit(default))
+    if not counts:
+        return F.lit(0.5)
+    durations, late, total = zip(*counts, strict=True)
+    shares = [some / every for some, every in zip(late, total, strict=True)]
+    by_duration = F.map_from_arrays(F.lit(list(durations)), F.lit(shares))
+    own_share = F.try_element_at(by_duration, F.col("rental_duration").cast("int"))
+    return F.coalesce(own_share, F.lit(sum(late) / sum(total)))
+
+
+def _effects_of(feature: str, residuals: DataFrame) -> DataFrame:
+    groups = materialize(
+        residuals.groupBy(feature).agg(
+            F.sum("residual").alias("residual"),
+            F.sum("weight").alias("weight"),
+            F.expr("sum(residual * residual) AS noise"),
+        )
+    )
+    # Method of moments: a group's squared residual is its noise plus weight² times the variance.
+    moments = "try_divide(sum(residual * residual - noise), sum(weight * weight))"
+    variance = max(groups.selectExpr(moments).first()[0] or 0.0, 0.0)
+    effect = F.col("residual") * variance / (F.col("weight") * variance + 1)
+    return groups.select(feature, effect.alias("effect"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import DEFAULT_LOCALE, day_attributes
 
+_DAYS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -21,7 +23,7 @@ class Calendar:
         """One ``date_actual`` per day; none if the range ends before it starts."""
         count = max((self.last_day - self.first_day).days + 1, 0)
         day = f"date_add(DATE '{self.first_day}', int(id)) AS date_actual"
-        return spark.range(count, numPartitions=1).selectExpr(day)
+        return spark.range(count, numPartitions=count // _DAYS_PER_TASK + 1).selectExpr(day)
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The dimension's rows, with all attributes."""

@@ -1,4 +1,7 @@
-"""Surrogate keys. Each function issues unique keys above ``after``; stronger promises cost more."""
+"""Surrogate keys that are the same in every run. Each function issues keys above ``after``.
+
+Where any unique number will do, as for facts, ``Table.generates_key`` is cheaper.
+"""
 
 from collections.abc import Sequence
 
@@ -11,19 +14,10 @@ from starloom.operators.ordering import number_rows
 _LANES = 65_536
 
 
-def with_unique_keys(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Keys that cost no shuffle, for facts.
-
-    They depend on partitioning, so add them as the last step before a write and use only the
-    written values. A task that runs again then replaces its whole file and its whole key range.
-    """
-    return rows.withColumn(name, F.monotonically_increasing_id() + (after + 1))
-
-
 def with_repeatable_keys(
     rows: DataFrame, name: str, identity: Sequence[str], after: int = 0
 ) -> DataFrame:
-    """Keys that are the same for the same rows in every run, for dimensions. One shuffle.
+    """Keys with gaps, for dimensions. They cost one shuffle.
 
     Rows are hashed into lanes by their unique ``identity``, and the lanes take turns in the key
     space: lane ``l`` gets ``l + 1``, ``l + 1 + lanes`` and so on. No lane needs another's count.
@@ -36,5 +30,5 @@ def with_repeatable_keys(
 def with_gapless_keys(
     rows: DataFrame, name: str, order_by: Sequence[str], after: int = 0
 ) -> DataFrame:
-    """Consecutive keys in the given order, as a database sequence issues them. One written sort."""
+    """Consecutive keys in the given order, like a sequence's. They cost a sort and a write."""
     return number_rows(rows, order_by, name, after)

@@ -102,6 +102,11 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
+def salted_join(events: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Find the hot keys of ``events``, which should be cheap to scan, and join them once."""
+    return HotKeys.find(events, key).join(events, lookup, key, how)
+
+
 def _among(column: str, hot: Counter[int]) -> str:
     return f"`{column}` IN ({', '.join(f'{value}L' for value in hot)})"
 

@@ -50,16 +50,22 @@ class TableStates:
 
     def rows(self) -> DataFrame:
         """All states' rows, with their ``load_no`` and whether that load ``extracted`` them."""
-        load_no = F.array_position(_instants(self.times), F.col("snapshot_ts")).cast("int")
-        rows = self.snapshots.withColumn("load_no", load_no).drop("snapshot_ts")
-        if self.current is not None:
-            rows = rows.unionByName(self.current.withColumn("load_no", F.lit(self.count)))
-        watermark = F.element_at(_instants([self.first_watermark, *self.times]), F.col("load_no"))
-        return rows.withColumn("extracted", changed_since(watermark).eqNullSafe(True))
+        return self._numbered().withColumn("extracted", self._is_extracted().eqNullSafe(True))
 
     def deltas(self) -> DataFrame:
         """The rows that each load extracts, with its ``load_no``."""
-        return self.rows().where("extracted").drop("extracted")
+        return self._numbered().where(self._is_extracted())
+
+    def _numbered(self) -> DataFrame:
+        load_no = F.array_position(_instants(self.times), F.col("snapshot_ts")).cast("int")
+        rows = self.snapshots.withColumn("load_no", load_no).drop("snapshot_ts")
+        if self.current is None:
+            return rows
+        return rows.unionByName(self.current.withColumn("load_no", F.lit(self.count)))
+
+    def _is_extracted(self) -> Column:
+        watermarks = _instants([self.first_watermark, *self.times])
+        return changed_since(F.element_at(watermarks, F.col("load_no")))
 
 
 def missed_changes(states: TableStates, key: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Bounds, join_date_key, join_point_in_time
-from starloom.operators.keys import with_unique_keys
 from starloom.operators.skew import HotKeys
 from starloom.plans.facts import Star
 from starloom.plans.trade import Trade
@@ -32,8 +31,7 @@ def correct_payment_facts(draft: Draft, trade: Trade, before: Star) -> DataFrame
     months = [row[0] for row in removed.selectExpr(table.partition_by).distinct().collect()]
     kept = _without(draft.read(table, months), removed)
     added = changes.where("change_kind = 'added'").drop("change_kind")
-    added = with_unique_keys(added, table.key, after=draft.highest_key(table))
-    draft.replace_partitions(table, kept.unionByName(added), months)
+    draft.replace_partitions(table, kept.unionByName(added, allowMissingColumns=True), months)
     return changes
 
 

@@ -20,7 +20,7 @@ from starloom.schema import source as source_tables
 from starloom.schema.table import Table
 from starloom.sources.base import Source
 from starloom.sources.literals import empty_frame
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialized
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
 
@@ -104,10 +104,12 @@ def merge_type2(
     Every extracted row opens a version, even a merely touched one, unless ``skip_unchanged``.
     """
     delta = _next_delta(draft, dimension)
-    if skip_unchanged:
-        members = scd2.open_versions(draft.read(core.as_type2(dimension.table)))
-        delta = materialize(drop_unchanged(members, delta, dimension.spec(lookups)))
-    merge_versions(draft, dimension, lookups, delta)
+    if not skip_unchanged:
+        merge_versions(draft, dimension, lookups, delta)
+        return
+    members = scd2.open_versions(draft.read(core.as_type2(dimension.table)))
+    with materialized(drop_unchanged(members, delta, dimension.spec(lookups))) as changed:
+        merge_versions(draft, dimension, lookups, changed)
 
 
 def merge_versions(draft: Draft, dimension: Dimension, lookups: Source, deltas: DataFrame) -> None:
@@ -131,10 +133,11 @@ def reconcile(
     stored = draft.read(dimension.table)
     keeps_history = core.keeps_history(stored)
     members = scd2.open_versions(stored) if keeps_history else stored
-    delta = materialize(repair_delta(members, whole_table, dimension.spec(lookups), time))
-    delta = delta.withColumn("load_no", F.lit(count_loads(draft, dimension, 0)))
     merge = merge_versions if keeps_history else _merge_members
-    merge(draft, dimension, lookups, delta)
+    this_load = F.lit(count_loads(draft, dimension, more=0))
+    with materialized(repair_delta(members, whole_table, dimension.spec(lookups), time)) as delta:
+        refuse([unique_violations(delta, dimension.origin)])
+        merge(draft, dimension, lookups, delta.withColumn("load_no", this_load))
 
 
 def refresh_dimension(
@@ -159,10 +162,10 @@ def key_violations(release: Release, dimension: Dimension) -> DataFrame:
     )
 
 
-def count_loads(draft: Draft, dimension: Dimension, loads: int = 1) -> int:
-    """Note that the dimension has had so many more loads, and return their total."""
+def count_loads(draft: Draft, dimension: Dimension, more: int = 1) -> int:
+    """Note that the dimension has had ``more`` loads, and return their total."""
     mark = f"{dimension.table.name}.loads"
-    draft.marks[mark] = draft.marks.get(mark, 0) + loads
+    draft.marks[mark] = draft.marks.get(mark, 0) + more
     return draft.marks[mark]
 
 

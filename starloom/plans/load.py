@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import InvalidLoad
 from starloom.functions.money import money_sum
 from starloom.operators.calendar import Calendar
 from starloom.operators.joins import Bounds
@@ -53,7 +54,7 @@ class Mode(Enum):
         """Record the mode in a new warehouse, and refuse a warehouse of the other mode."""
         stored = draft.marks.setdefault("mode", self.value)
         if stored != self.value:
-            raise ValueError(f"{draft.root} is loaded in {stored} mode, not {self.value}")
+            raise InvalidLoad(f"{draft.root} is loaded in {stored} mode, not {self.value}")
 
 
 @dataclass(frozen=True)
@@ -152,10 +153,9 @@ class Load:
     def rebuild_facts(self, trade: Trade) -> None:
         """Replace both fact tables."""
         star = facts.Star.of(self.draft, self.options.bounds)
-        store = partial(facts.replace_facts, self.draft)
         self._together(
-            lambda: store(core.FACT_PAYMENT, facts.payment_facts(trade, star)),
-            lambda: store(core.FACT_RENTAL, facts.rental_facts(trade, star)),
+            lambda: self.draft.replace(core.FACT_PAYMENT, facts.payment_facts(trade, star)),
+            lambda: self.draft.replace(core.FACT_RENTAL, facts.rental_facts(trade, star)),
         )
 
     def rebuild_marts(self) -> None:

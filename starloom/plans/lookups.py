@@ -1,8 +1,9 @@
-"""The look-ups that turn source rows into dimension rows. They keep every row that they get."""
+"""The look-ups that describe source rows by their film or their workplace."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import salted_join
 from starloom.schema.source import ADDRESS, CITY, FILM, INVENTORY, RENTAL, STORE
 from starloom.sources.base import Source
 
@@ -10,13 +11,13 @@ FILM_ATTRIBUTES = ("title", "rental_duration", "rental_rate", "length", "rating"
 
 
 def with_film(source: Source, copies: DataFrame) -> DataFrame:
-    """Copies with their film's attributes, and whether the film was ``resolved``."""
+    """All copies with their film's attributes, and whether the film was ``resolved``."""
     films = source.read(FILM).selectExpr("film_id", *FILM_ATTRIBUTES, "true AS resolved")
     return _left_join(copies, films, "film_id")
 
 
 def with_workplace(source: Source, employees: DataFrame) -> DataFrame:
-    """Employees with their store's address and city, and whether all three were ``resolved``.
+    """All employees with their store's address and city, and whether those were ``resolved``.
 
     Where the chain breaks, the values before the break are kept and those after it are null. The
     chain is joined from the stores, of which there are fewer, so employees are shuffled only once.
@@ -31,9 +32,10 @@ def with_workplace(source: Source, employees: DataFrame) -> DataFrame:
 
 
 def rentals_with_film(source: Source) -> DataFrame:
-    """Rentals of known copies of known films, with their store and film as they are now."""
-    copies = source.read(INVENTORY).select("inventory_id", "film_id", "store_id")
-    return source.read(RENTAL).join(copies.join(source.read(FILM), "film_id"), "inventory_id")
+    """Rentals of known copies of known films, with the copy's store and the film's terms."""
+    films = source.read(FILM).select("film_id", "rental_duration", "replacement_cost")
+    copies = source.read(INVENTORY).drop("last_update", "deleted").join(films, "film_id")
+    return salted_join(source.read(RENTAL), copies, "inventory_id")
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

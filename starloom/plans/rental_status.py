@@ -15,7 +15,7 @@ from starloom.plans.batches import apply_once
 from starloom.schema.core import FACT_RENTAL_STATUS
 from starloom.schema.staging import EARLY_PAYMENT_TOTALS
 from starloom.session import run_together
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialized
 from starloom.sources.warehouse import Draft, Warehouse
 
 
@@ -32,20 +32,23 @@ def upsert_rental_status(
         waiting = draft.read(EARLY_PAYMENT_TOTALS)
         months = draft.read(FACT_RENTAL_STATUS).selectExpr("rental_id", "rental_month AS stored_in")
         news = _news_by_rental(rentals, payments, waiting, period)
-        news = materialize(news.join(months, "rental_id", "left"))
-
-        touched = [row[0] for row in news.select("stored_in").dropna().distinct().collect()]
-        merged = _merge(draft.read(FACT_RENTAL_STATUS, touched), news, load_no)
-        early = news.where("rental_month IS NULL AND stored_in IS NULL")
-        writes = [
-            partial(draft.replace_partitions, FACT_RENTAL_STATUS, merged, touched),
-            partial(draft.replace, EARLY_PAYMENT_TOTALS, early),
-        ]
-        run_together(draft.spark, writes)
+        with materialized(news.join(months, "rental_id", "left")) as located:
+            _store(draft, located, load_no)
 
     return apply_once(warehouse, FACT_RENTAL_STATUS.name, load_no, upsert)
 
 
+def _store(draft: Draft, news: DataFrame, load_no: int) -> None:
+    touched = [row[0] for row in news.select("stored_in").dropna().distinct().collect()]
+    merged = _merge(draft.read(FACT_RENTAL_STATUS, touched), news, load_no)
+    early = news.where("rental_month IS NULL AND stored_in IS NULL")
+    writes = [
+        partial(draft.replace_partitions, FACT_RENTAL_STATUS, merged, touched),
+        partial(draft.replace, EARLY_PAYMENT_TOTALS, early),
+    ]
+    run_together(draft.spark, writes)
+
+
 def _news_by_rental(
     rentals: DataFrame, payments: DataFrame, waiting: DataFrame, period: Period
 ) -> DataFrame:

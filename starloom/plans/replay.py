@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starloom.errors import InvalidLoad
 from starloom.operators import scd1, scd2
 from starloom.operators.states import TableStates
 from starloom.plans import dimensions
@@ -52,9 +53,9 @@ def backfill_dimensions(
     """
     draft = warehouse.draft()
     if any(draft.has(dimension.table) for dimension in DIMENSIONS):
-        raise ValueError(f"{warehouse.root} already has dimensions")
+        raise InvalidLoad(f"{warehouse.root} already has dimensions")
     if options.skip_unchanged:
-        raise ValueError("unchanged rows can be skipped only load by load; replay the loads")
+        raise InvalidLoad("a backfill cannot skip unchanged rows; only single loads can")
     options.mode.claim(draft)
     states = _states_by_name(source, warehouse, options.mode)
     if run_time is None:

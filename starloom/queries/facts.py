@@ -87,7 +87,7 @@ def fact_payment_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     loaded = backfill(spark, source_dir, HISTORY, run_time=None)
     source, warehouse = loaded.source, loaded.warehouse
     with warehouse.publishing() as draft:
-        facts.replace_facts(draft, core.FACT_PAYMENT_BY_MONTH, loaded.payment_facts)
+        draft.replace(core.FACT_PAYMENT_BY_MONTH, loaded.payment_facts)
 
     with warehouse.publishing() as draft:
         stage_changes(draft, source, [dimension.staged for dimension in DIMENSIONS], RUN_TIME)
@@ -148,6 +148,6 @@ def sales_by_date_incremental(spark: SparkSession, source_dir: str) -> DataFrame
 def _store(loaded: Backfill, table: Table, rows: DataFrame) -> DataFrame:
     """Publish facts if their foreign keys hold, and return them with those keys resolved."""
     with loaded.warehouse.publishing() as draft:
-        facts.replace_facts(draft, table, rows)
+        draft.replace(table, rows)
         refuse([foreign_key_violations(draft, table)])
     return loaded.star.resolve(loaded.warehouse.read(table))

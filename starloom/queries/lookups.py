@@ -8,7 +8,7 @@ from starloom.functions.times import days_after, instant
 from starloom.operators.edits import INSERT
 from starloom.operators.joins import join_date_key, join_point_in_time
 from starloom.operators.ordering import rank_rows
-from starloom.operators.skew import HotKeys
+from starloom.operators.skew import HotKeys, salted_join
 from starloom.operators.unions import union_labelled
 from starloom.plans.dimensions import COPIES, EMPLOYEES
 from starloom.plans.lookups import rentals_with_film, with_workplace
@@ -155,7 +155,7 @@ def rentals_with_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     rentals, payments = read_tables(spark, source_dir, RENTAL, PAYMENT)
     rentals = rentals.select("rental_id", "rental_date")
     # An outer join could not split a rental that has very many payments; an inner join can.
-    paid = _with_rental(payments.select("rental_id", "payment_id", "amount"), rentals)
+    paid = salted_join(payments.select("rental_id", "payment_id", "amount"), rentals, "rental_id")
     return _unpaid(rentals, payments).unionByName(paid, allowMissingColumns=True)
 
 
@@ -167,7 +167,8 @@ def unpaid_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
 def rentals_of_deleted_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rentals whose copy has since been deleted, which upsert mode leaves out of its facts."""
     rentals, inventory = read_tables(spark, source_dir, RENTAL, INVENTORY)
-    affected = rentals.join(inventory.where("deleted IS NOT NULL"), "inventory_id", "left_semi")
+    deleted = inventory.where("deleted IS NOT NULL")
+    affected = salted_join(rentals, deleted, "inventory_id", "left_semi")
     return affected.select("rental_id", "inventory_id", "rental_date")
 
 
@@ -198,7 +199,7 @@ def payments_while_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments made from the instant of their rental to the instant of its return."""
     payments, rentals = read_tables(spark, source_dir, PAYMENT, RENTAL)
     return (
-        _with_rental(payments, rentals.select("rental_id", "rental_date", "return_date"))
+        salted_join(payments, rentals.drop("customer_id", "staff_id"), "rental_id")
         .where("payment_date BETWEEN rental_date AND return_date")
         .select("payment_id", "rental_id", "amount", "payment_date")
     )
@@ -221,9 +222,5 @@ def sales_by_copy_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return named.select("inventory_id", "version_no", "title", "amount")
 
 
-def _with_rental(payments: DataFrame, rentals: DataFrame) -> DataFrame:
-    return HotKeys.find(payments, "rental_id").join(payments, rentals, "rental_id")
-
-
 def _unpaid(rentals: DataFrame, payments: DataFrame) -> DataFrame:
     return rentals.join(payments.select("rental_id").distinct(), "rental_id", "left_anti")

@@ -7,14 +7,19 @@ from starloom.queries.common import CALENDAR, HISTORY, backfill, new_warehouse,
 from starloom.queries.facts import PAYMENT_COLUMNS, VERSION_COLUMNS
 from starloom.schema import core, report, staging
 from starloom.schema.source import EDITED_INVENTORY, INVENTORY, INVENTORY_EDIT, PAYMENT, RENTAL
+from starloom.schema.table import Table
 from starloom.session import at_most_partitions
 from starloom.sources.parquet import ParquetSource
 from starloom.streaming import inventory, payments
 
+# A long backlog is worked off in batches of about a terabyte, each of which survives a stop.
+_FILES_PER_BATCH = 8000
+
 
 def stream_dim_inventory_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The versions of copies, merged from a stream of snapshots."""
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
+    # No limit on the files per batch, which could split a state.
     snapshots = source.read_stream(COPIES.snapshots)
     inventory.merge_snapshots(snapshots, source, warehouse, COPIES).awaitTermination()
     versions = warehouse.read(core.as_type2(COPIES.table))
@@ -24,7 +29,7 @@ def stream_dim_inventory_scd2(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_inventory_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     """All copies after a stream of updates, soft deletes and restores."""
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
-    edits = source.read_stream(INVENTORY_EDIT)
+    edits = _in_batches(source, INVENTORY_EDIT)
     inventory.apply_edits(edits, source.read(INVENTORY), warehouse).awaitTermination()
     return warehouse.read(EDITED_INVENTORY)
 
@@ -32,14 +37,14 @@ def stream_inventory_edits(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_stage_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments of a stream, staged once each."""
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
-    payments.stage_once(source.read_stream(PAYMENT), warehouse).awaitTermination()
+    payments.stage_once(_in_batches(source, PAYMENT), warehouse).awaitTermination()
     return warehouse.read(staging.PAYMENT)
 
 
 def stream_fact_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts made from a stream of payments, keyed to the versions valid at payment time."""
     loaded = backfill(spark, source_dir, HISTORY)
-    arriving, rentals = loaded.source.read_stream(PAYMENT), loaded.source.read(RENTAL)
+    arriving, rentals = _in_batches(loaded.source, PAYMENT), loaded.source.read(RENTAL)
     payments.append_facts(arriving, rentals, loaded.warehouse).awaitTermination()
     stored = loaded.warehouse.read(core.FACT_PAYMENT)
     return loaded.star.resolve(stored).select(*PAYMENT_COLUMNS, *VERSION_COLUMNS)
@@ -50,13 +55,18 @@ def stream_sales_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
     # The state is one row per calendar day, however many payments there are.
     with at_most_partitions(spark, 8):
-        payments.update_takings(source.read_stream(PAYMENT), CALENDAR, warehouse).awaitTermination()
+        arriving = _in_batches(source, PAYMENT)
+        payments.update_takings(arriving, CALENDAR, warehouse).awaitTermination()
     return warehouse.read(report.LIVE_TAKINGS)
 
 
 def stream_rental_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments of one stream, matched with the rentals of another."""
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
-    paid, rented = source.read_stream(PAYMENT), source.read_stream(RENTAL)
+    paid, rented = _in_batches(source, PAYMENT), _in_batches(source, RENTAL)
     payments.match_with_rentals(paid, rented, warehouse).awaitTermination()
     return warehouse.read(core.RENTAL_PAYMENT)
+
+
+def _in_batches(source: ParquetSource, table: Table) -> DataFrame:
+    return source.read_stream(table, _FILES_PER_BATCH)

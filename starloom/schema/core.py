@@ -103,6 +103,7 @@ FACT_PAYMENT = Table(
         "staff_fk": ID,
     },
     key="payment_pk",
+    generates_key=True,
     foreign_keys={
         "payment_date_fk": DIM_DATE,
         "inventory_fk": DIM_INVENTORY,
@@ -128,6 +129,7 @@ FACT_RENTAL = Table(
     },
     nullable=("return_date_fk", "amount"),
     key="rental_pk",
+    generates_key=True,
     foreign_keys={
         "inventory_fk": DIM_INVENTORY,
         "staff_fk": DIM_STAFF,

@@ -19,7 +19,8 @@ class Table:
     Attributes:
         columns: Spark SQL type by column name, in order.
         nullable: The columns that may be null. All others are required.
-        key: The column that identifies a row.
+        key: The integer column that identifies a row.
+        generates_key: Whether a row that is written without a key is given a unique one.
         foreign_keys: The table whose key each of these columns holds.
         partition_by: An integer SQL expression. Rows are stored in one folder per value, so that
             a few folders can be rewritten without touching the rest.
@@ -29,6 +30,7 @@ class Table:
     columns: Mapping[str, str]
     nullable: tuple[str, ...] = ()
     key: str | None = None
+    generates_key: bool = False
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     partition_by: str | None = None
 

@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark is set up to use."""
+"""Folders and small text files on whichever file system Spark is set up to use."""
 
 from uuid import uuid4
 
@@ -43,3 +43,7 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(hidden, self._hadoop_path(self._path, name)):
             raise FileExistsError(name)
+
+    def remove(self) -> None:
+        """Remove the folder and its content. Only for a folder that the caller has itself made."""
+        self._fs.delete(self._path, True)

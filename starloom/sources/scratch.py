@@ -1,11 +1,14 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources.files import Folder
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below the folder named by ``spark.checkpoint.dir``.
@@ -22,17 +25,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes any values that depend on partitioning, and lets Spark see the
     true size of the rows when it plans a join with them.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for jobs that run on and on: the new folder is gone after the block."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    own_folder = scratch_folder(spark, "rows")
+    stored = _write_and_read(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        Folder(spark, own_folder).remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
     return context.getCheckpointDir()

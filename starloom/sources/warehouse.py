@@ -150,11 +150,9 @@ class Draft(Release):
         if kept and stored.columns != columns:
             raise ValueError(f"{table.name} is stored with other columns: {ddl(stored.columns)}")
 
-        rows = table.conform(rows)
-        if table.partition_by is not None:
-            # Rebalancing gives each partition few files, yet splits a large one among many tasks.
-            rows = rows.withColumn(_PARTITION, F.expr(table.partition_by))
-            rows = rows.hint("rebalance", _PARTITION)
+        # Keys start again from 1 only if no earlier key survives the write.
+        keys_in_use = stored.highest_key if kept or table.key in rows.columns else 0
+        rows = _laid_out(table, rows, keys_in_use)
 
         # Measured while the rows stream into the files, so the checks cost no second pass.
         measures = [f"count_if(`{name}` IS NULL) AS `{name}`" for name in table.required]
@@ -252,6 +250,22 @@ class Warehouse:
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names()]
 
 
+def _laid_out(table: Table, rows: DataFrame, keys_in_use: int) -> DataFrame:
+    """Rows in the table's types, in the tasks that will write them, and with any generated keys."""
+    if table.generates_key and table.key not in rows.columns:
+        rows = rows.withColumn(table.key, F.lit(None))
+    rows = table.conform(rows)
+    if table.partition_by is not None:
+        # Rebalancing gives each partition few files, yet splits a large one among many tasks.
+        rows = rows.withColumn(_PARTITION, F.expr(table.partition_by)).hint("rebalance", _PARTITION)
+    if table.generates_key:
+        # These keys cost no shuffle but depend on row order, so no shuffle may follow them. A task
+        # that runs again then replaces all its files together with its whole range of keys.
+        key = f"coalesce({table.key}, monotonically_increasing_id() + {keys_in_use + 1}L)"
+        rows = rows.withColumn(table.key, F.expr(key))
+    return rows
+
+
 def _releases(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, f"{root}/releases")
 

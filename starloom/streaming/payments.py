@@ -15,15 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.dates import day_title
 from starloom.operators.calendar import Calendar, describe_days
 from starloom.operators.joins import Bounds, within_reach_of
-from starloom.operators.keys import with_unique_keys
-from starloom.operators.skew import HotKeys
+from starloom.operators.skew import salted_join
 from starloom.plans.facts import Star, payment_facts
 from starloom.plans.takings import daily_takings
 from starloom.plans.trade import Trade
 from starloom.schema import core, staging
 from starloom.schema.report import LIVE_TAKINGS
 from starloom.session import run_together
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialized
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import publish_batches
 
@@ -35,10 +34,10 @@ def stage_once(
 
     def append_new(draft: Draft, batch: DataFrame) -> None:
         staged = within_reach_of(draft.read(staging.PAYMENT), batch, "payment_id")
-        arrived = staging.PAYMENT.conform(batch).distinct()
-        draft.append(staging.PAYMENT, arrived.join(staged, "payment_id", "left_anti"))
+        draft.append(staging.PAYMENT, batch.distinct().join(staged, "payment_id", "left_anti"))
 
-    return publish_batches(payments, warehouse, "stage_payments", append_new, every)
+    typed = staging.PAYMENT.conform(payments)
+    return publish_batches(typed, warehouse, "stage_payments", append_new, every)
 
 
 def append_facts(
@@ -49,25 +48,15 @@ def append_facts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append arriving payments to the payment facts, keyed by the dimensions as last published."""
-    table = core.FACT_PAYMENT
+    rented = rentals.select("rental_id", "inventory_id", "staff_id")
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        # Cut down to what the batch refers to, so that no large table is shuffled for a few rows.
-        paid_for = within_reach_of(rentals, batch, "rental_id")
-        paid_for = materialize(paid_for.select("rental_id", "inventory_id", "staff_id"))
-        star = Star.of(draft, bounds)
-        copies, employees, trade = run_together(
-            draft.spark,
-            [
-                partial(within_reach_of, star.copies, paid_for, "inventory_id"),
-                partial(within_reach_of, star.employees, batch, "staff_id"),
-                partial(Trade.of, batch, paid_for),
-            ],
-        )
-        facts = payment_facts(trade, replace(star, copies=copies, employees=employees))
-        draft.append(table, with_unique_keys(facts, table.key, after=draft.highest_key(table)))
-
-    return publish_batches(payments, warehouse, "append_payment_facts", append, every)
+        with materialized(within_reach_of(rented, batch, "rental_id")) as paid_for:
+            facts = _facts_of_batch(batch, paid_for, Star.of(draft, bounds))
+            draft.append(core.FACT_PAYMENT, facts)
+
+    paid = payments.select("payment_id", "rental_id", "staff_id", "amount", "payment_date")
+    return publish_batches(paid, warehouse, "append_payment_facts", append, every)
 
 
 def update_takings(
@@ -76,11 +65,12 @@ def update_takings(
     """Keep the takings of each calendar day current, correcting any day that a payment names."""
 
     def upsert(draft: Draft, changed_days: DataFrame) -> None:
-        changed = describe_days(materialize(changed_days), calendar.locale).withColumns(
-            {"date_sort": F.col("date_dim_pk"), "date_title": day_title()}
-        )
-        unchanged = draft.read(LIVE_TAKINGS).join(changed, "date_sort", "left_anti")
-        draft.replace(LIVE_TAKINGS, unchanged.unionByName(LIVE_TAKINGS.conform(changed)))
+        with materialized(changed_days) as days:
+            changed = describe_days(days, calendar.locale).withColumns(
+                {"date_sort": F.col("date_dim_pk"), "date_title": day_title()}
+            )
+            unchanged = draft.read(LIVE_TAKINGS).join(changed, "date_sort", "left_anti")
+            draft.replace(LIVE_TAKINGS, unchanged.unionByName(LIVE_TAKINGS.conform(changed)))
 
     totals = daily_takings(payments.where(calendar.contains("payment_date")))
     return publish_batches(totals, warehouse, "update_takings", upsert, every)
@@ -105,15 +95,25 @@ def match_with_rentals(
         arrived = staging.EARLY_PAYMENTS.conform(batch.where("payment_id IS NOT NULL"))
         unmatched = draft.read(staging.EARLY_PAYMENTS).unionByName(arrived)
         known = within_reach_of(draft.read(staging.ARRIVED_RENTALS), unmatched, "rental_id")
-        hot = HotKeys.find(unmatched, "rental_id")
-        tried = materialize(hot.join(unmatched, known, "rental_id", "left"))
-        matched = tried.where("inventory_id IS NOT NULL").withColumn(
-            "days_after", F.datediff("payment_day", "rental_day")
-        )
-        writes = [
-            partial(draft.append, core.RENTAL_PAYMENT, matched),
-            partial(draft.replace, staging.EARLY_PAYMENTS, tried.where("inventory_id IS NULL")),
-        ]
-        run_together(draft.spark, writes)
+        with materialized(salted_join(unmatched, known, "rental_id", "left")) as tried:
+            matched = tried.where("inventory_id IS NOT NULL").withColumn(
+                "days_after", F.datediff("payment_day", "rental_day")
+            )
+            writes = [
+                partial(draft.append, core.RENTAL_PAYMENT, matched),
+                partial(draft.replace, staging.EARLY_PAYMENTS, tried.where("inventory_id IS NULL")),
+            ]
+            run_together(draft.spark, writes)
 
     return publish_batches(arrivals, warehouse, "match_payments", match, every)
+
+
+def _facts_of_batch(payments: DataFrame, their_rentals: DataFrame, star: Star) -> DataFrame:
+    """The dimensions are first cut down to the batch, so that none is shuffled for a few rows."""
+    preparations = [
+        partial(within_reach_of, star.copies, their_rentals, "inventory_id"),
+        partial(within_reach_of, star.employees, payments, "staff_id"),
+        partial(Trade.of, payments, their_rentals),
+    ]
+    copies, employees, trade = run_together(their_rentals.sparkSession, preparations)
+    return payment_facts(trade, replace(star, copies=copies, employees=employees))

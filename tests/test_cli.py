@@ -36,6 +36,12 @@ def test_a_refused_load_says_why_and_where_to_look(spark, run, warehouse, tmp_pa
     assert rows_of(spark.read.parquet(message.split()[-1]), "key_value", "row_count") == [(4, 2)]
 
 
+def test_options_that_do_not_go_together_are_a_usage_error(run, warehouse, empty_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("load", empty_dir, warehouse.root, "--backfill", "--skip-unchanged")
+    assert "cannot skip unchanged rows" in capsys.readouterr().err
+
+
 def test_queries_are_listed_shown_and_written(spark, run, tmp_path):
     source, output = write_scenario(tmp_path / "source", run=2), tmp_path / "result"
     assert re.search(r"never_rented_inventory +The copies that appear", run("queries").out)

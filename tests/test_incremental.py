@@ -51,7 +51,7 @@ def test_corrected_facts_equal_rebuilt_ones_and_keep_their_keys(cluster_like, aw
     loaded = backfill(cluster_like, awkward_dir, options, run_time=None)
     warehouse = loaded.warehouse
     with warehouse.publishing() as draft:
-        before = rows_of(facts.replace_facts(draft, table, loaded.payment_facts))
+        before = rows_of(draft.replace(table, loaded.payment_facts))
     for dimension in DIMENSIONS:
         refresh_dimension(loaded.source, warehouse, RUN_TIME, dimension, merge_type2)
     with warehouse.publishing() as draft:

@@ -56,12 +56,6 @@ def test_repeatable_keys_do_not_depend_on_the_layout(spark):
     assert 50 < min(issued) and max(issued) < 1_000_000
 
 
-def test_unique_keys_lie_above_the_last(spark):
-    keyed = keys.with_unique_keys(spark.range(0, 100, numPartitions=5), "key", after=9)
-    issued = {key for (key,) in rows_of(keyed, "key")}
-    assert (len(issued), min(issued)) == (100, 10)
-
-
 @pytest.mark.parametrize("descending", [False, True])
 def test_ties_share_a_rank_and_a_null_is_the_greatest_value(split, descending):
     values = [*VALUES, None, None]

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import HOT_ROWS_SETTING, NO_HOT_KEYS, HotKeys
+from starloom.operators.skew import HOT_ROWS_SETTING, NO_HOT_KEYS, HotKeys, salted_join
 from starloom.plans.lookups import rentals_with_film, with_film, with_workplace
 from starloom.plans.trade import Trade
 from starloom.queries.common import HISTORY, backfill
@@ -74,7 +74,18 @@ class TestHotKeys:
         events = lopsided(shuffling, "key").select("key")
         lookup = shuffling.range(ROWS + 2).toDF("key")
         assert largest_task_share(NO_HOT_KEYS.join(events, lookup, "key")) > 0.3
-        assert largest_task_share(HotKeys.find(events, "key").join(events, lookup, "key")) < 0.08
+        assert largest_task_share(salted_join(events, lookup, "key")) < 0.08
+
+    def test_a_copy_with_a_third_of_the_rentals_is_spread(self, shuffling, medium_dir):
+        rentals = lopsided(shuffling, "inventory_id", "customer_id", "staff_id").selectExpr(
+            "*", "id AS rental_id", "NULL AS rental_date", "NULL AS return_date"
+        )
+        copies = shuffling.range(ROWS + 2).selectExpr(
+            "id inventory_id", "1 film_id", "1 store_id", "NULL last_update", "NULL deleted"
+        )
+        tables = {RENTAL.name: rentals, INVENTORY.name: copies}
+        source = PatchedSource(ParquetSource(shuffling, medium_dir), tables)
+        assert largest_task_share(rentals_with_film(source)) < 0.08
 
     def test_a_hot_rental_makes_its_copy_hot(self, shuffling):
         payments = lopsided(shuffling, "staff_id", "rental_id")
@@ -97,13 +108,6 @@ class TestAdaptiveSplitting:
         source, staff = ParquetSource(shuffling, medium_dir), lopsided(shuffling, "store_id")
         assert "(skew=true) [store_id" in final_plan_of(with_workplace(source, staff))
 
-    def test_a_copy_with_a_third_of_the_rentals(self, shuffling, medium_dir):
-        rentals = lopsided(shuffling, "inventory_id", "customer_id", "staff_id").selectExpr(
-            "*", "id AS rental_id", "NULL AS rental_date", "NULL AS return_date"
-        )
-        source = PatchedSource(ParquetSource(shuffling, medium_dir), {RENTAL.name: rentals})
-        assert "(skew=true) [inventory_id" in final_plan_of(rentals_with_film(source))
-
 
 @pytest.fixture(scope="module")
 def loaded(spark, small_dir):

@@ -10,7 +10,7 @@ from starloom.errors import ConstraintViolation, PublishConflict
 from starloom.plans.batches import apply_once
 from starloom.schema.table import ID, Table
 from starloom.sources.literals import literal_frame
-from starloom.sources.scratch import materialize, scratch_folder
+from starloom.sources.scratch import materialize, materialized, scratch_folder
 from starloom.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
 
@@ -29,6 +29,10 @@ def ids(rows):
     return [key for (key,) in rows_of(rows, "id")]
 
 
+def folder_of(rows):
+    return str(Path(rows.inputFiles()[0].removeprefix("file://")).parent)
+
+
 def test_a_table_never_written_reads_as_empty_and_typed(warehouse):
     rows = warehouse.read(NOTES)
     assert (rows.count(), rows.dtypes) == (0, [("id", "bigint"), ("text", "string")])
@@ -61,6 +65,20 @@ def test_the_highest_key_outlives_its_row(warehouse, notes):
     assert (warehouse.latest().highest_key(NOTES), ids(warehouse.read(NOTES))) == (9, [])
 
 
+@pytest.mark.parametrize("partition_by", [None, "length(text)"])
+def test_generated_keys_avoid_all_keys_in_use(spark, warehouse, notes, partition_by):
+    table = replace(NOTES, generates_key=True, partition_by=partition_by)
+    draft, keyless = warehouse.draft(), spark.range(0, 20, numPartitions=4).toDF("text")
+    first = ids(draft.replace(table, keyless))
+    second = ids(draft.append(table, keyless))
+    assert len({*first, *second}) == 40
+    assert first[0] == 1 and first[-1] < second[0]
+
+    given, generated = ids(draft.replace(table, notes(1, None)))
+    assert given == 1 and generated > second[-1]
+    assert ids(draft.replace(table, keyless))[0] == 1
+
+
 def test_a_failing_block_publishes_nothing(warehouse, notes):
     with pytest.raises(ConstraintViolation, match="id"), warehouse.publishing() as draft:
         draft.replace(NOTES, notes(1, 2))
@@ -136,11 +154,8 @@ def test_unused_folders_are_listed_and_left_in_place(warehouse, notes):
         draft.replace_partitions(BY_TENS, notes(12, 13), [1])
     warehouse.draft().replace(NOTES, notes(5, 6))
 
-    def folder(rows):
-        return str(Path(rows.inputFiles()[0].removeprefix("file://")).parent)
-
-    assert warehouse.unused_folders(2) == [folder(abandoned)]
-    assert set(warehouse.unused_folders(1)) == {folder(abandoned), folder(replaced)}
+    assert warehouse.unused_folders(2) == [folder_of(abandoned)]
+    assert set(warehouse.unused_folders(1)) == {folder_of(abandoned), folder_of(replaced)}
     assert ids(replaced) == [11]
 
 
@@ -156,6 +171,15 @@ def test_materialized_rows_no_longer_depend_on_how_they_were_made(spark):
     assert rows_of(rows) == rows_of(rows.select("id"))
 
 
+def test_rows_materialized_for_a_block_are_gone_after_it(spark):
+    kept = materialize(spark.range(2))
+    with materialized(kept) as rows:
+        folder = Path(folder_of(rows))
+        assert ids(rows) == [0, 1]
+    assert not folder.exists()
+    assert ids(kept) == [0, 1]
+
+
 def made_up_cluster(settings):
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
