@@ -5,34 +5,48 @@ Either can affect only that member's payments within one stretch of time, so onl
 are keyed again, and only the months that lose a fact are rewritten.
 """
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Bounds, join_date_key, join_point_in_time
 from starloom.operators.skew import HotKeys
+from starloom.plans.dimensions import DIMENSIONS, merge_type2
 from starloom.plans.facts import Star
+from starloom.plans.load import Mode
+from starloom.plans.staging import stage_changes
 from starloom.plans.trade import Trade
 from starloom.schema.audit import PAYMENT_FACT_CHANGES
 from starloom.schema.core import FACT_PAYMENT_BY_MONTH
-from starloom.sources.warehouse import Draft
-
-
-def correct_payment_facts(draft: Draft, trade: Trade, before: Star) -> DataFrame:
-    """Make the stored facts agree with the draft's dimensions, and return the changes made.
-
-    The stored facts must be those that ``trade`` gives under the dimensions ``before``. Facts that
-    stay keep their surrogate keys.
+from starloom.session import run_together
+from starloom.sources.base import Source
+from starloom.sources.scratch import materialize
+from starloom.sources.warehouse import Draft, Release, Warehouse
+
+
+def run_correcting_load(
+    source: Source,
+    warehouse: Warehouse,
+    run_time: datetime,
+    trade: Trade,
+    bounds: Bounds = Bounds.CLOSED,
+) -> Release:
+    """Merge the deltas of both Type 2 dimensions and correct the payment facts, in one release.
+
+    ``trade`` and ``bounds`` must be those from which the stored facts were made. Facts that stay
+    keep their surrogate keys, and ``PAYMENT_FACT_CHANGES`` records the others. Rental facts and
+    marts are left as they are.
     """
-    table = FACT_PAYMENT_BY_MONTH
-    changes = payment_fact_changes(trade, before, Star.of(draft, before.bounds))
-    changes = draft.replace(PAYMENT_FACT_CHANGES, changes)
-
-    removed = changes.where("change_kind = 'removed'")
-    months = [row[0] for row in removed.selectExpr(table.partition_by).distinct().collect()]
-    kept = _without(draft.read(table, months), removed)
-    added = changes.where("change_kind = 'added'").drop("change_kind")
-    draft.replace_partitions(table, kept.unionByName(added, allowMissingColumns=True), months)
-    return changes
+    draft = warehouse.draft()
+    Mode.HISTORY.claim(draft)
+    before = Star.of(draft, bounds)
+    stage_changes(draft, source, [dimension.staged for dimension in DIMENSIONS], run_time)
+    run_together(draft.spark, [partial(merge_type2, draft, each, source) for each in DIMENSIONS])
+    changes = payment_fact_changes(trade, before, Star.of(draft, bounds))
+    _apply(draft, draft.replace(PAYMENT_FACT_CHANGES, changes))
+    return draft.publish()
 
 
 def payment_fact_changes(trade: Trade, before: Star, after: Star) -> DataFrame:
@@ -54,6 +68,17 @@ def payment_fact_changes(trade: Trade, before: Star, after: Star) -> DataFrame:
     return PAYMENT_FACT_CHANGES.conform(changes)
 
 
+def _apply(draft: Draft, changes: DataFrame) -> None:
+    table = FACT_PAYMENT_BY_MONTH
+    if not draft.is_partitioned(table):
+        draft.compact(table)
+    removed = changes.where("change_kind = 'removed'")
+    months = [row[0] for row in removed.selectExpr(table.partition_by).distinct().collect()]
+    kept = _without(draft.read(table, months), removed)
+    added = changes.where("change_kind = 'added'").drop("change_kind")
+    draft.replace_partitions(table, kept.unionByName(added, allowMissingColumns=True), months)
+
+
 def _without(stored: DataFrame, removed: DataFrame) -> DataFrame:
     gone = removed.selectExpr("payment_id", "inventory_fk AS copy", "staff_fk AS employee")
     same_versions = F.expr("inventory_fk = copy AND staff_fk = employee")
@@ -80,9 +105,15 @@ def _affected(trade: Trade, copies: DataFrame, employees: DataFrame) -> DataFram
         within = F.expr("payment_date BETWEEN since AND until")
         return trade.hot.join(payments, stretches, key, how, within)
 
-    of_employees = _moved_stretches(employees, "staff_id")
     rentals = trade.rentals.select("rental_id", "inventory_id")
-    of_rentals = trade.hot.join(rentals, _moved_stretches(copies, "inventory_id"), "inventory_id")
+    moved = [
+        _moved_stretches(employees, "staff_id"),
+        trade.hot.join(rentals, _moved_stretches(copies, "inventory_id"), "inventory_id"),
+    ]
+    # Once they are written Spark knows their size, and after a small load it broadcasts them.
+    of_employees, of_rentals = run_together(
+        rentals.sparkSession, [partial(materialize, stretches) for stretches in moved]
+    )
     by_employee = paid_within(trade.payments, of_employees, "staff_id", "left_semi")
     by_copy = paid_within(trade.payments, of_rentals, "rental_id", "left_semi")
     return by_employee.union(paid_within(by_copy, of_employees, "staff_id", "left_anti"))

@@ -1,7 +1,5 @@
 """The fact tables and the marts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +8,8 @@ from starloom.functions.times import periods_split_at
 from starloom.operators.keys import with_gapless_keys
 from starloom.plans import facts, marts
 from starloom.plans.constraints import foreign_key_violations, refuse
-from starloom.plans.corrections import correct_payment_facts
-from starloom.plans.dimensions import DIMENSIONS, merge_type2
+from starloom.plans.corrections import run_correcting_load
 from starloom.plans.rental_status import upsert_rental_status
-from starloom.plans.staging import stage_changes
 from starloom.plans.takings import merge_takings
 from starloom.queries.common import (
     BATCH_CUTOFFS,
@@ -29,10 +25,9 @@ from starloom.queries.common import (
     read_table,
     read_tables,
 )
-from starloom.schema import core, report
+from starloom.schema import audit, core, report
 from starloom.schema.source import PAYMENT, RENTAL
 from starloom.schema.table import Table
-from starloom.session import run_together
 from starloom.sources.parquet import ParquetSource
 
 PAYMENT_COLUMNS = ("payment_id", "amount", "payment_date_fk")
@@ -85,18 +80,11 @@ def fact_payment_unknown_members(spark: SparkSession, source_dir: str) -> DataFr
 def fact_payment_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored payment facts that the latest dimension load removes and adds."""
     loaded = backfill(spark, source_dir, HISTORY, run_time=None)
-    source, warehouse = loaded.source, loaded.warehouse
-    with warehouse.publishing() as draft:
-        draft.replace(core.FACT_PAYMENT_BY_MONTH, loaded.payment_facts)
-
-    with warehouse.publishing() as draft:
-        stage_changes(draft, source, [dimension.staged for dimension in DIMENSIONS], RUN_TIME)
-        run_together(spark, [partial(merge_type2, draft, each, source) for each in DIMENSIONS])
-        changes = correct_payment_facts(draft, loaded.trade, loaded.star)
-
+    publish(loaded.warehouse, core.FACT_PAYMENT_BY_MONTH, loaded.payment_facts)
+    release = run_correcting_load(loaded.source, loaded.warehouse, RUN_TIME, loaded.trade)
     return (
-        facts.Star.of(warehouse.latest())
-        .resolve(changes)
+        facts.Star.of(release)
+        .resolve(release.read(audit.PAYMENT_FACT_CHANGES))
         .groupBy("payment_id", "inventory_version", "staff_version", "change_kind")
         .agg(F.count("*").alias("fact_rows"), money_sum("amount").alias("amount"))
     )

@@ -59,12 +59,16 @@ class Release:
         """Whether the table has been created."""
         return table.name in self.tables
 
+    def is_partitioned(self, table: Table) -> bool:
+        """Whether all of the table's rows were written in partitions."""
+        return all(f"/{_PARTITION}=" in folder for folder in self._entry(table).folders)
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """All stored columns of the table or of some partitions; no rows if it does not exist."""
         stored = self._entry(table)
         if partitions is None:
             return self._scan(stored.columns, stored.folders)
-        return self._scan(stored.columns, _folders_of(stored.folders, partitions))
+        return self._scan(stored.columns, self._folders_of(table, partitions))
 
     def stored_tables(self) -> list[Table]:
         """Every table that has been created, with its stored columns, in name order."""
@@ -82,6 +86,12 @@ class Release:
     def _entry(self, table: Table) -> StoredTable:
         return self.tables.get(table.name) or StoredTable(dict(table.columns), [])
 
+    def _folders_of(self, table: Table, partitions: Collection[int]) -> list[str]:
+        if not self.is_partitioned(table):
+            raise ValueError(f"{table.name} was not written in partitions")
+        wanted = {f"{_PARTITION}={value}" for value in partitions}
+        return [f for f in self._entry(table).folders if f.rpartition("/")[2] in wanted]
+
     def _scan(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, columns)
@@ -113,11 +123,12 @@ class Draft(Release):
     ) -> DataFrame:
         """Drop the named partitions and add ``rows``, which may belong to any partition."""
         folders = self._entry(table).folders
-        dropped = set(_folders_of(folders, partitions))
+        dropped = set(self._folders_of(table, partitions))
         return self._write(table, rows, kept=[f for f in folders if f not in dropped])
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have scattered, keeping its rows."""
+        self._require_declared_columns(table)
         rows = self.read(table)
         self.replace(table, rows if table.partition_by else rows.hint("rebalance"))
 
@@ -145,10 +156,9 @@ class Draft(Release):
         return Release(self.spark, self.root, self.number, deepcopy(self.tables), dict(self.marks))
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        stored = self._entry(table)
-        columns = dict(table.columns)
-        if kept and stored.columns != columns:
-            raise ValueError(f"{table.name} is stored with other columns: {ddl(stored.columns)}")
+        stored, columns = self._entry(table), dict(table.columns)
+        if kept:
+            self._require_declared_columns(table)
 
         # Keys start again from 1 only if no earlier key survives the write.
         keys_in_use = stored.highest_key if kept or table.key in rows.columns else 0
@@ -175,6 +185,10 @@ class Draft(Release):
         rows.write.partitionBy(_PARTITION).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
 
+    def _require_declared_columns(self, table: Table) -> None:
+        if (stored := self._entry(table).columns) != table.columns:
+            raise ValueError(f"{table.name} is stored with other columns: {ddl(stored)}")
+
     def _refuse_nulls(self, table: Table, null_counts: dict[str, int]) -> None:
         missing = {name: count for name, count in null_counts.items() if count}
         if missing:
@@ -280,10 +294,3 @@ def _new_folder(table: Table, release: int) -> str:
 
 def _release_of(folder: str) -> int:
     return int(folder.split("/")[2].partition("-")[0])
-
-
-def _folders_of(folders: list[str], partitions: Collection[int]) -> list[str]:
-    if any(f"/{_PARTITION}=" not in folder for folder in folders):
-        raise ValueError("the table was not written in partitions")
-    wanted = {f"{_PARTITION}={value}" for value in partitions}
-    return [folder for folder in folders if folder.rpartition("/")[2] in wanted]

@@ -28,7 +28,7 @@ def merge_snapshots(
     """Keep a Type 2 dimension current as whole states of its source arrive in time order.
 
     A micro-batch may hold several states, which are merged with one write, but no state may be
-    split between batches. A state that is not newer than the stored watermark is ignored.
+    split between batches. A state that is sent again, in the same batch or later, counts once.
     """
     logged_as = dimension.staged.name
 
@@ -40,7 +40,7 @@ def merge_snapshots(
         if states.times:
             count_loads(draft, dimension, states.count)
             writes = [
-                lambda: merge_versions(draft, dimension, lookups, states.deltas()),
+                lambda: merge_versions(draft, dimension, lookups, states.deltas().distinct()),
                 lambda: log_load(draft, {logged_as: states.times[-1]}),
             ]
             run_together(draft.spark, writes)

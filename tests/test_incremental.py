@@ -7,13 +7,19 @@ import pytest
 
 from starloom.functions.times import periods_split_at
 from starloom.plans import facts
-from starloom.plans.corrections import correct_payment_facts
-from starloom.plans.dimensions import DIMENSIONS, merge_type2, refresh_dimension
+from starloom.plans.corrections import run_correcting_load
 from starloom.plans.rental_status import upsert_rental_status
 from starloom.plans.staging import stage_changes, stage_whole
 from starloom.plans.takings import merge_takings
-from starloom.queries.common import CALENDAR, HALF_OPEN_HISTORY, HISTORY, RUN_TIME, backfill
-from starloom.schema import core, report, staging
+from starloom.queries.common import (
+    CALENDAR,
+    HALF_OPEN_HISTORY,
+    HISTORY,
+    RUN_TIME,
+    backfill,
+    publish,
+)
+from starloom.schema import audit, core, report, staging
 from starloom.schema.source import PAYMENT, RENTAL
 from starloom.sources.parquet import ParquetSource
 from tests.support.compare import rows_of
@@ -45,18 +51,20 @@ def test_staging_twice_doubles_nothing_and_logs_even_an_empty_delta(spark, wareh
     assert sizes == [[payments, employees, 1], [payments, 0, 2]]
 
 
-@pytest.mark.parametrize("options", [HISTORY, HALF_OPEN_HISTORY], ids=lambda o: o.bounds.value)
-def test_corrected_facts_equal_rebuilt_ones_and_keep_their_keys(cluster_like, awkward_dir, options):
-    table = core.FACT_PAYMENT_BY_MONTH
+@pytest.mark.parametrize(
+    ("options", "table"),
+    [(HISTORY, core.FACT_PAYMENT_BY_MONTH), (HALF_OPEN_HISTORY, core.FACT_PAYMENT)],
+    ids=["closed and stored by month", "half-open and stored whole"],
+)
+def test_corrected_facts_equal_rebuilt_ones_and_keep_their_keys(
+    cluster_like, awkward_dir, options, table
+):
     loaded = backfill(cluster_like, awkward_dir, options, run_time=None)
     warehouse = loaded.warehouse
-    with warehouse.publishing() as draft:
-        before = rows_of(draft.replace(table, loaded.payment_facts))
-    for dimension in DIMENSIONS:
-        refresh_dimension(loaded.source, warehouse, RUN_TIME, dimension, merge_type2)
-    with warehouse.publishing() as draft:
-        changes = correct_payment_facts(draft, loaded.trade, loaded.star)
+    before = rows_of(publish(warehouse, table, loaded.payment_facts))
+    run_correcting_load(loaded.source, warehouse, RUN_TIME, loaded.trade, options.bounds)
 
+    changes = warehouse.read(audit.PAYMENT_FACT_CHANGES)
     after = rows_of(warehouse.read(table))
     rebuilt = facts.payment_facts(loaded.trade, facts.Star.of(warehouse.latest(), options.bounds))
     assert set(rows_of(changes, "change_kind")) == {("added",), ("removed",)}

@@ -151,7 +151,7 @@ def test_states_are_merged_once_even_if_one_is_sent_again(landing, feed, warehou
         snapshots = landing.stream(INVENTORY_SNAPSHOT)
         return inventory.merge_snapshots(snapshots, landing.whole, warehouse, COPIES)
 
-    feed(start, (INVENTORY_SNAPSHOT, [*states, states[-1], states[0]]))
+    feed(start, (INVENTORY_SNAPSHOT, [states[0] * 2, *states[1:], states[-1], states[0]]))
     shown = ("inventory_id", "version_no", "film_id", "title")
     landing.check(show_versions(warehouse.read(COPIES.table), *shown), "stream_dim_inventory_scd2")
     assert rows_of(warehouse.read(staging.LOAD_LOG), "update_dt") == list(zip(times))

@@ -111,6 +111,8 @@ def test_compacting_gathers_appends_into_fewer_files(warehouse, notes):
         draft.append(NOTES, notes(key))
     draft.compact(NOTES)
     assert (ids(draft.read(NOTES)), len(draft.read(NOTES).inputFiles())) == ([1, 2, 3], 1)
+    with pytest.raises(ValueError, match="other columns"):
+        draft.compact(NOTES.without("text"))
 
 
 def test_a_column_is_added_without_rewriting_rows(warehouse, notes):
