@@ -26,6 +26,9 @@ _MOST_SALTED = 1000
 # The hot keys of a column share so many pieces, which bounds how often look-up rows are repeated.
 _PIECES = 4096
 
+# Rows by value of a key. Null can be a hot value like any other.
+RowCounts = Counter[int | None]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -34,7 +37,7 @@ class HotKeys:
     They only steer how work is spread. A join gives the same rows whatever is listed here.
     """
 
-    rows: Mapping[str, Counter[int]] = field(default_factory=dict)
+    rows: Mapping[str, RowCounts] = field(default_factory=dict)
 
     @classmethod
     def find(cls, table: DataFrame, *columns: str) -> HotKeys:
@@ -46,7 +49,7 @@ class HotKeys:
             .sample(fraction, seed=0)
             .unpivot([], list(columns), "name", "value")
             .groupBy("name", "value")
-            .agg(F.ceil(F.count("value") / fraction).alias("estimate"))
+            .agg(F.ceil(F.count("*") / fraction).alias("estimate"))
             .where(F.col("estimate") >= hot_rows)
             .orderBy(F.desc("estimate"))
             .limit(_MOST_SALTED)
@@ -56,19 +59,19 @@ class HotKeys:
             rows[name][value] = estimate
         return cls(rows)
 
-    def __getitem__(self, column: str) -> Counter[int]:
+    def __getitem__(self, column: str) -> RowCounts:
         return self.rows.get(column, Counter())
 
     def __or__(self, other: HotKeys) -> HotKeys:
         return HotKeys({name: self[name] | other[name] for name in {*self.rows, *other.rows}})
 
     def passed_on(self, lookup: DataFrame, key: str, column: str) -> HotKeys:
-        """The values of ``column`` made hot by a join to ``lookup``, which has each key once."""
+        """The values of ``column`` made hot by a left join to a ``lookup`` with unique keys."""
         rows = Counter()
-        if self[key]:
-            reached = lookup.where(_among(key, self[key])).select(key, column).dropna()
-            for hot_value, value in reached.collect():
-                rows[value] += self[key][hot_value]
+        if hot := self[key]:
+            reached = dict(lookup.where(_among(key, hot)).select(key, column).collect())
+            for value, count in hot.items():
+                rows[reached.get(value)] += count
         return HotKeys({column: rows})
 
     def join(
@@ -88,9 +91,8 @@ class HotKeys:
         lookup = lookup.withColumnRenamed(key, "_key")
         matches = F.expr(f"`{key}` = _key")
         if hot := self[key]:
-            # A null matches nothing, so it can go anywhere, but an outer join must still move it.
-            pieces = f"if(`{key}` IS NULL, {_PIECES}, {_piece_count(key, hot)})"
-            events = events.withColumn("_piece", F.expr(f"spark_partition_id() % {pieces}"))
+            own_piece = f"spark_partition_id() % {_piece_count(key, hot)}"
+            events = events.withColumn("_piece", F.expr(own_piece))
             each_piece = f"explode(sequence(0, {_piece_count('_key', hot)} - 1))"
             lookup = lookup.withColumn("_for_piece", F.expr(each_piece))
             matches &= F.expr("_piece = _for_piece")
@@ -107,11 +109,17 @@ def salted_join(events: DataFrame, lookup: DataFrame, key: str, how: str = "inne
     return HotKeys.find(events, key).join(events, lookup, key, how)
 
 
-def _among(column: str, hot: Counter[int]) -> str:
-    return f"`{column}` IN ({', '.join(f'{value}L' for value in hot)})"
+def _among(column: str, hot: RowCounts) -> str:
+    values = ", ".join("NULL" if value is None else f"{value}L" for value in hot)
+    return f"`{column}` IN ({values})"
 
 
-def _piece_count(column: str, hot: Counter[int]) -> str:
+def _piece_count(column: str, hot: RowCounts) -> str:
     rows_per_piece = hot.total() / _PIECES
-    counts = (f"{value}L, {math.ceil(rows / rows_per_piece)}" for value, rows in hot.most_common())
-    return f"if({_among(column, hot)}, map({', '.join(counts)})[`{column}`], 1)"
+    pieces = {value: math.ceil(rows / rows_per_piece) for value, rows in hot.most_common()}
+    of_null = pieces.pop(None, 1)
+    of_value = ", ".join(f"{value}L, {count}" for value, count in pieces.items())
+    return (
+        f"CASE WHEN `{column}` IS NULL THEN {of_null} WHEN {_among(column, hot)} "
+        f"THEN CAST(map({of_value}) AS map<bigint, int>)[`{column}`] ELSE 1 END"
+    )

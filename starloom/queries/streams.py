@@ -44,8 +44,8 @@ def stream_stage_payment(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_fact_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts made from a stream of payments, keyed to the versions valid at payment time."""
     loaded = backfill(spark, source_dir, HISTORY)
-    arriving, rentals = _in_batches(loaded.source, PAYMENT), loaded.source.read(RENTAL)
-    payments.append_facts(arriving, rentals, loaded.warehouse).awaitTermination()
+    arriving = _in_batches(loaded.source, PAYMENT)
+    payments.append_facts(arriving, loaded.source, loaded.warehouse).awaitTermination()
     stored = loaded.warehouse.read(core.FACT_PAYMENT)
     return loaded.star.resolve(stored).select(*PAYMENT_COLUMNS, *VERSION_COLUMNS)
 

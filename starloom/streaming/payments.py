@@ -21,7 +21,9 @@ from starloom.plans.takings import daily_takings
 from starloom.plans.trade import Trade
 from starloom.schema import core, staging
 from starloom.schema.report import LIVE_TAKINGS
+from starloom.schema.source import RENTAL
 from starloom.session import run_together
+from starloom.sources.base import Source
 from starloom.sources.scratch import materialized
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import publish_batches
@@ -42,16 +44,19 @@ def stage_once(
 
 def append_facts(
     payments: DataFrame,
-    rentals: DataFrame,
+    source: Source,
     warehouse: Warehouse,
     bounds: Bounds = Bounds.CLOSED,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving payments to the payment facts, keyed by the dimensions as last published."""
-    rented = rentals.select("rental_id", "inventory_id", "staff_id")
+    """Append arriving payments to the payment facts.
+
+    Each batch sees the source's rentals as they are by then, and the dimensions as last published.
+    """
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        with materialized(within_reach_of(rented, batch, "rental_id")) as paid_for:
+        rentals = source.read(RENTAL).select("rental_id", "inventory_id", "staff_id")
+        with materialized(within_reach_of(rentals, batch, "rental_id")) as paid_for:
             facts = _facts_of_batch(batch, paid_for, Star.of(draft, bounds))
             draft.append(core.FACT_PAYMENT, facts)
 

@@ -62,7 +62,7 @@ class TestHotKeys:
         events = literal_frame(cluster_like, enumerate(keys), {"at": "int", "key": "bigint"})
         versions = [(1, 0), (1, 20), (2, 30), (-(2**63), 10), (4, 0), (None, 0)]
         lookup = literal_frame(cluster_like, versions, {"key": "bigint", "since": "int"})
-        hot = HotKeys({"key": Counter({1: 900, -(2**63): 50, 3: 50, 99: 1})})
+        hot = HotKeys({"key": Counter({1: 900, -(2**63): 50, 3: 50, None: 50, 99: 1})})
         salted, plain = (
             each.join(events, lookup, "key", how, F.expr("at >= since"))
             for each in (hot, NO_HOT_KEYS)
@@ -96,6 +96,16 @@ class TestHotKeys:
         found = {column: list(values) for column, values in hot.rows.items()}
         assert found == {"staff_id": [1], "rental_id": [1], "inventory_id": [41]}
 
+    def test_the_nulls_left_by_a_hot_unknown_rental_are_spread(self, shuffling):
+        rentals = shuffling.range(2, ROWS + 2).selectExpr(
+            "id AS rental_id", "id AS staff_id", "id AS inventory_id"
+        )
+        trade = Trade.of(lopsided(shuffling, "staff_id", "rental_id"), rentals)
+        paid = trade.with_rented_copy(trade.payments, "left")
+        copies = shuffling.range(ROWS).toDF("inventory_id")
+        assert list(trade.hot["inventory_id"]) == [None]
+        assert largest_task_share(trade.hot.join(paid, copies, "inventory_id", "left")) < 0.12
+
 
 class TestAdaptiveSplitting:
     """Joins without salt must have the shape that adaptive execution can split."""

@@ -110,9 +110,9 @@ def test_takings_include_every_late_payment(landing, feed, warehouse):
 
 def test_facts_are_appended_once_under_unique_keys(spark, landing, feed):
     loaded = backfill(spark, landing.whole.folder, HISTORY)
-    rentals, warehouse = loaded.trade.rentals, loaded.warehouse
+    source, warehouse = loaded.source, loaded.warehouse
     feed(
-        lambda: payments.append_facts(landing.stream(PAYMENT), rentals, warehouse),
+        lambda: payments.append_facts(landing.stream(PAYMENT), source, warehouse),
         (PAYMENT, landing.pieces(PAYMENT)),
     )
     stored = warehouse.read(core.FACT_PAYMENT)
