@@ -20,6 +20,8 @@ from starloom.sources.scratch import materialize
 _PRIOR_RENTERS = 4.0
 # Candidate positions are generated in runs of this length, so that long lists are shared out.
 _RUN_LENGTH = 1024
+# Charts of at most so many rows in all are broadcast.
+_SMALL_CHARTS_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -91,10 +93,14 @@ class Recommender:
         )
         order = ["segment", F.desc("segment_renters"), F.desc("renters"), "film_id"]
         # All charts are equally long, so one numbering of them all gives the positions in each.
-        position = F.col("entry_no") - 1 - F.col("segment").cast("long") * films.count()
-        return number_rows(entries, order, "entry_no").select(
-            "segment", position.alias("position"), "film_id", "segment_renters"
+        length = films.count()
+        position = f"entry_no - 1 - segment * {length}L AS position"
+        charts = number_rows(entries, order, "entry_no").selectExpr(
+            "segment", position, "film_id", "segment_renters"
         )
+        # Left to itself, Spark takes the exploded side of the join for small and broadcasts that.
+        is_small = length * self.segments <= _SMALL_CHARTS_ROWS
+        return charts.hint("broadcast" if is_small else "merge")
 
     def _best_unseen(self, seen: DataFrame, members: DataFrame, charts: DataFrame) -> DataFrame:
         # A customer who has seen n films finds all their offers among the first n + offers.

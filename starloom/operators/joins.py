@@ -14,7 +14,7 @@ from starloom.operators.skew import NO_HOT_KEYS, HotKeys
 _INTERVAL = ("effective_date_from", "effective_date_to")
 
 # The keys of a batch with at most so many rows are few enough to broadcast.
-_SMALL_BATCH_ROWS = 2_000_000
+_SMALL_BATCH_ROWS = 1_000_000
 
 
 class Bounds(Enum):

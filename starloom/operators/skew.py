@@ -23,8 +23,10 @@ DEFAULT_HOT_ROWS = 250_000
 _SIGHTINGS = 100
 # The hottest keys are salted. Any beyond this number join as usual, split by adaptive execution.
 _MOST_SALTED = 1000
-# The hot keys of a column share so many pieces, which bounds how often look-up rows are repeated.
-_PIECES = 4096
+# The hot keys of a column share a few pieces per shuffle partition, up to a bound on how often
+# their look-up rows are repeated.
+_PIECES_PER_PARTITION = 4
+_MOST_PIECES = 4096
 
 # Rows by value of a key. Null can be a hot value like any other.
 RowCounts = Counter[int | None]
@@ -91,9 +93,11 @@ class HotKeys:
         lookup = lookup.withColumnRenamed(key, "_key")
         matches = F.expr(f"`{key}` = _key")
         if hot := self[key]:
-            own_piece = f"spark_partition_id() % {_piece_count(key, hot)}"
+            partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            pieces = min(partitions * _PIECES_PER_PARTITION, _MOST_PIECES)
+            own_piece = f"spark_partition_id() % {_piece_count(key, hot, pieces)}"
             events = events.withColumn("_piece", F.expr(own_piece))
-            each_piece = f"explode(sequence(0, {_piece_count('_key', hot)} - 1))"
+            each_piece = f"explode(sequence(0, {_piece_count('_key', hot, pieces)} - 1))"
             lookup = lookup.withColumn("_for_piece", F.expr(each_piece))
             matches &= F.expr("_piece = _for_piece")
         if condition is not None:
@@ -114,8 +118,9 @@ def _among(column: str, hot: RowCounts) -> str:
     return f"`{column}` IN ({values})"
 
 
-def _piece_count(column: str, hot: RowCounts) -> str:
-    rows_per_piece = hot.total() / _PIECES
+def _piece_count(column: str, hot: RowCounts, shared: int) -> str:
+    """A SQL expression for how many of the ``shared`` pieces a row's value gets; at least one."""
+    rows_per_piece = hot.total() / shared
     pieces = {value: math.ceil(rows / rows_per_piece) for value, rows in hot.most_common()}
     of_null = pieces.pop(None, 1)
     of_value = ", ".join(f"{value}L, {count}" for value, count in pieces.items())

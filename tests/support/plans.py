@@ -1,16 +1,11 @@
 """Looking at the plans that Spark chooses."""
 
-import contextlib
-import io
-
 from pyspark.sql import DataFrame
 
 
 def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
-    """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
+    """The physical plan as text. ``explain`` only prints it, which threads cannot capture."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def final_plan_of(frame: DataFrame) -> str:
