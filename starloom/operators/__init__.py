@@ -1 +1 @@
-"""DataFrame operators that take their column names as arguments and suit any star schema."""
+"""DataFrame operators that take key and attribute names as arguments, for any star schema."""

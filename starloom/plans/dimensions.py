@@ -93,7 +93,9 @@ Maintenance = Callable[[Draft, Dimension, Source], None]
 
 def merge_type1(draft: Draft, dimension: Dimension, lookups: Source) -> None:
     """Apply the staged delta by removing and overwriting rows, which keeps no history."""
-    _merge_members(draft, dimension, lookups, _next_delta(draft, dimension))
+    delta = _next_delta(draft, dimension)
+    if not _leaves_unchanged(delta, draft, dimension):
+        _merge_members(draft, dimension, lookups, delta)
 
 
 def merge_type2(
@@ -104,12 +106,14 @@ def merge_type2(
     Every extracted row opens a version, even a merely touched one, unless ``skip_unchanged``.
     """
     delta = _next_delta(draft, dimension)
-    if not skip_unchanged:
-        merge_versions(draft, dimension, lookups, delta)
+    if _leaves_unchanged(delta, draft, dimension):
         return
-    members = scd2.open_versions(draft.read(core.as_type2(dimension.table)))
-    with materialized(drop_unchanged(members, delta, dimension.spec(lookups))) as changed:
-        merge_versions(draft, dimension, lookups, changed)
+    if skip_unchanged:
+        members = scd2.open_versions(draft.read(core.as_type2(dimension.table)))
+        with materialized(drop_unchanged(members, delta, dimension.spec(lookups))) as changed:
+            merge_versions(draft, dimension, lookups, changed)
+    else:
+        merge_versions(draft, dimension, lookups, delta)
 
 
 def merge_versions(draft: Draft, dimension: Dimension, lookups: Source, deltas: DataFrame) -> None:
@@ -180,3 +184,8 @@ def _next_delta(draft: Draft, dimension: Dimension) -> DataFrame:
     delta = draft.read(dimension.staged)
     refuse([unique_violations(delta, dimension.staged)])
     return delta.withColumn("load_no", F.lit(count_loads(draft, dimension)))
+
+
+def _leaves_unchanged(delta: DataFrame, draft: Draft, dimension: Dimension) -> bool:
+    """Whether the stored dimension can keep its files, since there is nothing to merge."""
+    return draft.has(dimension.table) and delta.isEmpty()

@@ -8,12 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings. They only decide how fast it arrives.
+# No result depends on these settings. They keep large jobs running smoothly.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions, Spark averages block sizes and so hides skew from itself.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A write's checks come back as a listener event, which a flood of task events must not evict.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A load runs the same few dozen plans again and again, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes planning several times slower.

@@ -8,6 +8,7 @@ import pytest
 from starloom.functions.times import periods_split_at
 from starloom.plans import facts
 from starloom.plans.corrections import run_correcting_load
+from starloom.plans.dimensions import COPIES, merge_type1, merge_type2, refresh_dimension
 from starloom.plans.rental_status import upsert_rental_status
 from starloom.plans.staging import stage_changes, stage_whole
 from starloom.plans.takings import merge_takings
@@ -51,6 +52,15 @@ def test_staging_twice_doubles_nothing_and_logs_even_an_empty_delta(spark, wareh
     assert sizes == [[payments, employees, 1], [payments, 0, 2]]
 
 
+@pytest.mark.parametrize("merge", [merge_type1, merge_type2])
+def test_an_empty_delta_leaves_the_dimensions_files_alone(spark, warehouse, small_dir, merge):
+    files = []
+    for run_time in (RUN_TIME, datetime(2023, 1, 4)):
+        refresh_dimension(ParquetSource(spark, small_dir), warehouse, run_time, COPIES, merge)
+        files.append(sorted(warehouse.read(COPIES.table).inputFiles()))
+    assert files[0] == files[1] != []
+
+
 @pytest.mark.parametrize(
     ("options", "table"),
     [(HISTORY, core.FACT_PAYMENT_BY_MONTH), (HALF_OPEN_HISTORY, core.FACT_PAYMENT)],
