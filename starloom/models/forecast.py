@@ -52,6 +52,8 @@ def forecast_store_takings(
         .where("trained_on > 0")
     )
 
+    # With the days centred within their weekday, the slope is sum(day * takings) / sum(day * day),
+    # and each weekday's line passes through its mean takings at its centre.
     days_of = [range(weekday, length, _WEEK) for weekday in range(_WEEK)]
     centres = [fmean(days) for days in days_of]
     spread = sum((day - centres[day % _WEEK]) ** 2 for day in range(length))

@@ -50,6 +50,8 @@ def classify(dimension: DataFrame, deltas: DataFrame, spec: DimensionSpec) -> Da
         .groupBy(key)
         .agg(F.max("version_no").alias("_versions"), F.bool_or("is_active").alias("_active"))
     )
+    # A key stays new until one of its rows passes the look-up. A row closes a version if the row
+    # before it opened one, or if it is the key's first row and a stored version is active.
     in_load_order = Window.partitionBy(key).orderBy("load_no")
     earlier = in_load_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_load_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

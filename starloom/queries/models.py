@@ -38,7 +38,7 @@ def late_return_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def film_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten stocked films for each customer that they have not rented and their likes have."""
+    """For each customer, ten stocked films new to them that similar customers rent most."""
     stocked = stocked_films(*read_tables(spark, source_dir, FILM, INVENTORY))
     return Recommender().recommend(rentals_with_film(ParquetSource(spark, source_dir)), stocked)
 

@@ -10,7 +10,8 @@ WITH spell AS (
     WINDOW in_order AS (PARTITION BY inventory_id ORDER BY time)
 )
 SELECT film_id, count(*) AS copy_count, count(*) - count(micros) AS idle_copies,
-       coalesce(sum(micros), 0) / 86400e6 AS days_out, days_out / (365 * copy_count) AS utilization
+       coalesce(sum(micros), 0) / 1e6 / 86400 AS days_out,
+       days_out / (365 * copy_count) AS utilization
 FROM inventory
 SEMI JOIN film USING (film_id)
 LEFT JOIN (SELECT inventory_id, sum(micros) AS micros

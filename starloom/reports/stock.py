@@ -42,6 +42,7 @@ def stock_by_rating(copies: DataFrame, first_month: date, months: int) -> DataFr
         f"{starts_until('effective_date_to')} & ~{started_before} AS covered",
         "stack(2, true, inventory_id, false, film_id) AS (is_copy, id)",
     )
+    # Once each copy and film has one row, those with the same months can be counted together.
     patterns = (
         members.groupBy("rating", "is_copy", "id")
         .agg(F.bit_or("covered").alias("covered"))
@@ -63,6 +64,7 @@ def copies_out(rentals: DataFrame, calendar: Calendar) -> DataFrame:
     The steps are added up per day and then run through a total over the calendar, which is small.
     """
     first, after_last = f"DATE '{calendar.first_day}'", f"date_add(DATE '{calendar.last_day}', 1)"
+    # ``least`` skips a null, so an open rental stays out until the calendar ends.
     spells = rentals.selectExpr(
         "inventory_id",
         "date(rental_date) AS rented",
@@ -70,6 +72,7 @@ def copies_out(rentals: DataFrame, calendar: Calendar) -> DataFrame:
         f"greatest(date(rental_date), {first}) AS out_from",
         f"least(date(return_date), {after_last}) AS out_until",
     )
+    # Rentals with the same days give the same steps, so they are counted first.
     alike = spells.groupBy("rented", "returned", "out_from", "out_until").count()
     rental_steps = alike.withColumn("out", F.expr("if(out_from < out_until, count, 0)")).selectExpr(
         """stack(4, 'rented_count', rented, count, 'returned_count', returned, count,
@@ -79,7 +82,8 @@ def copies_out(rentals: DataFrame, calendar: Calendar) -> DataFrame:
     copy_steps = _without_overlap(spells.where("out_from < out_until")).selectExpr(
         "'copies_out' AS figure", "stack(2, out_from, 1L, out_until, -1L) AS (date_actual, step)"
     )
-    figures = ["rented_count", "returned_count", "rentals_out", "copies_out"]
+    running = ["rentals_out", "copies_out"]
+    figures = ["rented_count", "returned_count", *running]
     daily = (
         union_all([rental_steps, copy_steps])
         .groupBy("date_actual")
@@ -87,7 +91,7 @@ def copies_out(rentals: DataFrame, calendar: Calendar) -> DataFrame:
     )
     days = calendar.days(rentals.sparkSession).join(daily, "date_actual", "left").fillna(0)
     so_far = Window.orderBy("date_actual")
-    return days.withColumns({name: F.sum(name).over(so_far) for name in figures[2:]})
+    return days.withColumns({name: F.sum(name).over(so_far) for name in running})
 
 
 def _without_overlap(spells: DataFrame) -> DataFrame:

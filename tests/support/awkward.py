@@ -26,7 +26,7 @@ _EDGES = [
 ]
 _TIMES = [edge + offset * _TICK for edge in _EDGES for offset in (-1, 0, 0, 0, 500_000)]
 _IDS = [*range(-1, 40), 32_767, 32_768, -32_769, 2**31 - 1, 2**31, -(2**62), 2**53 + 1, 2**62]
-_TEXTS = ["Alpha", "alpha", "Alpha ", "Café", "Café", "", "Unknown", "🎬" * 10, "Я" * 256]
+_TEXTS = ["Zoe", "zoe", "Zoe ", "Zo\u00e9", "Zoe\u0301", "", "Unknown", "🎬" * 10, "Я" * 256]
 _AMOUNTS = [Decimal(text) for text in ("0.00", "0.01", "4.99", "-4.99", "999.99", "-999.99")]
 _KINDS = ["insert", "update", "update", "delete", "restore", "UPDATE", "delete "]
 

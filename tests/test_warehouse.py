@@ -195,3 +195,12 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(made_up_cluster({}), "rows")
+
+
+def test_a_local_session_without_the_setting_makes_its_own_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    laptop, chosen = made_up_cluster({}), [None]
+    laptop.sparkContext.master = "local[2]"
+    laptop.sparkContext.setCheckpointDir = chosen.append
+    laptop.sparkContext.getCheckpointDir = lambda: chosen[-1]
+    assert scratch_folder(laptop, "rows").startswith(f"{tmp_path}/starloom-")
