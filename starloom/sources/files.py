@@ -1,4 +1,4 @@
-"""Folders and small text files on whichever file system Spark is set up to use."""
+"""Folders and small files on whichever file system Spark is set up to use."""
 
 from uuid import uuid4
 
@@ -33,12 +33,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
         hidden = self._hadoop_path(self._path, f"_{uuid4().hex}")
         stream = self._fs.create(hidden, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(hidden, self._hadoop_path(self._path, name)):

@@ -148,9 +148,9 @@ class Draft(Release):
     def publish(self) -> Release:
         """Show all writes to readers at once."""
         tables = {name: asdict(stored) for name, stored in sorted(self.tables.items())}
-        content = json.dumps({"tables": tables, "marks": self.marks}, indent=1)
+        content = json.dumps({"tables": tables, "marks": self.marks}, indent=1).encode()
         try:
-            _releases(self.spark, self.root).create_text(_release_file(self.number), content)
+            _releases(self.spark, self.root).create(_release_file(self.number), content)
         except FileExistsError:
             raise PublishConflict(f"release {self.number} of {self.root} exists") from None
         return Release(self.spark, self.root, self.number, deepcopy(self.tables), dict(self.marks))
