@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import scd2
 from starloom.operators.components import connected_components
+from starloom.operators.skew import salted_join
 from starloom.plans.dimensions import Dimension
 from starloom.sources.base import Source
 from starloom.sources.scratch import materialize
@@ -84,4 +85,4 @@ def relabel_groups(labels: DataFrame) -> DataFrame:
         F.count("*").alias("film_count"),
         F.sum("copies").alias("copy_count"),
     )
-    return films.join(materialize(groups), "component").drop("component", "copies")
+    return salted_join(films, materialize(groups), "component").drop("component", "copies")

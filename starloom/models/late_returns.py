@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import days_after
+from starloom.operators.skew import HotKeys
 from starloom.session import run_together
 from starloom.sources.scratch import materialize
 
@@ -56,9 +57,10 @@ class LateReturnModel:
     def score(self, rentals: DataFrame) -> DataFrame:
         """Rows of ``rentals_with_film`` with their ``probability``. Returns are never looked at."""
         scored = _with_features(rentals).withColumn("_shift", F.lit(0.0))
+        hot = HotKeys.find(scored, *self.effects)
         for feature, effects in self.effects.items():
             scored = (
-                scored.join(effects, feature, "left")
+                hot.join(scored, effects, feature, "left")
                 .withColumn("_shift", F.expr("_shift + coalesce(effect, 0)"))
                 .drop("effect")
             )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import number_rows
+from starloom.operators.skew import HotKeys, salted_join
 from starloom.sources.scratch import materialize
 
 # Imagined renters of every film, shared among the segments by size, so that no film is impossible.
@@ -24,6 +25,27 @@ _RUN_LENGTH = 1024
 _SMALL_CHARTS_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class RentalHistory:
+    """Each customer's ``count`` of rentals of each film, and the hot customers and films."""
+
+    pairs: DataFrame
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, rentals: DataFrame) -> "RentalHistory":
+        """Count and store the pairs of ``customer_id`` and ``film_id``."""
+        pairs = materialize(rentals.groupBy("customer_id", "film_id").count())
+        return cls(pairs, HotKeys.find(pairs, "customer_id", "film_id"))
+
+    def joined(self, **lookups: DataFrame) -> DataFrame:
+        """The pairs with the columns of each look-up table, which is named by its key."""
+        rows = self.pairs
+        for key, lookup in lookups.items():
+            rows = self.hot.join(rows, lookup, key)
+        return rows
+
+
 @dataclass(frozen=True)
 class Recommender:
     """The settings of the model. With one segment it recommends by plain popularity."""
@@ -38,17 +60,37 @@ class Recommender:
         ``rentals`` has ``customer_id`` and ``film_id``; ``stocked`` lists each ``film_id`` on offer
         once.
         """
-        seen = materialize(rentals.groupBy("customer_id", "film_id").count())
+        seen = RentalHistory.of(rentals)
         members = self._seed_segments(seen)
         for _ in range(self.passes if self.segments > 1 else 0):
             members = self._move_to_best_segments(seen, members)
-        return self._best_unseen(seen, members, self._charts(seen, members, stocked))
+        candidates = self.candidates(members, self._charts(seen, members, stocked))
+        place = F.row_number().over(Window.partitionBy("customer_id").orderBy("position"))
+        return (
+            candidates.join(seen.pairs, ["customer_id", "film_id"], "left_anti")
+            .select("customer_id", place.alias("place"), "film_id", "segment_renters")
+            .where(F.col("place") <= self.offers)
+        )
 
-    def _seed_segments(self, seen: DataFrame) -> DataFrame:
+    def candidates(self, members: DataFrame, charts: DataFrame) -> DataFrame:
+        """The top of each customer's chart: who has seen n films needs its first n + ``offers``."""
+        last = f"films_seen + {self.offers - 1}"
+        runs = members.selectExpr("*", f"explode(sequence(0L, {last}, {_RUN_LENGTH}L)) AS start")
+        run = f"sequence(start, least(start + {_RUN_LENGTH - 1}, {last}))"
+        entry = F.expr(f"position * {self.segments} + segment").alias("entry")
+        wanted = (
+            runs.repartition("customer_id", "start")
+            .selectExpr("customer_id", "segment", f"explode({run}) AS position")
+            .select("customer_id", "position", entry)
+        )
+        # Everybody wants the first entries, so those are always hot.
+        return salted_join(wanted, charts.select(entry, "film_id", "segment_renters"), "entry")
+
+    def _seed_segments(self, seen: RentalHistory) -> DataFrame:
         """Customers start together if they share a favourite; wider appeal breaks a tie."""
-        renters = materialize(seen.groupBy("film_id").agg(F.count("*").alias("renters")))
+        renters = materialize(seen.pairs.groupBy("film_id").agg(F.count("*").alias("renters")))
         favourite = "max(struct(count, renters, film_id)).film_id"
-        customers = seen.join(renters, "film_id").groupBy("customer_id")
+        customers = seen.joined(film_id=renters).groupBy("customer_id")
         return materialize(
             customers.agg(
                 F.expr(f"int(pmod(xxhash64({favourite}), {self.segments})) AS segment"),
@@ -56,12 +98,12 @@ class Recommender:
             )
         )
 
-    def _renters_by_segment(self, seen: DataFrame, members: DataFrame) -> DataFrame:
+    def _renters_by_segment(self, seen: RentalHistory, members: DataFrame) -> DataFrame:
         """Per film, a column ``in_<k>`` with its number of renters in each segment."""
         counts = (F.expr(f"count_if(segment = {k}) AS in_{k}") for k in range(self.segments))
-        return seen.join(members, "customer_id").groupBy("film_id").agg(*counts)
+        return seen.joined(customer_id=members).groupBy("film_id").agg(*counts)
 
-    def _move_to_best_segments(self, seen: DataFrame, members: DataFrame) -> DataFrame:
+    def _move_to_best_segments(self, seen: RentalHistory, members: DataFrame) -> DataFrame:
         renters = materialize(self._renters_by_segment(seen, members))
         totals = renters.selectExpr(*(f"sum(in_{k})" for k in range(self.segments))).first()
         sizes = [(total or 0) + 1 for total in totals]
@@ -73,15 +115,14 @@ class Recommender:
             for k, size in enumerate(sizes)
         )
         scored = (
-            seen.join(members, "customer_id")
-            .join(renters, "film_id")
+            seen.joined(customer_id=members, film_id=renters)
             .groupBy("customer_id", "films_seen")
             .agg(F.expr(f"array({likelihoods}) AS scores"))
         )
         best = "int(array_position(scores, array_max(scores))) - 1 AS segment"
         return materialize(scored.selectExpr("customer_id", best, "films_seen"))
 
-    def _charts(self, seen: DataFrame, members: DataFrame, stocked: DataFrame) -> DataFrame:
+    def _charts(self, seen: RentalHistory, members: DataFrame, stocked: DataFrame) -> DataFrame:
         """Every stocked film's ``position`` in every segment, from 0. Popularity breaks ties."""
         columns = [f"in_{k}" for k in range(self.segments)]
         films = stocked.join(self._renters_by_segment(seen, members), "film_id", "left").fillna(0)
@@ -102,21 +143,6 @@ class Recommender:
         is_small = length * self.segments <= _SMALL_CHARTS_ROWS
         return charts.hint("broadcast" if is_small else "merge")
 
-    def _best_unseen(self, seen: DataFrame, members: DataFrame, charts: DataFrame) -> DataFrame:
-        # A customer who has seen n films finds all their offers among the first n + offers.
-        last = f"films_seen + {self.offers - 1}"
-        runs = members.selectExpr("*", f"explode(sequence(0L, {last}, {_RUN_LENGTH}L)) AS start")
-        run = f"sequence(start, least(start + {_RUN_LENGTH - 1}, {last}))"
-        place = F.row_number().over(Window.partitionBy("customer_id").orderBy("position"))
-        return (
-            runs.repartition("customer_id", "start")
-            .selectExpr("customer_id", "segment", f"explode({run}) AS position")
-            .join(charts, ["segment", "position"])
-            .join(seen, ["customer_id", "film_id"], "left_anti")
-            .select("customer_id", place.alias("place"), "film_id", "segment_renters")
-            .where(F.col("place") <= self.offers)
-        )
-
 
 def stocked_films(films: DataFrame, inventory: DataFrame) -> DataFrame:
     """The ``film_id`` of each known film that has a live copy."""

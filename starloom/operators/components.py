@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import HotKeys
 from starloom.sources.scratch import materialize
 
 # A task holds at most so many Arrow batches at a time, which by default is a million edges.
@@ -30,16 +31,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining = materialize(_simplified(edges.toDF("a", "b")))
     labels = remaining.toDF("node", "component").limit(0)
-    steps: list[DataFrame] = []
-    while not remaining.isEmpty():
+    steps: list[tuple[DataFrame, int]] = []
+    while size := remaining.count():
         chosen = materialize(_choose_representatives(remaining, seed=len(steps)))
-        steps.append(chosen)
-        remaining = materialize(_simplified(_redraw(_redraw(remaining, chosen, "a"), chosen, "b")))
+        steps.append((chosen, 2 * size))
+        hubs = HotKeys.find(remaining, "a", "b", size=size)
+        for end in ("a", "b"):
+            moved = hubs.join(remaining, chosen.withColumnRenamed("node", end), end)
+            remaining = moved.drop(end).withColumnRenamed("representative", end)
+        remaining = materialize(_simplified(remaining))
 
     # Followed backwards, so that the large early steps are each joined only once.
-    for chosen in reversed(steps):
+    for chosen, most_nodes in reversed(steps):
         later = labels.toDF("representative", "component")
-        labels = chosen.join(later, "representative", "left").select(
+        giants = HotKeys.find(chosen, "representative", size=most_nodes)
+        labels = giants.join(chosen, later, "representative", "left").select(
             "node", F.coalesce("component", "representative").alias("component")
         )
     return labels
@@ -69,8 +75,3 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.mapInArrow(offer, "node bigint, offer bigint")
     taken = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
     return offers.groupBy("node").agg(taken.alias("representative"))
-
-
-def _redraw(edges: DataFrame, chosen: DataFrame, end: str) -> DataFrame:
-    moved = edges.join(chosen.withColumnRenamed("node", end), end)
-    return moved.drop(end).withColumnRenamed("representative", end)

@@ -50,7 +50,12 @@ def rank_rows(rows: DataFrame, column: str, name: str, descending: bool = False)
     counts = _with_earlier_files(materialize(counts.orderBy(order)), weight=F.col("_rows"))
     so_far = F.sum("_rows").over(Window.partitionBy("_file").orderBy(order))
     ranks = counts.select("_value", (F.expr("_earlier - _rows + 1") + so_far).alias(name))
-    return rows.join(ranks, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
+    # Hashes let values of any type be salted, and null like any other.
+    hashed = rows.withColumn("_hash", F.xxhash64(column))
+    ranks = ranks.withColumn("_hash", F.xxhash64("_value"))
+    same_value = F.col(column).eqNullSafe(F.col("_value"))
+    ranked = HotKeys.find(hashed, "_hash").join(hashed, ranks, "_hash", condition=same_value)
+    return ranked.drop("_value", "_hash")
 
 
 def with_preceding_max(

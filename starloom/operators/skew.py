@@ -21,12 +21,8 @@ DEFAULT_HOT_ROWS = 250_000
 
 # The sample is just large enough to see so many rows of a key that is barely hot.
 _SIGHTINGS = 100
-# The hottest keys are salted. Any beyond this number join as usual, split by adaptive execution.
-_MOST_SALTED = 1000
-# The hot keys of a column share a few pieces per shuffle partition, up to a bound on how often
-# their look-up rows are repeated.
+# The hot keys of a column share a few pieces per shuffle partition.
 _PIECES_PER_PARTITION = 4
-_MOST_PIECES = 4096
 
 # Rows by value of a key. Null can be a hot value like any other.
 RowCounts = Counter[int | None]
@@ -42,9 +38,16 @@ class HotKeys:
     rows: Mapping[str, RowCounts] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, table: DataFrame, *columns: str) -> HotKeys:
-        """Estimate the hot values from a thin sample, in one scan of just these columns."""
+    def find(cls, table: DataFrame, *columns: str, size: float = math.inf) -> HotKeys:
+        """Estimate the hot values from a thin sample, in one scan of just these columns.
+
+        Every hot value that holds more than a piece's share of the rows is found, since a column
+        cannot have more such values than there are pieces. A table whose ``size`` is known to be
+        too small for a hot value is not scanned.
+        """
         hot_rows = int(table.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        if size < hot_rows:
+            return cls()
         fraction = min(_SIGHTINGS / hot_rows, 1.0)
         hottest = (
             table.select(*columns)
@@ -54,7 +57,7 @@ class HotKeys:
             .agg(F.ceil(F.count("*") / fraction).alias("estimate"))
             .where(F.col("estimate") >= hot_rows)
             .orderBy(F.desc("estimate"))
-            .limit(_MOST_SALTED)
+            .limit(len(columns) * _pieces(table))
         )
         rows = {name: Counter() for name in columns}
         for name, value, estimate in hottest.collect():
@@ -93,8 +96,7 @@ class HotKeys:
         lookup = lookup.withColumnRenamed(key, "_key")
         matches = F.expr(f"`{key}` = _key")
         if hot := self[key]:
-            partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            pieces = min(partitions * _PIECES_PER_PARTITION, _MOST_PIECES)
+            pieces = _pieces(events)
             own_piece = f"spark_partition_id() % {_piece_count(key, hot, pieces)}"
             events = events.withColumn("_piece", F.expr(own_piece))
             each_piece = f"explode(sequence(0, {_piece_count('_key', hot, pieces)} - 1))"
@@ -113,6 +115,10 @@ def salted_join(events: DataFrame, lookup: DataFrame, key: str, how: str = "inne
     return HotKeys.find(events, key).join(events, lookup, key, how)
 
 
+def _pieces(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+
+
 def _among(column: str, hot: RowCounts) -> str:
     values = ", ".join("NULL" if value is None else f"{value}L" for value in hot)
     return f"`{column}` IN ({values})"

@@ -10,8 +10,8 @@ from starloom.operators.calendar import Calendar
 from starloom.operators.ordering import with_preceding_max
 from starloom.operators.unions import union_all
 
-# A set of months is held as the bits of one signed 64-bit integer.
-_MOST_MONTHS = 62
+# A set of months is held as the bits of one signed 64-bit integer per block of so many.
+_BLOCK_MONTHS = 62
 
 
 def never_rented(inventory: DataFrame, rentals: DataFrame) -> DataFrame:
@@ -26,32 +26,35 @@ def stock_by_rating(copies: DataFrame, first_month: date, months: int) -> DataFr
     A version notes the months that it covers as bits rather than as rows, so the shuffle is no
     larger for five years than for one month.
     """
-    if not 0 < months <= _MOST_MONTHS:
-        raise ValueError(f"one report covers 1 to {_MOST_MONTHS} months")
+    if months < 1:
+        raise ValueError("a report covers at least one month")
     first_month = first_month.replace(day=1)
     months_before = first_month.year * 12 + first_month.month - 1
 
     def starts_until(time: str) -> str:
-        """The bits of the months that start at or before a time."""
+        """The bits of the block's months that start at or before a time."""
         count = f"year({time}) * 12 + month({time}) - {months_before}"
-        return f"(shiftleft(1L, greatest(least({count}, {months}), 0)) - 1)"
+        in_block = f"greatest(least(least({count}, {months}) - block, {_BLOCK_MONTHS}), 0)"
+        return f"(shiftleft(1L, {in_block}) - 1)"
 
     started_before = starts_until("effective_date_from - INTERVAL 1 MICROSECOND")
-    members = copies.selectExpr(
+    blocks = copies.selectExpr("*", f"explode(sequence(0, {months - 1}, {_BLOCK_MONTHS})) AS block")
+    members = blocks.selectExpr(
         "rating",
+        "block",
         f"{starts_until('effective_date_to')} & ~{started_before} AS covered",
         "stack(2, true, inventory_id, false, film_id) AS (is_copy, id)",
     )
     # Once each copy and film has one row, those with the same months can be counted together.
     patterns = (
-        members.groupBy("rating", "is_copy", "id")
+        members.groupBy("rating", "block", "is_copy", "id")
         .agg(F.bit_or("covered").alias("covered"))
-        .groupBy("rating", "covered")
+        .groupBy("rating", "block", "covered")
         .agg(F.count_if("is_copy").alias("copies"), F.expr("count_if(NOT is_copy) AS films"))
     )
     return (
-        patterns.selectExpr("*", f"explode(sequence(0, {months - 1})) AS month_no")
-        .where("bit_get(covered, month_no) = 1")
+        patterns.selectExpr("*", f"explode(sequence(block, block + {_BLOCK_MONTHS - 1})) month_no")
+        .where("bit_get(covered, month_no - block) = 1")
         .groupBy(F.expr(f"add_months(DATE '{first_month}', month_no) AS month_start"), "rating")
         .agg(F.sum("copies").alias("copy_count"), F.sum("films").alias("film_count"))
     )
