@@ -9,6 +9,7 @@ from starloom.operators import scd1, scd2
 from starloom.plans.dimensions import COPIES
 from starloom.queries.common import show_versions
 from starloom.sources.parquet import ParquetSource
+from starloom.sources.scratch import materialize
 
 _MEMBER = ("inventory_id", "film_id", "title", "inserted_load")
 _VERSION = ("inventory_id", "version_no", "film_id", "title")
@@ -23,7 +24,10 @@ def copies_after_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
 def copies_after_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Type 1 dimension with only the pending inserts and overwrites applied."""
     load = _PendingLoad(spark, source_dir)
-    return scd1.upsert(load.members, load.delta, load.spec, highest_key=0).select(*_MEMBER)
+    members = materialize(load.members)
+    highest_key = members.agg(F.max("inventory_pk")).first()[0] or 0
+    upserted = scd1.upsert(members, load.delta, load.spec, highest_key)
+    return upserted.select("inventory_pk", *_MEMBER)
 
 
 def new_copy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
