@@ -13,8 +13,10 @@ from starloom.errors import ConstraintViolation, InvalidLoad
 from starloom.functions.dates import MONTH_NAMES
 from starloom.operators.calendar import Calendar
 from starloom.operators.joins import Bounds
-from starloom.plans.load import LoadOptions, Mode, control_totals, run_load
+from starloom.plans.calendar import add_days
+from starloom.plans.load import LoadOptions, Mode, control_totals, run_incremental_load, run_load
 from starloom.plans.replay import backfill_dimensions
+from starloom.plans.steps import STEPS, run_step
 from starloom.queries.catalog import all_queries
 from starloom.session import build_session
 from starloom.sources.base import Source
@@ -49,19 +51,34 @@ def _load(args: Namespace) -> None:
     source, warehouse = _source(spark, args), Warehouse(spark, args.warehouse)
     options = LoadOptions(
         mode=Mode(args.mode),
-        bounds=Bounds(args.bounds),
+        bounds=args.bounds and Bounds(args.bounds),
         skip_unchanged=args.skip_unchanged,
-        calendar=Calendar(*args.calendar, args.locale),
+        calendar=Calendar(*args.calendar, locale=args.locale),
+        cover_calendar=bool(args.calendar),
         extend_calendar=args.extend_calendar,
         reconcile=args.reconcile,
     )
-    run_time = args.run_time or spark.sql("SELECT localtimestamp()").first()[0]
+    run_time, load = _run_time(spark, args), run_incremental_load if args.incremental else run_load
     if args.backfill and warehouse.latest().number == 0:
         backfill_dimensions(source, warehouse, None, options)
-    release = run_load(source, warehouse, run_time, options)
+    release = load(source, warehouse, run_time, options)
     print(f"published release {release.number} with watermark {run_time}")
 
 
+def _step(args: Namespace) -> None:
+    """Run one step of a load alone and publish its tables."""
+    spark = build_session()
+    source, warehouse = _source(spark, args), Warehouse(spark, args.warehouse)
+    release = run_step(args.name, source, warehouse, _run_time(spark, args))
+    print(f"published release {release.number}")
+
+
+def _add_days(args: Namespace) -> None:
+    """Add a range of days to the calendar, unless it has one of them."""
+    release = add_days(Warehouse(build_session(), args.warehouse), args.first_day, args.count)
+    print(f"published release {release.number}")
+
+
 def _status(args: Namespace) -> None:
     """Show the row count and total amount of every table."""
     release = Warehouse(build_session(), args.warehouse).latest()
@@ -91,6 +108,10 @@ def _list_queries(_: Namespace) -> None:
         print(f"{name:32} {query.__doc__.splitlines()[0]}")
 
 
+def _run_time(spark: SparkSession, args: Namespace) -> datetime:
+    return args.run_time or spark.sql("SELECT localtimestamp()").first()[0]
+
+
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
         return ParquetSource(spark, args.source)
@@ -108,6 +129,13 @@ def _parser() -> ArgumentParser:
         return added
 
     _add_load_arguments(command("load", _load))
+    step = command("step", _step)
+    step.add_argument("name", choices=STEPS)
+    _add_source_arguments(step)
+    days = command("add-days", _add_days)
+    days.add_argument("warehouse")
+    days.add_argument("first_day", type=date.fromisoformat)
+    days.add_argument("count", type=int)
     command("status", _status).add_argument("warehouse")
     unused = command("unused", _unused)
     unused.add_argument("warehouse")
@@ -120,11 +148,20 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add_load_arguments(load: ArgumentParser) -> None:
-    defaults, add = LoadOptions(), load.add_argument
+def _add_source_arguments(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("source", help="folder of Parquet source tables, or a JDBC URL")
     add("warehouse", help="the warehouse's folder, which the first load creates")
     add("--run-time", type=datetime.fromisoformat, help="default: now, in the session's zone")
+    add("--jdbc-schema", help="the database schema that holds the source tables")
+    add("--jdbc-connections", type=int, default=8, help="connections per table")
+    add("--jdbc-options", type=Path, help="JSON file of reader options, such as user and password")
+
+
+def _add_load_arguments(load: ArgumentParser) -> None:
+    defaults, add = LoadOptions(), load.add_argument
+    _add_source_arguments(load)
+    add("--incremental", action="store_true", help="correct facts and marts without rebuilding")
     add(
         "--mode",
         choices=[mode.value for mode in Mode],
@@ -134,8 +171,7 @@ def _add_load_arguments(load: ArgumentParser) -> None:
     add(
         "--bounds",
         choices=[bounds.value for bounds in Bounds],
-        default=defaults.bounds.value,
-        help="whether a version includes the instant of its end (default: %(default)s)",
+        help="whether a version includes the instant of its end (default: as before, or closed)",
     )
     add("--skip-unchanged", action="store_true", help="open no version for a merely touched row")
     add("--reconcile", action="store_true", help="also repair what the watermarks have missed")
@@ -145,8 +181,8 @@ def _add_load_arguments(load: ArgumentParser) -> None:
         nargs=2,
         type=date.fromisoformat,
         metavar=("FIRST", "LAST"),
-        default=(defaults.calendar.first_day, defaults.calendar.last_day),
-        help="the days of a new warehouse's calendar",
+        default=(),
+        help="days that the calendar must hold; a stored one is extended to them",
     )
     add(
         "--locale",
@@ -155,6 +191,3 @@ def _add_load_arguments(load: ArgumentParser) -> None:
         help="the language of a new calendar's names (default: %(default)s)",
     )
     add("--extend-calendar", action="store_true", help="add the days that events need")
-    add("--jdbc-schema", help="the database schema that holds the source tables")
-    add("--jdbc-connections", type=int, default=8, help="connections per table")
-    add("--jdbc-options", type=Path, help="JSON file of reader options, such as user and password")

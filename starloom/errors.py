@@ -21,3 +21,7 @@ class PublishConflict(Exception):
 
 class InvalidLoad(ValueError):
     """The options of a load do not suit each other or the warehouse."""
+
+
+class StateOutOfOrder(Exception):
+    """Part of a source state came after a later state had been merged, so it cannot be."""

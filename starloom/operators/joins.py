@@ -13,9 +13,6 @@ from starloom.operators.skew import NO_HOT_KEYS, HotKeys
 
 _INTERVAL = ("effective_date_from", "effective_date_to")
 
-# The keys of a batch with at most so many rows are few enough to broadcast.
-_SMALL_BATCH_ROWS = 1_000_000
-
 
 class Bounds(Enum):
     """Which version an event belongs to at the very instant of a change."""
@@ -80,18 +77,5 @@ def join_date_key(
     return events.join(days, same_day, "inner" if required else "left").drop("_day")
 
 
-def within_reach_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A large table without most of the rows that a batch cannot match on the integer ``key``.
-
-    The batch's range of keys reaches the scan, where it skips most files if ids grow with time. A
-    small batch then also filters by its very keys, so that the table need not be shuffled.
-    """
-    lowest, highest, size = batch.agg(F.min(key), F.max(key), F.count(key)).first()
-    in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if size > _SMALL_BATCH_ROWS:
-        return in_range
-    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
-
-
 def _renamed(names: dict[str, str]) -> list[str]:
     return [f"`{old}` AS `{new}`" for old, new in names.items()]

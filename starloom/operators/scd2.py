@@ -26,11 +26,18 @@ _CHANGE_TIME = "coalesce(deleted, last_update)"
 
 
 def merge(
-    dimension: DataFrame, deltas: DataFrame, spec: DimensionSpec, highest_key: int
+    dimension: DataFrame,
+    deltas: DataFrame,
+    spec: DimensionSpec,
+    highest_key: int,
+    ended: DataFrame | None = None,
 ) -> DataFrame:
-    """The dimension after the deltas of one or more loads. Stored versions keep their keys."""
+    """The dimension after the deltas of one or more loads. Stored versions keep their keys.
+
+    Inactive versions may be given apart as ``ended``. They are then consulted but not returned.
+    """
     opened = with_repeatable_keys(
-        new_versions(dimension, deltas, spec),
+        new_versions(dimension if ended is None else dimension.unionByName(ended), deltas, spec),
         spec.surrogate_key,
         [spec.natural_key, "version_no"],
         highest_key,

@@ -1,17 +1,18 @@
 """Keeping the stored calendar wide enough. Facts dated outside it are dropped."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import InvalidLoad
 from starloom.functions.dates import DEFAULT_LOCALE
 from starloom.operators.calendar import Calendar, describe_days
 from starloom.plans.constraints import refuse, unique_violations
 from starloom.schema.core import DIM_DATE
 from starloom.schema.source import PAYMENT, RENTAL
 from starloom.sources.base import Source
-from starloom.sources.warehouse import Draft
+from starloom.sources.warehouse import Draft, Release, Warehouse
 
 _LOCALE_MARK = f"{DIM_DATE.name}.locale"
 
@@ -23,6 +24,21 @@ def ensure_calendar(draft: Draft, calendar: Calendar) -> None:
         draft.marks[_LOCALE_MARK] = calendar.locale
 
 
+def add_days(warehouse: Warehouse, first_day: date, count: int) -> Release:
+    """Add so many consecutive days to a warehouse's calendar. Their facts come with the next load.
+
+    A range that holds a stored day is refused whole, by a ``ConstraintViolation`` that lists those.
+    """
+    draft = warehouse.draft()
+    if not draft.has(DIM_DATE):
+        raise InvalidLoad(f"{warehouse.root} has no calendar yet")
+    locale = draft.marks.get(_LOCALE_MARK, DEFAULT_LOCALE)
+    days = Calendar(first_day, first_day + timedelta(count - 1), locale).rows(draft.spark)
+    refuse([unique_violations(draft.read(DIM_DATE).union(DIM_DATE.conform(days)), DIM_DATE)])
+    draft.append(DIM_DATE, days)
+    return draft.publish()
+
+
 def trading_days(source: Source) -> DataFrame:
     """The ``date_actual`` of every rental, return and payment; null for an open rental's return."""
     rental_times = source.read(RENTAL).select(F.explode(F.array("rental_date", "return_date")))

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintViolation
-from starloom.operators.checks import repeated_keys, unknown_keys
+from starloom.operators.checks import repeated_keys
 from starloom.operators.unions import union_all
 from starloom.schema.table import Table
 from starloom.sources.warehouse import Release
@@ -15,19 +15,31 @@ from starloom.sources.warehouse import Release
 def unique_violations(rows: DataFrame, table: Table, column: str | None = None) -> DataFrame:
     """Repeated values of ``column``, or else of the table's key, among rows of ``table``."""
     column = column or table.key
-    return _labelled(repeated_keys(rows, column), "unique", table, column)
-
-
-def foreign_key_violations(release: Release, table: Table) -> DataFrame:
-    """Values of the table's foreign keys that name no row."""
-    rows = release.read(table)
-    findings = {
-        column: unknown_keys(rows, F.col(column), release.read(parent), parent.key)
-        for column, parent in table.foreign_keys.items()
-    }
-    return union_all(
-        _labelled(unknown, "foreign_key", table, column) for column, unknown in findings.items()
+    return _labelled(repeated_keys(rows, column), "unique", table, F.lit(column))
+
+
+def foreign_key_violations(
+    release: Release, table: Table, rows: DataFrame | None = None
+) -> DataFrame:
+    """Values of the table's foreign keys that name no row, among ``rows`` or else in all of it.
+
+    All keys are counted in one pass, and before the join, so a hot one takes part in it only once.
+    """
+    columns = list(table.foreign_keys)
+    numbered = ", ".join(f"{number}, bigint(`{name}`)" for number, name in enumerate(columns))
+    used = (
+        (release.read(table) if rows is None else rows)
+        .selectExpr(f"stack({len(columns)}, {numbered}) AS (column_no, key_value)")
+        .where("key_value IS NOT NULL")
+        .groupBy("column_no", "key_value")
+        .agg(F.count("*").alias("row_count"))
     )
+    known = union_all(
+        release.read(parent).selectExpr(f"{number} column_no", f"bigint({parent.key}) key_value")
+        for number, parent in enumerate(table.foreign_keys.values())
+    )
+    unknown = used.join(known, ["column_no", "key_value"], "left_anti")
+    return _labelled(unknown, "foreign_key", table, F.lit(columns)[F.col("column_no")])
 
 
 def refuse(findings: Iterable[DataFrame]) -> None:
@@ -42,11 +54,7 @@ def refuse(findings: Iterable[DataFrame]) -> None:
         raise ConstraintViolation(summary, violations)
 
 
-def _labelled(findings: DataFrame, rule: str, table: Table, column: str) -> DataFrame:
-    return findings.selectExpr(
-        f"'{rule}' AS rule",
-        f"'{table.name}' AS table_name",
-        f"'{column}' AS column_name",
-        "key_value",
-        "row_count",
+def _labelled(findings: DataFrame, rule: str, table: Table, column: Column) -> DataFrame:
+    return findings.withColumn("column_name", column).selectExpr(
+        f"'{rule}' AS rule", f"'{table.name}' table_name", "column_name", "key_value", "row_count"
     )

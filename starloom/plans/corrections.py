@@ -1,134 +1,182 @@
-"""Correcting stored payment facts after a dimension load, instead of rebuilding them.
+"""Correcting the stored facts and marts of a history warehouse, instead of rebuilding them.
 
-A Type 2 load changes a dimension in only two ways: it moves a version's end, or it adds a version.
-Either can affect only that member's payments within one stretch of time, so only those payments
-are keyed again, and only the months that lose a fact are rewritten.
+The unit of work is a rental with all its payments. It is affected if one of those rows is new,
+changed or gone, or if a version of its copy or of one of its employees has gained or lost time. The
+facts of the affected rentals are made afresh and compared with the stored ones. Only the difference
+is written, and only the months that lose a fact are rewritten.
 """
 
-from datetime import datetime
+import hashlib
+import json
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import Bounds, join_date_key, join_point_in_time
-from starloom.operators.skew import HotKeys
-from starloom.plans.dimensions import DIMENSIONS, merge_type2
-from starloom.plans.facts import Star
-from starloom.plans.load import Mode
-from starloom.plans.staging import stage_changes
+from starloom.functions.money import money_sum
+from starloom.operators.reach import Reach
+from starloom.operators.skew import HotKeys, salted_join
+from starloom.operators.unions import union_all
+from starloom.plans.constraints import foreign_key_violations, refuse
+from starloom.plans.dimensions import COPIES, EMPLOYEES, Dimension
+from starloom.plans.facts import BOUNDS_MARK, Star, fact_rows
+from starloom.plans.marts import mart_rows
 from starloom.plans.trade import Trade
-from starloom.schema.audit import PAYMENT_FACT_CHANGES
-from starloom.schema.core import FACT_PAYMENT_BY_MONTH
+from starloom.schema import audit, core, report, staging
+from starloom.schema.table import Table
 from starloom.session import run_together
-from starloom.sources.base import Source
-from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import Draft, Release, Warehouse
-
-
-def run_correcting_load(
-    source: Source,
-    warehouse: Warehouse,
-    run_time: datetime,
-    trade: Trade,
-    bounds: Bounds = Bounds.CLOSED,
-) -> Release:
-    """Merge the deltas of both Type 2 dimensions and correct the payment facts, in one release.
-
-    ``trade`` and ``bounds`` must be those from which the stored facts were made. Facts that stay
-    keep their surrogate keys, and ``PAYMENT_FACT_CHANGES`` records the others. Rental facts and
-    marts are left as they are.
+from starloom.sources.scratch import materialized
+from starloom.sources.warehouse import Draft, Release
+
+STAGED_TRADE = (staging.PAYMENT_BY_RENTAL, staging.RENTAL_BY_ID)
+
+_CONSISTENT_MARK = "consistent"
+_MEMBERS = (core.DIM_INVENTORY, core.DIM_STAFF)
+# Equal facts are generated in runs of this length, so that a mass of them is shared out.
+_RUN_LENGTH = 65_536
+
+
+def mark_consistent(draft: Draft) -> None:
+    """Note that facts and marts agree with the staged events and the dimensions as they are now.
+
+    A job that then changes only some of these tables voids the note without knowing of it.
+    """
+    draft.marks[_CONSISTENT_MARK] = _fingerprint(draft)
+
+
+def correct(draft: Draft, before: Release, changed_rentals: DataFrame) -> None:
+    """Bring both facts and both marts in line with the draft's staged events and dimensions.
+
+    ``changed_rentals`` has the ``rental_id`` of every rental or payment row that differs from
+    ``before``. All rentals count as affected if that was not consistent or the calendar has grown.
     """
-    draft = warehouse.draft()
-    Mode.HISTORY.claim(draft)
-    before = Star.of(draft, bounds)
-    stage_changes(draft, source, [dimension.staged for dimension in DIMENSIONS], run_time)
-    run_together(draft.spark, [partial(merge_type2, draft, each, source) for each in DIMENSIONS])
-    changes = payment_fact_changes(trade, before, Star.of(draft, bounds))
-    _apply(draft, draft.replace(PAYMENT_FACT_CHANGES, changes))
-    return draft.publish()
-
-
-def payment_fact_changes(trade: Trade, before: Star, after: Star) -> DataFrame:
-    """The facts that only one of two states of the dimensions gives, with a ``change_kind``."""
-    copies = _compare(before.copies, after.copies, "inventory_pk", "inventory_id")
-    employees = _compare(before.employees, after.employees, "staff_pk", "staff_id")
-
-    affected, at, hot = _affected(trade, copies, employees), "payment_date", trade.hot
-    facts = join_date_key(affected, after.calendar, at, "payment_date_fk")
-    take = {"staff_pk": "staff_fk", "ends": "staff_ends"}
-    facts = join_point_in_time(facts, employees, "staff_id", at, take, hot=hot)
-    facts = trade.with_rented_copy(facts)
-    take = {"inventory_pk": "inventory_fk", "ends": "copy_ends"}
-    facts = join_point_in_time(facts, copies, "inventory_id", at, take, hot=hot)
-
-    existed, exists = _both_cover("before", before.bounds), _both_cover("after", after.bounds)
-    kind = F.when(exists, "added").otherwise("removed")
-    changes = facts.where(existed != exists).withColumn("change_kind", kind)
-    return PAYMENT_FACT_CHANGES.conform(changes)
-
-
-def _apply(draft: Draft, changes: DataFrame) -> None:
-    table = FACT_PAYMENT_BY_MONTH
-    if not draft.is_partitioned(table):
-        draft.compact(table)
-    removed = changes.where("change_kind = 'removed'")
-    months = [row[0] for row in removed.selectExpr(table.partition_by).distinct().collect()]
-    kept = _without(draft.read(table, months), removed)
-    added = changes.where("change_kind = 'added'").drop("change_kind")
-    draft.replace_partitions(table, kept.unionByName(added, allowMissingColumns=True), months)
-
-
-def _without(stored: DataFrame, removed: DataFrame) -> DataFrame:
-    gone = removed.selectExpr("payment_id", "inventory_fk AS copy", "staff_fk AS employee")
-    same_versions = F.expr("inventory_fk = copy AND staff_fk = employee")
-    hot = HotKeys.find(stored, "payment_id")
-    return hot.join(stored, gone.distinct(), "payment_id", "left_anti", same_versions)
-
-
-def _compare(before: DataFrame, after: DataFrame, surrogate_key: str, key: str) -> DataFrame:
-    """Every version with its ``ends`` before and after, and valid until the later of the two."""
-    earlier = before.selectExpr(surrogate_key, "effective_date_to AS earlier_end")
-    return after.join(earlier, surrogate_key, "left").selectExpr(
-        surrogate_key,
-        key,
-        "effective_date_from",
-        "greatest(earlier_end, effective_date_to) AS effective_date_to",
-        "struct(earlier_end AS before, effective_date_to AS after) AS ends",
+    star, together = Star.of(draft), partial(run_together, draft.spark)
+    for table in core.FACTS:
+        draft.reset(audit.fact_changes(table))
+    was_consistent = before.marks.get(_CONSISTENT_MARK) == _fingerprint(before)
+    if was_consistent and not _differ(draft, before, core.DIM_DATE):
+        if not _differ(draft, before, *STAGED_TRADE, *_MEMBERS):
+            return
+        with materialized(_affected_rentals(draft, before, changed_rentals)) as affected:
+            _correct_facts_of(draft, star, affected)
+        update_mart = _correct_mart
+    else:
+        _correct_all_facts(draft, star)
+        update_mart = _rebuild_mart
+
+    # A Type 2 dimension loses no row, so the facts that were stored before need no second check.
+    dangling = [foreign_key_violations(draft, t, draft.read_beyond(before, t)) for t in core.FACTS]
+    together([partial(refuse, dangling), *(partial(update_mart, draft, t) for t in report.MARTS)])
+    mark_consistent(draft)
+
+
+def _affected_rentals(draft: Draft, before: Release, changed_rentals: DataFrame) -> DataFrame:
+    found = [changed_rentals]
+    if _differ(draft, before, *_MEMBERS):
+        trade = Trade.of(*map(draft.read, STAGED_TRADE))
+        copies, employees = (_moved_stretches(draft, before, each) for each in (COPIES, EMPLOYEES))
+        # A rental may be paid at any time, so all rentals of a changed copy are looked at.
+        found.append(trade.hot.join(trade.rentals, copies, "inventory_id", "left_semi"))
+        for events, time in ((trade.payments, "payment_date"), (trade.rentals, "rental_date")):
+            within = F.expr(f"{time} BETWEEN since AND until")
+            found.append(trade.hot.join(events, employees, "staff_id", "left_semi", within))
+    return union_all(rows.select("rental_id") for rows in found).distinct()
+
+
+def _moved_stretches(draft: Draft, before: Release, dimension: Dimension) -> DataFrame:
+    """The stretches of time that a version has gained or lost, by being added or ended."""
+    table = dimension.table
+    earlier = before.read_beyond(draft, table).selectExpr(table.key, "effective_date_to AS ended")
+    compared = draft.read_beyond(before, table).join(earlier, table.key, "left")
+    return compared.where("NOT ended <=> effective_date_to").selectExpr(
+        dimension.natural_key,
+        "if(ended IS NULL, effective_date_from, least(ended, effective_date_to)) AS since",
+        "greatest(ended, effective_date_to) AS until",
     )
 
 
-def _affected(trade: Trade, copies: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each payment row made at a time that a version of its employee or copy has gained or lost."""
+def _correct_all_facts(draft: Draft, star: Star) -> None:
+    trade = Trade.of(*map(draft.read, STAGED_TRADE))
+
+    def update(table: Table) -> None:
+        if draft.folders(table):
+            _correct_facts(draft, table, draft.read(table), trade, star)
+        else:
+            draft.replace(table, fact_rows(table, trade, star))
+
+    run_together(draft.spark, [partial(update, table) for table in core.FACTS])
+
 
-    def paid_within(payments: DataFrame, stretches: DataFrame, key: str, how: str) -> DataFrame:
-        within = F.expr("payment_date BETWEEN since AND until")
-        return trade.hot.join(payments, stretches, key, how, within)
+def _correct_facts_of(draft: Draft, star: Star, affected: DataFrame) -> None:
+    reach, together = Reach.of(affected, "rental_id"), partial(run_together, draft.spark)
 
-    rentals = trade.rentals.select("rental_id", "inventory_id")
-    moved = [
-        _moved_stretches(employees, "staff_id"),
-        trade.hot.join(rentals, _moved_stretches(copies, "inventory_id"), "inventory_id"),
-    ]
-    # Once they are written Spark knows their size, and after a small load it broadcasts them.
-    of_employees, of_rentals = run_together(
-        rentals.sparkSession, [partial(materialize, stretches) for stretches in moved]
+    def only_affected(rows: DataFrame) -> DataFrame:
+        near = reach.narrow(rows)
+        return near if reach.is_exact else salted_join(near, affected, "rental_id", "left_semi")
+
+    events = [only_affected(draft.read(table, reach.ranges)) for table in STAGED_TRADE]
+    trade, star = together([partial(Trade.of, *events), partial(star.narrowed, *events)])
+    together(
+        partial(_correct_facts, draft, table, only_affected(draft.read(table)), trade, star)
+        for table in core.FACTS
     )
-    by_employee = paid_within(trade.payments, of_employees, "staff_id", "left_semi")
-    by_copy = paid_within(trade.payments, of_rentals, "rental_id", "left_semi")
-    return by_employee.union(paid_within(by_copy, of_employees, "staff_id", "left_anti"))
 
 
-def _moved_stretches(compared: DataFrame, key: str) -> DataFrame:
-    """The stretches of time that a version has gained or lost."""
-    return compared.where("NOT ends.before <=> ends.after").selectExpr(
-        key,
-        "if(ends.before IS NULL, effective_date_from, least(ends.before, ends.after)) AS since",
-        "effective_date_to AS until",
+def _correct_facts(draft: Draft, table: Table, stored: DataFrame, trade: Trade, star: Star) -> None:
+    """Replace the ``stored`` facts of some rentals by those that their ``trade`` gives."""
+    wanted = fact_rows(table, trade, star)
+    values = wanted.columns
+    both = stored.select(*values, F.lit(False).alias("is_wanted")).union(
+        wanted.select(*values, F.lit(True))
+    )
+    counted = both.groupBy(values).agg(
+        F.expr("count_if(NOT is_wanted) AS rows_before"), F.expr("count_if(is_wanted) rows_after")
     )
+    changes = draft.replace(audit.fact_changes(table), counted.where("rows_before != rows_after"))
+
+    draft.arrange(table)
+    fewer = changes.where("rows_after < rows_before")
+    if months := [row[0] for row in fewer.selectExpr(table.partition_by).distinct().collect()]:
+        rows = draft.read(table, months)
+        gone = fewer.select("rental_id", F.struct(*values).alias("gone"))
+        is_gone = F.struct(*values) == F.col("gone")
+        kept = HotKeys.find(rows, "rental_id").join(rows, gone, "rental_id", "left_anti", is_gone)
+        draft.replace_partitions(table, kept, months)
+    # Equal facts cannot be told apart, so where there are fewer, all went and the rest come back.
+    missing = "if(rows_after < rows_before, rows_after, rows_after - rows_before)"
+    draft.append(table, _repeated(changes, missing).select(values))
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    starts = F.expr(f"explode(sequence(1L, {times}, {_RUN_LENGTH}L))")
+    runs = rows.where(f"{times} > 0").withColumn("start", starts)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run = F.expr(f"explode(sequence(start, least(start + {_RUN_LENGTH - 1}, {times})))")
+    return runs.repartition(tasks, "rental_id", "start").withColumn("copy_no", run)
+
+
+def _correct_mart(draft: Draft, table: Table) -> None:
+    changes = draft.read(audit.PAYMENT_FACT_CHANGES)
+    signed = changes.withColumn("amount", F.expr("amount * (rows_after - rows_before)"))
+    labels, star = [name for name in table.columns if name != "amount"], Star.of(draft)
+    parts = draft.read(table).unionByName(mart_rows(table, signed, star))
+    totals = draft.replace(table, parts.groupBy(labels).agg(money_sum("amount").alias("amount")))
+
+    # A row that has lost facts and comes to zero may have none left. Only the facts can tell.
+    lessened = mart_rows(table, changes.where("rows_after = 0"), star)
+    if not totals.where("amount = 0").join(lessened, labels, "left_semi").isEmpty():
+        _rebuild_mart(draft, table)
+
+
+def _rebuild_mart(draft: Draft, table: Table) -> None:
+    draft.replace(table, mart_rows(table, draft.read(core.FACT_PAYMENT), Star.of(draft)))
+
+
+def _differ(draft: Draft, before: Release, *tables: Table) -> bool:
+    return any(draft.folders(table) != before.folders(table) for table in tables)
 
 
-def _both_cover(state: str, bounds: Bounds) -> Column:
-    paid = F.col("payment_date")
-    copy_end, staff_end = F.col(f"copy_ends.{state}"), F.col(f"staff_ends.{state}")
-    return (bounds.reaches(copy_end, paid) & bounds.reaches(staff_end, paid)).eqNullSafe(True)
+def _fingerprint(release: Release) -> str:
+    tables = (*STAGED_TRADE, *_MEMBERS, core.DIM_DATE, *core.FACTS, *report.MARTS)
+    state = [release.marks.get(BOUNDS_MARK), *map(release.folders, tables)]
+    return hashlib.sha256(json.dumps(state).encode()).hexdigest()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import scd1, scd2
 from starloom.operators.keys import with_repeatable_keys
+from starloom.operators.reach import Reach
 from starloom.operators.scd import DimensionSpec, drop_unchanged, repair_delta
 from starloom.operators.states import TableStates
 from starloom.plans.constraints import refuse, unique_violations
@@ -18,6 +19,7 @@ from starloom.plans.staging import stage_changes
 from starloom.schema import core, staging
 from starloom.schema import source as source_tables
 from starloom.schema.table import Table
+from starloom.session import run_together
 from starloom.sources.base import Source
 from starloom.sources.literals import empty_frame
 from starloom.sources.scratch import materialized
@@ -92,10 +94,11 @@ Maintenance = Callable[[Draft, Dimension, Source], None]
 
 
 def merge_type1(draft: Draft, dimension: Dimension, lookups: Source) -> None:
-    """Apply the staged delta by removing and overwriting rows, which keeps no history."""
-    delta = _next_delta(draft, dimension)
-    if not _leaves_unchanged(delta, draft, dimension):
-        _merge_members(draft, dimension, lookups, delta)
+    """Apply the staged delta by removing and overwriting rows, which keeps no history.
+
+    Only the id ranges that the delta touches are read and rewritten.
+    """
+    _merge_staged(draft, dimension, partial(_merge_members, draft, dimension, lookups))
 
 
 def merge_type2(
@@ -105,22 +108,34 @@ def merge_type2(
 
     Every extracted row opens a version, even a merely touched one, unless ``skip_unchanged``.
     """
-    delta = _next_delta(draft, dimension)
-    if _leaves_unchanged(delta, draft, dimension):
-        return
-    if skip_unchanged:
-        members = scd2.open_versions(draft.read(core.as_type2(dimension.table)))
+    merge = partial(merge_versions, draft, dimension, lookups)
+
+    def merge_changed(delta: DataFrame, ranges: list[int]) -> None:
+        members = scd2.open_versions(_stored_versions(draft, dimension, ranges)[0])
         with materialized(drop_unchanged(members, delta, dimension.spec(lookups))) as changed:
-            merge_versions(draft, dimension, lookups, changed)
-    else:
-        merge_versions(draft, dimension, lookups, delta)
+            merge(changed, ranges)
 
+    _merge_staged(draft, dimension, merge_changed if skip_unchanged else merge)
 
-def merge_versions(draft: Draft, dimension: Dimension, lookups: Source, deltas: DataFrame) -> None:
-    """Merge the deltas of any number of loads into the stored Type 2 dimension with one write."""
-    table = core.as_type2(dimension.table)
-    spec = dimension.spec(lookups)
-    draft.replace(table, scd2.merge(draft.read(table), deltas, spec, draft.highest_key(table)))
+
+def merge_versions(
+    draft: Draft,
+    dimension: Dimension,
+    lookups: Source,
+    deltas: DataFrame,
+    ranges: list[int] | None = None,
+) -> None:
+    """Merge the deltas of any number of loads into the stored Type 2 dimension with one write.
+
+    Only the active versions in the deltas' id ``ranges`` are rewritten. Those that end are added to
+    the ended ones, which stay in their files.
+    """
+    table, spec = core.as_type2(dimension.table), dimension.spec(lookups)
+    if ranges is None:
+        ranges = Reach.of(deltas, spec.natural_key).ranges if draft.folders(table) else []
+    active, ended = _stored_versions(draft, dimension, ranges)
+    merged = scd2.merge(active, deltas, spec, draft.highest_key(table), ended)
+    draft.replace_partitions(table, merged, [2 * number for number in ranges])
 
 
 def rebuild(draft: Draft, dimension: Dimension, source: Source) -> None:
@@ -141,7 +156,8 @@ def reconcile(
     this_load = F.lit(count_loads(draft, dimension, more=0))
     with materialized(repair_delta(members, whole_table, dimension.spec(lookups), time)) as delta:
         refuse([unique_violations(delta, dimension.origin)])
-        merge(draft, dimension, lookups, delta.withColumn("load_no", this_load))
+        ranges = Reach.of(delta, dimension.natural_key).ranges
+        merge(draft, dimension, lookups, delta.withColumn("load_no", this_load), ranges)
 
 
 def refresh_dimension(
@@ -173,19 +189,31 @@ def count_loads(draft: Draft, dimension: Dimension, more: int = 1) -> int:
     return draft.marks[mark]
 
 
-def _merge_members(draft: Draft, dimension: Dimension, lookups: Source, delta: DataFrame) -> None:
-    table = core.as_type1(dimension.table)
-    spec = dimension.spec(lookups)
-    draft.replace(table, scd1.merge(draft.read(table), delta, spec, draft.highest_key(table)))
+def _stored_versions(draft: Draft, dimension: Dimension, ranges: list[int]) -> list[DataFrame]:
+    """The active and the ended versions in these id ranges."""
+    table = core.as_type2(dimension.table)
+    draft.arrange(table)
+    return [draft.read(table, [2 * number + ended for number in ranges]) for ended in (0, 1)]
 
 
-def _next_delta(draft: Draft, dimension: Dimension) -> DataFrame:
-    """The staged delta with its load's number. It is refused if it holds a key twice."""
-    delta = draft.read(dimension.staged)
-    refuse([unique_violations(delta, dimension.staged)])
-    return delta.withColumn("load_no", F.lit(count_loads(draft, dimension)))
+def _merge_members(
+    draft: Draft, dimension: Dimension, lookups: Source, delta: DataFrame, ranges: list[int]
+) -> None:
+    table, spec = core.as_type1(dimension.table), dimension.spec(lookups)
+    draft.arrange(table)
+    merged = scd1.merge(draft.read(table, ranges), delta, spec, draft.highest_key(table))
+    draft.replace_partitions(table, merged, ranges)
 
 
-def _leaves_unchanged(delta: DataFrame, draft: Draft, dimension: Dimension) -> bool:
-    """Whether the stored dimension can keep its files, since there is nothing to merge."""
-    return draft.has(dimension.table) and delta.isEmpty()
+def _merge_staged(
+    draft: Draft, dimension: Dimension, merge: Callable[[DataFrame, list[int]], None]
+) -> None:
+    """Merge the staged delta, and meanwhile check that it holds no key twice."""
+    staged, load_no = dimension.staged, count_loads(draft, dimension)
+    delta, ranges = draft.read(staged), draft.key_ranges(staged)
+    if ranges or not draft.has(dimension.table):
+        jobs = [
+            lambda: refuse([unique_violations(delta, staged)]),
+            lambda: merge(delta.withColumn("load_no", F.lit(load_no)), ranges),
+        ]
+        run_together(draft.spark, jobs)

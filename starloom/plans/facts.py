@@ -7,6 +7,7 @@ no fact. ``audits.facts`` accounts for those events.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from starloom.functions.dates import date_key
 from starloom.functions.money import money_sum
 from starloom.operators.calendar import Calendar
 from starloom.operators.joins import Bounds, join_current, join_date_key, join_point_in_time
+from starloom.operators.reach import Reach
 from starloom.operators.skew import HotKeys
 from starloom.plans.lookups import with_film, with_workplace
 from starloom.plans.trade import Trade
 from starloom.schema import core
 from starloom.schema.source import INVENTORY, STAFF
 from starloom.schema.table import Table
+from starloom.session import run_together
 from starloom.sources.base import Source
 from starloom.sources.warehouse import Draft, Release
 
@@ -28,6 +31,9 @@ from starloom.sources.warehouse import Draft, Release
 UNKNOWN_MEMBER = "Unknown"
 UNKNOWN_DATE_KEY = -1
 
+# The warehouse's note of the version bounds under which its facts are keyed.
+BOUNDS_MARK = "bounds"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -43,13 +49,23 @@ class Star:
     bounds: Bounds | None
 
     @classmethod
-    def of(cls, release: Release, bounds: Bounds = Bounds.CLOSED) -> Star:
-        """The stored dimensions. ``bounds`` applies only if they keep history."""
+    def of(cls, release: Release) -> Star:
+        """The stored dimensions, with the warehouse's bounds if they keep history."""
+        bounds = stored_bounds(release)
         calendar, copies, employees = map(
             release.read, (core.DIM_DATE, core.DIM_INVENTORY, core.DIM_STAFF)
         )
         return cls(calendar, copies, employees, bounds if core.keeps_history(copies) else None)
 
+    def narrowed(self, payments: DataFrame, rentals: DataFrame) -> Star:
+        """The dimensions cut down to a batch's members, so that none is shuffled for a few rows."""
+        named = payments.select("staff_id").union(rentals.select("staff_id"))
+        jobs = [partial(Reach.of, rentals, "inventory_id"), partial(Reach.of, named, "staff_id")]
+        copies, staff = run_together(rentals.sparkSession, jobs)
+        return Star(
+            self.calendar, copies.narrow(self.copies), staff.narrow(self.employees), self.bounds
+        )
+
     def with_copy_key(self, events: DataFrame, at: str, hot: HotKeys) -> DataFrame:
         """Events with the ``inventory_fk`` for their ``inventory_id``."""
         take = {"inventory_pk": "inventory_fk"}
@@ -84,6 +100,11 @@ class Star:
         return join_point_in_time(events, dimension, key, at, take, bounds=self.bounds, hot=hot)
 
 
+def stored_bounds(release: Release) -> Bounds:
+    """The version bounds that the warehouse was built with."""
+    return Bounds(release.marks.get(BOUNDS_MARK, Bounds.CLOSED))
+
+
 def payment_facts(trade: Trade, star: Star) -> DataFrame:
     """Each payment keyed to its day, its own employee and its rental's copy, as at payment time."""
     facts = join_date_key(trade.payments, star.calendar, "payment_date", "payment_date_fk")
@@ -108,6 +129,11 @@ def rental_facts(trade: Trade, star: Star) -> DataFrame:
     return _without_key(core.FACT_RENTAL, facts)
 
 
+def fact_rows(table: Table, trade: Trade, star: Star) -> DataFrame:
+    """The rows of either fact table, without surrogate keys."""
+    return (payment_facts if table == core.FACT_PAYMENT else rental_facts)(trade, star)
+
+
 def clear_facts(draft: Draft) -> None:
     """Empty both fact tables and keep their columns."""
     for table in core.FACTS:

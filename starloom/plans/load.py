@@ -1,4 +1,4 @@
-"""One whole load: source to staging to star schema to marts, published at once."""
+"""One load: source to staging to star schema to marts, published at once."""
 
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field
@@ -13,12 +13,13 @@ from starloom.errors import InvalidLoad
 from starloom.functions.money import money_sum
 from starloom.operators.calendar import Calendar
 from starloom.operators.joins import Bounds
-from starloom.operators.unions import union_labelled
+from starloom.operators.unions import union_all, union_labelled
 from starloom.plans import dimensions, facts, marts
 from starloom.plans.calendar import ensure_calendar, extend_calendar, trading_days
 from starloom.plans.constraints import foreign_key_violations, refuse
+from starloom.plans.corrections import STAGED_TRADE, correct, mark_consistent
 from starloom.plans.dimensions import COPIES, DIMENSIONS, EMPLOYEES, Dimension, Maintenance
-from starloom.plans.staging import StagedSource, stage_changes, stage_whole
+from starloom.plans.staging import StagedSource, restage, stage_changes, stage_whole
 from starloom.plans.trade import Trade
 from starloom.schema import core, report, staging
 from starloom.schema.table import MONEY, Table
@@ -26,15 +27,9 @@ from starloom.session import run_together
 from starloom.sources.base import Source
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
+_LOOKUPS = (staging.FILM, staging.ADDRESS, staging.STORE, staging.CITY)
 # Largest first, so that the small tables are written while the large ones are still running.
-_ALWAYS_WHOLE = (
-    staging.PAYMENT,
-    staging.RENTAL,
-    staging.FILM,
-    staging.ADDRESS,
-    staging.STORE,
-    staging.CITY,
-)
+_ALWAYS_WHOLE = (staging.PAYMENT, staging.RENTAL, *_LOOKUPS)
 
 
 class Mode(Enum):
@@ -50,32 +45,36 @@ class Mode(Enum):
         """The dimensions whose source is read by watermark."""
         return DIMENSIONS if self is Mode.HISTORY else (COPIES,)
 
-    def claim(self, draft: Draft) -> None:
-        """Record the mode in a new warehouse, and refuse a warehouse of the other mode."""
-        stored = draft.marks.setdefault("mode", self.value)
-        if stored != self.value:
-            raise InvalidLoad(f"{draft.root} is loaded in {stored} mode, not {self.value}")
-
 
 @dataclass(frozen=True)
 class LoadOptions:
     """The choices for a load.
 
     Attributes:
-        bounds: In history mode, how events at the instant of a change are counted.
+        bounds: In history mode, how events at the instant of a change are counted. By default as
+            in the last load, and closed in a new warehouse.
         skip_unchanged: In history mode, open no version for a row that was merely touched.
         calendar: The calendar to create if the warehouse has none.
+        cover_calendar: Also extend a stored calendar to the days of ``calendar``.
         extend_calendar: Add the days that staged events need, instead of dropping those events.
         reconcile: Also read the changing tables whole, and repair what the watermarks have missed.
     """
 
     mode: Mode = Mode.HISTORY
-    bounds: Bounds = Bounds.CLOSED
+    bounds: Bounds | None = None
     skip_unchanged: bool = False
     calendar: Calendar = field(default_factory=Calendar)
+    cover_calendar: bool = False
     extend_calendar: bool = False
     reconcile: bool = False
 
+    def claim(self, draft: Draft) -> None:
+        """Record the mode and the bounds, and refuse a warehouse of the other mode."""
+        stored = draft.marks.setdefault("mode", self.mode.value)
+        if stored != self.mode.value:
+            raise InvalidLoad(f"{draft.root} is loaded in {stored} mode, not {self.mode.value}")
+        draft.marks[facts.BOUNDS_MARK] = (self.bounds or facts.stored_bounds(draft)).value
+
 
 def run_load(
     source: Source,
@@ -96,9 +95,54 @@ def run_load(
     _, trade = together([load.update_dimensions, load.find_hot_keys])
     together([partial(load.rebuild_facts, trade), load.check_dimension_keys])
     together([load.rebuild_marts, load.check_foreign_keys])
+    mark_consistent(load.draft)
     return load.draft.publish()
 
 
+def run_incremental_load(
+    source: Source,
+    warehouse: Warehouse,
+    run_time: datetime,
+    options: LoadOptions | None = None,
+    skipped: Collection[Dimension] = (),
+) -> Release:
+    """Like ``run_load`` in history mode, but facts and marts are corrected rather than rebuilt.
+
+    The published rows are those that a whole load would give. Facts that stay keep their surrogate
+    keys, and months that lose no fact keep their files. Only a whole load can change the bounds.
+    """
+    options = options or LoadOptions()
+    built_with = warehouse.latest().marks.get(facts.BOUNDS_MARK)
+    if options.mode is not Mode.HISTORY:
+        raise InvalidLoad("only a history warehouse can be loaded incrementally")
+    if options.bounds and built_with not in (None, options.bounds.value):
+        raise InvalidLoad(f"{warehouse.root} has {built_with} bounds; a whole load can change them")
+
+    load = Load(warehouse, run_time, options, skipped)
+    draft, before = load.draft, load.draft.as_of_now()
+
+    def load_dimensions() -> None:
+        load.stage(source, whole=_LOOKUPS)
+        load.update_dimensions()
+
+    together = partial(run_together, warehouse.spark)
+    restaging = [partial(restage, draft, source, table, "rental_id") for table in STAGED_TRADE]
+    _, *changed = together([load_dimensions, *restaging])
+    together([load.check_dimension_keys, partial(correct, draft, before, union_all(changed))])
+    return draft.publish()
+
+
+def prepare(draft: Draft, options: LoadOptions) -> None:
+    """Claim the warehouse for these options, and create the tables that it lacks."""
+    options.claim(draft)
+    tables = [*_ALWAYS_WHOLE, staging.LOAD_LOG, *core.FACTS, *report.MARTS]
+    for policy in _policies(options):
+        tables += [policy.staged, policy.stored]
+    for table in tables:
+        if not draft.has(table):
+            draft.reset(table)
+
+
 class Load:
     """The steps of one load. Each reads and writes only ``draft``, which no reader can see."""
 
@@ -112,16 +156,15 @@ class Load:
         self.draft = warehouse.draft()
         self.run_time = run_time
         self.options = options
-        options.mode.claim(self.draft)
         self._policies = [p for p in _policies(options) if p.dimension not in skipped]
-        self._create_missing_tables()
+        prepare(self.draft, options)
 
-    def stage(self, source: Source) -> None:
+    def stage(self, source: Source, whole: Iterable[Table] = _ALWAYS_WHOLE) -> None:
         """Replace the staging tables, log the load and create the calendar if there is none."""
         changing = [policy.staged for policy in self._policies if policy.by_watermark]
-        whole = [policy.staged for policy in self._policies if not policy.by_watermark]
+        rebuilt = [policy.staged for policy in self._policies if not policy.by_watermark]
         jobs = [
-            partial(stage_whole, self.draft, source, [*_ALWAYS_WHOLE, *whole]),
+            partial(stage_whole, self.draft, source, [*whole, *rebuilt]),
             partial(stage_changes, self.draft, source, changing, self.run_time),
             partial(ensure_calendar, self.draft, self.options.calendar),
         ]
@@ -131,7 +174,15 @@ class Load:
                 jobs.append(partial(self.draft.replace, policy.compared, rows))
         self._together(*jobs)
 
-    def update_dimensions(self) -> None:
+    def stage_one(self, source: Source, table: Table) -> None:
+        """Replace one staging table, and log the load if the table is read by watermark."""
+        policy = next((each for each in self._policies if each.staged.name == table.name), None)
+        if policy and policy.by_watermark:
+            stage_changes(self.draft, source, [policy.staged], self.run_time)
+        else:
+            stage_whole(self.draft, source, [policy.staged if policy else table])
+
+    def update_dimensions(self, only: Collection[Dimension] = DIMENSIONS) -> None:
         """Bring the dimensions up to date from staging."""
         draft, staged = self.draft, StagedSource(self.draft)
 
@@ -141,47 +192,41 @@ class Load:
                 whole_table = draft.read(policy.compared)
                 dimensions.reconcile(draft, policy.dimension, staged, whole_table, self.run_time)
 
-        jobs = [partial(update, policy) for policy in self._policies]
-        if self.options.extend_calendar:
-            jobs.append(partial(extend_calendar, draft, trading_days(staged)))
+        jobs = [partial(update, policy) for policy in self._policies if policy.dimension in only]
+        days = [trading_days(staged)] if self.options.extend_calendar else []
+        if self.options.cover_calendar:
+            days.append(self.options.calendar.days(draft.spark))
+        if days:
+            jobs.append(partial(extend_calendar, draft, union_all(days)))
         self._together(*jobs)
 
     def find_hot_keys(self) -> Trade:
         """The staged payments and rentals with their hot keys."""
         return Trade.read(StagedSource(self.draft))
 
-    def rebuild_facts(self, trade: Trade) -> None:
-        """Replace both fact tables."""
-        star = facts.Star.of(self.draft, self.options.bounds)
-        self._together(
-            lambda: self.draft.replace(core.FACT_PAYMENT, facts.payment_facts(trade, star)),
-            lambda: self.draft.replace(core.FACT_RENTAL, facts.rental_facts(trade, star)),
-        )
-
-    def rebuild_marts(self) -> None:
-        """Replace both marts from the payment facts."""
-        draft = self.draft
-        paid, star = draft.read(core.FACT_PAYMENT), facts.Star.of(draft)
-        self._together(
-            lambda: draft.replace(report.SALES_DATE, marts.sales_by_date(paid, star.calendar)),
-            lambda: draft.replace(report.SALES_FILM, marts.sales_by_film(paid, star.copies)),
-        )
-
-    def check_dimension_keys(self) -> None:
+    def rebuild_facts(self, trade: Trade, tables: Iterable[Table] = core.FACTS) -> None:
+        """Replace the fact tables."""
+        star = facts.Star.of(self.draft)
+        self._replace(tables, lambda table: facts.fact_rows(table, trade, star))
+
+    def rebuild_marts(self, tables: Iterable[Table] = report.MARTS) -> None:
+        """Replace the marts from the payment facts."""
+        paid, star = self.draft.read(core.FACT_PAYMENT), facts.Star.of(self.draft)
+        self._replace(tables, lambda table: marts.mart_rows(table, paid, star))
+
+    def check_dimension_keys(self, only: Collection[Dimension] = DIMENSIONS) -> None:
         """Raise ``ConstraintViolation`` if a dimension repeats a key."""
-        refuse(dimensions.key_violations(self.draft, dimension) for dimension in DIMENSIONS)
+        refuse(dimensions.key_violations(self.draft, dimension) for dimension in only)
 
-    def check_foreign_keys(self) -> None:
+    def check_foreign_keys(self, tables: Iterable[Table] = core.FACTS) -> None:
         """Raise ``ConstraintViolation`` if a fact names a dimension row that does not exist."""
-        refuse(foreign_key_violations(self.draft, table) for table in core.FACTS)
-
-    def _create_missing_tables(self) -> None:
-        tables = [*_ALWAYS_WHOLE, staging.LOAD_LOG, *core.FACTS, *report.MARTS]
-        for policy in _policies(self.options):
-            tables += [policy.staged, policy.stored]
-        for table in tables:
-            if not self.draft.has(table):
-                self.draft.reset(table)
+        refuse(foreign_key_violations(self.draft, table) for table in tables)
+
+    def _replace(self, tables: Iterable[Table], rows_of: Callable[[Table], DataFrame]) -> None:
+        def replace(table: Table) -> None:
+            self.draft.replace(table, rows_of(table))
+
+        self._together(*(partial(replace, table) for table in tables))
 
     def _together(self, *jobs: Callable[[], object]) -> None:
         run_together(self.draft.spark, jobs)

@@ -5,6 +5,16 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_title
 from starloom.functions.money import money_sum
+from starloom.plans.facts import Star
+from starloom.schema.report import SALES_DATE
+from starloom.schema.table import Table
+
+
+def mart_rows(table: Table, payment_facts: DataFrame, star: Star) -> DataFrame:
+    """The rows of either mart."""
+    if table == SALES_DATE:
+        return sales_by_date(payment_facts, star.calendar)
+    return sales_by_film(payment_facts, star.copies)
 
 
 def sales_by_date(payment_facts: DataFrame, calendar: DataFrame) -> DataFrame:

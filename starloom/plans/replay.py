@@ -4,6 +4,7 @@ A *replay* runs the ordinary loads one after another, as they would have run at
 *backfill* reaches the same dimensions in one pass, however many snapshots there are.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -26,11 +27,19 @@ from starloom.sources.warehouse import Release, Warehouse
 
 def replay_loads(source: Source, warehouse: Warehouse, options: LoadOptions) -> None:
     """Run one whole load per snapshot time. A dimension that has no snapshot then is skipped."""
-    states = _states_by_name(source, warehouse, options.mode)
+    for time, then, skipped in earlier_loads(source, warehouse, options.mode):
+        run_load(then, warehouse, time, options, skipped)
+
+
+def earlier_loads(
+    source: Source, warehouse: Warehouse, mode: Mode
+) -> Iterator[tuple[datetime, Source, list[Dimension]]]:
+    """Each snapshot time, the source with its states of then, and the dimensions that have none."""
+    states = _states_by_name(source, warehouse, mode)
     for time in sorted({time for kept in states.values() for time in kept.times}):
         then = {name: kept.snapshot(time) for name, kept in states.items() if time in kept.times}
-        skipped = [each for each in options.mode.incremental_dimensions if each.name not in then]
-        run_load(PatchedSource(source, then), warehouse, time, options, skipped)
+        skipped = [each for each in mode.incremental_dimensions if each.name not in then]
+        yield time, PatchedSource(source, then), skipped
 
 
 def replay_dimension(
@@ -56,7 +65,7 @@ def backfill_dimensions(
         raise InvalidLoad(f"{warehouse.root} already has dimensions")
     if options.skip_unchanged:
         raise InvalidLoad("a backfill cannot skip unchanged rows; only single loads can")
-    options.mode.claim(draft)
+    options.claim(draft)
     states = _states_by_name(source, warehouse, options.mode)
     if run_time is None:
         states = {name: replace(kept, current=None) for name, kept in states.items()}

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.watermarks import log_entries, read_watermarks
 from starloom.schema import source as source_tables
@@ -45,6 +46,8 @@ def stage_changes(
     advance only if everything else in the draft is published too.
     """
     names = [table.name for table in tables]
+    if not names:
+        return
     watermarks = read_watermarks(draft.read(staging.LOAD_LOG), names)
 
     def extract(table: Table) -> None:
@@ -55,6 +58,24 @@ def stage_changes(
     run_together(draft.spark, jobs)
 
 
+def restage(draft: Draft, source: Source, table: Table, key: str) -> DataFrame:
+    """Make a table stored by id ranges of ``key`` equal its source; return the keys that differed.
+
+    This suits sources without a usable change stamp. Checksums by range take a scan of both sides
+    but next to no shuffle, and only the ranges that differ are copied and compared key by key.
+    """
+    draft.arrange(table)
+    rows, partition = table.conform(source.read(_origin(table))), F.expr(table.partition_by)
+    if not draft.folders(table):
+        return draft.replace(table, rows).select(key)
+    ranges = [row[0] for row in _differing(rows, draft.read(table), partition).collect()]
+    if not ranges:
+        return rows.select(key).limit(0)
+    before = draft.read(table, ranges)
+    after = draft.replace_partitions(table, rows.where(partition.isin(ranges)), ranges)
+    return _differing(after, before, F.col(key)).toDF(key)
+
+
 def log_load(draft: Draft, load_times: Mapping[str, datetime]) -> None:
     """Advance the watermarks of the named staging tables together."""
     draft.append(staging.LOAD_LOG, log_entries(draft.spark, load_times))
@@ -65,6 +86,14 @@ def adopt_log(draft: Draft, source: Source) -> None:
     draft.replace(staging.LOAD_LOG, source.read(source_tables.LOAD_LOG))
 
 
+def _differing(some: DataFrame, others: DataFrame, group: Column) -> DataFrame:
+    """The groups whose rows, repeats included, are not the same on both sides."""
+    checksum = F.xxhash64(*some.columns).cast("decimal(19,0)")
+    signed = some.select(group, checksum).union(others.select(group, -checksum))
+    balances = signed.toDF("group", "checksum").groupBy("group").agg(F.sum("checksum").alias("net"))
+    return balances.where("net != 0").select("group")
+
+
 def _origin(staged: Table) -> Table:
     """The source table behind a staging table, with only the columns that are staged."""
     origin = next(t for t in source_tables.LOADED if staging.FOR_SOURCE[t.name].name == staged.name)

@@ -102,4 +102,4 @@ def backfill(
         partial(Trade.read, source),
     ]
     release, trade = run_together(spark, jobs)
-    return Backfill(source, warehouse, facts.Star.of(release, options.bounds), trade)
+    return Backfill(source, warehouse, facts.Star.of(release), trade)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import money_sum
 from starloom.functions.times import periods_split_at
 from starloom.operators.keys import with_gapless_keys
 from starloom.plans import facts, marts
 from starloom.plans.constraints import foreign_key_violations, refuse
-from starloom.plans.corrections import run_correcting_load
+from starloom.plans.dimensions import DIMENSIONS
+from starloom.plans.load import run_incremental_load
 from starloom.plans.rental_status import upsert_rental_status
+from starloom.plans.replay import backfill_dimensions
 from starloom.plans.takings import merge_takings
 from starloom.queries.common import (
     BATCH_CUTOFFS,
@@ -27,7 +28,7 @@ from starloom.queries.common import (
 )
 from starloom.schema import audit, core, report
 from starloom.schema.source import PAYMENT, RENTAL
-from starloom.schema.table import Table
+from starloom.schema.table import MONEY, Table
 from starloom.sources.parquet import ParquetSource
 
 PAYMENT_COLUMNS = ("payment_id", "amount", "payment_date_fk")
@@ -79,14 +80,18 @@ def fact_payment_unknown_members(spark: SparkSession, source_dir: str) -> DataFr
 
 def fact_payment_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored payment facts that the latest dimension load removes and adds."""
-    loaded = backfill(spark, source_dir, HISTORY, run_time=None)
-    publish(loaded.warehouse, core.FACT_PAYMENT_BY_MONTH, loaded.payment_facts)
-    release = run_correcting_load(loaded.source, loaded.warehouse, RUN_TIME, loaded.trade)
-    return (
-        facts.Star.of(release)
-        .resolve(release.read(audit.PAYMENT_FACT_CHANGES))
-        .groupBy("payment_id", "inventory_version", "staff_version", "change_kind")
-        .agg(F.count("*").alias("fact_rows"), money_sum("amount").alias("amount"))
+    source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
+    backfill_dimensions(source, warehouse, None, HISTORY)
+    run_incremental_load(source, warehouse, RUN_TIME, skipped=DIMENSIONS)
+    release = run_incremental_load(source, warehouse, RUN_TIME)
+    changes = facts.Star.of(release).resolve(release.read(audit.PAYMENT_FACT_CHANGES))
+    return changes.selectExpr(
+        "payment_id",
+        "inventory_version",
+        "staff_version",
+        "if(rows_after > rows_before, 'added', 'removed') AS change_kind",
+        "abs(rows_after - rows_before) AS fact_rows",
+        f"CAST(amount * fact_rows AS {MONEY}) AS amount",
     )
 
 

@@ -1,14 +1,19 @@
 """Whole warehouse loads."""
 
-from datetime import timedelta
+import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.errors import ConstraintViolation
 from starloom.operators.unions import union_labelled
 from starloom.plans import facts
+from starloom.plans.calendar import add_days
 from starloom.plans.load import Load, LoadOptions, control_totals, run_load
 from starloom.plans.replay import replay_loads
 from starloom.plans.source_edits import edit_inventory
+from starloom.plans.steps import PHASES, run_step
 from starloom.queries.common import HISTORY, RUN_TIME, UPSERT, new_warehouse, totals_by_release
 from starloom.schema import core, report, staging
 from starloom.schema.source import EDITED_INVENTORY, INVENTORY, INVENTORY_EDIT
@@ -83,6 +88,47 @@ def clear_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals_by_release("phase", {"loaded": loaded, "cleared": warehouse.latest()}, _RESULTS)
 
 
+def load_step_by_step(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Control totals after each phase of a load whose fifteen steps are called one at a time."""
+    source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
+    replay_loads(source, warehouse, HISTORY)
+    releases = {}
+    for phase, steps in PHASES.items():
+        for step in steps:
+            releases[phase] = run_step(step, source, warehouse, RUN_TIME)
+    tables = (staging.LOAD_LOG, staging.INVENTORY, staging.STAFF, *_RESULTS)
+    return totals_by_release("phase", releases, tables)
+
+
+def calendar_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts and sales per day, once a year has been added to the calendar and loaded.
+
+    The years before the calendar are asked for too, but refused, as they reach its first day.
+    """
+    source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
+    first = run_load(source, warehouse, RUN_TIME, HISTORY)
+    for first_day, count in [(date(2000, 1, 1), 2558), (date(2022, 12, 31), 366)]:
+        try:
+            add_days(warehouse, first_day, count)
+        except ConstraintViolation as refusal:
+            logging.getLogger(__name__).warning("days from %s refused: %s", first_day, refusal)
+    second = run_load(source, warehouse, RUN_TIME + timedelta(days=1), HISTORY)
+
+    roles = {
+        "payment_facts": (core.FACT_PAYMENT, "payment_date_fk"),
+        "rental_facts": (core.FACT_RENTAL, "rental_date_fk"),
+        "return_facts": (core.FACT_RENTAL, "return_date_fk"),
+    }
+    days = second.read(core.DIM_DATE).select("date_dim_pk")
+    for name, (table, day) in roles.items():
+        counts = second.read(table).groupBy(day).agg(F.count("*")).toDF("date_dim_pk", name)
+        days = days.join(counts, "date_dim_pk", "left").fillna({name: 0})
+    for name, release in (("amount_before", first), ("amount_after", second)):
+        sales = release.read(report.SALES_DATE).select("date_sort", "amount")
+        days = days.join(sales.toDF("date_dim_pk", name), "date_dim_pk", "left")
+    return days
+
+
 def _marts_after_all_loads(spark: SparkSession, source_dir: str, options: LoadOptions) -> DataFrame:
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
     replay_loads(source, warehouse, options)

@@ -1,8 +1,11 @@
 """The streaming jobs, each run until it has processed every file that is available."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.dimensions import COPIES
+from starloom.audits.totals import itemized_totals
+from starloom.plans.dimensions import COPIES, DIMENSIONS
 from starloom.queries.common import CALENDAR, HISTORY, backfill, new_warehouse, show_versions
 from starloom.queries.facts import PAYMENT_COLUMNS, VERSION_COLUMNS
 from starloom.schema import core, report, staging
@@ -10,7 +13,7 @@ from starloom.schema.source import EDITED_INVENTORY, INVENTORY, INVENTORY_EDIT,
 from starloom.schema.table import Table
 from starloom.session import at_most_partitions
 from starloom.sources.parquet import ParquetSource
-from starloom.streaming import inventory, payments
+from starloom.streaming import inventory, load, payments
 
 # A long backlog is worked off in batches of about a terabyte, each of which survives a stop.
 _FILES_PER_BATCH = 8000
@@ -19,8 +22,7 @@ _FILES_PER_BATCH = 8000
 def stream_dim_inventory_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The versions of copies, merged from a stream of snapshots."""
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
-    # No limit on the files per batch, which could split a state.
-    snapshots = source.read_stream(COPIES.snapshots)
+    snapshots = _in_batches(source, COPIES.snapshots)
     inventory.merge_snapshots(snapshots, source, warehouse, COPIES).awaitTermination()
     versions = warehouse.read(core.as_type2(COPIES.table))
     return show_versions(versions, "inventory_id", "version_no", "film_id", "title")
@@ -55,8 +57,8 @@ def stream_sales_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
     # The state is one row per calendar day, however many payments there are.
     with at_most_partitions(spark, 8):
-        arriving = _in_batches(source, PAYMENT)
-        payments.update_takings(arriving, CALENDAR, warehouse).awaitTermination()
+        query = payments.update_takings(_in_batches(source, PAYMENT), CALENDAR, warehouse)
+    query.awaitTermination()
     return warehouse.read(report.LIVE_TAKINGS)
 
 
@@ -68,5 +70,13 @@ def stream_rental_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(core.RENTAL_PAYMENT)
 
 
+def stream_load_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals of the dimensions, facts and marts that four streams have kept current together."""
+    source, warehouse = ParquetSource(spark, source_dir), new_warehouse(spark)
+    load.keep_loaded(partial(_in_batches, source), source, warehouse).awaitTermination()
+    tables = [*(core.as_type2(each.table) for each in DIMENSIONS), *core.FACTS, *report.MARTS]
+    return itemized_totals(warehouse.latest(), tables).drop("returned_count")
+
+
 def _in_batches(source: ParquetSource, table: Table) -> DataFrame:
     return source.read_stream(table, _FILES_PER_BATCH)

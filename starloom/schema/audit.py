@@ -1,7 +1,7 @@
 """Tables that record what a job refused, left out or corrected."""
 
-from starloom.schema import source
-from starloom.schema.table import ID, MONEY, Table
+from starloom.schema import core, source
+from starloom.schema.table import ID, Table
 
 # ``key_value`` is the repeated or unknown key; it is null where a required value is missing.
 VIOLATIONS = Table(
@@ -23,16 +23,11 @@ DROPPED_FACTS = Table(
     {"fact": "string", "source_id": ID, "reason": "string", "source_rows": "bigint"},
 )
 
-# The facts that the latest correction of the payment facts added or removed.
-PAYMENT_FACT_CHANGES = Table(
-    "audit.payment_fact_changes",
-    {
-        "change_kind": "string",
-        "payment_id": ID,
-        "rental_id": ID,
-        "amount": MONEY,
-        "payment_date_fk": "int",
-        "inventory_fk": ID,
-        "staff_fk": ID,
-    },
-)
+
+def fact_changes(facts: Table) -> Table:
+    """The facts that the latest correction added or removed, with their numbers of rows."""
+    columns = {**facts.without(facts.key).columns, "rows_before": "bigint", "rows_after": "bigint"}
+    return Table(f"{facts.name.replace('core.', 'audit.')}_changes", columns, facts.nullable)
+
+
+PAYMENT_FACT_CHANGES = fact_changes(core.FACT_PAYMENT)

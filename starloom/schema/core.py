@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from starloom.schema.table import ID, MONEY, TIME, Table
+from starloom.schema.table import ID, MONEY, TIME, Table, id_range
 
 DIM_DATE = Table(
     "core.dim_date",
@@ -76,14 +76,24 @@ DIM_STAFF = Table(
 
 def as_type1(dimension: Table) -> Table:
     """The dimension with one row per member, which notes the load that inserted it."""
-    return dimension.with_columns(inserted_load="int")
+    return dimension.with_columns(inserted_load="int").by_range_of(_natural_key(dimension))
 
 
 def as_type2(dimension: Table) -> Table:
-    """The dimension with one row per version of a member."""
-    return dimension.with_columns(
+    """The dimension with one row per version of a member.
+
+    Id range ``r`` has its active versions in partition ``2r``. The ended ones, which never change
+    again, are in partition ``2r + 1``.
+    """
+    versions = dimension.with_columns(
         version_no="int", effective_date_from=TIME, effective_date_to=TIME, is_active="boolean"
     )
+    partition = f"2 * {id_range(_natural_key(dimension))} + int(NOT is_active)"
+    return replace(versions, partition_by=partition)
+
+
+def _natural_key(dimension: Table) -> str:
+    return dimension.key.replace("_pk", "_id")
 
 
 def keeps_history(dimension: DataFrame) -> bool:
@@ -109,11 +119,9 @@ FACT_PAYMENT = Table(
         "inventory_fk": DIM_INVENTORY,
         "staff_fk": DIM_STAFF,
     },
+    partition_by="payment_date_fk div 100",
 )
 
-# The layout for facts that are corrected rather than rebuilt. It costs one more shuffle to write.
-FACT_PAYMENT_BY_MONTH = replace(FACT_PAYMENT, partition_by="payment_date_fk div 100")
-
 # ``cnt`` is the number of the rental's payments, but 1 for an unpaid rental.
 FACT_RENTAL = Table(
     "core.fact_rental",
@@ -136,6 +144,7 @@ FACT_RENTAL = Table(
         "rental_date_fk": DIM_DATE,
         "return_date_fk": DIM_DATE,
     },
+    partition_by="rental_date_fk div 100",
 )
 
 FACTS = (FACT_PAYMENT, FACT_RENTAL)

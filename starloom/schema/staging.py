@@ -3,6 +3,8 @@
 Keys are not enforced in this layer, so a row that the source repeats stays repeated.
 """
 
+from dataclasses import replace
+
 from starloom.schema import source
 from starloom.schema.table import ID, MONEY, TIME, Table
 
@@ -10,10 +12,10 @@ from starloom.schema.table import ID, MONEY, TIME, Table
 LOAD_LOG = source.LOAD_LOG.named("staging.last_update")
 
 FILM = source.FILM.named("staging.film")
-INVENTORY = source.INVENTORY.named("staging.inventory")
+INVENTORY = replace(source.INVENTORY, name="staging.inventory", notes_ranges=True)
 RENTAL = source.RENTAL.named("staging.rental")
 PAYMENT = source.PAYMENT.named("staging.payment").without("last_update").with_columns(amount=MONEY)
-STAFF = source.STAFF.named("staging.staff")
+STAFF = replace(source.STAFF, name="staging.staff", notes_ranges=True)
 STORE = source.STORE.named("staging.store")
 ADDRESS = source.ADDRESS.named("staging.address")
 CITY = source.CITY.named("staging.city")
@@ -27,6 +29,18 @@ FOR_SOURCE = {
     for table in (FILM, INVENTORY, RENTAL, PAYMENT, STAFF, STORE, ADDRESS, CITY)
 }
 
+# The layouts for jobs that change these tables piece by piece.
+PAYMENT_BY_ID = PAYMENT.by_range_of("payment_id")
+PAYMENT_BY_RENTAL = PAYMENT.by_range_of("rental_id")
+RENTAL_BY_ID = RENTAL.by_range_of("rental_id")
+
+
+def merged_rows(staged: Table) -> Table:
+    """Which rows of which source states a stream has merged into the staged table's dimension."""
+    columns = {staged.key: ID, "load_no": "int"}
+    return Table(f"{staged.name}_merged", columns).by_range_of(staged.key)
+
+
 # Payments that came before their rental, as totals per rental and as single rows.
 EARLY_PAYMENT_TOTALS = Table(
     "staging.early_payment_totals", {"rental_id": ID, "payment_count": "bigint", "amount": MONEY}
@@ -34,12 +48,13 @@ EARLY_PAYMENT_TOTALS = Table(
 EARLY_PAYMENTS = Table(
     "staging.early_payments",
     {"payment_id": ID, "rental_id": ID, "amount": MONEY, "payment_day": "date"},
-)
+).by_range_of("rental_id")
+UNKEYED_PAYMENTS = PAYMENT_BY_RENTAL.named("staging.unkeyed_payments").without("customer_id")
 
 # What a payment needs to know of the rentals that a stream has delivered so far.
 ARRIVED_RENTALS = Table(
     "staging.arrived_rentals", {"rental_id": ID, "inventory_id": ID, "rental_day": "date"}
-)
+).by_range_of("rental_id")
 
 # For each copy edited by a stream, the last edit to set each of its columns and the value it set.
 _SET_ID, _SET_TIME = (f"struct<edited_at:{TIME},edit_id:{ID},value:{kind}>" for kind in (ID, TIME))
@@ -53,4 +68,4 @@ NET_EDITS = Table(
         "new_deleted": _SET_TIME,
     },
     nullable=("new_film_id", "new_store_id", "new_last_update", "new_deleted"),
-)
+).by_range_of("inventory_id")

@@ -11,6 +11,15 @@ ID = "bigint"
 MONEY = "decimal(18,2)"
 TIME = "timestamp_ntz"
 
+# An id range holds 2^18 consecutive ids. Their numbers wrap around, so sparse ids make few folders.
+RANGE_BITS = 18
+_RANGES = 4096
+
+
+def id_range(column: str) -> str:
+    """A SQL expression for the number of the range that an id lies in."""
+    return f"int(pmod(shiftright(bigint(`{column}`), {RANGE_BITS}), {_RANGES}))"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -24,6 +33,7 @@ class Table:
         foreign_keys: The table whose key each of these columns holds.
         partition_by: An integer SQL expression. Rows are stored in one folder per value, so that
             a few folders can be rewritten without touching the rest.
+        notes_ranges: Whether the id ranges of the keys are noted while the rows are written.
     """
 
     name: str
@@ -33,6 +43,7 @@ class Table:
     generates_key: bool = False
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     partition_by: str | None = None
+    notes_ranges: bool = False
 
     @property
     def required(self) -> list[str]:
@@ -49,6 +60,10 @@ class Table:
         """The same declaration under another name."""
         return replace(self, name=name)
 
+    def by_range_of(self, column: str) -> Table:
+        """The declaration with one partition per id range of the column."""
+        return replace(self, partition_by=id_range(column))
+
     def with_columns(self, **columns: str) -> Table:
         """The declaration with required columns added, or existing ones given another type."""
         return replace(self, columns={**self.columns, **columns})

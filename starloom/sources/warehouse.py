@@ -13,22 +13,31 @@ deleted, so a plan can read the old rows of the very table that it replaces.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from threading import Thread
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintViolation, PublishConflict
+from starloom.operators.ordering import with_file_positions
 from starloom.schema.audit import VIOLATIONS
-from starloom.schema.table import Table, ddl
+from starloom.schema.table import Table, ddl, id_range
 from starloom.sources.files import Folder
 from starloom.sources.literals import empty_frame, literal_frame
+from starloom.sources.scratch import materialized
 
 _PARTITION = "part"
+# So many folders of a partition that have been gathered equally often are gathered into one.
+_CROWD = 8
+_GATHERED = "-gathered"
+# How long to wait for the event that brings a finished write's measurements.
+_PATIENCE_SECONDS = 30
 
 
 @dataclass
@@ -38,6 +47,8 @@ class StoredTable:
     columns: dict[str, str]
     folders: list[str]
     highest_key: int = 0
+    partition_by: str | None = None
+    key_ranges: list[int] = field(default_factory=list)
 
 
 @dataclass
@@ -60,8 +71,13 @@ class Release:
         return table.name in self.tables
 
     def is_partitioned(self, table: Table) -> bool:
-        """Whether all of the table's rows were written in partitions."""
-        return all(f"/{_PARTITION}=" in folder for folder in self._entry(table).folders)
+        """Whether all of the table's rows were written in the partitions that it declares."""
+        stored = self._entry(table)
+        return not stored.folders or (table.partition_by or "") == stored.partition_by
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up the table. Its rows are the same as long as they are."""
+        return list(self._entry(table).folders)
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """All stored columns of the table or of some partitions; no rows if it does not exist."""
@@ -70,6 +86,11 @@ class Release:
             return self._scan(stored.columns, stored.folders)
         return self._scan(stored.columns, self._folders_of(table, partitions))
 
+    def read_beyond(self, other: Release, table: Table) -> DataFrame:
+        """The rows in folders that ``other`` lacks, which include all rows that it lacks."""
+        stored, shared = self._entry(table), set(other.folders(table))
+        return self._scan(stored.columns, [f for f in stored.folders if f not in shared])
+
     def stored_tables(self) -> list[Table]:
         """Every table that has been created, with its stored columns, in name order."""
         return [Table(name, stored.columns) for name, stored in sorted(self.tables.items())]
@@ -83,6 +104,15 @@ class Release:
         """The highest key ever written to the table, even if its row is gone; at least 0."""
         return self._entry(table).highest_key
 
+    def key_ranges(self, table: Table) -> list[int]:
+        """The id ranges of the keys last written to a table that notes them."""
+        return self._entry(table).key_ranges
+
+    def as_of_now(self) -> Release:
+        """A copy that later writes do not change."""
+        tables, marks = deepcopy(self.tables), dict(self.marks)
+        return Release(self.spark, self.root, self.number, tables, marks, self._scans)
+
     def _entry(self, table: Table) -> StoredTable:
         return self.tables.get(table.name) or StoredTable(dict(table.columns), [])
 
@@ -115,8 +145,16 @@ class Draft(Release):
         return self._write(table, rows, kept=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be."""
-        return self._write(table, rows, kept=self._entry(table).folders)
+        """Add ``rows`` to the table, creating it if need be.
+
+        Generated keys go on from the highest one without gaps, so appends never use them up.
+        """
+        kept = self.folders(table)
+        if not (kept and table.generates_key and table.key not in rows.columns):
+            return self._add(table, rows, kept)
+        with materialized(rows) as fixed:
+            keyed = with_file_positions(fixed, table.key, self.highest_key(table))
+            return self._add(table, keyed, kept)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[int]
@@ -124,13 +162,17 @@ class Draft(Release):
         """Drop the named partitions and add ``rows``, which may belong to any partition."""
         folders = self._entry(table).folders
         dropped = set(self._folders_of(table, partitions))
-        return self._write(table, rows, kept=[f for f in folders if f not in dropped])
+        return self._add(table, rows, kept=[f for f in folders if f not in dropped])
+
+    def arrange(self, table: Table) -> None:
+        """Rewrite the table in its declared partitions, unless it is stored in them."""
+        if not self.is_partitioned(table):
+            self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have scattered, keeping its rows."""
+        """Rewrite the whole table in as few files as suit it, keeping its rows."""
         self._require_declared_columns(table)
-        rows = self.read(table)
-        self.replace(table, rows if table.partition_by else rows.hint("rebalance"))
+        self.replace(table, _in_few_files(table, self.read(table)))
 
     def reset(self, table: Table) -> None:
         """Create the table empty, with its declared columns, in place of whatever it held."""
@@ -153,9 +195,18 @@ class Draft(Release):
             _releases(self.spark, self.root).create(_release_file(self.number), content)
         except FileExistsError:
             raise PublishConflict(f"release {self.number} of {self.root} exists") from None
-        return Release(self.spark, self.root, self.number, deepcopy(self.tables), dict(self.marks))
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+        return self.as_of_now()
+
+    def _add(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+        """Write, and keep both the folders and the rewrites of a row logarithmic in number."""
+        written = self._write(table, rows, kept)
+        while crowded := _crowded(self.folders(table)):
+            gathered = _in_few_files(table, self._scan(dict(table.columns), sorted(crowded)))
+            others = [folder for folder in self.folders(table) if folder not in crowded]
+            self._write(table, gathered, others, min(crowded).count(_GATHERED) + 1)
+        return written
+
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], level: int = 0) -> DataFrame:
         stored, columns = self._entry(table), dict(table.columns)
         if kept:
             self._require_declared_columns(table)
@@ -167,17 +218,22 @@ class Draft(Release):
         # Measured while the rows stream into the files, so the checks cost no second pass.
         measures = [f"count_if(`{name}` IS NULL) AS `{name}`" for name in table.required]
         measures.append(f"max({table.key or 0}) AS _highest_key")
+        if table.notes_ranges:
+            measures.append(f"to_json(collect_set({id_range(table.key)})) AS _ranges")
         observation = Observation()
-        written = self._save(table, rows.observe(observation, *map(F.expr, measures)))
-        measured = observation.get
+        written = self._save(table, rows.observe(observation, *map(F.expr, measures)), level)
+        read_back = self._scan(columns, written)
+        measured = _awaited(observation) or read_back.selectExpr(*measures).first().asDict()
 
         self._refuse_nulls(table, {name: measured[name] for name in table.required})
         highest_key = max(stored.highest_key, measured["_highest_key"] or 0)
-        self.tables[table.name] = StoredTable(columns, kept + written, highest_key)
-        return self._scan(columns, written)
+        layout = table.partition_by if not kept or self.is_partitioned(table) else None
+        ranges = sorted(json.loads(measured.get("_ranges", "[]")))
+        self.tables[table.name] = StoredTable(columns, kept + written, highest_key, layout, ranges)
+        return read_back
 
-    def _save(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = _new_folder(table, self.number)
+    def _save(self, table: Table, rows: DataFrame, level: int) -> list[str]:
+        folder = _new_folder(table, self.number) + _GATHERED * level
         path = f"{self.root}/{folder}"
         if table.partition_by is None:
             rows.write.parquet(path)
@@ -280,6 +336,29 @@ def _laid_out(table: Table, rows: DataFrame, keys_in_use: int) -> DataFrame:
     return rows
 
 
+def _awaited(observation: Observation) -> dict:
+    """A write's measurements, or nothing if a flood of other events has evicted them."""
+    measured: dict = {}
+    waiter = Thread(target=lambda: measured.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_PATIENCE_SECONDS)
+    return dict(measured)
+
+
+def _crowded(folders: list[str]) -> set[str]:
+    """The least-gathered folders among those that have too many like them in their partition."""
+    alike = defaultdict(list)
+    for folder in folders:
+        alike[folder.count(_GATHERED), folder.partition(f"/{_PARTITION}=")[2]].append(folder)
+    crowds = [(level, crowd) for (level, _), crowd in alike.items() if len(crowd) >= _CROWD]
+    lowest = min((level for level, _ in crowds), default=0)
+    return {folder for level, crowd in crowds if level == lowest for folder in crowd}
+
+
+def _in_few_files(table: Table, rows: DataFrame) -> DataFrame:
+    return rows if table.partition_by else rows.hint("rebalance")
+
+
 def _releases(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, f"{root}/releases")
 

@@ -1,22 +1,22 @@
 """Streams of source states and of edits."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.times import instant
-from starloom.operators.states import TableStates
-from starloom.operators.watermarks import read_watermarks
-from starloom.plans.dimensions import Dimension, count_loads, merge_versions
+from starloom.operators.reach import Reach
+from starloom.plans.dimensions import Dimension
+from starloom.plans.snapshots import merge_arrived_states
 from starloom.plans.source_edits import COPY_EDITOR
-from starloom.plans.staging import log_load
 from starloom.schema.source import EDITED_INVENTORY
-from starloom.schema.staging import LOAD_LOG, NET_EDITS
+from starloom.schema.staging import NET_EDITS
 from starloom.session import run_together
 from starloom.sources.base import Source
+from starloom.sources.scratch import materialized
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import publish_batches
 
+_EDITED = EDITED_INVENTORY.by_range_of("inventory_id")
+
 
 def merge_snapshots(
     snapshots: DataFrame,
@@ -25,25 +25,13 @@ def merge_snapshots(
     dimension: Dimension,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a Type 2 dimension current as whole states of its source arrive in time order.
+    """Keep a Type 2 dimension current as states of its source arrive in time order.
 
-    A micro-batch may hold several states, which are merged with one write, but no state may be
-    split between batches. A state that is sent again, in the same batch or later, counts once.
+    Where the batches are cut makes no difference; see ``merge_arrived_states``.
     """
-    logged_as = dimension.staged.name
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        watermark = read_watermarks(draft.read(LOAD_LOG), [logged_as])[logged_as]
-        if draft.has(dimension.table):
-            batch = batch.where(F.col("snapshot_ts") > instant(watermark))
-        states = TableStates.of(batch, first_watermark=watermark)
-        if states.times:
-            count_loads(draft, dimension, states.count)
-            writes = [
-                lambda: merge_versions(draft, dimension, lookups, states.deltas().distinct()),
-                lambda: log_load(draft, {logged_as: states.times[-1]}),
-            ]
-            run_together(draft.spark, writes)
+        merge_arrived_states(draft, lookups, [(dimension, batch)])
 
     return publish_batches(snapshots, warehouse, f"merge_{dimension.name}_snapshots", merge, every)
 
@@ -54,16 +42,24 @@ def apply_edits(
     """Keep a working copy of ``inventory`` current from updates, soft deletes and restores.
 
     Beside the copy, a table remembers the last edit to set each column. An edit that arrives late
-    or twice thus changes exactly what it would have changed in order.
+    or twice thus changes exactly what it would have changed in order. A batch reads and rewrites
+    only the id ranges that it names.
     """
-    if not warehouse.latest().has(EDITED_INVENTORY):
+    if not warehouse.latest().has(_EDITED):
         with warehouse.publishing() as first:
-            first.replace(EDITED_INVENTORY, inventory)
+            first.replace(_EDITED, inventory)
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        so_far = COPY_EDITOR.combine(draft.read(NET_EDITS), COPY_EDITOR.net_changes(batch))
-        so_far = draft.replace(NET_EDITS, so_far)
-        edited = COPY_EDITOR.apply_net_changes(draft.read(EDITED_INVENTORY), so_far)
-        draft.replace(EDITED_INVENTORY, edited)
+        with materialized(COPY_EDITOR.net_changes(batch)) as changes:
+            ranges = Reach.of(changes, "inventory_id").ranges
+            draft.arrange(NET_EDITS)
+            draft.arrange(_EDITED)
+            so_far = COPY_EDITOR.combine(draft.read(NET_EDITS, ranges), changes)
+            edited = COPY_EDITOR.apply_net_changes(draft.read(_EDITED, ranges), so_far)
+            writes = [
+                lambda: draft.replace_partitions(NET_EDITS, so_far, ranges),
+                lambda: draft.replace_partitions(_EDITED, edited, ranges),
+            ]
+            run_together(draft.spark, writes)
 
     return publish_batches(edits, warehouse, "apply_edits", upsert, every)

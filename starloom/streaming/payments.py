@@ -3,9 +3,9 @@
 Daily totals live in Spark's state store, since a calendar bounds them. What grows with every
 payment or rental lives in warehouse tables instead. Spark's own streaming de-duplication and
 stream-stream join would hold all those rows as state for ever, and could not split a hot key.
+The tables are stored by id range, and a batch reads only the ranges that it names.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import day_title
 from starloom.operators.calendar import Calendar, describe_days
-from starloom.operators.joins import Bounds, within_reach_of
+from starloom.operators.reach import Reach
 from starloom.operators.skew import salted_join
 from starloom.plans.facts import Star, payment_facts
 from starloom.plans.takings import daily_takings
@@ -35,32 +35,44 @@ def stage_once(
     """Append each payment to staging once, however long after the first a repeat arrives."""
 
     def append_new(draft: Draft, batch: DataFrame) -> None:
-        staged = within_reach_of(draft.read(staging.PAYMENT), batch, "payment_id")
-        draft.append(staging.PAYMENT, batch.distinct().join(staged, "payment_id", "left_anti"))
+        table, reach = staging.PAYMENT_BY_ID, Reach.of(batch, "payment_id")
+        draft.arrange(table)
+        staged = reach.narrow(draft.read(table, reach.ranges))
+        draft.append(table, batch.distinct().join(staged, "payment_id", "left_anti"))
 
     typed = staging.PAYMENT.conform(payments)
     return publish_batches(typed, warehouse, "stage_payments", append_new, every)
 
 
 def append_facts(
-    payments: DataFrame,
-    source: Source,
-    warehouse: Warehouse,
-    bounds: Bounds = Bounds.CLOSED,
-    every: str | None = None,
+    payments: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append arriving payments to the payment facts.
+    """Append arriving payments to the payment facts, under the warehouse's version bounds.
 
     Each batch sees the source's rentals as they are by then, and the dimensions as last published.
+    A payment whose rental is not there yet waits for the first batch after that has come.
     """
+    unkeyed = staging.UNKEYED_PAYMENTS
 
     def append(draft: Draft, batch: DataFrame) -> None:
+        waiting = draft.read(unkeyed)
+        due = batch.unionByName(waiting)
         rentals = source.read(RENTAL).select("rental_id", "inventory_id", "staff_id")
-        with materialized(within_reach_of(rentals, batch, "rental_id")) as paid_for:
-            facts = _facts_of_batch(batch, paid_for, Star.of(draft, bounds))
-            draft.append(core.FACT_PAYMENT, facts)
+        with materialized(Reach.of(due, "rental_id").narrow(rentals)) as known:
+            jobs = [partial(Trade.of, due, known), partial(Star.of(draft).narrowed, due, known)]
+            trade, star = run_together(draft.spark, jobs)
 
-    paid = payments.select("payment_id", "rental_id", "staff_id", "amount", "payment_date")
+            def keep_waiting() -> None:
+                released = trade.hot.join(waiting, known, "rental_id", "left_semi")
+                ranges = Reach.of(released, "rental_id").ranges
+                tried = batch.unionByName(draft.read(unkeyed, ranges))
+                early = trade.hot.join(tried, known, "rental_id", "left_anti")
+                draft.replace_partitions(unkeyed, early, ranges)
+
+            add_facts = partial(draft.append, core.FACT_PAYMENT, payment_facts(trade, star))
+            run_together(draft.spark, [add_facts, keep_waiting])
+
+    paid = unkeyed.conform(payments)
     return publish_batches(paid, warehouse, "append_payment_facts", append, every)
 
 
@@ -94,31 +106,26 @@ def match_with_rentals(
         rentals.selectExpr("rental_id", "inventory_id", "date(rental_date) AS rental_day"),
         allowMissingColumns=True,
     )
+    known, early = staging.ARRIVED_RENTALS, staging.EARLY_PAYMENTS
 
     def match(draft: Draft, batch: DataFrame) -> None:
-        draft.append(staging.ARRIVED_RENTALS, batch.where("payment_id IS NULL"))
-        arrived = staging.EARLY_PAYMENTS.conform(batch.where("payment_id IS NOT NULL"))
-        unmatched = draft.read(staging.EARLY_PAYMENTS).unionByName(arrived)
-        known = within_reach_of(draft.read(staging.ARRIVED_RENTALS), unmatched, "rental_id")
-        with materialized(salted_join(unmatched, known, "rental_id", "left")) as tried:
+        draft.arrange(known)
+        draft.arrange(early)
+        # Waiting payments need another try only in the id ranges that have new rentals.
+        renewed = Reach.of(draft.append(known, batch.where("payment_id IS NULL")), "rental_id")
+        arrived = early.conform(batch.where("payment_id IS NOT NULL"))
+        unmatched = draft.read(early, renewed.ranges).unionByName(arrived)
+        reach = Reach.of(unmatched, "rental_id")
+        their_rentals = reach.narrow(draft.read(known, reach.ranges))
+        with materialized(salted_join(unmatched, their_rentals, "rental_id", "left")) as tried:
             matched = tried.where("inventory_id IS NOT NULL").withColumn(
                 "days_after", F.datediff("payment_day", "rental_day")
             )
+            waiting = tried.where("inventory_id IS NULL")
             writes = [
                 partial(draft.append, core.RENTAL_PAYMENT, matched),
-                partial(draft.replace, staging.EARLY_PAYMENTS, tried.where("inventory_id IS NULL")),
+                partial(draft.replace_partitions, early, waiting, renewed.ranges),
             ]
             run_together(draft.spark, writes)
 
     return publish_batches(arrivals, warehouse, "match_payments", match, every)
-
-
-def _facts_of_batch(payments: DataFrame, their_rentals: DataFrame, star: Star) -> DataFrame:
-    """The dimensions are first cut down to the batch, so that none is shuffled for a few rows."""
-    preparations = [
-        partial(within_reach_of, star.copies, their_rentals, "inventory_id"),
-        partial(within_reach_of, star.employees, payments, "staff_id"),
-        partial(Trade.of, payments, their_rentals),
-    ]
-    copies, employees, trade = run_together(their_rentals.sparkSession, preparations)
-    return payment_facts(trade, replace(star, copies=copies, employees=employees))

@@ -29,6 +29,18 @@ def test_a_warehouse_is_started_from_snapshots_and_inspected(run, warehouse, tmp
     assert "core.dim_staff" in run("unused", warehouse.root, "--keep=1").out
 
 
+def test_days_are_added_and_their_facts_recovered(run, warehouse, tmp_path):
+    source = write_scenario(tmp_path / "source", run=0)
+    run("load", source, warehouse.root, "--calendar", "2022-08-01", "2022-08-03")
+    assert "date_dim_pk" in run("add-days", warehouse.root, "2022-08-03", 9, status=REFUSED).err
+    run("add-days", warehouse.root, "2022-08-04", 2)
+    for step in ("fact_payment", "sales_date"):
+        run("step", step, source, warehouse.root)
+    assert rows_of(warehouse.read(report.SALES_DATE), "amount") == [(1,), (4,), (8,)]
+    run("load", source, warehouse.root, "--incremental", "--calendar", "2022-12-01", "2022-12-31")
+    assert rows_of(warehouse.read(report.SALES_FILM)) == [("Alpha", 103), ("Beta", 24)]
+
+
 def test_a_refused_load_says_why_and_where_to_look(spark, run, warehouse, tmp_path):
     source = write_scenario(tmp_path / "source", run=0, staff=[{"staff_id": 4}] * 2)
     message = run("load", source, warehouse.root, status=REFUSED).err

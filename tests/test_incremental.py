@@ -1,32 +1,43 @@
 """Jobs that change stored tables in place of rebuilding them."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
+from starloom.errors import InvalidLoad
 from starloom.functions.times import periods_split_at
+from starloom.operators.joins import Bounds
 from starloom.plans import facts
-from starloom.plans.corrections import run_correcting_load
-from starloom.plans.dimensions import COPIES, merge_type1, merge_type2, refresh_dimension
+from starloom.plans.dimensions import (
+    COPIES,
+    DIMENSIONS,
+    merge_type1,
+    merge_type2,
+    refresh_dimension,
+)
+from starloom.plans.load import LoadOptions, run_incremental_load, run_load
+from starloom.plans.marts import mart_rows
 from starloom.plans.rental_status import upsert_rental_status
+from starloom.plans.replay import members_of
 from starloom.plans.staging import stage_changes, stage_whole
+from starloom.plans.steps import run_step
 from starloom.plans.takings import merge_takings
-from starloom.queries.common import (
-    CALENDAR,
-    HALF_OPEN_HISTORY,
-    HISTORY,
-    RUN_TIME,
-    backfill,
-    publish,
-)
+from starloom.plans.trade import Trade
+from starloom.queries.common import CALENDAR, RUN_TIME, backfill
+from starloom.queries.previews import copies_after_upserts
 from starloom.schema import audit, core, report, staging
-from starloom.schema.source import PAYMENT, RENTAL
+from starloom.schema.source import INVENTORY, PAYMENT, RENTAL
+from starloom.schema.table import RANGE_BITS
+from starloom.sources.base import PatchedSource
+from starloom.sources.literals import empty_frame
 from starloom.sources.parquet import ParquetSource
 from tests.support.compare import rows_of
 from tests.support.tables import write_source
 
 JAN, FEB, MAR, APR = (datetime(2022, month, 1) for month in (1, 2, 3, 4))
+FAR = 1 << RANGE_BITS
 PERIODS = periods_split_at(MAR, APR)
 
 
@@ -61,27 +72,97 @@ def test_an_empty_delta_leaves_the_dimensions_files_alone(spark, warehouse, smal
     assert files[0] == files[1] != []
 
 
+@pytest.mark.parametrize("merge", [merge_type1, merge_type2])
+def test_a_one_row_delta_rewrites_only_the_current_rows_near_it(spark, warehouse, tmp_path, merge):
+    ids, stamps, files = [1, 2, FAR, 2 * FAR], {}, []
+    for month, touched in [(JAN, ids), (FEB, ids), (MAR, [FAR])]:
+        stamps |= dict.fromkeys(touched, month)
+        copies = [{"inventory_id": key, "last_update": time} for key, time in stamps.items()]
+        folder = write_source(tmp_path / f"{month:%b}", inventory=copies, film=[{}])
+        run_time = month.replace(day=2)
+        refresh_dimension(ParquetSource(spark, folder), warehouse, run_time, COPIES, merge)
+        files.append(set(warehouse.read(COPIES.table).inputFiles()))
+    assert rows_of(spark.read.parquet(*files[1] - files[2]), "inventory_id") == [(FAR,)]
+    assert warehouse.read(COPIES.table).count() == (4 if merge is merge_type1 else 9)
+
+
+def test_an_upsert_keeps_the_old_keys_and_issues_unused_ones(spark, medium_dir):
+    members = members_of(PatchedSource(ParquetSource(spark, medium_dir), no_copies(spark)), COPIES)
+    before = set(rows_of(members, "inventory_pk", "inventory_id"))
+    after = rows_of(copies_after_upserts(spark, medium_dir), "inventory_pk", "inventory_id")
+    assert before < set(after)
+    assert min(set(after) - before)[0] > max(before)[0]
+    assert len(dict(after)) == len(after)
+
+
+def no_copies(spark):
+    return {INVENTORY.name: empty_frame(spark, INVENTORY.columns)}
+
+
+def assert_as_if_rebuilt(release, source):
+    star, trade = facts.Star.of(release), Trade.read(source)
+    for table in core.FACTS:
+        stored = rows_of(release.read(table))
+        assert Counter(row[1:] for row in stored) == Counter(
+            rows_of(facts.fact_rows(table, trade, star))
+        )
+        assert len({row[0] for row in stored}) == len(stored)
+    for table in report.MARTS:
+        rebuilt = mart_rows(table, release.read(core.FACT_PAYMENT), star)
+        assert rows_of(release.read(table)) == rows_of(rebuilt)
+
+
 @pytest.mark.parametrize(
-    ("options", "table"),
-    [(HISTORY, core.FACT_PAYMENT_BY_MONTH), (HALF_OPEN_HISTORY, core.FACT_PAYMENT)],
-    ids=["closed and stored by month", "half-open and stored whole"],
+    ("bounds", "first_load", "small_batch"),
+    [(Bounds.CLOSED, run_incremental_load, 10**6), (Bounds.HALF_OPEN, run_load, 0)],
+    ids=["closed", "half-open after a whole load, with too many rentals to broadcast"],
 )
-def test_corrected_facts_equal_rebuilt_ones_and_keep_their_keys(
-    cluster_like, awkward_dir, options, table
+def test_corrected_facts_and_marts_equal_rebuilt_ones_and_keep_their_keys(
+    cluster_like, awkward_dir, monkeypatch, bounds, first_load, small_batch
 ):
-    loaded = backfill(cluster_like, awkward_dir, options, run_time=None)
-    warehouse = loaded.warehouse
-    before = rows_of(publish(warehouse, table, loaded.payment_facts))
-    run_correcting_load(loaded.source, warehouse, RUN_TIME, loaded.trade, options.bounds)
-
-    changes = warehouse.read(audit.PAYMENT_FACT_CHANGES)
-    after = rows_of(warehouse.read(table))
-    rebuilt = facts.payment_facts(loaded.trade, facts.Star.of(warehouse.latest(), options.bounds))
-    assert set(rows_of(changes, "change_kind")) == {("added",), ("removed",)}
-    assert sorted(row[1:] for row in after) == rows_of(rebuilt)
-    assert len({row[0] for row in after}) == len(after)
-    surviving = {row[1:] for row in after}
-    assert {row for row in before if row[1:] in surviving} <= set(after)
+    monkeypatch.setattr("starloom.operators.reach._SMALL_BATCH_ROWS", small_batch)
+    loaded = backfill(cluster_like, awkward_dir, LoadOptions(bounds=bounds), run_time=None)
+    first = first_load(loaded.source, loaded.warehouse, RUN_TIME, skipped=DIMENSIONS)
+    second = run_incremental_load(loaded.source, loaded.warehouse, RUN_TIME)
+
+    assert facts.Star.of(second).bounds is bounds
+    assert_as_if_rebuilt(second, loaded.source)
+    changes = second.read(audit.PAYMENT_FACT_CHANGES).selectExpr("rows_after > rows_before")
+    assert set(rows_of(changes)) == {(True,), (False,)}
+    for table in core.FACTS:
+        before, after = rows_of(first.read(table)), rows_of(second.read(table))
+        surviving = {row[1:] for row in after}
+        assert {row for row in before if row[1:] in surviving} <= set(after)
+
+
+def test_an_incremental_load_follows_the_events_and_leaves_other_months(spark, warehouse, tmp_path):
+    def load(number, rentals, payments, options=None):
+        members = dict.fromkeys(["film", "inventory", "staff", "store", "address", "city"], [{}])
+        folder = write_source(tmp_path / f"{number}", rental=rentals, payment=payments, **members)
+        source = ParquetSource(spark, folder)
+        return source, run_incremental_load(source, warehouse, datetime(2023, 1, number), options)
+
+    rentals = [{"rental_id": i * FAR, "rental_date": day} for i, day in enumerate([JAN, FEB, MAR])]
+    january, twice, march = payment(0, 1, JAN), payment(FAR, 2, FEB, FEB), payment(0, 4, MAR, MAR)
+    _, first = load(1, rentals, [january, twice, twice, march])
+
+    # A return, one of two equal payments gone, a day's only payment gone, and a new one.
+    rentals[2] |= {"return_date": APR}
+    payments = [january, twice, payment(2 * FAR, 8, APR, APR)]
+    source, second = load(2, rentals, payments)
+    assert_as_if_rebuilt(second, source)
+    assert rows_of(second.read(report.SALES_DATE), "amount") == [(1,), (2,), (8,)]
+    files = [release.read(core.FACT_PAYMENT, [202201]).inputFiles() for release in (first, second)]
+    assert files[0] == files[1] != []
+
+    _, third = load(3, rentals, payments)
+    unchanged = (staging.PAYMENT, staging.RENTAL, *core.FACTS, *report.MARTS)
+    assert [third.folders(table) for table in unchanged] == list(map(second.folders, unchanged))
+    with pytest.raises(InvalidLoad, match="closed bounds"):
+        load(4, rentals, payments, LoadOptions(bounds=Bounds.HALF_OPEN))
+
+    run_step("clear_facts", source, warehouse, datetime(2023, 1, 5))
+    assert_as_if_rebuilt(load(6, rentals, payments)[1], source)
 
 
 def test_a_late_payment_corrects_its_own_day_once(spark, warehouse, tmp_path):

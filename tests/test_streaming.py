@@ -1,33 +1,40 @@
 """The streaming jobs, fed in shuffled pieces and crashed on the way."""
 
 import random
-from itertools import count
+from collections import Counter
+from datetime import datetime
+from itertools import accumulate, count, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starloom.plans.dimensions import COPIES
+from starloom.audits.totals import itemized_totals
+from starloom.plans.dimensions import COPIES, DIMENSIONS
 from starloom.queries.common import CALENDAR, HISTORY, backfill, show_versions
 from starloom.queries.facts import PAYMENT_COLUMNS, VERSION_COLUMNS
 from starloom.queries.statements import statement
 from starloom.schema import core, report, staging
 from starloom.schema.source import (
     EDITED_INVENTORY,
+    FILM,
     INVENTORY,
     INVENTORY_EDIT,
     INVENTORY_SNAPSHOT,
     PAYMENT,
     RENTAL,
 )
+from starloom.schema.table import RANGE_BITS
+from starloom.sources.base import PatchedSource
 from starloom.sources.parquet import ParquetSource
-from starloom.sources.warehouse import Draft
-from starloom.streaming import inventory, payments
+from starloom.sources.warehouse import Draft, Release
+from starloom.streaming import inventory, load, payments
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.tables import as_arrow
 
 PIECES = 4
+FAR = 1 << RANGE_BITS
 
 
 class Landing:
@@ -46,6 +53,13 @@ class Landing:
         random.Random(0).shuffle(rows)
         return [rows[start::PIECES] for start in range(PIECES)]
 
+    def halved_states(self, table) -> list[list[dict]]:
+        """The states in time order, with a cut through the middle of each."""
+        rows = sorted(self.rows(table), key=lambda row: row["snapshot_ts"])
+        sizes = Counter(row["snapshot_ts"] for row in rows).values()
+        cuts = [end - size // 2 for end, size in zip(accumulate(sizes), sizes, strict=True)]
+        return [rows[start:end] for start, end in pairwise([0, *cuts, len(rows)])]
+
     def deliver(self, table, rows: list[dict]) -> None:
         folder = Path(self._landed.folder) / f"{table.name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
@@ -81,7 +95,7 @@ def feed(landing, monkeypatch):
         crashes = {1: crash_before, 2: crash_after}
         for step in range(max(len(pieces) for _, pieces in deliveries)):
             for table, pieces in deliveries:
-                landing.deliver(table, pieces[step])
+                landing.deliver(table, pieces[step] if step < len(pieces) else [])
             if step in crashes:
                 with monkeypatch.context() as patch:
                     patch.setattr(Draft, "publish", crashes[step])
@@ -108,11 +122,12 @@ def test_takings_include_every_late_payment(landing, feed, warehouse):
     landing.check(warehouse.read(report.LIVE_TAKINGS), "stream_sales_by_date")
 
 
-def test_facts_are_appended_once_under_unique_keys(spark, landing, feed):
+def test_facts_are_appended_once_even_if_paid_before_their_rental(spark, landing, feed):
     loaded = backfill(spark, landing.whole.folder, HISTORY)
     source, warehouse = loaded.source, loaded.warehouse
+    lagging = iter([PatchedSource(source, {"rental": source.read(RENTAL).sample(0.5, 1)})] * 3)
     feed(
-        lambda: payments.append_facts(landing.stream(PAYMENT), source, warehouse),
+        lambda: payments.append_facts(landing.stream(PAYMENT), next(lagging, source), warehouse),
         (PAYMENT, landing.pieces(PAYMENT)),
     )
     stored = warehouse.read(core.FACT_PAYMENT)
@@ -157,6 +172,54 @@ def test_states_are_merged_once_even_if_one_is_sent_again(landing, feed, warehou
     assert rows_of(warehouse.read(staging.LOAD_LOG), "update_dt") == list(zip(times))
 
 
+def test_split_states_and_early_events_give_the_warehouse_of_one_batch(landing, feed, warehouse):
+    feed(
+        lambda: load.keep_loaded(landing.stream, landing.whole, warehouse),
+        *((each.snapshots, landing.halved_states(each.snapshots)) for each in DIMENSIONS),
+        (PAYMENT, landing.pieces(PAYMENT)),
+        (RENTAL, landing.pieces(RENTAL)),
+    )
+    tables = (core.DIM_INVENTORY, core.DIM_STAFF, *core.FACTS, *report.MARTS)
+    totals = itemized_totals(warehouse.latest(), tables).drop("returned_count")
+    landing.check(totals, "stream_load_scd2")
+    shown = ("inventory_id", "version_no", "film_id", "title")
+    landing.check(show_versions(warehouse.read(COPIES.table), *shown), "stream_dim_inventory_scd2")
+
+
+def test_the_rest_of_a_state_is_merged_but_refused_once_a_later_state_is(landing, warehouse):
+    def deliver(*copies):
+        film = landing.rows(FILM)[0]["film_id"]
+        states = [{"inventory_id": i, "snapshot_ts": datetime(2022, m, 1)} for i, m in copies]
+        landing.deliver(INVENTORY_SNAPSHOT, [{**row, "film_id": film} for row in states])
+        snapshots = landing.stream(INVENTORY_SNAPSHOT)
+        inventory.merge_snapshots(snapshots, landing.whole, warehouse, COPIES).awaitTermination()
+
+    deliver((1, 8))
+    deliver((2, 8), (1, 9))
+    with pytest.raises(StreamingQueryException, match="after a later state"):
+        deliver((3, 8))
+    assert rows_of(warehouse.read(COPIES.table), "inventory_id") == [(1,), (2,)]
+
+
+def test_a_batch_reads_only_the_id_ranges_that_it_names(landing, warehouse, monkeypatch):
+    def deliver(*ids):
+        landing.deliver(PAYMENT, [{"payment_id": key} for key in ids])
+        payments.stage_once(landing.stream(PAYMENT), warehouse).awaitTermination()
+
+    def noting_files(*arguments):
+        rows = read(*arguments)
+        opened.extend(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    deliver(1, FAR, 2 * FAR, 3 * FAR)
+    read, opened = Release.read, []
+    with monkeypatch.context() as patch:
+        patch.setattr(Release, "read", noting_files)
+        deliver(1, 3 * FAR + 1)
+    assert sorted(opened) == ["part=0", "part=3"]
+    assert warehouse.read(staging.PAYMENT).count() == 5
+
+
 def test_a_polling_job_picks_up_files_that_land_while_it_runs(landing, warehouse):
     first, *later = landing.pieces(PAYMENT)
     landing.deliver(PAYMENT, first)

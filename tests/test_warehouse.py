@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from time import sleep
 
 import pytest
 
@@ -72,7 +73,7 @@ def test_generated_keys_avoid_all_keys_in_use(spark, warehouse, notes, partition
     first = ids(draft.replace(table, keyless))
     second = ids(draft.append(table, keyless))
     assert len({*first, *second}) == 40
-    assert first[0] == 1 and first[-1] < second[0]
+    assert first[0] == 1 and second == list(range(first[-1] + 1, first[-1] + 21))
 
     given, generated = ids(draft.replace(table, notes(1, None)))
     assert given == 1 and generated > second[-1]
@@ -115,6 +116,25 @@ def test_compacting_gathers_appends_into_fewer_files(warehouse, notes):
         draft.compact(NOTES.without("text"))
 
 
+@pytest.mark.parametrize("table", [NOTES, BY_TENS], ids=["whole", "partitioned"])
+def test_many_appends_leave_few_folders(warehouse, notes, monkeypatch, table):
+    monkeypatch.setattr("starloom.sources.warehouse._CROWD", 3)
+    draft = warehouse.draft()
+    for key in range(10):
+        draft.append(table, notes(key))
+    assert (ids(draft.read(table)), len(draft.folders(table))) == (list(range(10)), 2)
+
+
+def test_the_files_are_measured_if_the_observed_figures_are_lost(warehouse, notes, monkeypatch):
+    monkeypatch.setattr("starloom.sources.warehouse._PATIENCE_SECONDS", 0.01)
+    monkeypatch.setattr("pyspark.sql.Observation.get", property(lambda _: sleep(1) or {}))
+    draft = warehouse.draft()
+    draft.replace(NOTES, notes(4, 7))
+    assert draft.highest_key(NOTES) == 7
+    with pytest.raises(ConstraintViolation):
+        draft.replace(NOTES, notes(1, None))
+
+
 def test_a_column_is_added_without_rewriting_rows(warehouse, notes):
     narrow = NOTES.without("text")
     with warehouse.publishing() as draft:
