@@ -7,6 +7,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.audits.dimensions import relabel_groups
+from starloom.models.late_returns import FEATURES, LateReturnModel
+from starloom.models.recommendations import Recommender, RentalHistory
+from starloom.operators.ordering import rank_rows
+from starloom.operators.reach import Reach
 from starloom.operators.skew import HOT_ROWS_SETTING, NO_HOT_KEYS, HotKeys, salted_join
 from starloom.plans.lookups import rentals_with_film, with_film, with_workplace
 from starloom.plans.trade import Trade
@@ -106,6 +111,44 @@ class TestHotKeys:
         assert list(trade.hot["inventory_id"]) == [None]
         assert largest_task_share(trade.hot.join(paid, copies, "inventory_id", "left")) < 0.12
 
+    def test_no_key_above_one_share_is_left_out_however_many_there_are(self, shuffling):
+        wide = shuffling.newSession()
+        wide.conf.set("spark.sql.shuffle.partitions", "1300")
+        wide.conf.set(HOT_ROWS_SETTING, "50")
+        rows = wide.range(0, ROWS, numPartitions=1).selectExpr("id % 1200 a", "id % 1100 b")
+        hot = HotKeys.find(rows, "a", "b")
+        assert (len(hot["a"]), len(hot["b"])) == (1200, 1100)
+
+    def test_a_third_of_the_rows_tied_on_null_are_spread_when_ranked(self, shuffling):
+        rows = lopsided(shuffling, "key").selectExpr("string(nullif(key, 1)) AS key")
+        assert largest_task_share(rank_rows(rows, "key", "rank")) < 0.08
+
+    def test_a_hub_and_its_giant_component_are_spread(self, shuffling):
+        labels = lopsided(shuffling, "film_id").selectExpr(
+            "id AS inventory_id", "explode(array(film_id, id + 2)) AS film_id"
+        )
+        assert largest_task_share(relabel_groups(labels)) < 0.12
+
+    def test_hot_films_and_customers_are_spread_when_returns_are_scored(self, shuffling):
+        rentals = lopsided(shuffling, "film_id", "customer_id").selectExpr(
+            "film_id", "customer_id", "DATE '2022-01-01' AS rental_date"
+        )
+        for feature in FEATURES:
+            effects = {feature: shuffling.range(ROWS).selectExpr(f"id {feature}", "0D effect")}
+            scored = LateReturnModel(F.lit(0.5), effects).score(rentals)
+            assert largest_task_share(scored) < 0.15
+
+    def test_hot_films_customers_and_chart_tops_are_spread_when_recommending(self, shuffling):
+        history = RentalHistory.of(lopsided(shuffling, "film_id", "customer_id"))
+        for key in ("film_id", "customer_id"):
+            joined = history.joined(**{key: shuffling.range(ROWS).toDF(key)})
+            assert largest_task_share(joined) < 0.12
+        members = shuffling.range(ROWS).selectExpr("id customer_id", "0 segment", "0L films_seen")
+        charts = shuffling.range(99).selectExpr(
+            "0 segment", "id position", "id film_id", "1 segment_renters"
+        )
+        assert largest_task_share(Recommender(1, offers=1).candidates(members, charts)) < 0.15
+
 
 class TestAdaptiveSplitting:
     """Joins without salt must have the shape that adaptive execution can split."""
@@ -144,6 +187,26 @@ class TestPlans:
         for facts in (loaded.payment_facts, loaded.rental_facts):
             assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan_of(facts))
 
+    @pytest.mark.parametrize("small_batch", [0, 1000])
+    def test_far_apart_keys_reach_the_scan_as_intervals(self, loaded, monkeypatch, small_batch):
+        monkeypatch.setattr("starloom.operators.reach._SMALL_BATCH_ROWS", small_batch)
+        keys = [3, 5, None, -(2**63), *range(10**9, 10**11, 10**9)]
+        batch = literal_frame(loaded.warehouse.spark, zip(keys), {"rental_id": "bigint"})
+        near = Reach.of(batch, "rental_id").narrow(loaded.source.read(RENTAL))
+        plan = plan_of(near)
+        assert "LessThanOrEqual(rental_id,5)),And(GreaterThanOrEqual(rental_id,1000000000)" in plan
+        assert ("Broadcast" in plan) == bool(small_batch)
+        assert {(3,), (5,)} <= set(rows_of(near, "rental_id"))
+
+    def test_large_charts_give_the_same_offers_without_a_broadcast(self, spark, monkeypatch):
+        rentals = spark.range(300).selectExpr("id % 40 customer_id", "id * id % 23 film_id")
+        model, stocked = Recommender(2, 1, 3), spark.range(23).toDF("film_id")
+        broadcast = rows_of(model.recommend(rentals, stocked))
+        monkeypatch.setattr("starloom.models.recommendations._SMALL_CHARTS_ROWS", 0)
+        merged = model.recommend(rentals, stocked)
+        assert "SortMergeJoin [entry" in plan_of(merged, "simple")
+        assert rows_of(merged) == broadcast
+
     def test_top_films_are_cut_down_before_the_shuffle_by_month(self, loaded):
         plan = plan_of(top_films(loaded.payment_facts, loaded.star.copies), "simple")
         assert re.search(r"WindowGroupLimit .* Partial", plan)
