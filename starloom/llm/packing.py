@@ -7,7 +7,7 @@ Talwar, Uyeda and Wieder, "Heuristics for vector bin packing", 2011.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tasks import Batches, arrow_schema, map_batches
-from starloom.llm.tokens import TOKEN_ID, Vocabulary, encode_documents
+from starloom.llm.tasks import Batches, arrow_schema, map_batches, text_slices
+from starloom.llm.tokens import TOKEN_ID, Vocabulary, ids_and_texts
 from starloom.llm.words import bounds_of
 
 _PIECES = (
@@ -76,9 +76,7 @@ class _Piece(NamedTuple):
         return self.part(start, start + length)
 
 
-def pack_examples(
-    examples: DataFrame, limits: Limits = Limits(), expected_pieces: int | None = None
-) -> DataFrame:
+def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Pack rows of ``example_id``, binary ``token_ids`` and ``loss_mask`` into sequences.
 
     A mask has one byte per token, zero where it bears no loss. Tokens beyond its end bear loss, so
@@ -87,7 +85,7 @@ def pack_examples(
 
     A sequence has a unique ``sequence_id``, padded ``token_ids`` and ``loss_mask``, the unpadded
     ``n_tokens``, ``n_loss_tokens`` and its ``segments`` in order. The result does not depend on how
-    the rows are partitioned. ``expected_pieces`` sizes the pools and saves a pass to count them.
+    the rows are partitioned.
 
     Examples without tokens take no room and appear nowhere. Rows with a repeated or null id are
     each packed. Further columns are ignored, and an empty table gives no sequences.
@@ -97,26 +95,8 @@ def pack_examples(
         "token_ids",
         "CAST(loss_mask AS binary) AS loss_mask",
     )
-    if expected_pieces is None:
-        tokens = f"length(token_ids) / {TOKEN_ID.itemsize}"
-        expected_pieces = _count_pieces(examples, tokens, limits)
-    pools = max(math.ceil(expected_pieces / _POOL_PIECES), 1)
-    piece_schema, sequence_schema = arrow_schema(_PIECES), arrow_schema(_SEQUENCES)
-
-    def pack(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        sequence_id = key[0].as_py()
-        for pieces in _handfuls(batches):
-            rows = []
-            for placed in _fill_sequences(pieces, limits):
-                rows.append({"sequence_id": sequence_id, **_sequence(placed, limits)})
-                sequence_id += pools
-            yield pa.RecordBatch.from_pylist(rows, sequence_schema)
-
-    pieces = map_batches(examples, partial(_cut_to_limits, limits, piece_schema), _PIECES)
-    pool = F.pmod(F.xxhash64("example_id", "start", "token_ids"), F.lit(pools))
-    return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _SEQUENCES)
+    pools = _count_pools(examples, f"length(token_ids) / {TOKEN_ID.itemsize}", limits)
+    return _pack(examples, iter, limits, pools)
 
 
 def pack_documents(
@@ -126,11 +106,10 @@ def pack_documents(
 
     A null text counts as empty, so it leaves just the end id. See ``pack_examples`` for the rest.
     """
-    examples = encode_documents(docs, vocabulary, end_id).selectExpr(
-        "doc_id AS example_id", "token_ids", "NULL AS loss_mask"
-    )
+    texts = ids_and_texts(docs)
     # A text has hardly more tokens than bytes, which can be counted without encoding it.
-    return pack_examples(examples, limits, _count_pieces(docs, "octet_length(text)", limits))
+    pools = _count_pools(texts, "octet_length(text)", limits)
+    return _pack(texts, partial(_encode, vocabulary, end_id), limits, pools)
 
 
 def placed_pieces(sequences: DataFrame) -> DataFrame:
@@ -140,9 +119,42 @@ def placed_pieces(sequences: DataFrame) -> DataFrame:
     return segments.withColumn("token_ids", F.expr(ids))
 
 
-def _count_pieces(rows: DataFrame, tokens: str, limits: Limits) -> int:
+def _pack(
+    rows: DataFrame, to_examples: Callable[[Batches], Batches], limits: Limits, pools: int
+) -> DataFrame:
+    """``to_examples`` runs together with the cutting, so a task needs just one Python worker."""
+    piece_schema, sequence_schema = arrow_schema(_PIECES), arrow_schema(_SEQUENCES)
+
+    def pack(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        sequence_id = key[0].as_py()
+        for pieces in _handfuls(batches):
+            sequences = []
+            for placed in _fill_sequences(pieces, limits):
+                sequences.append({"sequence_id": sequence_id, **_sequence(placed, limits)})
+                sequence_id += pools
+            yield pa.RecordBatch.from_pylist(sequences, sequence_schema)
+
+    def cut(batches: Batches) -> Batches:
+        return _cut_to_limits(limits, piece_schema, to_examples(batches))
+
+    pieces = map_batches(rows, cut, _PIECES)
+    pool = F.pmod(F.xxhash64("example_id", "start", "token_ids"), F.lit(pools))
+    return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _SEQUENCES)
+
+
+def _count_pools(rows: DataFrame, tokens: str, limits: Limits) -> int:
     per_piece = min(limits.tokens, limits.loss_tokens)
-    return rows.selectExpr(f"count(*) + coalesce(sum(floor({tokens} / {per_piece})), 0)").first()[0]
+    pieces = rows.selectExpr(f"count(*) + coalesce(sum(floor({tokens} / {per_piece})), 0)")
+    return max(math.ceil(pieces.first()[0] / _POOL_PIECES), 1)
+
+
+def _encode(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        ids = vocabulary.encoder().encode(batch["text"], end_id).as_binary()
+        columns = [batch["doc_id"], ids, pa.nulls(len(batch))]
+        yield pa.record_batch(columns, names=["example_id", "token_ids", "loss_mask"])
 
 
 def _cut_to_limits(limits: Limits, schema: pa.Schema, batches: Batches) -> Batches:

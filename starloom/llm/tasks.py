@@ -2,10 +2,11 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import cache
 from pathlib import Path
 from threading import Lock
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,35 @@ from starloom.sources.scratch import scratch_folder
 Batches = Iterable[pa.RecordBatch]
 
 # Array code needs some tens of bytes of working memory for each byte of text.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+# An Arrow batch is held several times over outside the JVM's heap, and Spark's default is 64 MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _shipping = Lock()
 _shipped_to: set[str] = set()
 
+# What this Python worker keeps from one task to the next, and which of it the current one has used.
+_kept: dict[Hashable, Any] = {}
+_in_use: set[Hashable] = set()
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_session(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def kept_while_used[T](key: Hashable, make: Callable[[], T]) -> T:
+    """A value that the Python worker keeps for as long as task after task asks for it."""
+    if key not in _kept:
+        _kept[key] = make()
+    _in_use.add(key)
+    return _kept[key]
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -42,11 +62,12 @@ def text_function(
     spark: SparkSession, function: Callable[[list[str | None]], list], kind: str
 ) -> Callable[[Column | str], Column]:
     """A column function that passes texts to ``function`` a few megabytes at a time."""
-    ship_library(spark)
+    prepare_session(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [pa.array(function(texts[cut].to_pylist()), arrow_type) for cut in cuts(texts)]
+        _release_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # The mark keeps the optimizer from evaluating the function once more for each filter on it.
@@ -67,8 +88,10 @@ def cuts(texts: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed on them."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library to the executors, and ask for small Arrow batches unless a size is set."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     application = spark.sparkContext.applicationId
     with _shipping:
         if application not in _shipped_to:
@@ -78,6 +101,15 @@ def ship_library(spark: SparkSession) -> None:
             _shipped_to.add(application)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, so without this each would hold on to its peak of every job."""
+    for key in _kept.keys() - _in_use:
+        del _kept[key]
+    _in_use.clear()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _zipped_library() -> bytes:
     package, content = Path(__file__).parents[1], io.BytesIO()

@@ -4,7 +4,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched, chain, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starloom.llm.tasks import Batches, map_batches, text_slices
+from starloom.llm.tasks import kept_while_used
 from starloom.llm.words import bounds_of
 
 # In a binary column, each token id takes four bytes, the lowest first.
@@ -44,7 +44,7 @@ class Vocabulary:
 
     def encoder(self) -> "Encoder":
         """This process's encoder, which is kept from one task to the next."""
-        return _encoder(self.definition)
+        return kept_while_used(self, partial(_encoder, self.definition))
 
 
 class Encoded(NamedTuple):
@@ -139,30 +139,16 @@ class WordEncoder(Encoder):
         return spelt
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
-    """``doc_id`` and binary ``token_ids`` for each row: its whole text's ids, then ``end_id``."""
-    encode = partial(_encode_batches, vocabulary, end_id)
-    return map_batches(ids_and_texts(docs), encode, "doc_id bigint, token_ids binary")
-
-
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just the two columns that encoding needs."""
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text")
 
 
-def _encode_batches(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Batches:
-    encoder = vocabulary.encoder()
-    for batch in text_slices(batches):
-        encoded = encoder.encode(batch["text"], end_id)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoded.as_binary()})
-
-
 def _spellings(encoded: Encoded) -> list[bytes]:
     data, offsets = encoded.ids.tobytes(), (encoded.bounds * TOKEN_ID.itemsize).tolist()
     return [data[start:end] for start, end in pairwise(offsets)]
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
