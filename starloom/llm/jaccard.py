@@ -118,13 +118,15 @@ def _named_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``query_id`` with the later ``group_id`` values that may hold links of its members."""
     matrix = groups.selectExpr("group_id", "smallest", "largest", "explode(content.tokens) token")
     hot = HotKeys.find(matrix, "token")
-    spread = matrix.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(hot.join(matrix, spread, "token"))
+    spread = matrix.groupBy("token").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("group_id")).alias("column")
+    )
+    shared = materialize(hot.join(matrix, spread.where("holders > 1"), "token"))
 
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "column", "token")))
     sharing = shared.groupBy("group_id", "smallest").agg(rarest_first.alias("shared"))
     sharing = sharing.where(f"100L * size(shared) >= {similarity.percent} * smallest")
-    probing = groups.join(sharing.drop("smallest"), "group_id")
+    probing = groups.join(sharing.select("group_id", "shared.token", "shared.column"), "group_id")
     columns = "query_id bigint, low bigint, high bigint, probes array<bigint>"
     probes = map_batches(probing, partial(_choose_probes, similarity), columns)
     probes = probes.selectExpr("query_id", "low", "high", "explode(probes) AS token")
@@ -197,8 +199,8 @@ def _members(similarity: Similarity, batches: Batches) -> Iterator[Member]:
 def _choose_probes(similarity: Similarity, batches: Batches) -> Batches:
     for batch in batches:
         probes = [
-            Group.read(content).probes(shared.values.to_numpy(), similarity)
-            for content, shared in zip(batch["content"], batch["shared"], strict=True)
+            Group.read(content).probes(*(each.values.to_numpy() for each in shared), similarity)
+            for content, *shared in zip(*batch.select(["content", "token", "column"]), strict=True)
         ]
         bounds = batch.select(["group_id", "smallest", "largest"])
         bounds = bounds.rename_columns(["query_id", "low", "high"])

@@ -21,6 +21,9 @@ GROUP = "struct<nodes array<bigint>, copies array<bigint>, tokens array<bigint>,
 # A group of several sets has at most so many members, and so many cells in its bit matrix.
 _MOST_MEMBERS = 512
 _MOST_CELLS = 4 << 20
+# So many groups at most are being filled at a time, each while sets share its lowest tokens.
+_MOST_OPEN = 4
+_LOWEST = 8
 
 
 @dataclass(frozen=True)
@@ -92,16 +95,18 @@ class Group(NamedTuple):
         """The number of tokens of each member."""
         return self.holds.sum(axis=1)
 
-    def probes(self, shared: np.ndarray, similarity: Similarity) -> np.ndarray:
+    def probes(self, shared: np.ndarray, columns: np.ndarray, similarity: Similarity) -> np.ndarray:
         """Tokens of which a group must hold one to qualify for any member of this group.
 
         ``shared`` lists the tokens that other groups hold too, rarest first. A member's last few
-        need no look-up, since they alone are fewer than its least overlap.
+        need no look-up, since they alone are fewer than its least overlap. Tokens with equal
+        ``columns`` are held by the same groups, so one of them is enough.
         """
         held = self.holds[:, np.searchsorted(self.tokens, shared)]
         from_here_on = np.cumsum(held[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
         needed = held & (from_here_on >= similarity.least_overlap(self.sizes)[:, None])
-        return shared[needed.any(axis=0)]
+        chosen = np.flatnonzero(needed.any(axis=0))
+        return shared[chosen[np.unique(columns[chosen], return_index=True)[1]]]
 
     def links_to(self, target: Group, similarity: Similarity) -> np.ndarray:
         """Which members link with which of the target's.
@@ -123,22 +128,37 @@ class Group(NamedTuple):
 
 
 def form_groups(members: Iterable[Member]) -> Iterator[Group]:
-    """Cut a run of sets into groups of bounded size, each like its first member."""
-    group: list[Member] = []
-    union_bound = 0
+    """Deal sets that are sorted by their lowest tokens into groups of bounded size."""
+    filling: list[_OpenGroup] = []
     for member in members:
-        if group:
-            first, size = group[0].tokens, len(member.tokens)
-            overlap = len(np.intersect1d(first, member.tokens, assume_unique=True))
-            union_bound += size - overlap
-            fits = len(group) < _MOST_MEMBERS and (len(group) + 1) * union_bound <= _MOST_CELLS
-            if fits and 2 * overlap >= max(size, len(first)):
-                group.append(member)
-                continue
-            yield Group.of(group)
-        group, union_bound = [member], len(member.tokens)
-    if group:
-        yield Group.of(group)
+        alone = _OpenGroup(member)
+        nearby = [group for group in filling if not group.lowest.isdisjoint(alone.lowest)]
+        if not any(group.admit(member) for group in nearby):
+            nearby = [*sorted(nearby, key=lambda g: -len(g.members))[: _MOST_OPEN - 1], alone]
+        yield from (Group.of(group.members) for group in filling if group not in nearby)
+        filling = nearby
+    yield from (Group.of(group.members) for group in filling)
+
+
+class _OpenGroup:
+    def __init__(self, first: Member):
+        self.members = [first]
+        self.lowest = set(first.tokens[:_LOWEST].tolist())
+        self._union_bound = len(first.tokens)
+
+    def admit(self, member: Member) -> bool:
+        """Take a set that shares half with the first member. A full group seeks no more."""
+        first, size, count = self.members[0].tokens, len(member.tokens), len(self.members) + 1
+        overlap = len(np.intersect1d(first, member.tokens, assume_unique=True))
+        union_bound = self._union_bound + size - overlap
+        if 2 * overlap < max(size, len(first)):
+            return False
+        if count > _MOST_MEMBERS or count * union_bound > _MOST_CELLS:
+            self.lowest.clear()
+            return False
+        self.members.append(member)
+        self._union_bound = union_bound
+        return True
 
 
 def _distinct(tokens: np.ndarray) -> np.ndarray:

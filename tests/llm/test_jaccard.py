@@ -94,7 +94,15 @@ def test_groups_stay_bounded_however_many_sets_are_alike():
     assert [len(group.holds) for group in form_groups(members)] == [512, 512, 512, 464]
 
 
-def test_a_group_does_not_look_up_its_most_common_tokens():
-    group = Group.of([Member(0, 1, np.arange(100))])
-    assert group.probes(np.arange(82), Similarity(percent=80)).tolist() == [0, 1, 2]
-    assert group.probes(np.arange(79), Similarity(percent=80)).tolist() == []
+def test_alike_sets_share_a_group_though_others_lie_between_them():
+    own = (np.arange(3 if node % 2 else 300) + 1000 * node + 100 for node in range(200))
+    members = (Member(node, 1, np.append(np.arange(50), some)) for node, some in enumerate(own))
+    assert sorted(len(group.holds) for group in form_groups(members)) == [1] * 100 + [100]
+
+
+def test_a_group_looks_up_neither_its_most_common_tokens_nor_equal_columns():
+    group, similarity = Group.of([Member(0, 1, np.arange(100))]), Similarity(percent=80)
+    shared = np.arange(82)
+    assert group.probes(shared, shared, similarity).tolist() == [0, 1, 2]
+    assert group.probes(shared, shared // 2, similarity).tolist() == [0, 2]
+    assert group.probes(shared[:79], shared[:79], similarity).tolist() == []
