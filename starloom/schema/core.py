@@ -57,6 +57,7 @@ DIM_INVENTORY = Table(
     },
     nullable=("length", "rating"),
     key="inventory_pk",
+    natural_key="inventory_id",
 )
 
 DIM_STAFF = Table(
@@ -71,12 +72,14 @@ DIM_STAFF = Table(
         "city_name": "string",
     },
     key="staff_pk",
+    natural_key="staff_id",
 )
 
 
 def as_type1(dimension: Table) -> Table:
     """The dimension with one row per member, which notes the load that inserted it."""
-    return dimension.with_columns(inserted_load="int").by_range_of(_natural_key(dimension))
+    members = dimension.with_columns(inserted_load="int")
+    return members.by_range_of(members.natural_key) if members.natural_key else members
 
 
 def as_type2(dimension: Table) -> Table:
@@ -88,14 +91,12 @@ def as_type2(dimension: Table) -> Table:
     versions = dimension.with_columns(
         version_no="int", effective_date_from=TIME, effective_date_to=TIME, is_active="boolean"
     )
-    partition = f"2 * {id_range(_natural_key(dimension))} + int(NOT is_active)"
+    if not versions.natural_key:
+        return versions
+    partition = f"2 * {id_range(versions.natural_key)} + int(NOT is_active)"
     return replace(versions, partition_by=partition)
 
 
-def _natural_key(dimension: Table) -> str:
-    return dimension.key.replace("_pk", "_id")
-
-
 def keeps_history(dimension: DataFrame) -> bool:
     """Whether stored rows are those of a Type 2 dimension."""
     return "version_no" in dimension.columns

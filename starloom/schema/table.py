@@ -34,6 +34,7 @@ class Table:
         partition_by: An integer SQL expression. Rows are stored in one folder per value, so that
             a few folders can be rewritten without touching the rest.
         notes_ranges: Whether the id ranges of the keys are noted while the rows are written.
+        natural_key: In a dimension, the source's key, by whose id ranges it is stored.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Table:
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     partition_by: str | None = None
     notes_ranges: bool = False
+    natural_key: str | None = None
 
     @property
     def required(self) -> list[str]:
