@@ -190,7 +190,8 @@ class TestPlans:
     @pytest.mark.parametrize("small_batch", [0, 1000])
     def test_far_apart_keys_reach_the_scan_as_intervals(self, loaded, monkeypatch, small_batch):
         monkeypatch.setattr("starloom.operators.reach._SMALL_BATCH_ROWS", small_batch)
-        keys = [3, 5, None, -(2**63), *range(10**9, 10**11, 10**9)]
+        # Too many stretches for one scan, with the widest gap after the first.
+        keys = [3, 5, None, -(2**63), *range(10**9, 10**9 + 5 * 10**7, 10**6)]
         batch = literal_frame(loaded.warehouse.spark, zip(keys), {"rental_id": "bigint"})
         near = Reach.of(batch, "rental_id").narrow(loaded.source.read(RENTAL))
         plan = plan_of(near)
