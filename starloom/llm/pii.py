@@ -46,7 +46,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     The kinds are ``secret``, ``email``, ``iban``, ``card``, ``ssn``, ``ipv6``, ``ipv4``, ``date``
     (in digits, from 1900 to 2099) and ``phone``. A value that fails its checksum or range is left
     alone. Lengths never change, so a span's ``start`` and ``length``, in code points from 0, hold
-    for both texts.
+    for both texts. A secret is known by its label, such as ``token =``, or by its issuer's prefix.
 
     A null text stays null and has no spans. Repeated rows get equal results. All columns stay, but
     for an earlier ``pii_spans``, and an empty table gives no rows.
@@ -61,7 +61,10 @@ def pseudonymized_text(spark: SparkSession, key: bytes) -> Column:
 
 
 def restored_text(spark: SparkSession, key: bytes) -> Column:
-    """The column ``text`` as it was before it was pseudonymized under the same key."""
+    """The column ``text`` as it was before it was pseudonymized under the same key.
+
+    A pseudonym that by chance forms a valid number with digits just a space away is misread.
+    """
     return _rewritten(spark, key, steps=-1)["text"]
 
 
@@ -207,11 +210,16 @@ _SECRET = (
     r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
     r"([\w+/-]{8,512})"
 )
+# The published prefixes of common cloud, code-hosting and payment keys. They stay as they are.
+_PREFIXED_SECRET = (
+    r"(?<![\w-])(?:AKIA|ASIA|gh[oprsu]_|sk-|[rs]k_live_)([A-Za-z0-9]{16}[\w+/-]{0,496})"
+)
 _EMAIL = r"(?<![\w.%+-])([\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"
 
 # Where two overlap, the earlier format wins.
 _FORMATS = (
     _Format("email", re.compile(_EMAIL), _email),
+    _Format("secret", re.compile(_PREFIXED_SECRET, re.ASCII), _secret),
     _Format("secret", re.compile(_SECRET, re.ASCII), _secret),
     _number("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     _number("card", r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
@@ -251,7 +259,7 @@ def _replacements(cycle: Cycle, steps: int, text: str) -> Iterator[tuple[int, st
         line, found = text[line_start:line_end], []
         taken = bytearray(len(line))
         for form in _FORMATS:
-            for match in form.pattern.finditer(line):
+            for match in _readings(form.pattern, line):
                 start, end = match.span(1)
                 if not any(taken[start:end]) and (new := _pseudonym(cycle, steps, form, match[1])):
                     taken[start:end] = b"\1" * (end - start)
@@ -259,6 +267,21 @@ def _replacements(cycle: Cycle, steps: int, text: str) -> Iterator[tuple[int, st
         yield from sorted(found)
 
 
+def _readings(pattern: re.Pattern, line: str) -> Iterator[re.Match]:
+    """Matches from left to right, overlapping ones too, each followed by its shorter forms.
+
+    A value that is written in groups may stand beside other groups, such as a card after a year.
+    Only its checksum tells where it begins and ends.
+    """
+    start = -1
+    while match := pattern.search(line, start + 1):
+        start = match.start()
+        while match:
+            yield match
+            last_space = line.rfind(" ", *match.span(1))
+            match = pattern.match(line, start, last_space) if last_space > start else None
+
+
 @lru_cache(maxsize=1 << 16)
 def _pseudonym(cycle: Cycle, steps: int, form: _Format, value: str) -> str | None:
     try:
