@@ -3,7 +3,9 @@
 An item that may take ``k`` edits is cut into ``k + 1`` pieces, so that one of them survives whole
 in any passage that matches. The text around each exact hit of a piece is then verified by Myers,
 "A fast bit-vector algorithm for approximate string matching", JACM 1999, with words as symbols.
-The items are broadcast in blocks of bounded size, so no document is shuffled.
+
+The items are broadcast in blocks of bounded size. With one block, no document is shuffled. More
+take a scan each, so that a task never holds two, and what they find is joined back.
 """
 
 import math
@@ -13,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,7 +25,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tasks import text_function
-from starloom.llm.words import AT_PUNCTUATION, Words, hash_words, ranges, sequence_hashes
+from starloom.llm.words import (
+    AT_PUNCTUATION,
+    Words,
+    bounds_of,
+    hash_words,
+    ranges,
+    scramble,
+    sequence_hashes,
+)
+from starloom.operators.skew import HotKeys
+from starloom.operators.unions import union_all
+from starloom.sources.scratch import materialize
 
 _MATCHES = "array<struct<item_id bigint, edits int, first_word int, end_word int>>"
 
@@ -33,6 +47,10 @@ _UNSPACED = re.compile(r"[฀-๿぀-ヿ㐀-鿿]")
 _PLAIN_BYTES = bytes([*range(0xC0), 0xC3, 0xC4, 0xC5])
 
 _SIEVE_BITS = 24
+# A long piece is known well enough by so many of its first words.
+_PIECE_WORDS = 8
+# Hits are verified in runs whose windows have about so many words in all.
+_RUN_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -69,7 +87,7 @@ def with_benchmark_matches(
     count once, and repeated documents are each judged. All columns stay, but for an earlier
     ``matches``. Either table may be empty.
     """
-    return docs.withColumn("matches", _matches(benchmark, tolerance))
+    return _with_matches(docs, "matches", benchmark, tolerance)
 
 
 def drop_contaminated(
@@ -77,7 +95,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` in which ``with_benchmark_matches`` finds nothing, unchanged."""
     found = f"matches_{uuid4().hex}"
-    judged = docs.withColumn(found, _matches(benchmark, tolerance))
+    judged = _with_matches(docs, found, benchmark, tolerance)
     return judged.where(F.size(found) == 0).drop(found)
 
 
@@ -103,16 +121,17 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-class _Pieces(NamedTuple):
-    """Pieces of one length in order of hash, each with its item and its first word there."""
+class _Windows(NamedTuple):
+    """Stretches of texts, each with the item that it may hold."""
 
-    hashes: np.ndarray
+    texts: np.ndarray
     items: np.ndarray
-    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
-class _PieceIndex:
-    """The pieces of one block of items."""
+class PieceIndex:
+    """The pieces of a block of items in order of hash, each with its item and its offset there."""
 
     def __init__(self, item_ids: list[int | None], texts: list[str], tolerance: Tolerance):
         self.item_ids, self.words = item_ids, _words(texts)
@@ -122,84 +141,135 @@ class _PieceIndex:
         counts = np.where(self.sizes >= tolerance.least_words, self.budgets + 1, 0)
         items, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0 * counts, counts)
         offsets = numbers * self.sizes[items] // counts[items]
-        # A long piece is known well enough by its first words.
-        lengths = np.minimum((numbers + 1) * self.sizes[items] // counts[items] - offsets, 8)
-
-        self.by_length: list[_Pieces] = []
-        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sequences = sequence_hashes(self.words.hashes, lengths.max(initial=1))
-        for length, hashes in enumerate(sequences, 1):
-            chosen = np.flatnonzero(lengths == length)
-            hashes = hashes[self.words.bounds[items[chosen]] + offsets[chosen]]
-            chosen = chosen[np.argsort(hashes)]
-            self.by_length.append(_Pieces(np.sort(hashes), items[chosen], offsets[chosen]))
-            self.sieve[_sieve_cells(hashes)] = True
+        ends = (numbers + 1) * self.sizes[items] // counts[items]
+        lengths = np.minimum(ends - offsets, _PIECE_WORDS)
+        self.lengths = set(lengths.tolist())
+
+        hashes = np.zeros(len(items), np.uint64)
+        for length, sequences in self._sequences(self.words):
+            chosen = lengths == length
+            hashes[chosen] = sequences[self.words.bounds[items[chosen]] + offsets[chosen]]
+        order = np.argsort(hashes)
+        self.hashes, self.items, self.offsets = hashes[order], items[order], offsets[order]
+        self.window_words = bounds_of((self.sizes + 2 * self.budgets)[self.items])
+
+        self.piece_sieve = _sieve(hashes)
+        self.word_sieve = _sieve(_owned(self.words.hashes, np.arange(len(counts)), self.sizes))
 
     def match(self, texts: list[str | None]) -> list[list[tuple]]:
-        """Each text's closest passage for each item that it holds."""
+        """For each item that a text holds: its id, edits, first word and end word."""
         words = _words(texts)
         found: list[dict[int, tuple]] = [{} for _ in texts]
-        for text, item, start, end in self._windows(words):
+        for text, item, start, end in self._candidates(words):
             pattern = self.words.hashes[slice(*self.words.bounds[item : item + 2])].tolist()
             window = words.hashes[start:end].tolist()
             edits, last = closest_end(pattern, window)
-            to_beat = found[text][item][1] if item in found[text] else self.budgets[item] + 1
-            if edits < to_beat:
+            passage = (edits, start + last - int(words.bounds[text]))
+            if passage < found[text].get(item, (self.budgets[item] + 1,)):
                 _, length = closest_end(pattern[::-1], window[:last][::-1])
-                last += start - words.bounds[text]
-                found[text][item] = (self.item_ids[item], edits, last - length, last)
-        return [list(matches.values()) for matches in found]
-
-    def _windows(self, words: Words) -> Iterator[list[int]]:
-        """Text, item, start and end of the stretches around piece hits, with overlaps merged."""
-        hits = np.hstack(list(self._hits(words)))
-        positions, items, origins = hits
+                found[text][item] = (*passage, length)
+        return [
+            [(self.item_ids[item], edits, end - n, end) for item, (edits, end, n) in best.items()]
+            for best in found
+        ]
+
+    def _sequences(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
+        """Each length that a piece has, with the hash of so many words from each position on."""
+        by_length = enumerate(sequence_hashes(words.hashes, max(self.lengths, default=1)), 1)
+        return ((length, hashes) for length, hashes in by_length if length in self.lengths)
+
+    def _candidates(self, words: Words) -> Iterator[list[int]]:
+        """Text, item, start and end of the windows that have enough of their item's words.
+
+        Every word of an item that its window lacks costs an edit. Counting them spares verifying
+        all items with a common instruction wherever a text has just that instruction.
+        """
+        for positions, pieces in self._hits(words):
+            windows = self._windows(words, positions, pieces)
+            items, lengths = windows.items, windows.ends - windows.starts
+            owned = _owned(words.hashes[ranges(windows.starts, lengths)], items, lengths)
+            shared = np.diff(bounds_of(self.word_sieve[_sieve_cells(owned)])[bounds_of(lengths)])
+            is_close = shared >= self.sizes[items] - self.budgets[items]
+            yield from np.column_stack(windows)[is_close].tolist()
+
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Position and piece of every exact hit, in runs, since many items may share a piece."""
+        for _, hashes in self._sequences(words):
+            likely = np.flatnonzero(self.piece_sieve[_sieve_cells(hashes)])
+            first = np.searchsorted(self.hashes, hashes[likely], side="left")
+            end = np.searchsorted(self.hashes, hashes[likely], side="right")
+            positions, first, end = np.stack([likely, first, end])[:, first < end]
+            runs = np.cumsum(self.window_words[end] - self.window_words[first]) // _RUN_WORDS
+            for low, high in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(runs)]):
+                counts = end[low:high] - first[low:high]
+                yield np.repeat(positions[low:high], counts), ranges(first[low:high], counts)
+
+    def _windows(self, words: Words, positions: np.ndarray, pieces: np.ndarray) -> _Windows:
+        """The stretches that a match through these hits would lie in, with overlaps merged."""
         texts = np.searchsorted(words.bounds, positions, side="right") - 1
+        hits = np.stack([positions - self.offsets[pieces], texts, self.items[pieces]])
+        origins, texts, items = hits[:, np.lexsort(hits)]
         slack = self.budgets[items]
         starts = np.maximum(origins - slack, words.bounds[texts])
         ends = np.minimum(origins + self.sizes[items] + slack, words.bounds[texts + 1])
-        current = None
-        for window in np.unique(np.column_stack([texts, items, starts, ends]), axis=0).tolist():
-            if current and current[:2] == window[:2] and window[2] <= current[3]:
-                current[3] = max(current[3], window[3])
-                continue
-            if current:
-                yield current
-            current = window
-        if current:
-            yield current
-
-    def _hits(self, words: Words) -> Iterator[np.ndarray]:
-        """For each exact hit of a piece: its position, its item, and where that would begin."""
-        sequences = sequence_hashes(words.hashes, len(self.by_length))
-        for pieces, hashes in zip(self.by_length, sequences, strict=True):
-            hashes = hashes if len(pieces.hashes) else hashes[:0]
-            likely = np.flatnonzero(self.sieve[_sieve_cells(hashes)])
-            first = np.searchsorted(pieces.hashes, hashes[likely], side="left")
-            counts = np.searchsorted(pieces.hashes, hashes[likely], side="right") - first
-            positions, hit = np.repeat(likely, counts), ranges(first, counts)
-            yield np.stack([positions, pieces.items[hit], positions - pieces.offsets[hit]])
-
-
-def _matches(benchmark: DataFrame, tolerance: Tolerance) -> Column:
-    spark = benchmark.sparkSession
-    items = benchmark.selectExpr("CAST(item_id AS bigint)", "CAST(text AS string)").distinct()
-    items = items.toDF("item_id", "text")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
-    blocks = math.ceil(chars / tolerance.block_chars)
-    found = []
-    for number in range(blocks):
-        block = items.where(f"text != '' AND pmod(xxhash64(item_id, text), {blocks}) = {number}")
-        index = _PieceIndex(*block.toArrow().to_pydict().values(), tolerance)
-        match = partial(_match, spark.sparkContext.broadcast(index))
-        found.append(text_function(spark, match, _MATCHES)(F.col("text").cast("string")))
-    return F.sort_array(F.concat(*found))
+        apart = (np.diff(items) != 0) | (np.diff(texts) != 0) | (starts[1:] > ends[:-1])
+        first, last = np.append(True, apart), np.append(apart, True)
+        return _Windows(texts[first], items[first], starts[first], ends[last])
+
+
+def _with_matches(
+    docs: DataFrame, name: str, benchmark: DataFrame, tolerance: Tolerance
+) -> DataFrame:
+    blocks, text = _blocks(benchmark, tolerance.block_chars), F.col("text").cast("string")
+    if len(blocks) == 1:
+        return docs.withColumn(name, F.sort_array(_matches(text, blocks[0], tolerance)))
+
+    fingerprint, checksum = F.xxhash64(text).alias("fingerprint"), F.xxhash64(F.lit(1), text)
+
+    def scan(block: DataFrame) -> DataFrame:
+        matches = _matches(text, block, tolerance).alias("matches")
+        judged = docs.select(fingerprint, checksum.alias("found_in"), matches)
+        return materialize(judged.where("size(matches) > 0").distinct())
+
+    gathered = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
+    found = union_all(map(scan, blocks)).groupBy("fingerprint", "found_in").agg(gathered)
+    rows = docs.select(fingerprint, checksum.alias("checksum"), F.struct("*").alias("row"))
+    joined = HotKeys.find(rows, "fingerprint").join(
+        rows, found, "fingerprint", "left", F.expr("checksum = found_in")
+    )
+    widened = F.col("row").withField(name, F.coalesce("matches", F.array()))
+    return joined.select(widened.alias("row")).select("row.*")
+
+
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
+    items = benchmark.selectExpr("CAST(item_id AS bigint) item_id", "CAST(text AS string) text")
+    items = items.where("text != ''").distinct()
+    count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
+    return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {n}") for n in range(count)]
+
+
+def _matches(text: Column, block: DataFrame, tolerance: Tolerance) -> Column:
+    spark, index = block.sparkSession, PieceIndex(*block.toArrow().to_pydict().values(), tolerance)
+    match = partial(_match, spark.sparkContext.broadcast(index))
+    return text_function(spark, match, _MATCHES)(text)
 
 
 def _match(index: Broadcast, texts: list[str | None]) -> list[list[tuple]]:
     return index.value.match(texts)
 
 
+def _owned(words: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash consecutive runs of words, each together with the number of its item."""
+    return scramble(words + np.repeat(items, lengths).astype(np.uint64))
+
+
+def _sieve(hashes: np.ndarray) -> np.ndarray:
+    """A table that says yes to each of these hashes, and to few others."""
+    cells = np.zeros(1 << _SIEVE_BITS, bool)
+    cells[_sieve_cells(hashes)] = True
+    return cells
+
+
 def _sieve_cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 

@@ -1,12 +1,14 @@
 """Benchmark matching against a full edit-distance table. All items are made up."""
 
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from starloom.llm.decontamination import (
+    PieceIndex,
     Tolerance,
     closest_end,
     drop_contaminated,
@@ -62,22 +64,49 @@ def test_exactly_the_items_within_their_budget_are_found(spark, tolerance):
     assert rows_of(found, "doc_id", "item_id", "edits", "end_word") == expected
 
 
-def test_spelling_is_ignored_and_odd_rows_are_judged(spark):
+def test_an_instruction_that_all_items_share_takes_bounded_memory():
+    rng, instruction = random.Random(3), "read the question below and then choose the best answer"
+    items = [" ".join([instruction, *random_words(rng, 30)]) for _ in range(2000)]
+    texts = [" ".join([instruction, *random_words(rng, 60)]) for _ in range(500)]
+    index = PieceIndex(list(range(len(items))), items, Tolerance())
+    tracemalloc.start()
+    found = index.match([*texts, f"so {items[7]}"])
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[]] * len(texts) + [[(7, 0, 1, 41)]]
+    assert peak_bytes < 40 << 20
+
+
+def test_the_first_of_many_equal_passages_is_taken():
+    index = PieceIndex([1], ["la " * 40], Tolerance())
+    assert index.match(["do re " + "la " * 20_000]) == [[(1, 0, 2, 42)]]
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(block_chars=30)])
+def test_spelling_is_ignored_and_odd_rows_are_judged(spark, tolerance):
     shouted = "WHICH!! STREET — NAMED GROSSE STRASSE\nCROSSES THE OLD CAFÉ’S YARD"
     rows = [(1, f"so {shouted}"), (2, None), (3, ""), (None, "yes"), (5, "问：北京是中国的首都吗")]
     rows += [(6, "x " * 1_500_000 + QUESTION), (7, QUESTION[:20]), (8, QUESTION[20:]), rows[0]]
     items = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (4, "yes"), (None, "北京是中国的首都")]
     docs, benchmark = with_clashing_columns(frame(spark, rows)), frame(spark, items, ITEMS)
-    matches = with_benchmark_matches(docs, with_clashing_columns(benchmark))
+    matches = with_benchmark_matches(docs, with_clashing_columns(benchmark), tolerance)
     assert rows_of(matches.selectExpr("doc_id", "inline(matches)")) == [
         *[(1, 1, 0, 1, 12)] * 2,
         (5, None, 0, 1, 9),
         (6, 1, 0, 1_500_000, 1_500_011),
     ]
-    kept = drop_contaminated(docs, benchmark)
+    kept = drop_contaminated(docs, benchmark, tolerance)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (2,), (3,), (7,), (8,)]
-    assert "Exchange" not in plan_of(kept)
+
+
+def test_one_block_shuffles_no_document_and_more_are_never_held_together(cluster_like):
+    docs = frame(cluster_like, [*enumerate([QUESTION] * 50), (50, "clean")])
+    benchmark = frame(cluster_like, [(1, QUESTION)], ITEMS)
+    assert "Exchange" not in plan_of(drop_contaminated(docs, benchmark))
+    kept = drop_contaminated(docs, benchmark, Tolerance(block_chars=40))
+    assert "Python" not in plan_of(kept)
+    assert rows_of(kept) == [(50, "clean")]
 
 
 def test_either_table_may_be_empty(spark):
