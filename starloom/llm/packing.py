@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.tasks import Batches, arrow_schema, map_batches, text_slices
 from starloom.llm.tokens import TOKEN_ID, Vocabulary, ids_and_texts
-from starloom.llm.words import bounds_of
+from starloom.llm.words import bounds_of, ranges
 
 _PIECES = (
     "example_id bigint, start bigint, example_tokens bigint, token_ids binary, loss_mask binary"
@@ -112,6 +113,20 @@ def pack_documents(
     return _pack(texts, partial(_encode, vocabulary, end_id), limits, pools)
 
 
+def pack_conversations(
+    formatted: DataFrame, vocabulary: Vocabulary, end_id: int, limits: Limits = Limits()
+) -> DataFrame:
+    """Encode and pack what ``chat.format_conversations`` returns, with loss on its spans only.
+
+    Each part is an example under its ``conv_id``, and ends with ``end_id``, which bears no loss.
+    No token crosses the edge of a span. A null text counts as empty, and null spans as none. See
+    ``pack_examples`` for the rest.
+    """
+    texts = formatted.selectExpr("CAST(conv_id AS bigint) AS conv_id", "text", "loss_spans")
+    pools = _count_pools(texts, "octet_length(text)", limits)
+    return _pack(texts, partial(_encode_with_masks, vocabulary, end_id), limits, pools)
+
+
 def placed_pieces(sequences: DataFrame) -> DataFrame:
     """One row per segment, with its ``sequence_id`` and its ``token_ids`` as they lie there."""
     ids = f"substring(token_ids, offset * {TOKEN_ID.itemsize} + 1, length * {TOKEN_ID.itemsize})"
@@ -157,6 +172,29 @@ def _encode(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Batches:
         yield pa.record_batch(columns, names=["example_id", "token_ids", "loss_mask"])
 
 
+def _encode_with_masks(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        runs = [_runs(text or "", spans or []) for _, text, spans in _tuples(batch)]
+        counts = np.array([len(some) for some in runs])
+        ids, bounds = vocabulary.encoder().encode(pa.array(chain.from_iterable(runs)), end_id)
+        mask = np.repeat(ranges(0 * counts, counts) % 2 == 1, np.diff(bounds))
+        # Every run was given an end id, and only each example's last one stays.
+        edges, kept = bounds[bounds_of(counts)], np.ones(len(ids), bool)
+        kept[np.setdiff1d(bounds, edges) - 1] = False
+        columns = [
+            pa.array([values[low:high][kept[low:high]].tobytes() for low, high in pairwise(edges)])
+            for values in (ids, mask)
+        ]
+        names = ["example_id", "token_ids", "loss_mask"]
+        yield pa.record_batch([batch["conv_id"], *columns], names=names)
+
+
+def _runs(text: str, spans: list[dict]) -> list[str]:
+    """The text cut at the edges of its spans, so that every second run bears loss."""
+    edges = [edge for span in spans for edge in (span["start"], span["start"] + span["length"])]
+    return [text[start:end] for start, end in pairwise([0, *edges, len(text)])]
+
+
 def _cut_to_limits(limits: Limits, schema: pa.Schema, batches: Batches) -> Batches:
     for batch in batches:
         for first in range(0, len(batch), 512):

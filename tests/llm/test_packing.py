@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from starloom.llm.packing import Limits, pack_documents, pack_examples
+from starloom.llm.chat import as_events, format_conversations
+from starloom.llm.packing import Limits, pack_conversations, pack_documents, pack_examples
 from starloom.llm.tokens import TOKEN_ID
 from tests.llm.support import frame, with_clashing_columns
 
@@ -73,6 +74,27 @@ def test_documents_just_over_half_a_sequence_are_cut_to_fill(spark, vocabulary,
     assert sum(sequence.n_tokens < 64 for sequence in sequences) <= 3
 
 
+def test_conversations_bear_loss_on_their_answers_only(spark, vocabulary, plain_ids):
+    # Made-up chats, among them empty and null answers and one that exceeds every limit.
+    rng, limits = random.Random(5), Limits(256, 3, 60)
+    answers = [None, "", "Süß 😀!", "long " * 900, *("yes " * rng.randrange(40) for _ in range(90))]
+    rows = [
+        (conv_id, turn, role, text)
+        for conv_id, answer in enumerate(answers)
+        for turn, (role, text) in enumerate([("user", "Why 😀?"), ("assistant", answer)] * 2)
+    ]
+    turns = frame(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    formatted = with_clashing_columns(format_conversations(as_events(turns)))
+    examples = unpacked(pack_conversations(formatted, vocabulary, 1, limits).collect(), limits)
+
+    prompt, end = "<|im_start|>user\nWhy 😀?<|im_end|>\n<|im_start|>assistant\n", "<|im_end|>\n"
+    for answer, (_, ids, mask) in zip(answers, examples, strict=True):
+        ids = np.frombuffer(ids, TOKEN_ID)
+        assert ids.tolist() == (plain_ids(prompt) + plain_ids(answer) + plain_ids(end)) * 2 + [1]
+        assert ids[np.frombuffer(mask, bool)].tolist() == plain_ids(answer) * 2
+    assert pack_conversations(formatted.limit(0), vocabulary, 1, limits).isEmpty()
+
+
 def test_odd_examples_and_a_mass_of_equal_rows(spark):
     one = np.ones(1, TOKEN_ID).tobytes()
     rows = [(1, None, None), (2, b"", b"\1"), (None, one * 3, b"\0"), *[(3, one, None)] * 25_000]
