@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import BEGINNING_OF_TIME, changed_since, instant
 
+# Up to so many times are searched one by one.
+_FEW_TIMES = 32
+
 
 @dataclass(frozen=True)
 class TableStates:
@@ -57,8 +60,7 @@ class TableStates:
         return self._numbered().where(self._is_extracted())
 
     def _numbered(self) -> DataFrame:
-        load_no = F.array_position(_instants(self.times), F.col("snapshot_ts")).cast("int")
-        rows = self.snapshots.withColumn("load_no", load_no).drop("snapshot_ts")
+        rows = self.snapshots.withColumn("load_no", _state_number(self.times)).drop("snapshot_ts")
         if self.current is None:
             return rows
         return rows.unionByName(self.current.withColumn("load_no", F.lit(self.count)))
@@ -118,5 +120,14 @@ def history_by_comparison(
     )
 
 
+def _state_number(times: Sequence[datetime]) -> Column:
+    """The place, from 1, of a row's ``snapshot_ts`` among the sorted times, found by bisection."""
+    time, half = F.col("snapshot_ts"), len(times) // 2
+    if len(times) <= _FEW_TIMES:
+        return F.array_position(_instants(times), time).cast("int")
+    earlier, later = _state_number(times[:half]), _state_number(times[half:]) + half
+    return F.when(time < instant(times[half]), earlier).otherwise(later)
+
+
 def _instants(times: Sequence[datetime]) -> Column:
     return F.array(*map(instant, times)).cast("array<timestamp_ntz>")
