@@ -120,14 +120,10 @@ def run_incremental_load(
 
     load = Load(warehouse, run_time, options, skipped)
     draft, before = load.draft, load.draft.as_of_now()
-
-    def load_dimensions() -> None:
-        load.stage(source, whole=_LOOKUPS)
-        load.update_dimensions()
-
     together = partial(run_together, warehouse.spark)
     restaging = [partial(restage, draft, source, table, "rental_id") for table in STAGED_TRADE]
-    _, *changed = together([load_dimensions, *restaging])
+    _, *changed = together([partial(load.load_dimensions, source), *restaging])
+    load.widen_calendar()
     together([load.check_dimension_keys, partial(correct, draft, before, union_all(changed))])
     return draft.publish()
 
@@ -183,22 +179,21 @@ class Load:
             stage_whole(self.draft, source, [policy.staged if policy else table])
 
     def update_dimensions(self, only: Collection[Dimension] = DIMENSIONS) -> None:
-        """Bring the dimensions up to date from staging."""
-        draft, staged = self.draft, StagedSource(self.draft)
+        """Bring the dimensions and the calendar up to date from staging."""
+        self._together(partial(self._merge_dimensions, only), self.widen_calendar)
 
-        def update(policy: _Policy) -> None:
-            policy.maintain(draft, policy.dimension, staged)
-            if policy.compared:
-                whole_table = draft.read(policy.compared)
-                dimensions.reconcile(draft, policy.dimension, staged, whole_table, self.run_time)
+    def load_dimensions(self, source: Source) -> None:
+        """Stage and merge copies and employees, which need not wait for payments or rentals."""
+        self.stage(source, whole=_LOOKUPS)
+        self._merge_dimensions(DIMENSIONS)
 
-        jobs = [partial(update, policy) for policy in self._policies if policy.dimension in only]
-        days = [trading_days(staged)] if self.options.extend_calendar else []
+    def widen_calendar(self) -> None:
+        """Add the days that the options ask for. Payments and rentals must be staged by now."""
+        days = [trading_days(StagedSource(self.draft))] if self.options.extend_calendar else []
         if self.options.cover_calendar:
-            days.append(self.options.calendar.days(draft.spark))
+            days.append(self.options.calendar.days(self.draft.spark))
         if days:
-            jobs.append(partial(extend_calendar, draft, union_all(days)))
-        self._together(*jobs)
+            extend_calendar(self.draft, union_all(days))
 
     def find_hot_keys(self) -> Trade:
         """The staged payments and rentals with their hot keys."""
@@ -222,6 +217,17 @@ class Load:
         """Raise ``ConstraintViolation`` if a fact names a dimension row that does not exist."""
         refuse(foreign_key_violations(self.draft, table) for table in tables)
 
+    def _merge_dimensions(self, only: Collection[Dimension]) -> None:
+        draft, staged = self.draft, StagedSource(self.draft)
+
+        def merge(policy: _Policy) -> None:
+            policy.maintain(draft, policy.dimension, staged)
+            if policy.compared:
+                whole_table = draft.read(policy.compared)
+                dimensions.reconcile(draft, policy.dimension, staged, whole_table, self.run_time)
+
+        self._together(*(partial(merge, each) for each in self._policies if each.dimension in only))
+
     def _replace(self, tables: Iterable[Table], rows_of: Callable[[Table], DataFrame]) -> None:
         def replace(table: Table) -> None:
             self.draft.replace(table, rows_of(table))

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from threading import Event
 
 import pytest
 
@@ -21,7 +22,7 @@ from starloom.plans.load import LoadOptions, run_incremental_load, run_load
 from starloom.plans.marts import mart_rows
 from starloom.plans.rental_status import upsert_rental_status
 from starloom.plans.replay import members_of
-from starloom.plans.staging import stage_changes, stage_whole
+from starloom.plans.staging import restage, stage_changes, stage_whole
 from starloom.plans.steps import run_step
 from starloom.plans.takings import merge_takings
 from starloom.plans.trade import Trade
@@ -34,6 +35,7 @@ from starloom.sources.base import PatchedSource
 from starloom.sources.literals import empty_frame
 from starloom.sources.parquet import ParquetSource
 from tests.support.compare import rows_of
+from tests.support.scenario import RUN_TIMES, write_scenario
 from tests.support.tables import write_source
 
 JAN, FEB, MAR, APR = (datetime(2022, month, 1) for month in (1, 2, 3, 4))
@@ -99,6 +101,27 @@ def no_copies(spark):
     return {INVENTORY.name: empty_frame(spark, INVENTORY.columns)}
 
 
+def test_the_calendar_is_extended_to_events_that_are_staged_after_the_dimensions(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    merged = Event()
+
+    def merge_and_tell(*args, **options):
+        merge_type2(*args, **options)
+        merged.set()
+
+    def restage_late(*args):
+        assert merged.wait(120)
+        return restage(*args)
+
+    monkeypatch.setattr("starloom.plans.dimensions.merge_type2", merge_and_tell)
+    monkeypatch.setattr("starloom.plans.load.restage", restage_late)
+    source = ParquetSource(spark, write_scenario(tmp_path / "source", 0))
+    options = LoadOptions(extend_calendar=True)
+    release = run_incremental_load(source, warehouse, RUN_TIMES[0], options)
+    assert (20221231, 64) in rows_of(release.read(report.SALES_DATE), "date_sort", "amount")
+
+
 def assert_as_if_rebuilt(release, source):
     star, trade = facts.Star.of(release), Trade.read(source)
     for table in core.FACTS:
