@@ -86,7 +86,8 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     A sequence has a unique ``sequence_id``, padded ``token_ids`` and ``loss_mask``, the unpadded
     ``n_tokens``, ``n_loss_tokens`` and its ``segments`` in order. The result does not depend on how
-    the rows are partitioned.
+    the rows are partitioned, unless thousands of them are wholly equal, id included. Those share a
+    pool, which one task then packs a handful at a time as the rows arrive.
 
     Examples without tokens take no room and appear nowhere. Rows with a repeated or null id are
     each packed. Further columns are ignored, and an empty table gives no sequences.
