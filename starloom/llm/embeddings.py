@@ -1,8 +1,9 @@
 """Near duplicates among embeddings, compared within the cells of a spherical k-means.
 
-The scheme follows Abbas et al., "SemDeDup", 2023, with two changes. A vector is placed in its few
-nearest cells, so that pairs across a border are found too. A crowded cell is cut into blocks, and
-each pair of blocks is a piece of work of its own.
+The scheme follows Abbas et al., "SemDeDup", 2023, with three changes. A vector is placed in every
+cell whose border is near, however many those are, so that pairs across a border are found too.
+Centroids that would link share a cell, so that a large group of near copies stays together. A
+crowded cell is cut into blocks, and each pair of blocks is a piece of work of its own.
 """
 
 import math
@@ -29,6 +30,8 @@ _MOST_CELLS = 1 << 18
 # A task computes about so many cosines at a time.
 _TILE_ROWS = 1024
 _TILE_CELLS = _TILE_ROWS**2
+# More than the error of a cosine in single precision.
+_ROUNDING = 1e-5
 
 _HAS_DIRECTION = (
     "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) "
@@ -38,7 +41,13 @@ _HAS_DIRECTION = (
 
 @dataclass(frozen=True)
 class Search:
-    """Pairs with a cosine of ``threshold`` or more link if their ``probes`` nearest cells meet.
+    """Pairs with a cosine of ``threshold`` or more link if they share a cell.
+
+    A vector is in the cells of its ``probes`` nearest centroids, and in every cell that may hold
+    the midpoint of one of its links. If it would link with a centroid, as in any dense group, all
+    directions of a link are allowed for, so no link between two such vectors is missed. Other
+    vectors allow for ``leeway`` standard deviations of a link in a random direction. An infinite
+    leeway misses no link, but can cost more than comparing all pairs.
 
     Without ``cells``, their number is the one that makes placing and comparing cost about the same.
     A task holds two blocks of about ``block_rows`` vectors.
@@ -49,12 +58,13 @@ class Search:
     cells: int | None = None
     iterations: int = 3
     block_rows: int = 8192
+    leeway: float = 2.0
 
 
 class _Tile(NamedTuple):
     block: links.Block
     directions: np.ndarray
-    cells: np.ndarray
+    cells: pa.ListArray
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> DataFrame:
@@ -74,10 +84,12 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     ).selectExpr("*", "xxhash64(embedding) AS fingerprint", "xxhash64(1, embedding) AS checksum")
     nodes = links.merge_copies(items.where("embedding IS NOT NULL"), "embedding")
 
-    centroids = vectors.sparkSession.sparkContext.broadcast(fit_centroids(nodes, search))
+    centroids = fit_centroids(nodes, search)
+    cells = _merged_cells(centroids, search.threshold)
+    layout = vectors.sparkSession.sparkContext.broadcast((centroids, cells))
     plain = nodes.select("node", "copies", "embedding")
     columns = f"{plain.schema.toDDL()}, cells array<bigint>"
-    placed = materialize(map_batches(plain, partial(_place, centroids, search.probes), columns))
+    placed = materialize(map_batches(plain, partial(_place, layout, search), columns))
 
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         summaries = _compare(rows, key[0].as_py(), key[1] == key[2], search.threshold)
@@ -122,6 +134,17 @@ def fit_centroids(vectors: DataFrame, search: Search) -> np.ndarray:
     return centroids
 
 
+def _merged_cells(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """Each centroid's cell. The first without one founds a cell for all such that link with it."""
+    cells, step = np.full(len(centroids), -1), _TILE_CELLS // len(centroids)
+    for start in range(0, len(centroids), step):
+        alike = centroids[start : start + step] @ centroids.T >= threshold
+        for founder, members in enumerate(alike, start):
+            if cells[founder] < 0:
+                cells[members & (cells < 0)] = cells[founder] = founder
+    return cells
+
+
 def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
     """Each vector once for each pair of blocks, ``low`` and ``high``, that it takes part in."""
     visits = placed.withColumn("cell", F.explode("cells"))
@@ -143,22 +166,45 @@ def _sum_by_cell(centroids: Broadcast, batches: Batches) -> Batches:
     totals = np.zeros(centroids.value.shape)
     for batch in batches:
         directions = _directions(batch["embedding"], totals.shape[1])
-        np.add.at(totals, _nearest(directions, centroids.value, 1)[:, 0], directions)
+        np.add.at(totals, _nearest(directions, centroids.value), directions)
     if len(cells := np.flatnonzero(totals.any(axis=1))):
         yield pa.record_batch({"cell": cells, "total": list(totals[cells])})
 
 
-def _place(centroids: Broadcast, probes: int, batches: Batches) -> Batches:
+def _place(layout: Broadcast, search: Search, batches: Batches) -> Batches:
+    centroids, cells = layout.value
+    step = _TILE_CELLS // len(centroids)
     for batch in batches:
-        directions = _directions(batch["embedding"], centroids.value.shape[1])
-        cells = _nearest(directions, centroids.value, probes)
-        yield batch.append_column("cells", pa.array(list(cells)))
-
-
-def _nearest(directions: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    count, step = min(count, len(centroids)), _TILE_CELLS // len(centroids)
+        for tile in (batch.slice(start, step) for start in range(0, len(batch), step)):
+            directions = _directions(tile["embedding"], centroids.shape[1])
+            rows, reached = np.nonzero(_in_reach(directions, centroids, search))
+            visits = np.zeros((len(tile), len(centroids)), bool)
+            visits[rows, cells[reached]] = True
+            yield tile.append_column("cells", pa.array(list(map(np.flatnonzero, visits))))
+
+
+def _in_reach(directions: np.ndarray, centroids: np.ndarray, search: Search) -> np.ndarray:
+    """For each vector and centroid, whether the vector belongs in that centroid's cell."""
+    cosines = directions.astype(np.float32) @ centroids.T
+    best = cosines.max(axis=1, keepdims=True)
+    # Both ends of a link lie within half the link angle of the cell that holds its midpoint. The
+    # sine of the angle to a border is the gap in cosines over the distance between the centroids.
+    apart = np.sqrt(np.abs(2 - 2 * centroids[cosines.argmax(axis=1)] @ centroids.T) + _ROUNDING)
+    sine = math.sqrt(max(1 - search.threshold, 0) / 2)
+    likely = sine * min(search.leeway / math.sqrt(centroids.shape[1]), 1)
+    reach = np.where(best >= search.threshold, sine, likely).astype(np.float32)
+    reached = best - cosines <= reach * apart + _ROUNDING
+    # A vector that was cut down to zeros lies on every border.
+    reached &= directions.any(axis=1, keepdims=True)
+    probes = min(search.probes, len(centroids))
+    np.put_along_axis(reached, np.argpartition(cosines, -probes)[:, -probes:], True, axis=1)
+    return reached
+
+
+def _nearest(directions: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    step = _TILE_CELLS // len(centroids)
     tiles = np.split(directions.astype(np.float32), range(step, len(directions), step))
-    return np.vstack([np.argpartition(t @ centroids.T, -count)[:, -count:].copy() for t in tiles])
+    return np.hstack([(tile @ centroids.T).argmax(axis=1) for tile in tiles])
 
 
 def _compare(rows: pa.Table, cell: int, one_block: bool, threshold: float) -> Iterator[np.ndarray]:
@@ -171,20 +217,40 @@ def _compare(rows: pa.Table, cell: int, one_block: bool, threshold: float) -> It
         if not linked.any():
             continue
         # A pair that shares several cells counts only in the first of them.
-        for ours, theirs in product(left.cells.T, right.cells.T):
-            linked &= (ours[:, None] != theirs) | (theirs >= cell)
+        ours, theirs = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        counted = _meet_before(cell, left.cells.take(ours), right.cells.take(theirs))
+        if counted.any():
+            linked[np.ix_(ours, theirs)] &= ~counted
         if left is right:
             yield links.links_within(left.block, linked | linked.T)
         else:
             yield links.links_between(left.block, right.block, linked)
 
 
+def _meet_before(cell: int, ours: pa.ListArray, theirs: pa.ListArray) -> np.ndarray:
+    """For each pair of lists of cells, whether they share one below ``cell``."""
+    common = np.intersect1d(ours.flatten().to_numpy(), theirs.flatten().to_numpy())
+    earlier, met = common[common < cell], np.zeros((len(ours), len(theirs)), bool)
+    for start in range(0, len(earlier), _TILE_ROWS):
+        some = earlier[start : start + _TILE_ROWS]
+        met |= _membership(ours, some) @ _membership(theirs, some).T > 0
+    return met
+
+
+def _membership(lists: pa.ListArray, cells: np.ndarray) -> np.ndarray:
+    """A row for each list, with a one for each of the sorted ``cells`` that it holds."""
+    rows, values = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    wanted, matrix = np.isin(values, cells), np.zeros((len(lists), len(cells)), np.float32)
+    matrix[rows[wanted], np.searchsorted(cells, values[wanted])] = 1
+    return matrix
+
+
 def _tiles(rows: pa.Table) -> list[_Tile]:
     return [
         _Tile(
             links.Block(tile["node"].to_numpy(), tile["copies"].to_numpy()),
             _directions(tile["embedding"], len(tile["embedding"][0])),
-            pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1),
+            tile["cells"].combine_chunks(),
         )
         for tile in (rows.slice(start, _TILE_ROWS) for start in range(0, len(rows), _TILE_ROWS))
     ]

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from starloom.llm.embeddings import Search, fit_centroids, near_duplicate_vectors
 from tests.llm.support import classes, frame, with_clashing_columns
@@ -21,6 +22,10 @@ def at_cosine(rng: np.random.Generator, directions: np.ndarray, cosine: float) -
     return cosine * directions + math.sqrt(1 - cosine**2) * across
 
 
+def link_counts(matrix: np.ndarray) -> list[tuple[int, int]]:
+    return list(enumerate(((unit(matrix) @ unit(matrix).T >= 0.95).sum(axis=1) - 1).tolist()))
+
+
 def test_pairs_barely_above_the_threshold_are_found_and_none_below(spark):
     rng = np.random.default_rng(1)
     bases = unit(rng.normal(size=(4000, 64)))
@@ -32,6 +37,29 @@ def test_pairs_barely_above_the_threshold_are_found_and_none_below(spark):
     assert found[6000:, 3].all()
 
 
+@pytest.mark.parametrize("shape", ["tight", "loose", "flat"])
+def test_a_group_with_a_third_of_the_rows_keeps_all_its_links(spark, shape):
+    rng = np.random.default_rng(3)
+    centre = unit(np.ones((1000, 64)))
+    group = {
+        "tight": at_cosine(rng, centre, 0.995),
+        "loose": at_cosine(rng, centre, 0.97),
+        "flat": centre + rng.normal(size=(1000, 2)) @ rng.normal(size=(2, 64)) / 25,
+    }[shape]
+    matrix = np.vstack([group, rng.normal(size=(2000, 64))])
+    found = near_duplicate_vectors(frame(spark, enumerate(matrix.tolist()), VECTORS))
+    assert rows_of(found, "vec_id", "n_links") == link_counts(matrix)
+
+
+def test_an_infinite_leeway_misses_no_link(spark):
+    rng = np.random.default_rng(4)
+    bases = unit(rng.normal(size=(1000, 64)))
+    matrix = np.vstack([bases, at_cosine(rng, bases, 0.950001)])
+    vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
+    found = near_duplicate_vectors(vectors, Search(probes=1, leeway=math.inf))
+    assert rows_of(found, "vec_id", "n_links") == link_counts(matrix)
+
+
 def test_a_crowded_cell_is_cut_into_blocks_and_each_link_counts_once(cluster_like):
     rng = np.random.default_rng(2)
     crowd = at_cosine(rng, unit(np.ones((2400, 8))), 0.96)
