@@ -1,12 +1,12 @@
 """Finding licence texts and notices by the Dice coefficient of word bigrams.
 
-A licence is usually a small part of a document, so it is passages that are compared. A *run* is two
-or more bigrams in a row that occur in some template, and a *passage* reaches from the start of one
-run to the end of the same or a later one. Layout, comment marks and line breaks play no part.
+A licence is usually a small part of a document, so it is passages that are compared. A *passage*
+starts at any bigram of the template that it is compared with, since no other start scores higher,
+and may end at any word. Layout, comment marks and line breaks play no part.
 
-Sets of sizes a and b have a Dice coefficient of at most 2 min(a, b) / (a + b). Each template is
-therefore listed under the passage sizes that could reach the threshold, and a passage meets only
-the templates listed under its own size. Everything is built-in SQL, and no text is shuffled.
+Sets of sizes a and b have a Dice coefficient of at most 2 min(a, b) / (a + b). A template therefore
+meets only the documents that hold enough of its bigrams, and there only the passages whose size
+could reach the threshold. Everything is built-in SQL, and no text is shuffled.
 """
 
 from collections.abc import Sequence
@@ -34,30 +34,38 @@ def scan_licenses(
     """For each ``doc_id``: its best ``license``, that one's ``dice``, and all its ``findings``.
 
     Texts are compared as lower-case words without punctuation. A passage matches a template from a
-    Dice coefficient of ``percent`` on. Each licence's strongest match is a finding, unless a
-    stronger one overlaps it, as a whole licence does the notice that it quotes. Findings come
-    strongest first, with ``first_word`` and ``end_word`` counted from 0. Ties go to the earlier
-    passage and then to the licence whose name sorts first.
+    Dice coefficient of ``percent`` on. Matches are taken strongest first, unless one already taken
+    overlaps them, as a whole licence does the notice that it quotes. The first one taken of each
+    licence is a finding, with ``first_word`` and ``end_word`` counted from 0. Ties go to the
+    earlier passage and then to the licence whose name sorts first.
 
     Without a finding, as for a null or empty text, ``license`` and ``dice`` are null. Rows that
     share an id, or have none, count as one document. Further columns are ignored, and an empty
     table gives no rows.
     """
+    # Squaring lets a notice quoted word for word beat a longer wording that is quoted in part.
+    rank = "-shared * dice * dice"
     strongest = (
         license_matches(docs, templates, percent)
-        .groupBy("doc_id", "license")
-        .agg(F.expr("min(struct(-shared * dice AS rank, first_word, license, dice, end_word)) it"))
+        .groupBy("doc_id", "first_word")
+        .agg(F.expr(f"min(struct({rank} AS rank, first_word, license, dice, end_word)) it"))
     )
     overshadowed = (
-        "exists(slice(ranked, 1, i), "
-        "better -> better.first_word < it.end_word AND it.first_word < better.end_word)"
+        "exists(taken, better -> "
+        "better.first_word < it.end_word AND it.first_word < better.end_word)"
     )
+    taken = (
+        "aggregate(ranked, slice(ranked, 1, 0), "
+        f"(taken, it) -> if({overshadowed}, taken, concat(taken, array(it))))"
+    )
+    is_first = "array_position(taken.license, it.license) = i + 1"
     findings = (
         strongest.groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("it")).alias("ranked"))
+        .withColumn("taken", F.expr(taken))
         .selectExpr(
             "doc_id AS found_in",
-            f"transform(filter(ranked, (it, i) -> NOT {overshadowed}), it -> named_struct("
+            f"transform(filter(taken, (it, i) -> {is_first}), it -> named_struct("
             "'license', it.license, 'dice', it.dice, "
             "'first_word', it.first_word, 'end_word', it.end_word)) AS findings",
         )
@@ -83,22 +91,17 @@ def license_matches(docs: DataFrame, templates: Sequence[Template], percent: int
         raise ValueError(f"give templates of up to {_MOST_TEMPLATE_CHARS} characters in all")
 
     prepared = _with_size_bounds(docs.sparkSession, templates, percent)
-    known, longest = prepared.selectExpr(
+    known, longest, enough = prepared.selectExpr(
         "array_distinct(flatten(collect_list(expected)))",
         f"max(size(words) * {200 - percent} div {percent})",
+        "max(least_size)",
     ).first()
-    by_size = prepared.selectExpr("template", "explode(sequence(least_size, most_size)) AS size")
-    compared = (
-        _passages(docs, known, longest, percent)
-        .join(F.broadcast(by_size), "size")
-        .join(F.broadcast(prepared.select("template", "license", "expected")), "template")
-    )
-    compared = _computed_once(compared, shared=F.expr("size(array_intersect(bigrams, expected))"))
-    return compared.where(f"200 * shared >= {percent} * (size + size(expected))").selectExpr(
+    passages = _passages(_candidates(docs, prepared, known, enough), longest, percent)
+    return passages.selectExpr(
         "doc_id",
         "license",
         "first_word",
-        "end_word",
+        "CAST(first_word + array_position(ahead, fresh[size - 1]) + 1 AS int) AS end_word",
         "2 * shared / (size + size(expected)) AS dice",
         "shared",
     )
@@ -115,41 +118,67 @@ def _with_size_bounds(
         .selectExpr("*", f"array_distinct(transform({_ALL_POSITIONS}, i -> {_BIGRAM})) AS expected")
         .selectExpr(
             "*",
-            f"ceil(size(expected) * {percent} / {200 - percent}) AS least_size",
-            f"size(expected) * {200 - percent} div {percent} AS most_size",
+            f"int(ceil(size(expected) * {percent} / {200 - percent})) AS least_size",
+            f"int(size(expected) * {200 - percent} div {percent}) AS most_size",
         )
     )
 
 
-def _passages(docs: DataFrame, known: list[str], longest: int, percent: int) -> DataFrame:
-    """The passages of up to ``longest`` bigrams, of which enough are ``known`` to allow a match."""
-    words = F.col("words")
-    is_known = F.filter(
-        F.expr(_ALL_POSITIONS), lambda i: F.concat(words[i - 1], F.lit(" "), words[i]).isin(known)
+def _candidates(docs: DataFrame, prepared: DataFrame, known: list[str], enough: int) -> DataFrame:
+    """Each document with each template of which it holds enough bigrams to allow a match.
+
+    ``hits`` are the places of its ``known`` bigrams. No template needs more than ``enough``.
+    """
+    places = F.expr("transform(bigrams, (bigram, i) -> i)")
+    texts = _computed_once(
+        docs.select("doc_id", "text"),
+        words=F.expr(_WORDS),
+        bigrams=F.expr(f"transform({_ALL_POSITIONS}, i -> {_BIGRAM})"),
+        hits=F.filter(places, lambda i: F.col("bigrams")[i].isin(known)),
+        held=F.expr("array_distinct(transform(hits, i -> bigrams[i]))"),
     )
-    # Starts and ends of runs are indexes into ``hits``, so their difference counts known bigrams.
-    indexes = "transform(hits, (hit, k) -> k)"
-    follows, is_followed = "get(hits, k - 1) <=> hits[k] - 1", "get(hits, k + 1) <=> hits[k] + 1"
-    length = "(hits[last] - hits[first] + 1)"
-    is_dense = f"(last - first + 1) * {200 - percent} >= {length} * {percent}"
-    in_reach = f"{length} <= {longest} AND {is_dense}"
-    bounds = (
-        "flatten(transform(starts, (first, run) -> transform("
-        f"filter(slice(ends, run + 1, {longest // 3 + 1}), last -> {in_reach}), "
-        "last -> named_struct('first_word', hits[first] - 1, 'end_word', hits[last] + 1))))"
+    by_count = prepared.where("least_size > 0").selectExpr(
+        "template", f"explode(sequence(least_size, {enough})) AS n_held"
     )
-    texts = _computed_once(docs.select("doc_id", "text"), words=F.expr(_WORDS)).drop("text")
-    runs = _computed_once(
-        texts,
-        hits=is_known,
-        starts=F.expr(f"filter({indexes}, k -> {is_followed} AND NOT {follows})"),
-        ends=F.expr(f"filter({indexes}, k -> {follows} AND NOT {is_followed})"),
+    bounded = prepared.select("template", "license", "expected", "least_size", "most_size")
+    return (
+        texts.withColumn("n_held", F.least(F.size("held"), F.lit(enough)))
+        .join(F.broadcast(by_count), "n_held")
+        .join(F.broadcast(bounded), "template")
+        .where("size(array_intersect(held, expected)) >= least_size")
     )
-    passages = runs.selectExpr("doc_id", "words", f"inline({bounds})").withColumn(
-        "words", F.expr("slice(words, first_word + 1, end_word - first_word)")
+
+
+def _passages(candidates: DataFrame, longest: int, percent: int) -> DataFrame:
+    """The passages of up to ``longest`` bigrams that match their candidate's template.
+
+    ``fresh`` lists the bigrams ``ahead`` of ``first_word`` as they first occur, so the set of each
+    passage from there is a prefix of it, with ``size`` bigrams of which ``shared`` are expected.
+    """
+    started = _computed_once(
+        candidates,
+        own=F.expr("filter(hits, i -> array_contains(expected, bigrams[i]))"),
+        starts=F.expr(f"filter(own, (i, k) -> get(own, k + least_size - 1) < i + {longest})"),
+    )
+    prefixes = _computed_once(
+        started.withColumn("first_word", F.explode("starts")),
+        ahead=F.expr(f"slice(bigrams, first_word + 1, {longest})"),
+        fresh=F.expr("slice(array_distinct(ahead), 1, most_size)"),
+        common=F.expr("array_intersect(fresh, expected)"),
     )
-    distinct = F.expr(f"array_distinct(transform({_ALL_POSITIONS}, i -> {_BIGRAM}))")
-    return _computed_once(passages, bigrams=distinct).withColumn("size", F.size("bigrams"))
+    counted = prefixes.withColumn("shared", _each_between("least_size", "size(common)"))
+    before_next = "coalesce(array_position(fresh, get(common, shared)) - 1, size(fresh))"
+    sized = _computed_once(
+        counted,
+        smallest=F.expr("int(array_position(fresh, common[shared - 1]))"),
+        largest=F.expr(f"int(least({before_next}, 200 * shared div {percent} - size(expected)))"),
+    )
+    return sized.withColumn("size", _each_between("smallest", "largest"))
+
+
+def _each_between(low: str, high: str) -> Column:
+    """A row for each integer from ``low`` up to ``high``; none if ``high`` is the smaller."""
+    return F.explode(F.expr(f"if({low} <= {high}, sequence({low}, {high}), NULL)"))
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -50,6 +50,39 @@ def test_size_bounds_prune_no_template_that_reaches_the_threshold(spark):
     }
 
 
+def test_short_notices_are_found_inside_ordinary_sentences(spark):
+    cases = [
+        ("This software is licensed under the MIT License.", [("MIT", 1.0, 3, 8)]),
+        ("This program is distributed under the MIT License.", [("MIT", 1.0, 3, 8)]),
+        ("This software is released under the ISC License; you may use it.", [("ISC", 1.0, 3, 8)]),
+        (
+            "This work is licensed under the MIT License. Its fonts: released under the ISC License",
+            [("MIT", 1.0, 0, 8), ("ISC", 1.0, 10, 15)],
+        ),
+    ]
+    found = scan_licenses(frame(spark, enumerate(text for text, _ in cases))).collect()
+    assert [row.findings for row in sorted(found)] == [findings for _, findings in cases]
+
+
+def test_no_stretch_of_words_scores_higher_than_the_best_match(spark):
+    rng = random.Random(7)
+    wordings = [random_words(rng, size, vocabulary=6) for size in range(4, 16)]
+    templates = [Template(str(i), " ".join(words)) for i, words in enumerate(wordings)]
+    docs = [
+        random_words(rng, 5, 6) + edited(rng, words, rng.randrange(3)) + random_words(rng, 5, 6)
+        for words in wordings * 4
+    ]
+    expected = {}
+    for i, words in enumerate(docs):
+        stretches = [" ".join(words[a:b]) for a, b in combinations(range(len(words) + 1), 2)]
+        for template in templates:
+            if (best := max(dice(stretch, template.text) for stretch in stretches)) >= 0.8:
+                expected[i, template.license] = pytest.approx(best)
+    matches = license_matches(frame(spark, enumerate(map(" ".join, docs))), templates, 80)
+    found = matches.groupBy("doc_id", "license").max("dice").collect()
+    assert {(i, name): best for i, name, best in found} == expected
+
+
 def test_altered_repeated_and_odd_documents(spark):
     altered = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example Ltd")
     cases = [
