@@ -2,9 +2,10 @@
 
 Words score positive and tags negative, so the best contiguous run is the one dense in prose. See
 Pasternack and Roth, "Extracting article text from the web with maximum subsequence segmentation",
-WWW 2009. A token's *feature* is its kind (a tag name, a word or a word in a link) and its zone: on
-a page that marks up its article, ``inside`` or ``beside`` that, and on any other, ``unmarked``. If
-a share p of a feature's tokens is content, a word scores p and a tag -(1 - p) / p.
+WWW 2009. A token's *feature* is its kind (a tag name, a word or a word in a link) and its zone, as
+``Page`` gives it. Tags ``inside`` an article cost next to nothing, but ``unmarked`` prose can join
+or outweigh it. If a share p of a feature's tokens is content, a word scores p and a tag
+-(1 - p) / p.
 """
 
 from collections import Counter
@@ -60,8 +61,8 @@ def fit_token_weights(pages: DataFrame, most_pages: int = 5_000) -> TokenWeights
     """Learn from about ``most_pages`` whole pages at most, chosen by a hash of their ``html``.
 
     A page is labelled by ``content_start`` and ``content_end``, the range of its source, in code
-    points from 0, that holds the content. Where those are missing or null, its ``article`` or
-    ``main`` element serves as the label. Pages with neither teach nothing.
+    points from 0, that holds the content. Where those are missing or null, its ``article`` and
+    ``main`` elements serve as the label. Pages with neither teach nothing.
     """
     labels = [
         f"CAST({name if name in pages.columns else 'NULL'} AS bigint) AS {name}"
@@ -102,7 +103,8 @@ def best_run(scores: Iterable[float]) -> slice:
 def _main_texts(scores: dict[tuple[str, str], float], pages: list[str | None]) -> list[str]:
     texts = []
     for page in map(read_page, (html or "" for html in pages)):
-        run = best_run(scores[_zone(page, t), _kind(t)] * _weight(t) for t in page.tokens)
+        zoned = zip(page.tokens, page.zones, strict=True)
+        run = best_run(scores[zone, _kind(token)] * _weight(token) for token, zone in zoned)
         blocks: list[list[str]] = [[]]
         for token in page.tokens[_whole_blocks(page.tokens, run)]:
             if token.starts_block:
@@ -127,13 +129,18 @@ def _count_features(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         for row in batch.to_pylist():
             page, label = read_page(row["text"] or ""), (row["content_start"], row["content_end"])
-            wanted = page.article if None in label else range(*label)
-            for token in page.tokens if wanted else []:
+            if None in label:
+                wanted = [zone == "inside" for zone in page.zones]
+            else:
+                wanted = [token.offset in range(*label) for token in page.tokens]
+            if not any(wanted):
+                continue
+            for token, own_zone, is_content in zip(page.tokens, page.zones, wanted, strict=True):
                 kind, weight = _kind(token), _weight(token)
                 # A marked page also shows what an unmarked one would look like.
-                for zone in {_zone(page, token), "unmarked"}:
+                for zone in {own_zone, "unmarked"}:
                     total[zone, kind] += weight
-                    content[zone, kind] += weight * (token.offset in wanted)
+                    content[zone, kind] += weight * is_content
     if total:
         yield pa.RecordBatch.from_pylist(
             [
@@ -143,12 +150,6 @@ def _count_features(batches: Batches) -> Batches:
         )
 
 
-def _zone(page: Page, token: Token) -> str:
-    if page.article is None:
-        return "unmarked"
-    return "inside" if token.offset in page.article else "beside"
-
-
 def _kind(token: Token) -> str:
     if not token.name:
         return _LINK_WORD if token.in_link else _WORD

@@ -69,10 +69,15 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The tokens, and the range of the source that the markup calls the article, if any."""
+    """The tokens, and the zone of each: what the markup says about it.
+
+    A token is ``inside`` within any article, or a main element that has more words of its own than
+    any article. The rest is ``unmarked``, or ``beside`` if there is just one such element and it
+    alone holds an ``h1``.
+    """
 
     tokens: list[Token]
-    article: range | None
+    zones: list[str]
 
 
 @dataclass(slots=True)
@@ -96,18 +101,27 @@ def read_page(html: str) -> Page:
     for element in tree.elements[1:]:
         element.is_furniture |= element.parent.is_furniture
 
-    tokens, block_ended = [], False
+    tokens, holders, block_ended = [], [], False
     for token, element in placed:
         block_ended |= token.name in _BLOCKS
         if not element.is_furniture:
             tokens.append(Token(*token[:3], element.in_link, block_ended))
+            is_border = element is element.container and token.name == element.name
+            holders.append(None if is_border else element.container)
             block_ended = False
             if element.container and not element.in_link:
                 element.container.words += len(token.text.split())
+    return Page(tokens, _zones(tokens, holders, [e for e in tree.elements if e.words]))
+
 
-    containers = [element for element in tree.elements if element.words]
-    best = max(containers, key=lambda e: (e.name == "article", e.words), default=None)
-    return Page(tokens, best and range(best.start, best.end))
+def _zones(
+    tokens: list[Token], holders: list[_Element | None], containers: list[_Element]
+) -> list[str]:
+    wordiest = max(containers, key=lambda e: e.words, default=None)
+    marked = {id(e) for e in containers if e.name == "article" or e is wordiest}
+    titled = {id(e) for token, e in zip(tokens, holders, strict=True) if token.name == "h1"}
+    rest = "beside" if len(marked) == 1 and titled == marked else "unmarked"
+    return ["inside" if id(holder) in marked else rest for holder in holders]
 
 
 def _placed_tokens(html: str, tree: _Tree) -> Iterator[tuple[Token, _Element]]:

@@ -44,6 +44,13 @@ CASES = [
     ("<P CLASS=cookie-bar>Accept<P>Shown<span hidden>no</span> text<BR>more", "Shown text\nmore"),
     ("<article><table><tr><td>a<td>b</table>1 < 2 &lt;p&gt;</b></article>x", "a\nb\n1 < 2 <p>"),
     ("just words", "just words"),
+    (f"<main><p>{PROSE}<p>{PROSE}</main><article>Teaser text</article>", f"{PROSE}\n{PROSE}"),
+    (f"<article><h1>Teaser</h1></article>{MENU}<main><p>{PROSE}</main>", PROSE),
+    (f"<div><p>{PROSE}<p>{PROSE}</div><article>Teaser text</article>", f"{PROSE}\n{PROSE}"),
+    (
+        f"<article><h1>First</h1>{PROSE}</article><div><hr></div><article>{PROSE}</article>",
+        f"First\n{PROSE}\n{PROSE}",
+    ),
     (f"<nav>{MENU}</nav><script>never closed <p>{PROSE}", ""),
     ("<article>" + "<div><p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
     ("<a " * 100_000, ""),
