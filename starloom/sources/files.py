@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Parquet options that store ids and times as differences, and compress what is left.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, with Spark's own credentials."""
@@ -14,6 +17,10 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_path(self) -> str:
+        """The absolute path, with the file system that it lies on."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder does not exist."""
         if not self._fs.exists(self._path):

@@ -58,6 +58,12 @@ def test_a_table_can_be_replaced_from_itself_while_old_releases_stay_readable(wa
     assert ids(warehouse.release(1).read(NOTES)) == [1, 2, 3]
 
 
+def test_consecutive_ids_take_next_to_no_room(spark, warehouse):
+    rows = spark.range(0, 200_000, numPartitions=1).selectExpr("id", "'x' AS text")
+    files = Path(folder_of(warehouse.draft().replace(NOTES, rows))).glob("*.parquet")
+    assert 0 < sum(file.stat().st_size for file in files) < 20_000
+
+
 def test_the_highest_key_outlives_its_row(warehouse, notes):
     with warehouse.publishing() as draft:
         draft.replace(NOTES, notes(5, 9))
