@@ -1,7 +1,7 @@
 """Joins from events to dimensions.
 
-No dimension is broadcast by force: Spark does so whenever it measures one to be small enough, and
-shuffles it otherwise.
+These joins force no broadcast: Spark does so whenever it measures a dimension to be small enough or
+the caller has marked it, and shuffles it otherwise.
 """
 
 from enum import Enum

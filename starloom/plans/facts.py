@@ -6,7 +6,7 @@ no fact. ``audits.facts`` accounts for those events.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -66,10 +66,23 @@ class Star:
             self.calendar, copies.narrow(self.copies), staff.narrow(self.employees), self.bounds
         )
 
+    def by_rental(self, trade: Trade) -> Star:
+        """The star with the keys and bounds of a copy's rows listed under each of its rentals."""
+        interval = [] if self.bounds is None else ["effective_date_from", "effective_date_to"]
+        versions = self.copies.select("inventory_id", "inventory_pk", *interval)
+        rented = trade.rentals.select("rental_id", "inventory_id")
+        copies = trade.hot.join(rented, versions, "inventory_id").drop("inventory_id")
+        return replace(self, copies=copies)
+
+    @property
+    def is_by_rental(self) -> bool:
+        """Whether copies are found by ``rental_id`` instead of ``inventory_id``."""
+        return "rental_id" in self.copies.columns
+
     def with_copy_key(self, events: DataFrame, at: str, hot: HotKeys) -> DataFrame:
-        """Events with the ``inventory_fk`` for their ``inventory_id``."""
-        take = {"inventory_pk": "inventory_fk"}
-        return self._join(events, self.copies, "inventory_id", at, take, hot)
+        """Events with the ``inventory_fk`` of their copy."""
+        key = "rental_id" if self.is_by_rental else "inventory_id"
+        return self._join(events, self.copies, key, at, {"inventory_pk": "inventory_fk"}, hot)
 
     def with_employee_key(self, events: DataFrame, at: str, hot: HotKeys) -> DataFrame:
         """Events with the ``staff_fk`` for their ``staff_id``."""
@@ -109,7 +122,9 @@ def payment_facts(trade: Trade, star: Star) -> DataFrame:
     """Each payment keyed to its day, its own employee and its rental's copy, as at payment time."""
     facts = join_date_key(trade.payments, star.calendar, "payment_date", "payment_date_fk")
     facts = star.with_employee_key(facts, "payment_date", trade.hot)
-    facts = star.with_copy_key(trade.with_rented_copy(facts), "payment_date", trade.hot)
+    if not star.is_by_rental:
+        facts = trade.with_rented_copy(facts)
+    facts = star.with_copy_key(facts, "payment_date", trade.hot)
     return _without_key(core.FACT_PAYMENT, facts)
 
 

@@ -16,6 +16,7 @@ from starloom.operators.joins import Bounds
 from starloom.operators.unions import union_all, union_labelled
 from starloom.plans import dimensions, facts, marts
 from starloom.plans.calendar import ensure_calendar, extend_calendar, trading_days
+from starloom.plans.colocation import colocated
 from starloom.plans.constraints import foreign_key_violations, refuse
 from starloom.plans.corrections import STAGED_TRADE, correct, mark_consistent
 from starloom.plans.dimensions import COPIES, DIMENSIONS, EMPLOYEES, Dimension, Maintenance
@@ -201,8 +202,9 @@ class Load:
 
     def rebuild_facts(self, trade: Trade, tables: Iterable[Table] = core.FACTS) -> None:
         """Replace the fact tables."""
-        star = facts.Star.of(self.draft)
-        self._replace(tables, lambda table: facts.fact_rows(table, trade, star))
+        with colocated(trade, facts.Star.of(self.draft)) as layout:
+            rows_of = partial(facts.fact_rows, trade=layout.trade, star=layout.star)
+            self._replace(tables, rows_of, rebalance=not layout.is_bucketed)
 
     def rebuild_marts(self, tables: Iterable[Table] = report.MARTS) -> None:
         """Replace the marts from the payment facts."""
@@ -228,9 +230,11 @@ class Load:
 
         self._together(*(partial(merge, each) for each in self._policies if each.dimension in only))
 
-    def _replace(self, tables: Iterable[Table], rows_of: Callable[[Table], DataFrame]) -> None:
+    def _replace(
+        self, tables: Iterable[Table], rows_of: Callable[[Table], DataFrame], rebalance: bool = True
+    ) -> None:
         def replace(table: Table) -> None:
-            self.draft.replace(table, rows_of(table))
+            self.draft.replace(table, rows_of(table), rebalance)
 
         self._together(*(partial(replace, table) for table in tables))
 

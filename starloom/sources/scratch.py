@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.files import Folder
+from starloom.sources.files import COMPACT_PARQUET, Folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,6 +40,24 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(spark, own_folder).remove()
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """Like ``materialized``, but in buckets, so that joins and groups by ``key`` need no shuffle.
+
+    Spark knows of buckets only through its catalog, which lists the table until the block ends.
+    """
+    spark = rows.sparkSession
+    own_folder, own_table = scratch_folder(spark, "rows"), f"starloom_{uuid4().hex}"
+    # The catalog would take a relative path to lie below its own folder.
+    writer = rows.write.format("parquet").option("path", Folder(spark, own_folder).full_path())
+    try:
+        writer.options(**COMPACT_PARQUET).bucketBy(buckets, key).sortBy(key).saveAsTable(own_table)
+        yield spark.table(own_table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {own_table}")
+        Folder(spark, own_folder).remove()
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("errorifexists").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

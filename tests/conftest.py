@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starloom.operators.skew import HOT_ROWS_SETTING
+from starloom.plans.colocation import BUCKET_ROWS_SETTING
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
@@ -42,6 +43,15 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def bucketing(spark: SparkSession) -> SparkSession:
+    """A session in which the awkward tables fill five buckets, and all seem large to Spark."""
+    session, tables = spark.newSession(), awkward_tables(seed=1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    session.conf.set(BUCKET_ROWS_SETTING, (len(tables["payment"]) + len(tables["rental"])) // 5 + 1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
