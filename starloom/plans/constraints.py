@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintViolation
+from starloom.operators.bitmaps import KeySet
 from starloom.operators.checks import repeated_keys
 from starloom.operators.unions import union_all
 from starloom.schema.table import Table
 from starloom.sources.warehouse import Release
 
+# Bitmaps of so many consecutive keys take a million rows, which is few enough to broadcast.
+_BROADCAST_KEYS = 1 << 28
+
 
 def unique_violations(rows: DataFrame, table: Table, column: str | None = None) -> DataFrame:
     """Repeated values of ``column``, or else of the table's key, among rows of ``table``."""
@@ -24,6 +28,7 @@ def foreign_key_violations(
     """Values of the table's foreign keys that name no row, among ``rows`` or else in all of it.
 
     All keys are counted in one pass, and before the join, so a hot one takes part in it only once.
+    Those that a bitmap shows to be known are put aside first, and so are never shuffled.
     """
     columns = list(table.foreign_keys)
     numbered = ", ".join(f"{number}, bigint(`{name}`)" for number, name in enumerate(columns))
@@ -31,14 +36,20 @@ def foreign_key_violations(
         (release.read(table) if rows is None else rows)
         .selectExpr(f"stack({len(columns)}, {numbered}) AS (column_no, key_value)")
         .where("key_value IS NOT NULL")
-        .groupBy("column_no", "key_value")
-        .agg(F.count("*").alias("row_count"))
     )
     known = union_all(
         release.read(parent).selectExpr(f"{number} column_no", f"bigint({parent.key}) key_value")
         for number, parent in enumerate(table.foreign_keys.values())
     )
-    unknown = used.join(known, ["column_no", "key_value"], "left_anti")
+    highest = [release.highest_key(parent) for parent in table.foreign_keys.values()]
+    if sum(highest) <= _BROADCAST_KEYS:
+        span = max(highest) + 1
+        place = F.expr(f"if(key_value BETWEEN 0 AND {span - 1}, key_value, NULL)")
+        place += F.col("column_no").cast("long") * span
+        places = KeySet.of(known.withColumn("place", place), "place")
+        used = places.join(used.withColumn("place", place), "left_anti")
+    counted = used.groupBy("column_no", "key_value").agg(F.count("*").alias("row_count"))
+    unknown = counted.join(known, ["column_no", "key_value"], "left_anti")
     return _labelled(unknown, "foreign_key", table, F.lit(columns)[F.col("column_no")])
 
 
