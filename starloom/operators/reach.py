@@ -8,9 +8,10 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.bitmaps import KeySet, block_of
 from starloom.schema.table import id_range
 
-# The keys of a batch with at most so many rows are few enough to broadcast.
+# The keys of a batch are few enough to broadcast if their bitmaps take at most so many rows.
 _SMALL_BATCH_ROWS = 1_000_000
 # A scan is given at most so many intervals of keys. The closest ones are joined to keep to that.
 _MOST_INTERVALS = 32
@@ -18,19 +19,25 @@ _MOST_INTERVALS = 32
 
 @dataclass(frozen=True)
 class Reach:
-    """A batch's integer ``keys``, their number, and their lowest and highest in each id range."""
+    """A batch's integer ``keys``, their number, and their lowest and highest in each id range.
+
+    As bitmaps they take at most ``blocks`` rows.
+    """
 
     keys: DataFrame
     size: int
     spans: dict[int, tuple[int, int]]
+    blocks: int
 
     @classmethod
     def of(cls, batch: DataFrame, key: str) -> Reach:
         """Summarize the batch, which fetches one row per id range."""
         keys = batch.select(key).where(F.isnotnull(key))
-        found = keys.groupBy(F.expr(id_range(key))).agg(F.min(key), F.max(key), F.count("*"))
-        rows = found.collect()
-        return cls(keys, sum(row[3] for row in rows), {row[0]: row[1:3] for row in rows})
+        blocks = F.expr(f"least(count(*), max({block_of(key)}) - min({block_of(key)}) + 1)")
+        by_range = keys.groupBy(F.expr(id_range(key)))
+        rows = by_range.agg(F.min(key), F.max(key), F.count("*"), blocks).collect()
+        spans = {row[0]: row[1:3] for row in rows}
+        return cls(keys, sum(row[3] for row in rows), spans, sum(row[4] for row in rows))
 
     @property
     def ranges(self) -> list[int]:
@@ -40,7 +47,7 @@ class Reach:
     @property
     def is_exact(self) -> bool:
         """Whether ``narrow`` leaves only the rows that match."""
-        return self.size <= _SMALL_BATCH_ROWS
+        return self.blocks <= _SMALL_BATCH_ROWS
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """A table of any layout without most of the rows that the batch cannot match.
@@ -51,9 +58,14 @@ class Reach:
         [key] = self.keys.columns
         tests = (f"`{key}` BETWEEN {low}L AND {high}L" for low, high in self._intervals())
         near = stored.where(" OR ".join(tests) or "false")
+        return KeySet.of(self.keys, key).join(near, "left_semi") if self.is_exact else near
+
+    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that the batch may match, and all others. Neither part is shuffled."""
         if not self.is_exact:
-            return near
-        return near.join(F.broadcast(self.keys), key, "left_semi").select(stored.columns)
+            return stored, stored.limit(0)
+        [key] = self.keys.columns
+        return self.narrow(stored), KeySet.of(self.keys, key).join(stored, "left_anti")
 
     def _intervals(self) -> list[tuple[int, int]]:
         if not self.spans:

@@ -8,6 +8,8 @@ is written, and only the months that lose a fact are rewritten.
 
 import hashlib
 import json
+from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from starloom.functions.money import money_sum
 from starloom.operators.reach import Reach
 from starloom.operators.skew import HotKeys, salted_join
 from starloom.operators.unions import union_all
+from starloom.plans.colocation import Layout, colocated
 from starloom.plans.constraints import foreign_key_violations, refuse
 from starloom.plans.dimensions import COPIES, EMPLOYEES, Dimension
 from starloom.plans.facts import BOUNDS_MARK, Star, fact_rows
@@ -34,6 +37,8 @@ _CONSISTENT_MARK = "consistent"
 _MEMBERS = (core.DIM_INVENTORY, core.DIM_STAFF)
 # Equal facts are generated in runs of this length, so that a mass of them is shared out.
 _RUN_LENGTH = 65_536
+# Up to so many equal facts are generated by the task that reads them.
+_FEW_COPIES = 4
 
 
 def mark_consistent(draft: Draft) -> None:
@@ -57,29 +62,36 @@ def correct(draft: Draft, before: Release, changed_rentals: DataFrame) -> None:
     if was_consistent and not _differ(draft, before, core.DIM_DATE):
         if not _differ(draft, before, *STAGED_TRADE, *_MEMBERS):
             return
-        with materialized(_affected_rentals(draft, before, changed_rentals)) as affected:
-            _correct_facts_of(draft, star, affected)
+        with ExitStack() as scratch:
+            affected = _affected_rentals(draft, before, changed_rentals, scratch)
+            _correct_facts_of(draft, star, scratch.enter_context(materialized(affected)), scratch)
         update_mart = _correct_mart
     else:
         _correct_all_facts(draft, star)
         update_mart = _rebuild_mart
 
     # A Type 2 dimension loses no row, so the facts that were stored before need no second check.
-    dangling = [foreign_key_violations(draft, t, draft.read_beyond(before, t)) for t in core.FACTS]
+    dangling = (foreign_key_violations(draft, t, draft.read_beyond(before, t)) for t in core.FACTS)
     together([partial(refuse, dangling), *(partial(update_mart, draft, t) for t in report.MARTS)])
     mark_consistent(draft)
 
 
-def _affected_rentals(draft: Draft, before: Release, changed_rentals: DataFrame) -> DataFrame:
+def _affected_rentals(
+    draft: Draft, before: Release, changed_rentals: DataFrame, scratch: ExitStack
+) -> DataFrame:
     found = [changed_rentals]
     if _differ(draft, before, *_MEMBERS):
         trade = Trade.of(*map(draft.read, STAGED_TRADE))
-        copies, employees = (_moved_stretches(draft, before, each) for each in (COPIES, EMPLOYEES))
+        moved = (_moved_stretches(draft, before, each) for each in (COPIES, EMPLOYEES))
+        copies, employees = _set_aside(draft, moved, scratch)
+        jobs = [partial(Reach.of, copies, "inventory_id"), partial(Reach.of, employees, "staff_id")]
+        of_copies, of_employees = run_together(draft.spark, jobs)
         # A rental may be paid at any time, so all rentals of a changed copy are looked at.
-        found.append(trade.hot.join(trade.rentals, copies, "inventory_id", "left_semi"))
+        rentals = of_copies.narrow(trade.rentals)
+        found.append(trade.hot.join(rentals, copies, "inventory_id", "left_semi"))
         for events, time in ((trade.payments, "payment_date"), (trade.rentals, "rental_date")):
-            within = F.expr(f"{time} BETWEEN since AND until")
-            found.append(trade.hot.join(events, employees, "staff_id", "left_semi", within))
+            near, within = of_employees.narrow(events), F.expr(f"{time} BETWEEN since AND until")
+            found.append(trade.hot.join(near, employees, "staff_id", "left_semi", within))
     return union_all(rows.select("rental_id") for rows in found).distinct()
 
 
@@ -98,16 +110,18 @@ def _moved_stretches(draft: Draft, before: Release, dimension: Dimension) -> Dat
 def _correct_all_facts(draft: Draft, star: Star) -> None:
     trade = Trade.of(*map(draft.read, STAGED_TRADE))
 
-    def update(table: Table) -> None:
+    def update(table: Table, layout: Layout) -> None:
         if draft.folders(table):
-            _correct_facts(draft, table, draft.read(table), trade, star)
+            _correct_facts(draft, table, draft.read(table), layout)
         else:
-            draft.replace(table, fact_rows(table, trade, star))
+            rows = fact_rows(table, layout.trade, layout.star)
+            draft.replace(table, rows, rebalance=not layout.is_bucketed)
 
-    run_together(draft.spark, [partial(update, table) for table in core.FACTS])
+    with colocated(trade, star) as layout:
+        run_together(draft.spark, [partial(update, table, layout) for table in core.FACTS])
 
 
-def _correct_facts_of(draft: Draft, star: Star, affected: DataFrame) -> None:
+def _correct_facts_of(draft: Draft, star: Star, affected: DataFrame, scratch: ExitStack) -> None:
     reach, together = Reach.of(affected, "rental_id"), partial(run_together, draft.spark)
 
     def only_affected(rows: DataFrame) -> DataFrame:
@@ -115,16 +129,25 @@ def _correct_facts_of(draft: Draft, star: Star, affected: DataFrame) -> None:
         return near if reach.is_exact else salted_join(near, affected, "rental_id", "left_semi")
 
     events = [only_affected(draft.read(table, reach.ranges)) for table in STAGED_TRADE]
+    if not reach.is_exact:
+        # The events are read several times, and each reading would shuffle them again.
+        events = _set_aside(draft, events, scratch)
     trade, star = together([partial(Trade.of, *events), partial(star.narrowed, *events)])
-    together(
-        partial(_correct_facts, draft, table, only_affected(draft.read(table)), trade, star)
-        for table in core.FACTS
-    )
+    with colocated(trade, star) as layout:
+        together(
+            partial(_correct_facts, draft, table, only_affected(draft.read(table)), layout)
+            for table in core.FACTS
+        )
+
+
+def _set_aside(draft: Draft, frames: Iterable[DataFrame], scratch: ExitStack) -> list[DataFrame]:
+    writes = [partial(scratch.enter_context, materialized(rows)) for rows in frames]
+    return run_together(draft.spark, writes)
 
 
-def _correct_facts(draft: Draft, table: Table, stored: DataFrame, trade: Trade, star: Star) -> None:
-    """Replace the ``stored`` facts of some rentals by those that their ``trade`` gives."""
-    wanted = fact_rows(table, trade, star)
+def _correct_facts(draft: Draft, table: Table, stored: DataFrame, layout: Layout) -> None:
+    """Replace the ``stored`` facts of some rentals by those that their events give."""
+    wanted = fact_rows(table, layout.trade, layout.star)
     values = wanted.columns
     both = stored.select(*values, F.lit(False).alias("is_wanted")).union(
         wanted.select(*values, F.lit(True))
@@ -137,11 +160,14 @@ def _correct_facts(draft: Draft, table: Table, stored: DataFrame, trade: Trade,
     draft.arrange(table)
     fewer = changes.where("rows_after < rows_before")
     if months := [row[0] for row in fewer.selectExpr(table.partition_by).distinct().collect()]:
-        rows = draft.read(table, months)
+        # Only the facts of rentals that lose one meet the join. The others are merely copied.
+        rows, others = Reach.of(fewer, "rental_id").split(draft.read(table, months))
         gone = fewer.select("rental_id", F.struct(*values).alias("gone"))
         is_gone = F.struct(*values) == F.col("gone")
         kept = HotKeys.find(rows, "rental_id").join(rows, gone, "rental_id", "left_anti", is_gone)
-        draft.replace_partitions(table, kept, months)
+        month = F.expr(table.partition_by)
+        kept = kept.withColumn("_month", month).hint("rebalance", "_month").drop("_month")
+        draft.replace_partitions(table, others.unionByName(kept), months, rebalance=False)
     # Equal facts cannot be told apart, so where there are fewer, all went and the rest come back.
     missing = "if(rows_after < rows_before, rows_after, rows_after - rows_before)"
     draft.append(table, _repeated(changes, missing).select(values))
@@ -152,7 +178,8 @@ def _repeated(rows: DataFrame, times: str) -> DataFrame:
     runs = rows.where(f"{times} > 0").withColumn("start", starts)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run = F.expr(f"explode(sequence(start, least(start + {_RUN_LENGTH - 1}, {times})))")
-    return runs.repartition(tasks, "rental_id", "start").withColumn("copy_no", run)
+    long_runs = runs.where(f"{times} > {_FEW_COPIES}").repartition(tasks, "rental_id", "start")
+    return runs.where(f"{times} <= {_FEW_COPIES}").union(long_runs).withColumn("copy_no", run)
 
 
 def _correct_mart(draft: Draft, table: Table) -> None:
