@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.reach import Reach
 from starloom.operators.watermarks import log_entries, read_watermarks
 from starloom.schema import source as source_tables
 from starloom.schema import staging
@@ -16,6 +17,11 @@ from starloom.session import run_together
 from starloom.sources.base import Source
 from starloom.sources.warehouse import Draft, Release
 
+# Rows are written from the tasks that read them if that gives files of so many rows on average.
+_FILE_ROWS = 32_768
+# Checksums are compared for runs of 2^4 keys before they are for single keys.
+_RUN_BITS = 4
+
 
 @dataclass(frozen=True)
 class StagedSource(Source):
@@ -62,18 +68,22 @@ def restage(draft: Draft, source: Source, table: Table, key: str) -> DataFrame:
     """Make a table stored by id ranges of ``key`` equal its source; return the keys that differed.
 
     This suits sources without a usable change stamp. Checksums by range take a scan of both sides
-    but next to no shuffle, and only the ranges that differ are copied and compared key by key.
+    but next to no shuffle, and only the ranges that differ are copied. Within those, only the short
+    runs of keys that differ are compared key by key.
     """
     draft.arrange(table)
     rows, partition = table.conform(source.read(_origin(table))), F.expr(table.partition_by)
     if not draft.folders(table):
-        return draft.replace(table, rows).select(key)
+        return draft.replace(table, rows, _is_scattered(rows, partition)).select(key)
     ranges = [row[0] for row in _differing(rows, draft.read(table), partition).collect()]
     if not ranges:
         return rows.select(key).limit(0)
-    before = draft.read(table, ranges)
-    after = draft.replace_partitions(table, rows.where(partition.isin(ranges)), ranges)
-    return _differing(after, before, F.col(key)).toDF(key)
+    before, wanted = draft.read(table, ranges), rows.where(partition.isin(ranges))
+    after = draft.replace_partitions(table, wanted, ranges, _is_scattered(wanted, partition))
+    run = F.shiftright(key, _RUN_BITS)
+    runs = Reach.of(_differing(after, before, run).toDF("_run"), "_run")
+    near = (runs.narrow(side.withColumn("_run", run)).drop("_run") for side in (after, before))
+    return _differing(*near, F.col(key)).toDF(key)
 
 
 def log_load(draft: Draft, load_times: Mapping[str, datetime]) -> None:
@@ -86,6 +96,13 @@ def adopt_log(draft: Draft, source: Source) -> None:
     draft.replace(staging.LOAD_LOG, source.read(source_tables.LOAD_LOG))
 
 
+def _is_scattered(rows: DataFrame, partition: Column) -> bool:
+    """Whether the tasks that hold the rows would write small files to the partitions."""
+    files = rows.select(F.spark_partition_id(), partition).toDF("task", "part")
+    [mean_rows] = files.groupBy("task", "part").count().agg(F.avg("count")).first()
+    return (mean_rows or 0) < _FILE_ROWS
+
+
 def _differing(some: DataFrame, others: DataFrame, group: Column) -> DataFrame:
     """The groups whose rows, repeats included, are not the same on both sides."""
     checksum = F.xxhash64(*some.columns).cast("decimal(19,0)")
