@@ -9,7 +9,9 @@ from starloom.audits import dimensions, facts, sources
 from starloom.operators import states
 from starloom.operators.intervals import interval_findings
 from starloom.operators.unions import union_labelled
+from starloom.plans.colocation import colocated
 from starloom.plans.dimensions import COPIES, DIMENSIONS, Dimension
+from starloom.plans.facts import payment_facts, rental_facts
 from starloom.plans.marts import sales_by_date, sales_by_film
 from starloom.plans.replay import members_of, versions_of
 from starloom.plans.trade import Trade
@@ -28,6 +30,7 @@ from starloom.schema.source import INVENTORY, INVENTORY_SNAPSHOT, PAYMENT, RENTA
 from starloom.session import run_together
 from starloom.sources.base import Source
 from starloom.sources.parquet import ParquetSource
+from starloom.sources.scratch import materialize
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,7 +133,9 @@ def payment_film_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 def rental_payment_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rentals on whose revenue the two fact tables of history mode disagree."""
     loaded = backfill(spark, source_dir, HISTORY)
-    return facts.rental_mismatches(loaded.rental_facts, loaded.payment_facts)
+    with colocated(loaded.trade, loaded.star, tables_per_task=2) as (trade, star, _):
+        both = rental_facts(trade, star), payment_facts(trade, star)
+        return materialize(facts.rental_mismatches(*both))
 
 
 def sales_film_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
