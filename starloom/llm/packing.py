@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tasks import Batches, arrow_schema, map_batches, text_slices
+from starloom.llm.tasks import Batches, arrow_schema, map_batches, return_free_memory, text_slices
 from starloom.llm.tokens import TOKEN_ID, Vocabulary, ids_and_texts
 from starloom.llm.words import bounds_of, ranges
 
@@ -33,6 +33,8 @@ _SEQUENCES = (
 
 # A pool holds about so many pieces, none longer than a sequence.
 _POOL_PIECES = 2048
+# Finished sequences leave a worker in batches of so many.
+_SEQUENCES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,12 @@ def _pack(
             for placed in _fill_sequences(pieces, limits):
                 sequences.append({"sequence_id": sequence_id, **_sequence(placed, limits)})
                 sequence_id += pools
-            yield pa.RecordBatch.from_pylist(sequences, sequence_schema)
+                if len(sequences) == _SEQUENCES_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(sequences, sequence_schema)
+                    sequences = []
+            if sequences:
+                yield pa.RecordBatch.from_pylist(sequences, sequence_schema)
+        return_free_memory()
 
     def cut(batches: Batches) -> Batches:
         return _cut_to_limits(limits, piece_schema, to_examples(batches))
@@ -209,6 +216,7 @@ def _cut_to_limits(limits: Limits, schema: pa.Schema, batches: Batches) -> Batch
                     pieces.append(piece._asdict())
                     start += len(piece.loss_mask)
             yield pa.RecordBatch.from_pylist(pieces, schema)
+        return_free_memory()
 
 
 def _handfuls(batches: Batches) -> Iterator[list[_Piece]]:

@@ -3,9 +3,10 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,9 +26,11 @@ TOKEN_ID = np.dtype("<u4")
 _WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Words that such a tokenizer is certain to encode as their letters and then their punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_PUNCTUATION = "!#$%&*,.:;?"
 
-# Some 70 MB per Python worker. A full memory starts afresh once it has failed ten times as often.
+# Some 30 MB per Python worker. A word with more bytes or ids than these is encoded each time.
+_WORD_BYTES, _WORD_IDS = 24, 16
 _REMEMBERED_WORDS = 500_000
 
 
@@ -94,49 +97,89 @@ class WordEncoder(Encoder):
         suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._known: dict[str, bytes] = {}
-        self._misses = 0
+        self._memory = _WordMemory(len(self._ends_word) - 1)
 
     def _encode(self, texts: pa.Array) -> Encoded:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        spellings = np.array(list(map(self._known.get, distinct)), object)
-        new = np.flatnonzero(np.equal(spellings, None))
-        spellings[new] = np.array(self._learn(distinct[new].tolist()), object)
-        spelt = pa.array(spellings, pa.large_binary()).take(words.indices)
+        # Most words are known letters in another case or with other punctuation.
+        distinct = words.dictionary.cast(pa.string())
+        rest = pc.utf8_ltrim(distinct, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(rest, _PUNCTUATION), "")
+        letters = pc.utf8_lower(pc.ascii_rtrim(pc.if_else(is_plain, distinct, ""), _PUNCTUATION))
+        spellings = pc.binary_join_element_wise(
+            self._spell(letters, self._tokenize_letters),
+            self._spell(pc.if_else(is_plain, rest, distinct), self._tokenize),
+            b"",
+        )
+        spelt = spellings.cast(pa.large_binary()).take(words.indices)
         _, offsets, values = spelt.buffers()
         bounds = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()] // TOKEN_ID.itemsize
         return Encoded(np.frombuffer(values, TOKEN_ID, bounds[-1]), bounds)
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        """Spell new words. Most are known letters in another case or with other punctuation."""
-        matches = list(map(_PLAIN_WORD.fullmatch, words))
-        parts = [
-            (match[1].lower(), match[2]) if match else ("", word)
-            for word, match in zip(words, matches, strict=True)
-        ]
-        known = self._known
-        letters = list({head for head, _ in parts if head and head not in known})
-        others = list({"", *(rest for _, rest in parts if rest not in known)})
-
-        # One call for many runs of letters is cheaper, and each run's last id marks its end.
-        ids = self._tokenize([" ".join(some) for some in batched(letters, 100)]).ids
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        new = dict(zip(letters, _spellings(Encoded(ids, np.append(0, ends))), strict=True))
-        new.update(zip(others, _spellings(self._tokenize(others)), strict=True))
-        spelt = [
-            (new[head] if head in new else known[head]) + (new[end] if end in new else known[end])
-            for head, end in parts
-        ]
-
-        self._misses += len(words)
-        if self._misses > 10 * _REMEMBERED_WORDS:
-            known.clear()
-            self._misses = 0
-        learnt = chain(new.items(), zip(words, spelt, strict=True))
-        known.update(islice(learnt, _REMEMBERED_WORDS - len(known)))
-        return spelt
+    def _spell(self, parts: pa.Array, tokenize: Callable[[list[str]], Encoded]) -> pa.Array:
+        """Each part's ids as a binary value, from memory where possible."""
+        parts = parts.dictionary_encode()
+        known, recalled = self._memory.recall(parts.dictionary)
+        new = np.delete(np.arange(len(parts.dictionary)), known)
+        unknown = parts.dictionary.take(new)
+        learnt = tokenize(unknown.to_numpy(zero_copy_only=False).tolist())
+        self._memory.keep(unknown, learnt)
+        places = np.empty(len(parts.dictionary), np.int64)
+        places[np.append(known, new)] = np.arange(len(places))
+        spellings = pa.concat_arrays([recalled.as_binary(), learnt.as_binary()])
+        return spellings.take(places[parts.indices.to_numpy()])
+
+    def _tokenize_letters(self, runs: list[str]) -> Encoded:
+        """One call for many runs of letters is cheaper, and each run's last id marks its end."""
+        ids = self._tokenize([" ".join(some) for some in batched(runs, 100)]).ids
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        runs_before = bounds_of([1 if run else 0 for run in runs])
+        if runs_before[-1] != len(ends) - 1:
+            raise ValueError("the tokenizer does not mark the end of every word")
+        return Encoded(ids, ends[runs_before])
+
+
+class _WordMemory:
+    """The ids of recent words, in arrays of fixed size. A word displaces the one in its slot."""
+
+    def __init__(self, greatest_id: int):
+        # No UTF-8 text has these bytes, so an unused slot matches no word.
+        self._keys = np.full((_REMEMBERED_WORDS, _WORD_BYTES), 0xFF, np.uint8).view(np.uint64)
+        self._ids = np.zeros((_REMEMBERED_WORDS, _WORD_IDS), np.min_scalar_type(greatest_id))
+        self._counts = np.zeros(_REMEMBERED_WORDS, np.uint8)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, Encoded]:
+        """The positions of the words that are remembered, and their ids."""
+        short, keys, slots = self._locate(words)
+        found = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        slots = slots[found]
+        counts = self._counts[slots]
+        used = np.arange(_WORD_IDS, dtype=np.uint8) < counts[:, None]
+        ids = self._ids.take(slots, axis=0)[used]
+        return short[found], Encoded(ids, bounds_of(counts.astype(np.int64)))
+
+    def keep(self, words: pa.Array, encoded: Encoded) -> None:
+        """Remember those of the words that fit."""
+        short, keys, slots = self._locate(words)
+        counts = np.diff(encoded.bounds)[short]
+        fitting = np.flatnonzero(counts <= _WORD_IDS)
+        slots, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        positions = encoded.bounds[short[kept], None] + np.arange(_WORD_IDS)
+        self._keys[slots], self._counts[slots] = keys[kept], counts[kept]
+        self._ids[slots] = np.pad(encoded.ids, (0, _WORD_IDS))[positions]
+
+    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions of the short words, their bytes padded with spaces, and their slots."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _WORD_BYTES)
+        padded, width = pc.ascii_rpad(words.take(short), _WORD_BYTES), _WORD_BYTES // 8
+        keys = np.frombuffer(padded.buffers()[2], np.uint64, len(short) * width).reshape(-1, width)
+        hashes = np.zeros(len(short), np.uint64)
+        for column in keys.T:
+            hashes = (hashes ^ column) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> 32
+        return short, keys, (hashes % len(self._counts)).astype(np.int64)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -144,11 +187,6 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text")
 
 
-def _spellings(encoded: Encoded) -> list[bytes]:
-    data, offsets = encoded.ids.tobytes(), (encoded.bounds * TOKEN_ID.itemsize).tolist()
-    return [data[start:end] for start, end in pairwise(offsets)]
-
-
 def _encoder(definition: str) -> Encoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

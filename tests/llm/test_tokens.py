@@ -1,6 +1,7 @@
 """Encoding, wavelet matrices and token shards against plain lists of ids."""
 
 import random
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -35,6 +36,21 @@ def test_a_full_memory_changes_no_id(vocabulary, plain_ids, monkeypatch):
         assert encoder.encode(pa.array([text]), 2).ids.tolist() == [*plain_ids(text), 2]
 
 
+def test_the_encoder_does_not_grow_with_the_words_it_has_seen(vocabulary, plain_ids):
+    encoder, rng = WordEncoder(vocabulary.definition), random.Random(0)
+    text = " ".join("".join(rng.choices("abcxyzé", k=rng.randrange(8, 40))) for _ in range(10_000))
+    wanted = [*plain_ids(text), 2]
+    encoder.encode(pa.array(["warm up"]), 2)
+    tracemalloc.start()
+    try:
+        same = [encoder.encode(pa.array([text]), 2).ids.tolist() == wanted for _ in range(2)]
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert same == [True, True]
+    assert kept < 200_000
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
     encoder = Vocabulary.read("byte_bpe_50k.json").encoder()
     assert encoder.encode(pa.array(["Hello world"]), 2).ids.tolist() == [15496, 995, 2]
