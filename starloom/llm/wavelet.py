@@ -7,6 +7,7 @@ Systems 47, 2015.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ _BLOCK_BITS = 1024
 _BLOCK_BYTES = _BLOCK_BITS // 8
 _COUNT = np.dtype("<u4")
 _QUERIES_AT_ONCE = 4096
+# The positions of so many values fit the processor's cache.
+_SORTED_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,10 @@ class WaveletMatrix:
             bits = (values & (1 << (levels - 1 - level))) != 0
             packed = np.packbits(bits, bitorder="little")
             plane.reshape(-1)[: len(packed)] = packed
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            ordered = np.empty_like(values)
+            for stretch, positions, target in _stable_sort(bits):
+                values[stretch].take(positions, out=ordered[target], mode="clip")
+            values = ordered
         ranks = np.zeros((levels, blocks + 1), _COUNT)
         ranks[:, 1:] = np.bitwise_count(planes.view(np.uint64)).sum(axis=2).cumsum(axis=1)
         return cls(len(values), planes, ranks)
@@ -57,9 +63,10 @@ class WaveletMatrix:
         values = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(self.planes[::-1]):
             bits = np.unpackbits(plane, count=self.length, bitorder="little").view(bool)
-            zeros, unsorted = np.flatnonzero(~bits), np.empty_like(values)
-            unsorted[zeros] = values[: len(zeros)]
-            unsorted[np.flatnonzero(bits)] = values[len(zeros) :] | (1 << shift)
+            values[self.length - np.count_nonzero(bits) :] |= 1 << shift
+            unsorted = np.empty_like(values)
+            for stretch, positions, target in _stable_sort(bits):
+                unsorted[stretch][positions] = values[target]
             values = unsorted
         return values
 
@@ -127,5 +134,16 @@ class WaveletMatrix:
         return positions
 
 
+def _stable_sort(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The moves that put zeros before ones: a stretch, positions within it, and where those go."""
+    moved = 0
+    for chosen in (~bits, bits):
+        for start in range(0, len(bits), _SORTED_AT_ONCE):
+            stretch = slice(start, start + _SORTED_AT_ONCE)
+            [positions] = chosen[stretch].nonzero()
+            yield stretch, positions, slice(moved, moved + len(positions))
+            moved += len(positions)
+
+
 def _runs(count: int) -> list[slice]:
     return [slice(start, start + _QUERIES_AT_ONCE) for start in range(0, count, _QUERIES_AT_ONCE)]
