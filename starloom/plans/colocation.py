@@ -49,12 +49,14 @@ def colocated(trade: Trade, star: Star, tables_per_task: int = 1) -> Iterator[La
     if not buckets:
         yield Layout(trade, star)
         return
+    paid, rented = "payment_date", "rental_date"
+    if star.bounds is None:
+        # The time of day is an event's largest value, and serves only to choose among versions.
+        paid, rented = _day_of(paid), _day_of(rented)
     tables = [
         star.by_rental(trade).copies,
-        trade.payments.select("payment_id", "rental_id", "staff_id", "amount", "payment_date"),
-        trade.rentals.selectExpr(
-            "rental_id", "staff_id", "rental_date", "date(return_date) AS return_date"
-        ),
+        trade.payments.selectExpr("payment_id", "rental_id", "staff_id", "amount", paid),
+        trade.rentals.selectExpr("rental_id", "staff_id", rented, _day_of("return_date")),
     ]
     with ExitStack() as stack:
         writes = (partial(stack.enter_context, bucketed(t, "rental_id", buckets)) for t in tables)
@@ -69,6 +71,10 @@ def colocated(trade: Trade, star: Star, tables_per_task: int = 1) -> Iterator[La
         yield Layout(Trade(payments, rentals, NO_HOT_KEYS), near, is_bucketed=True)
 
 
+def _day_of(time: str) -> str:
+    return f"date({time}) AS {time}"
+
+
 def _bucket_count(trade: Trade, star: Star, tables_per_task: int) -> int:
     spark = trade.rentals.sparkSession
     if trade.hot["rental_id"] or spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":

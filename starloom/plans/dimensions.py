@@ -25,6 +25,9 @@ from starloom.sources.literals import empty_frame
 from starloom.sources.scratch import materialized
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
+# A Type 1 merge adds a file to each id range, until they have so many on average and are gathered.
+_FILES_PER_RANGE = 8
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -96,7 +99,8 @@ Maintenance = Callable[[Draft, Dimension, Source], None]
 def merge_type1(draft: Draft, dimension: Dimension, lookups: Source) -> None:
     """Apply the staged delta by removing and overwriting rows, which keeps no history.
 
-    Only the id ranges that the delta touches are read and rewritten.
+    Only the id ranges that the delta touches are read and rewritten. Where those are several, the
+    members that it does not name go from file to file without a shuffle.
     """
     _merge_staged(draft, dimension, partial(_merge_members, draft, dimension, lookups))
 
@@ -201,8 +205,15 @@ def _merge_members(
 ) -> None:
     table, spec = core.as_type1(dimension.table), dimension.spec(lookups)
     draft.arrange(table)
-    merged = scd1.merge(draft.read(table, ranges), delta, spec, draft.highest_key(table))
-    draft.replace_partitions(table, merged, ranges)
+    stored = draft.read(table, ranges)
+    merge = partial(scd1.merge, delta=delta, spec=spec, highest_key=draft.highest_key(table))
+    if len(ranges) < 2 or not 0 < len(stored.inputFiles()) < _FILES_PER_RANGE * len(ranges):
+        draft.replace_partitions(table, merge(stored), ranges)
+        return
+    named, others = Reach.of(delta, spec.natural_key).split(stored)
+    merged = merge(named).withColumn("_range", F.expr(table.partition_by))
+    rows = merged.hint("rebalance", "_range").drop("_range").unionByName(others)
+    draft.replace_partitions(table, rows, ranges, rebalance=False)
 
 
 def _merge_staged(
