@@ -42,7 +42,7 @@ def colocated(trade: Trade, star: Star, tables_per_task: int = 1) -> Iterator[La
     """A trade and a star that give the same facts as these. Use them up within the block.
 
     They are left as they are where buckets do not suit: for very few or very many events, a hot or
-    repeated rental, or employees that cannot be broadcast. Buckets are that much smaller if one
+    repeated rental, or too many employees to broadcast. Buckets are that much smaller if one
     task makes several fact tables.
     """
     buckets = _bucket_count(trade, star, tables_per_task)
@@ -77,7 +77,7 @@ def _day_of(time: str) -> str:
 
 def _bucket_count(trade: Trade, star: Star, tables_per_task: int) -> int:
     spark = trade.rentals.sparkSession
-    if trade.hot["rental_id"] or spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+    if trade.hot["rental_id"]:
         return 0
     bucket_rows = int(spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
     events = trade.payments.select("rental_id").union(trade.rentals.select("rental_id"))

@@ -34,3 +34,15 @@ def test_hot_or_repeated_rentals_keep_the_plain_joins(bucketing, awkward_dir):
     for trade in (repeated, Trade.of(payments, rentals)):
         with colocated(trade, loaded.star) as layout:
             assert layout.trade is trade and not layout.is_bucketed
+
+
+def test_buckets_need_no_automatic_broadcasts(bucketing, awkward_dir):
+    session = bucketing.newSession()
+    session.conf.set(BUCKET_ROWS_SETTING, bucketing.conf.get(BUCKET_ROWS_SETTING))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    loaded = backfill(session, awkward_dir, HISTORY)
+    with colocated(loaded.trade, loaded.star) as (trade, star, _):
+        for table in core.FACTS:
+            rows = fact_rows(table, trade, star)
+            assert "Exchange hashpartitioning" not in plan_of(rows, "simple")
+            assert rows_of(rows) == rows_of(fact_rows(table, loaded.trade, loaded.star)) != []
